@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
+import math
 import os
+from collections.abc import Hashable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -39,9 +41,9 @@ def expected(connection: duckdb.DuckDBPyConnection, query: str) -> pa.Table:
     return connection.sql(sql_for(query)).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, wanted: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, wanted: pa.Table) -> None:
     """Equal columns, types and multisets of rows. Floats may differ by rounding, and NaN isn't null."""
-    got = actual.toArrow()
+    got = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert [(field.name, field.type) for field in got.schema] == [(field.name, field.type) for field in wanted.schema]
     assert got.num_rows == wanted.num_rows
     got, wanted = _in_order(got), _in_order(wanted)
@@ -65,5 +67,32 @@ def rows(frame: DataFrame) -> list[tuple]:
     return in_order(tuple(row) for row in frame.collect())
 
 
-def in_order(tuples) -> list[tuple]:
+def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     return sorted(tuples, key=repr)
+
+
+def km_between(one: tuple[float, float], other: tuple[float, float]) -> float:
+    lat1, lng1, lat2, lng2 = map(math.radians, (*one, *other))
+    half = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lng2 - lng1) / 2) ** 2
+    return 2 * 6371 * math.asin(min(1.0, math.sqrt(half)))
+
+
+def components_of(edges: Iterable[tuple[Hashable, Hashable]]) -> set[frozenset]:
+    """The connected components, by merging sets one edge at a time."""
+    group_of: dict[Hashable, set] = {}
+    for ends in edges:
+        small, large = sorted((group_of.setdefault(node, {node}) for node in ends), key=len)
+        if small is not large:
+            large |= small
+            group_of.update(dict.fromkeys(small, large))
+    return {frozenset(group) for group in {id(group): group for group in group_of.values()}.values()}
+
+
+def data_files(folder: str | Path) -> set[str]:
+    """The table's Parquet files by relative path. Every write makes new names, so this shows what was rewritten."""
+    paths = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
+    return {str(path) for path in paths if not any(part.startswith(("_", ".")) for part in path.parts)}
+
+
+def folders_of(files: Iterable[str]) -> set[str]:
+    return {str(Path(file).parent) for file in files}

@@ -9,6 +9,7 @@ from thermotel.functions.earth import is_valid_position
 from thermotel.geocoding.gazetteer import distinct_texts
 from thermotel.geocoding.lookup import ANSWERS, Geocoder
 from thermotel.sources.files import Folder
+from thermotel.sources.partitioned import empty_table
 from thermotel.sources.scratch import materialize
 
 _SCHEMA = f"{ANSWERS}, source STRING"
@@ -40,7 +41,7 @@ class CachedGeocoder:
         """The stored answers. ``source`` is ``saved`` for seeded ones and ``service`` for looked-up ones."""
         spark = self.folder.spark
         if not self.folder.exists():
-            return spark.createDataFrame([], _SCHEMA)
+            return empty_table(spark, _SCHEMA)
         return spark.read.schema(_SCHEMA).parquet(self.folder.path)
 
     def seed(self, gazetteer: DataFrame) -> None:
@@ -62,8 +63,6 @@ class CachedGeocoder:
         return found.fillna({"outcome": "miss"})
 
     def _missing(self, rows: DataFrame) -> DataFrame:
-        if not self.folder.exists():
-            return rows
         return rows.join(self.entries().select("address_query"), "address_query", "left_anti")
 
     def _append(self, answers: DataFrame, source: str) -> None:

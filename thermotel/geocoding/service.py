@@ -69,13 +69,15 @@ def judge_replies(replies: DataFrame, timeout: float = TIMEOUT_SECONDS) -> DataF
 
     A query that got no reply has a null ``latency_ms``.
     """
-    latency, first = F.col("latency_ms"), F.get("results", 0)["geometry"]
+    # Going through the geometries alone spares the scan the candidates' labels.
+    latency, geometries = F.col("latency_ms"), F.col("results.geometry")
+    first = F.get(geometries, 0)
     outcome = first_label(
         [
             (latency.isNull(), "no_answer"),
             (latency > timeout * 1000, "timeout"),
             (~F.col("status").eqNullSafe(HTTP_OK), "error"),
-            (F.col("results").isNull() | (F.size("results") == 0), "empty"),
+            (geometries.isNull() | (F.size(geometries) == 0), "empty"),
             (first["lat"].isNull() | first["lng"].isNull(), "no_geometry"),
         ],
         otherwise="ok",
@@ -84,7 +86,7 @@ def judge_replies(replies: DataFrame, timeout: float = TIMEOUT_SECONDS) -> DataF
     return replies.withColumns({"outcome": outcome, **position})
 
 
-def _warn_about_failures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def warn_about_failures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         failed = batch.filter(pc.not_equal(batch["outcome"], "ok"))
         for query, outcome in zip(failed["address_query"].to_pylist(), failed["outcome"].to_pylist()):
@@ -94,7 +96,7 @@ def _warn_about_failures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 def _answers(replies: DataFrame, timeout: float) -> DataFrame:
     judged = judge_replies(replies, timeout).select("address_query", "outcome", "lat", "lng")
-    return judged.mapInArrow(_warn_about_failures, ANSWERS)
+    return judged.mapInArrow(warn_about_failures, ANSWERS)
 
 
 @dataclass(frozen=True)

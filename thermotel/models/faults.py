@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermotel.functions.columns import first_label
 from thermotel.functions.dates import reading_date
 from thermotel.functions.geohash import CELLS
 from thermotel.functions.readings import MAX_UNIT_MISMATCH_F, PLAUSIBLE_C, has_place_and_date, unit_mismatch_f
@@ -42,19 +43,21 @@ def site_fault_scores(weather: DataFrame, suspicious_score: float = 4) -> DataFr
     normal = exact_quantiles(values.where(F.col("value").isNotNull()), ["symptom"], quartiles)
     normal = {row.symptom: row for row in normal.collect()}
 
-    departures = [F.struct(F.lit(0.0).alias("sigmas"), F.lit(None).cast("string").alias("fault"))]
+    trust = F.col("days") / (F.col("days") + _HALF_TRUST_DAYS)
+    scores = {}
     for fault, (symptom, least_spread) in _FAULTS.items():
-        if symptom in normal:
-            low, middle, high = (round(normal[symptom][name], 6) for name in quartiles)
-            sigmas = (F.col(symptom) - middle) / max((high - low) / _IQR_SIGMAS, least_spread)
-            sigmas = F.abs(sigmas) if fault == "biased" else sigmas
-            departures.append(F.struct(sigmas.alias("sigmas"), F.lit(fault).alias("fault")))
-    worst = F.array_max(F.array(*departures))
-    score = F.round(worst["sigmas"] * F.col("days") / (F.col("days") + _HALF_TRUST_DAYS), 6)
-    scored = symptoms.withColumns({"score": score, "likely_fault": F.when(score >= suspicious_score, worst["fault"])})
+        low, middle, high = (round(normal[symptom][name], 6) if symptom in normal else 0.0 for name in quartiles)
+        sigmas = (F.col(symptom) - middle) / max((high - low) / _IQR_SIGMAS, least_spread)
+        scores[fault] = F.round((F.abs(sigmas) if fault == "biased" else sigmas) * trust, 6)
+    score = F.col("score")
+    # A wrong unit or a stuck sensor also shows as bias and noise, so these two are named whenever they show.
+    causes = [(scores[fault] >= suspicious_score, fault) for fault in ("wrong_unit", "stuck")]
+    causes += [((score >= suspicious_score) & (scores[fault] == score), fault) for fault in ("biased", "noisy")]
+    scored = symptoms.withColumn("score", F.greatest(F.lit(0.0), *scores.values()))
+    scored = scored.withColumn("likely_fault", first_label(causes))
 
     # Sites that share a score, as all flawless ones do, are ordered and so bucketed by latitude.
-    bucket = F.struct(F.floor(-F.col("score") * 100), F.when(F.col("score") == 0, F.floor("lat")))
+    bucket = F.struct(F.floor(-score * 100), F.when(score == 0, F.floor("lat")))
     ranked = with_totals_before(scored, [], [F.desc("score"), *_SITE], bucket, {"rank": F.lit(1)})
     return ranked.select(*scored.columns, (F.col("rank") + 1).alias("rank"))
 
@@ -75,16 +78,19 @@ def _symptoms(weather: DataFrame) -> DataFrame:
         )
     )
     cell_day = ["cell", "reading_date"]
+    # A value in the wrong unit would make all the sound sites around it look biased.
+    trusted_c = F.when(~F.col("has_unit_error").eqNullSafe(True), F.col("site_c"))
     totals = [F.sum("sum_c").alias("sum_c"), F.sum("sites").alias("sites")]
     around = (
         site_days.groupBy(*cell_day)
-        .agg(F.sum("site_c").alias("sum_c"), F.count("site_c").alias("sites"))
+        .agg(F.sum(trusted_c).alias("sum_c"), F.count(trusted_c).alias("sites"))
         .withColumn("cell", F.explode(CELLS.around("cell")))
         .groupBy(*cell_day)
         .agg(*totals)
     )
     site_c = F.col("site_c")
-    difference = site_c - F.try_divide(F.col("sum_c") - site_c, F.col("sites") - 1)
+    others = F.col("sites") - trusted_c.isNotNull().cast("int")
+    difference = site_c - F.try_divide(F.col("sum_c") - F.coalesce(trusted_c, F.lit(0.0)), others)
     yesterday = Window.partitionBy(*_SITE).orderBy(F.unix_date("reading_date")).rangeBetween(-1, -1)
     # A site has one row per date, so the calendar bounds these windows and percentiles.
     quartiles = F.percentile("difference_c", [0.25, 0.5, 0.75])

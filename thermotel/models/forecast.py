@@ -21,8 +21,8 @@ def forecast_next_day(daily: DataFrame, test_days: int = 14) -> Outcome:
     it simply repeats yesterday, which is also the baseline in the evaluation.
     """
     examples = materialize(_examples(daily))
-    last_date = examples.select(F.max("reading_date")).first()[0]
-    is_test = F.datediff(F.lit(last_date).cast("date"), "reading_date") < test_days
+    day = F.unix_date("reading_date")
+    is_test = day > (examples.select(F.max(day)).first()[0] or 0) - test_days
     examples = examples.where(F.col("previous_c").isNotNull())
 
     change = F.col("actual_c") - F.col("previous_c")

@@ -8,6 +8,7 @@ from thermotel.operators.hotels import placed_hotels
 from thermotel.operators.ordering import exact_quantiles
 from thermotel.operators.series import date_runs, with_next_reading
 from thermotel.operators.skew import salted_join
+from thermotel.operators.weather import site_days, usable_readings
 from thermotel.sources.scratch import materialize
 
 _CELL_DAY = ["cell", "reading_date"]
@@ -25,24 +26,20 @@ def gaps(daily: DataFrame, hotels: DataFrame) -> DataFrame:
     return stretches.where(F.col("days") > 0).join(affected, "cell", "left").fillna({"hotel_count": 0})
 
 
-def stuck_sites(site_days: DataFrame, min_days: int = 5) -> DataFrame:
+def stuck_sites(weather: DataFrame, min_days: int = 5) -> DataFrame:
     """The runs of at least ``min_days`` dates on which a site reported one value, ``stuck_c``, and no other."""
-    flat = site_days.where(F.col("min_c") == F.col("max_c")).withColumnRenamed("min_c", "stuck_c")
+    flat = site_days(weather).where(F.col("min_c") == F.col("max_c")).withColumnRenamed("min_c", "stuck_c")
     runs = date_runs(flat, ["lat", "lng"], "stuck_c", min_days)
     return runs.select("lat", "lng", "first_date", "last_date", "days", "stuck_c")
 
 
-def site_outliers(site_days: DataFrame, max_difference_c: float = 8, min_sites: int = 3) -> DataFrame:
+def site_outliers(weather: DataFrame, max_difference_c: float = 8, min_sites: int = 3) -> DataFrame:
     """The site-days that differ by more than ``max_difference_c`` from the median of their cell's sites."""
-    sites = site_days.select("lat", "lng", "reading_date", "cell", "site_c")
-    # The median lies between the extremes, so it is only needed where those are far enough apart.
-    disputed = (
-        sites.groupBy(*_CELL_DAY)
-        .agg(F.count("*").alias("sites"), (F.max("site_c") - F.min("site_c")).alias("span_c"))
-        .where((F.col("sites") >= min_sites) & (F.col("span_c") > max_difference_c))
-    )
-    suspects = materialize(salted_join(sites, disputed.select(*_CELL_DAY), _CELL_DAY, spread_by=["lat", "lng"]))
-    medians = exact_quantiles(suspects, _CELL_DAY, {"median_c": ("site_c", 0.5)})
+    # Means and medians lie between the extremes, so only days on which those are far apart need a closer look.
+    extremes = usable_readings(weather).groupBy(*_CELL_DAY).agg((F.max("avg_tmpr_c") - F.min("avg_tmpr_c")).alias("span"))
+    disputed = materialize(extremes.where(F.col("span") > max_difference_c).select(*_CELL_DAY))
+    suspects = materialize(site_days(weather).select("lat", "lng", *_CELL_DAY, "site_c").join(disputed, _CELL_DAY, "left_semi"))
+    medians = exact_quantiles(suspects, _CELL_DAY, {"median_c": ("site_c", 0.5)}).where(F.col("rows") >= min_sites)
     return (
         salted_join(suspects, medians, _CELL_DAY)
         .where(settled(F.abs(F.col("site_c") - F.col("median_c"))) > max_difference_c)
@@ -50,10 +47,10 @@ def site_outliers(site_days: DataFrame, max_difference_c: float = 8, min_sites:
     )
 
 
-def site_balanced_means(site_days: DataFrame) -> DataFrame:
+def site_balanced_means(weather: DataFrame) -> DataFrame:
     """Daily cell means in which every site counts once, beside the plain mean and the chattiest site's share."""
     readings = F.sum("readings")
-    return site_days.groupBy(*_CELL_DAY).agg(
+    return site_days(weather).groupBy(*_CELL_DAY).agg(
         readings.alias("readings"),
         F.count("*").alias("sites"),
         F.avg("site_c").alias("balanced_c"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermotel.operators import clusters, coverage, hotel_quality, weather_quality
 from thermotel.operators.cells import name_cells
-from thermotel.operators.weather import daily_means, site_days
+from thermotel.operators.weather import daily_means
 from thermotel.plans.common import geocoded_hotels, recorded_geocoding
 from thermotel.sources.dataset import Dataset
 
@@ -61,14 +61,14 @@ def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_stuck_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites whose sensor reported the very same temperature for five days or more."""
-    return weather_quality.stuck_sites(site_days(Dataset(spark, data_dir).weather))
+    return weather_quality.stuck_sites(Dataset(spark, data_dir).weather)
 
 
 def weather_site_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a site was more than 8 °C off the median of the sites in its cell."""
-    return name_cells(weather_quality.site_outliers(site_days(Dataset(spark, data_dir).weather)))
+    return name_cells(weather_quality.site_outliers(Dataset(spark, data_dir).weather))
 
 
 def weather_daily_site_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cell means in which a chatty site counts no more than its neighbours."""
-    return name_cells(weather_quality.site_balanced_means(site_days(Dataset(spark, data_dir).weather)))
+    return name_cells(weather_quality.site_balanced_means(Dataset(spark, data_dir).weather))

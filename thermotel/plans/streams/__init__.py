@@ -1,7 +1,7 @@
 """The streaming jobs, run over the recorded logs.
 
-A log is replayed into an inbox in several deliveries. The job is started after each and stops when it has
-caught up, as a scheduled one would, so every delivery but the first resumes from the checkpoint.
+A log is replayed into an inbox in two deliveries. The job is started after each and stops when it has
+caught up, as a scheduled one would, so the second run resumes from the checkpoint.
 """
 
 from collections.abc import Callable
@@ -15,7 +15,7 @@ from thermotel.sources.scratch import scratch_folder
 from thermotel.streaming import hotels, monitoring, weather
 from thermotel.streaming.base import Inbox, StreamJob
 
-DELIVERIES = 3
+DELIVERIES = 2
 
 
 def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,19 @@
 """The Spark session of the command line. Library functions take the caller's session as it is."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
-def open_session(app_name: str = "thermotel") -> SparkSession:
-    """Start a session; master, resources and storage credentials come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+@contextmanager
+def own_session(app_name: str) -> Iterator[SparkSession]:
+    """A session that is stopped on the way out, also after a failure.
+
+    The master, resources and storage credentials come from ``spark-submit`` or ``spark-defaults.conf``.
+    """
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    try:
+        yield spark
+    finally:
+        spark.stop()

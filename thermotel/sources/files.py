@@ -30,12 +30,8 @@ class Folder:
         statuses = self._fs.globStatus(self._hadoop_path(self.path_of(pattern)))
         if statuses is None:
             return []
-        # One string for the whole listing: every call into the JVM is a round trip.
-        jvm = self.spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
-        listing = jvm.org.apache.commons.lang3.StringUtils.joinWith("\0", paths)
         depth = pattern.count("/") + 1
-        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0") if path)
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in statuses)
 
     def touch(self, name: str) -> None:
         self._fs.create(self._hadoop_path(self.path_of(name)), True).close()

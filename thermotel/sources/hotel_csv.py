@@ -4,19 +4,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotel import schemas
-from thermotel.functions.columns import ColumnOrName
+from thermotel.functions.columns import ColumnOrName, as_column
+from thermotel.functions.text import is_blank
 
-_OPTIONS = {"mode": "PERMISSIVE", "header": "false", "quote": '"', "escape": "\\"}
+# Even in permissive mode, Spark's CSV parser fails the task on a line with more fields than this.
+_MAX_FIELDS = 20_480
+_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": "\\", "maxColumns": str(_MAX_FIELDS)}
+_AFTER_SEVEN_FIELDS = r'(?s)^((?:(?:"(?:[^"\\]++|\\.)*+"|[^,]*+),){7}).*'
 _MISFIT = "_misfit"
 
 
 def read_hotels_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line that isn't blank.
+    """One row per line that isn't blank, in the fixed hotel schema.
 
     A field that is empty, missing or not a number where one belongs is null, and surplus fields are
     ignored. A header line so becomes a hotel without id and position, which the enrichment leaves out.
     """
-    return spark.read.schema(schemas.HOTELS).options(**_OPTIONS).csv(path)
+    lines = read_hotel_lines(spark, path).where(~is_blank("raw_line"))
+    # Filters aren't pushed through a generator, so each line is parsed once and not once per condition.
+    return lines.select(F.inline(F.array(parsed_hotel("raw_line"))))
 
 
 def read_hotel_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -31,11 +37,18 @@ def write_hotel_lines(lines: DataFrame, path: str) -> None:
 
 
 def parsed_hotel(line: ColumnOrName) -> Column:
-    """A struct of the seven fields, exactly as :func:`read_hotels_csv` reads the line."""
-    return F.from_csv(line, schemas.HOTELS, _OPTIONS)
+    """A struct of the line's seven typed fields."""
+    return F.from_csv(_parsable(line), schemas.HOTELS, _OPTIONS)
 
 
 def has_seven_fields(line: ColumnOrName) -> Column:
     """Read as plain text, a line can only be malformed by having too few or too many fields."""
     all_text = ", ".join(f"{name} STRING" for name in (*schemas.HOTEL_COLUMNS, _MISFIT))
-    return F.from_csv(line, all_text, {**_OPTIONS, "columnNameOfCorruptRecord": _MISFIT})[_MISFIT].isNull()
+    options = {**_OPTIONS, "columnNameOfCorruptRecord": _MISFIT}
+    return F.from_csv(_parsable(line), all_text, options)[_MISFIT].isNull()
+
+
+def _parsable(line: ColumnOrName) -> Column:
+    """Where a line is long enough to overrun the parser, its surplus fields become a single empty one."""
+    line = as_column(line)
+    return F.when(F.octet_length(line) < _MAX_FIELDS, line).otherwise(F.regexp_replace(line, _AFTER_SEVEN_FIELDS, "$1"))

@@ -15,7 +15,13 @@ from thermotel.sources.files import Folder
 # The values of the partition columns, which are integers.
 Partition = tuple[int | None, ...]
 
-_FIRST_BATCH = "first content"
+_LOADING, _LOADED = "_loading", "_loaded"
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows, in a form that the optimizer can see through: joins and unions with it fall away."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)).limit(0)
 
 
 def partition_folders(folder: Folder, columns: Sequence[str]) -> dict[str, Partition]:
@@ -65,16 +71,20 @@ class PartitionedTable:
         else:
             paths = [self.folder.path_of(name) for name in self._folders(partitions)]
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return self._conform(reader.parquet(*paths)) if paths else self._empty()
+        return self._conform(reader.parquet(*paths)) if paths else empty_table(self.spark, self.schema)
 
     def create(self, rows: DataFrame, mode: str = "errorifexists") -> None:
         write_partitioned(self._conform(rows), self.folder.path, self.partition_by, mode)
 
     def initialize(self, make_rows: Callable[[], DataFrame]) -> None:
-        """Write the table's first content, unless an earlier call got that done."""
-        if not self.has_applied(_FIRST_BATCH):
-            self._overwrite(clustered(self._conform(make_rows()), self.partition_by), set())
-            self.folder.touch(self._batch_marker(_FIRST_BATCH))
+        """Write the table's first content, unless an earlier call got that done. Other data is an error."""
+        if self.folder.has(_LOADED):
+            return
+        if not self.folder.has(_LOADING) and self.partitions():
+            raise FileExistsError(f"{self.folder.path} holds data already")
+        self.folder.touch(_LOADING)
+        self._overwrite(clustered(self._conform(make_rows()), self.partition_by), set())
+        self.folder.touch(_LOADED)
 
     def append_missing(self, rows: DataFrame, key: str, partitions: Collection[Partition]) -> None:
         """Append the rows whose ``key`` isn't stored yet, so a repeat after any failure adds nothing twice.
@@ -111,7 +121,11 @@ class PartitionedTable:
             return
         rows = clustered(self._conform(change(self.read(partitions))), self.partition_by)
         pending = self.folder.temporary("_pending")
-        rows.write.parquet(pending.path_of("rows"))
+        try:
+            rows.write.parquet(pending.path_of("rows"))
+        except Exception:
+            pending.remove()
+            raise
         pending.write_json("plan.json", {"partitions": list(partitions), "batch": batch})
         self._publish(pending)
         pending.remove()
@@ -143,7 +157,8 @@ class PartitionedTable:
         after = self._data_files() if names else {}
         for name in names:
             if name in before and before[name] == after.get(name):
-                self._overwriter(self._empty().drop(*self.partition_by)).parquet(self.folder.path_of(name))
+                nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
+                self._overwriter(nothing).parquet(self.folder.path_of(name))
 
     @staticmethod
     def _overwriter(rows: DataFrame) -> DataFrameWriter:
@@ -162,10 +177,6 @@ class PartitionedTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
 
-    def _empty(self) -> DataFrame:
-        columns = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
-        return self.spark.range(0).selectExpr(*columns)
-
     @staticmethod
     def _batch_marker(batch: str) -> str:
         return f"_batches/{quote(batch, safe='')}"

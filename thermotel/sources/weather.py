@@ -2,14 +2,14 @@
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType
 
 from thermotel.functions.dates import reading_date
 from thermotel.schemas import DATE_PARTS, READING_COLUMNS, WEATHER
 from thermotel.sources.files import Folder
-from thermotel.sources.partitioned import Partition, partition_folders, write_partitioned
+from thermotel.sources.partitioned import Partition, empty_table, partition_folders, write_partitioned
 
 _FOLDER_DIGITS = {"year": 4, "month": 2, "day": 2}
 
@@ -28,7 +28,7 @@ def read_weather(spark: SparkSession, path: str) -> DataFrame:
     The date parts may be folder names or columns in the files, and numbers or text; they come back as
     integers, with null for text that is no number.
     """
-    return _with_integer_dates(_scan(spark, path, [path]))
+    return _read(spark, [path], {})
 
 
 def read_weather_period(spark: SparkSession, path: str, first: dt.date, last: dt.date) -> DataFrame:
@@ -43,7 +43,7 @@ def read_weather_period(spark: SparkSession, path: str, first: dt.date, last: dt
     if not folders:
         return read_weather(spark, path).where(reading_date().between(first, last))
     paths = [root.path_of(name) for name, day in folders.items() if day in wanted]
-    return _with_integer_dates(_scan(spark, path, paths)) if paths else spark.createDataFrame([], WEATHER)
+    return _read(spark, paths, {"basePath": path}) if paths else empty_table(spark, WEATHER)
 
 
 def write_weather(readings: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -55,17 +55,17 @@ def write_weather(readings: DataFrame, path: str, mode: str = "errorifexists") -
     write_partitioned(readings.withColumns(padded), path, mode=mode)
 
 
-def _scan(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
-    readings = spark.read.option("basePath", root).parquet(*paths) if paths != [root] else spark.read.parquet(root)
+def _read(spark: SparkSession, paths: list[str], options: dict[str, str]) -> DataFrame:
+    try:
+        readings = spark.read.options(**options).parquet(*paths)
+    except AnalysisException as error:
+        # Writing no rows by partition leaves a folder without any file to take a schema from.
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return empty_table(spark, WEATHER)
+        raise
     # A partition column that is null in every folder has no type to infer, and Parquet can't scan that.
-    untyped = [field for field in readings.schema if isinstance(field.dataType, NullType)]
-    if not untyped:
-        return readings
-    schema = ", ".join(
-        f"`{field.name}` {'INT' if field in untyped else field.dataType.simpleString()}" for field in readings.schema
-    )
-    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
-
-
-def _with_integer_dates(readings: DataFrame) -> DataFrame:
-    return readings.select(*READING_COLUMNS).withColumns({part: F.col(part).try_cast("int") for part in DATE_PARTS})
+    if "void" in dict(readings.dtypes).values():
+        schema = ", ".join(f"`{name}` {'int' if kind == 'void' else kind}" for name, kind in readings.dtypes)
+        readings = spark.read.schema(schema).options(**options).parquet(*paths)
+    as_integers = {part: F.col(part).try_cast("int") for part in DATE_PARTS}
+    return readings.select(*READING_COLUMNS).withColumns(as_integers)

@@ -6,6 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermotel.functions.dates import date_number
 from thermotel.operators.weather import TOTALS_SCHEMA, add_totals, daily_totals, means_of_totals
 from thermotel.schemas import DATE, DATE_PARTS
 from thermotel.sources.partitioned import Partition, PartitionedTable
@@ -33,7 +34,7 @@ class DailyStore:
 
         Each day in ``feed`` must be complete, since a day that has been added before is skipped.
         """
-        messages = feed.dropDuplicates(["message_id"]).withColumn("sent_on", F.col("sent_at").cast("date"))
+        messages = feed.dropDuplicates(["message_id"]).withColumn("sent_on", date_number("sent_at"))
         with scratch_scope():
             totals = materialize(daily_totals(messages, "sent_on").sortWithinPartitions("sent_on"))
             days_by_batch = defaultdict(set)

@@ -82,7 +82,7 @@ class FrostAlerts(StreamJob):
         affected = touched | _shifted(touched, 1)
         means = self.daily.means(_as_days(affected | _shifted(touched, -1)))
         daily = means.select("cell", reading_date().alias("reading_date"), F.col("avgTempC").alias("mean_c"))
-        onsets = frost_onsets(daily).where(F.col("reading_date").isin(*affected))
+        onsets = frost_onsets(daily).where(date_number("reading_date").isin(*map(_number, affected)))
         alerts = name_cells(for_each_hotel(self.positions, onsets)).withColumns(date_parts("reading_date"))
         self.alerts.replace(alerts, _as_days(affected))
 
@@ -141,8 +141,12 @@ def _as_days(dates: Collection[dt.date]) -> set[Partition]:
     return {(date.year, date.month, date.day) for date in dates}
 
 
+def _number(date: dt.date) -> int:
+    return date.year * 10_000 + date.month * 100 + date.day
+
+
 def _as_numbers(dates: Collection[dt.date]) -> set[Partition]:
-    return {(date.year * 10_000 + date.month * 100 + date.day,) for date in dates}
+    return {(_number(date),) for date in dates}
 
 
 def _dates(numbers: Collection[Partition]) -> set[dt.date]:
