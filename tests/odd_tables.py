@@ -26,7 +26,12 @@ _RESULT = pa.struct([("formatted", pa.string()), ("confidence", pa.int32()), ("g
 SCHEMAS = {
     "hotels": _HOTEL,
     "hotel_lines": [("line_id", pa.int64()), ("file_name", pa.string()), ("raw_line", pa.string())],
-    "hotel_changes": [("change_id", pa.int64()), ("changed_at", pa.timestamp("us")), ("is_deleted", pa.bool_()), *_HOTEL],
+    "hotel_changes": [
+        ("change_id", pa.int64()),
+        ("changed_at", pa.timestamp("us")),
+        ("is_deleted", pa.bool_()),
+        *_HOTEL,
+    ],
     "weather": _READING,
     "weather_feed": [("message_id", pa.int64()), ("sent_at", pa.timestamp("us")), *_READING],
     "geocoder_responses": [
@@ -98,8 +103,10 @@ def weather() -> list[tuple]:
     home, day = (50.0, 10.0), (2024, 1, 16)
     rows += [_reading(home, chance.randint(-16, 16) / 16, day) for _ in range(200)]
     rows += [_reading(site, 5.0, day) for site in [(None, 10.0), (50.0, None), (NAN, 10.0), (90.5, 0.0), (0.0, -181.0)]]
-    odd_dates = [(2024, 2, 30), (2023, 2, 29), (2024, 1, 0), (2024, 13, 1), (0, 1, 1), (2024, None, 5), (None, None, None)]
-    rows += [_reading(home, 5.0, date) for date in [*odd_dates, (2024, 2, 29), (2024, 2, 14), (2024, 2, 15), (999, 1, 1)]]
+    odd_dates = [(2024, 2, 30), (2023, 2, 29), (2024, 1, 0), (2024, 13, 1), (0, 1, 1)]
+    odd_dates += [(2024, None, 5), (None, None, None)]
+    borderline_dates = [(2024, 2, 29), (2024, 2, 14), (2024, 2, 15), (999, 1, 1)]
+    rows += [_reading(home, 5.0, date) for date in [*odd_dates, *borderline_dates]]
     temperatures = [(None, None), (None, 4.0), (40.0, None), (NAN, 4.0), (40.0, NAN), (-999.0, -999.0), (4.0, 39.25)]
     temperatures += [(140.0, 60.0), (-130.0, -90.0), (51.0, 10.0), (51.0625, 10.0), (math.inf, 60.0625)]
     rows += [(50.2, 10.0, *pair, 2024, 1, 2 + number) for number, pair in enumerate(temperatures)]
@@ -118,11 +125,15 @@ def weather_feed() -> list[tuple]:
                 date = _parts(moment.date() - dt.timedelta(days=1))
                 sent.append((moment, *_reading(site, usual + chance.randint(-48, 48) / 16, date)))
     home, quiet, thawing = (50.0, 10.0), (10.0, 10.0), (45.0, 11.25)
-    sent += [(start + 36 * hour * n + dt.timedelta(microseconds=n // 2), *_reading(quiet, 1.0, (2024, 3, 7))) for n in range(3)]
+    signs_of_life = [start + 36 * hour * n + dt.timedelta(microseconds=n // 2) for n in range(3)]
+    sent += [(moment, *_reading(quiet, 1.0, (2024, 3, 7))) for moment in signs_of_life]
     sent += [(start, *_reading(home, celsius, (2024, 1, 16))) for celsius in (3.0, None, NAN, 4.0)]
-    sent += [(start, *_reading(home, 2.0, (2024, *date))) for date in [(3, 1), (2, 29), (3, 6), (3, 5), (3, 11), (2, 30)]]
-    sent += [(start, *_reading(home, 2.0, (None, None, None))), (start + 80 * hour, *_reading((None, 1.0), 2.0, (2024, 3, 9)))]
-    sent += [(start, *_reading(thawing, celsius, (2024, 3, day))) for day, celsius in [(1, 0.0), (2, -1.0), (2, 5.0), (3, -1.0)]]
+    delayed = [(3, 1), (2, 29), (3, 6), (3, 5), (3, 11), (2, 30)]
+    sent += [(start, *_reading(home, 2.0, (2024, *date))) for date in delayed]
+    sent += [(start, *_reading(home, 2.0, (None, None, None)))]
+    sent += [(start + 80 * hour, *_reading((None, 1.0), 2.0, (2024, 3, 9)))]
+    around_freezing = [(1, 0.0), (2, -1.0), (2, 5.0), (3, -1.0)]
+    sent += [(start, *_reading(thawing, celsius, (2024, 3, day))) for day, celsius in around_freezing]
     rows = [(1_000 - number, *message) for number, message in enumerate(sent)]
     rows += chance.choices(rows, k=25)
     chance.shuffle(rows)
@@ -130,10 +141,15 @@ def weather_feed() -> list[tuple]:
 
 
 def hotels() -> list[tuple]:
-    rows = [(100 + n, f"Mill Inn {n * 37}", "QA", "Oro", f"{n} Mill St, Oro", 50 + n * 70 * METRE, 10.0) for n in range(12)]
+    rows = [
+        (100 + n, f"Mill Inn {n * 37}", "QA", "Oro", f"{n} Mill St, Oro", 50 + n * 70 * METRE, 10.0) for n in range(12)
+    ]
     rows += [(200 + n, "Twin Lodge", "qa", "Oro", None, 50.021, 10.021) for n in range(6)]
     respellings = ["Hôtel Lume", "hôtel  lume", "Hotel Lume", "Hotel Lum", "Hotel Ulme", "Hotel Lumo"]
-    rows += [(300 - n, name, "QB", "Ys", "Ys", -17.0, 179.998 + n * 0.0015 - 360 * (n > 1)) for n, name in enumerate(respellings)]
+    rows += [
+        (300 - n, name, "QB", "Ys", "Ys", -17.0, 179.998 + n * 0.0015 - 360 * (n > 1))
+        for n, name in enumerate(respellings)
+    ]
     rows += [(400 + n, "Pole Hut", "QB", " ", None, 89.9999, n * 60.0 - 150) for n in range(5)]
     rows += [
         (406, "Pole Camp", None, "Thule", None, 90.0, 0.0),
@@ -159,7 +175,8 @@ def hotels() -> list[tuple]:
         (24, "Empty city", "QA", "", "1 Weg", None, None),
     ]
     rows += [(30 + n, "Lookup", "QA", "Oro", f"{case}, Oro", None, None) for n, case in enumerate(_REPLIES)]
-    rows += [(60, "Unknown", "QA", "Oro", "unknown, Oro", None, None), (61, "Astral", "QA", "Oro", "𝒜 b, Oro", None, None)]
+    rows += [(60, "Unknown", "QA", "Oro", "unknown, Oro", None, None)]
+    rows += [(61, "Astral", "QA", "Oro", "𝒜 b, Oro", None, None)]
     return rows + [rows[0], rows[-3], rows[-3]]
 
 

@@ -20,7 +20,8 @@ def stops(spark, monkeypatch):
 def inputs(spark, odd_dir, tmp_path_factory):
     hotels = str(tmp_path_factory.mktemp("csv") / "hotels")
     write_hotel_lines(Dataset(spark, odd_dir).hotel_lines, hotels)
-    return ["--hotels", hotels, "--weather", f"{odd_dir}/weather.parquet", "--countries", f"{odd_dir}/countries.parquet"]
+    weather, countries = f"{odd_dir}/weather.parquet", f"{odd_dir}/countries.parquet"
+    return ["--hotels", hotels, "--weather", weather, "--countries", countries]
 
 
 def test_enrich_writes_the_result_and_ends_its_session(spark, odd_dir, inputs, stops, tmp_path):
@@ -37,7 +38,8 @@ def test_the_session_also_ends_after_a_failure(odd_dir, inputs, stops, tmp_path)
 
 def test_a_period_with_the_callers_own_client_and_a_cache(spark, inputs, stops, tmp_path):
     geocoder = ["--client", "tests.fakes:ScriptedClient", "--cache", f"{tmp_path}/cache"]
-    cli.main(["period", *inputs, *geocoder, "--first", "2024-02-14", "--last", "2024-02-14", "--output", f"{tmp_path}/out"])
+    one_day = ["--first", "2024-02-14", "--last", "2024-02-14"]
+    cli.main(["period", *inputs, *geocoder, *one_day, "--output", f"{tmp_path}/out"])
     geocoded = result_table(spark, f"{tmp_path}/out").read().where("id = 3")
     assert rows(geocoded.select("latitude", "longitude", "day", "avgTempC")) == [(50.0, 10.0, 14, 5.0)]
     assert ("Oro, Quarland",) in rows(spark.read.parquet(f"{tmp_path}/cache").select("address_query"))
@@ -46,6 +48,7 @@ def test_a_period_with_the_callers_own_client_and_a_cache(spark, inputs, stops,
 def test_a_stream_and_a_query(spark, odd_dir, stops, tmp_path):
     Dataset(spark, odd_dir).weather_feed.write.parquet(f"{tmp_path}/feed")
     cli.main(["stream", "health", "--feed", f"{tmp_path}/feed", "--store", f"{tmp_path}/health"])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/health/hours").drop("date"), expected(open_duckdb(odd_dir), "stream_feed_health"))
+    hours = spark.read.parquet(f"{tmp_path}/health/hours").drop("date")
+    assert_same_rows(hours, expected(open_duckdb(odd_dir), "stream_feed_health"))
     cli.main(["query", "hotels_located", "--tables", odd_dir, "--output", f"{tmp_path}/located"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/located"), expected(open_duckdb(odd_dir), "hotels_located"))

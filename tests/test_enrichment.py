@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.fakes import always_at
 from tests.support import data_dir, in_order, rows
@@ -12,6 +13,7 @@ from thermotel.geocoding.lookup import Geocoding
 from thermotel.operators.cells import name_cells
 from thermotel.operators.enrichment import enrich
 from thermotel.operators.hotels import located_hotels, repaired_hotels
+from thermotel.operators.skew import ROWS_PER_SALT
 from thermotel.operators.weather import daily_weather
 from thermotel.plans import enrichment
 from thermotel.sources.countries import iso_countries
@@ -65,6 +67,20 @@ def test_a_finer_grid_separates_what_the_usual_one_joins(hotels, weather, geocod
     assert rows(enrich(hotels, weather, geocoding, Grid(6)).select("id", "avgTempC")) == [(1, None), (2, None)]
 
 
+def test_exact_copies_of_one_hotel_are_joined_in_several_tasks(spark, hotels, weather, geocoding):
+    copies = hotels.where("id = 1").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(20 * ROWS_PER_SALT))))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        result = enrich(copies.drop("n"), weather, geocoding)
+        sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sum(sizes) == 20 * ROWS_PER_SALT and max(sizes) < sum(sizes) / 3
+
+
 def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
@@ -73,7 +89,20 @@ def test_weather_is_scanned_once_and_reduced_before_its_shuffle(spark):
     plan = physical_plan(enrichment.hotel_weather(spark, data_dir("sf0.001")))
     assert len(re.findall(r"FileScan parquet \[lat#\d+,lng#\d+,avg_tmpr_f", plan)) == 1
     assert re.search(r"Exchange hashpartitioning\(year.*\n.*HashAggregate.*partial_avg", plan)
-    assert not re.search("EvalPython|CartesianProduct|NestedLoop", plan)
+    assert re.search(r"partial_avg.*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi", plan)
+    assert not re.search("Python|Arrow|CartesianProduct|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("query", [enrichment.geohash_points, enrichment.weather_daily])
+def test_the_code_that_runs_per_reading_is_small_enough_to_be_compiled(spark, query):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        execution = query(spark, data_dir("sf0.001"))._jdf.queryExecution()
+        generated = spark._jvm.PythonSQLUtils.explainString(execution, "codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    # The JVM only interprets a method of more than 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) <= 8_000
 
 
 def test_only_the_geometry_of_the_recorded_replies_is_read(spark):

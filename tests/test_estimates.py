@@ -30,7 +30,8 @@ def test_sites_per_area(spark, folder):
 
 
 def test_sites_per_area_beyond_the_size_at_which_a_sketch_is_exact(spark):
-    sites = spark.range(400_000).selectExpr("1 + id % 200000 / 1e5 AS lat", "1D AS lng", "2024 year", "1 month", "1 day")
+    columns = ("1 + id % 200000 / 1e5 AS lat", "1D AS lng", "2024 year", "1 month", "1 day")
+    sites = spark.range(400_000).selectExpr(*columns)
     assert [row.sites for row in sites_per_area(sites).collect()] == pytest.approx([200_000] * 2, rel=0.05)
 
 

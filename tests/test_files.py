@@ -42,12 +42,18 @@ def inputs(data, tmp_path_factory):
 
 def test_no_malformed_line_stops_the_csv_reader(spark, tmp_path):
     # Deliberately corrupted lines, made up for the test.
-    lines = [b"1,a,b,c,d,1,2" + b"," * 30_000, b'2,"never closed,b,c,d,1,2', b"3,\xff\xfe,b,c,d,1,2", b"4,a,b,c,d,1,2\r"]
+    lines = [
+        b"1,a,b,c,d,1,2" + b"," * 30_000,
+        b'2,"never closed,b,c,d,1,2',
+        b"3,\xff\xfe,b,c,d,1,2",
+        b"4,a,b,c,d,1,2\r",
+    ]
     (tmp_path / "hotels.csv").write_bytes(b"\n".join(lines))
     hotels = read_hotels_csv(spark, str(tmp_path)).collect()
     assert [(row.id, row.longitude) for row in hotels] == [(1, 2.0), (2, None), (3, 2.0), (4, 2.0)]
     rejected = quarantine_hotel_lines(read_hotel_lines(spark, str(tmp_path)), f"{tmp_path}/_good", f"{tmp_path}/_bad")
-    assert rows(rejected.select(F.substring("raw_line", 1, 1), "reason")) == [("1", "field_count"), ("2", "field_count")]
+    reasons = rejected.select(F.substring("raw_line", 1, 1), "reason")
+    assert rows(reasons) == [("1", "field_count"), ("2", "field_count")]
 
 
 def test_weather_folders_round_trip(spark, data, inputs):
@@ -97,7 +103,8 @@ def test_the_manifest_agrees_with_the_files_on_disk(spark, data, tmp_path):
         content = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
         day = [None if NULL in part else int(part.split("=")[1]) for part in folder.split("/")]
         hotels, missing = {row["id"] for row in content} - {None}, sum(row["avgTempC"] is None for row in content)
-        on_disk.append((*day, len(content), len(hotels), missing, len(files), sum(file.stat().st_size for file in files)))
+        size = sum(file.stat().st_size for file in files)
+        on_disk.append((*day, len(content), len(hotels), missing, len(files), size))
     assert rows(partition_manifest(spark, f"{tmp_path}/result")) == in_order(on_disk)
 
 

@@ -74,7 +74,7 @@ def test_no_failure_of_a_live_lookup_fails_the_job_or_is_retried(spark, tmp_path
     }
     service = LiveService(partial(ScriptedClient, str(tmp_path)), max_concurrent=2, timeout=2)
     answers = service(queries(spark, *outcomes))
-    wanted = [(text, outcome, *((50.0, 10.0) if outcome == "ok" else (None, None))) for text, outcome in outcomes.items()]
+    wanted = [(text, end, *((50.0, 10.0) if end == "ok" else (None, None))) for text, end in outcomes.items()]
     assert rows(answers) == in_order(wanted)
     assert answers.where("lat IS NOT NULL").count() == 1
     asked = [line.split()[1] for log in tmp_path.iterdir() for line in log.read_text().splitlines()]

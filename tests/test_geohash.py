@@ -73,13 +73,23 @@ def test_any_point_lies_in_the_box_of_its_cell_and_of_its_parent(spark, points):
     fine, coarse = Grid(7), Grid(2)
     table = spark.createDataFrame(points, "lat DOUBLE, lng DOUBLE").withColumn("cell", fine.cell("lat", "lng"))
     table = table.withColumn("parent", fine.parent("cell", coarse))
-    described = table.select("lat", "lng", fine.geohash("cell"), coarse.geohash("parent"), *fine.bounds("cell").values())
+    box = fine.bounds("cell").values()
+    described = table.select("lat", "lng", fine.geohash("cell"), coarse.geohash("parent"), *box)
     for lat, lng, geohash, parent, south, west, north, east in described.collect():
         assert (geohash, parent) == (by_halving(lat, lng, 7), by_halving(lat, lng, 2))
         assert south <= lat <= north and west <= lng <= east
 
 
-def test_neighbours_wrap_across_the_180th_meridian_but_not_across_a_pole(spark):
-    corner = spark.createDataFrame([(90.0, 180.0)], "lat DOUBLE, lng DOUBLE").select(CELLS.cell("lat", "lng").alias("cell"))
-    around = corner.select(F.explode(CELLS.around("cell")).alias("cell")).select(CELLS.geohash("cell"))
-    assert rows(around) == [("bpbn",), ("bpbp",), ("zzzw",), ("zzzx",), ("zzzy",), ("zzzz",)]
+@pytest.mark.parametrize(
+    ("position", "wanted"),
+    [
+        ((90.0, 180.0), "bpbn bpbp zzzw zzzx zzzy zzzz"),
+        ((-90.0, -180.0), "0000 0001 0002 0003 pbpb pbpc"),
+        ((0.0, 0.0), "7zzz ebpb ebpc kpbp kpbr s000 s001 s002 s003"),
+        ((None, 0.0), ""),
+    ],
+)
+def test_neighbours_wrap_across_the_180th_meridian_but_not_across_a_pole(spark, position, wanted):
+    cell = spark.createDataFrame([position], "lat DOUBLE, lng DOUBLE").withColumn("cell", CELLS.cell("lat", "lng"))
+    around = cell.select(F.explode(CELLS.around("cell")).alias("cell")).select(CELLS.geohash("cell"))
+    assert rows(around) == [(geohash,) for geohash in wanted.split()]

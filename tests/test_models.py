@@ -48,7 +48,8 @@ def test_forecast_beats_repeating_yesterday(data, daily):
     found, truth = name_cells(outcome.predictions).toArrow().to_pandas(), true_means(data.folder)
     known = set(zip(truth.geohash, truth.reading_date))
     first_test_day = truth.reading_date.max() - dt.timedelta(days=13)
-    wanted = [(cell, day) for cell, day in known if day >= first_test_day and (cell, day - dt.timedelta(days=1)) in known]
+    one_day = dt.timedelta(days=1)
+    wanted = [(cell, day) for cell, day in known if day >= first_test_day and (cell, day - one_day) in known]
     assert sorted(zip(found.geohash, found.reading_date)) == sorted(wanted)
     assert outcome.evaluation.model == pytest.approx(error(found.forecast_c, found.actual_c))
     assert outcome.evaluation.baseline == pytest.approx(error(found.previous_c, found.actual_c))
@@ -71,7 +72,8 @@ def test_spatial_estimates_halve_the_error_of_the_daily_average(data, daily):
     found, truth = name_cells(outcome.predictions).toArrow().to_pandas(), true_means(data.folder)
     held_out = truth[truth.geohash.str[-1].isin(["0", "d", "s"])]
     unobserved = set(expected(open_duckdb(data.folder), "placed_hotels")["geohash"].to_pylist()) - set(truth.geohash)
-    wanted = [*zip(held_out.geohash, held_out.reading_date), *((c, d) for c in unobserved for d in set(truth.reading_date))]
+    wanted = list(zip(held_out.geohash, held_out.reading_date))
+    wanted += [(cell, day) for cell in unobserved for day in set(truth.reading_date)]
     assert sorted(zip(found.geohash, found.reading_date)) == sorted(wanted)
     assert np.isfinite(found.estimate_c).all()
     guess = held_out.reading_date.map(truth.drop(held_out.index).groupby("reading_date").mean_c.mean())
@@ -107,7 +109,8 @@ def test_climate_zones_are_settled_and_no_worse_than_equal_bands(spark, odd_dir,
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     own = distances[np.arange(len(zones)), zones.zone - 1]
     assert (own <= distances.min(axis=1) + 1e-9).mean() >= 0.95
-    assert own.sum() <= sum(((band - band.mean(axis=0)) ** 2).sum() for band in np.array_split(profiles, 8) if len(band))
+    bands = [band for band in np.array_split(profiles, 8) if len(band)]
+    assert own.sum() <= sum(((band - band.mean(axis=0)) ** 2).sum() for band in bands)
 
 
 def test_countries_are_learned_from_coordinates(data):
@@ -163,7 +166,8 @@ def test_planted_faults_rank_first_and_are_named(spark):
             celsius = {0: celsius + 5, 1: chance.gauss(usual, 4), 2: 10.0}.get(site, celsius)
             pair = (celsius, 1.8 * celsius + 32) if site == 3 else (1.8 * celsius + 32, celsius)
             readings.append((float(site % 4 * 10), site / 1000, *pair, date.year, date.month, date.day))
-    readings += [(80.0, 80.0, None, None, 2024, 1, 1), (None, 0.0, 1.0, 1.0, 2024, 1, 1), (0.0, 0.0, math.nan, -999.0, 2024, 1, 1)]
+    readings += [(80.0, 80.0, None, None, 2024, 1, 1), (None, 0.0, 1.0, 1.0, 2024, 1, 1)]
+    readings += [(0.0, 0.0, math.nan, -999.0, 2024, 1, 1)]
     ranked = sorted(site_fault_scores(spark.createDataFrame(readings, schemas.WEATHER)).collect(), key=lambda r: r.rank)
     assert [row.rank for row in ranked] == list(range(1, 62))
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)

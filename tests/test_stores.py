@@ -12,7 +12,7 @@ from thermotel.geocoding.lookup import Geocoding
 from thermotel.geocoding.service import RecordedService
 from thermotel.operators.cells import name_cells
 from thermotel.sources.dataset import Dataset
-from thermotel.sources.partitioned import PartitionedTable
+from thermotel.sources.partitioned import PartitionedTable, is_among
 from thermotel.stores.catalog import Catalog
 from thermotel.stores.daily import DailyStore
 from thermotel.stores.enriched import EnrichedStore
@@ -78,6 +78,19 @@ def test_first_content_is_written_once_and_never_over_other_data(spark, table, t
         foreign.initialize(table.read)
 
 
+@pytest.mark.parametrize("wanted", [[], [(1, 2)], [(None, None), (None, -1), (1, None), (1, 1), (1, 2), (2, 1)]])
+def test_rows_are_selected_by_partition_with_null_matching_null(spark, wanted):
+    values = (None, -1, 1, 2)
+    table = spark.createDataFrame([(a, b) for a in values for b in values], "a INT, b INT")
+    assert set(rows(table.where(is_among(["a", "b"], wanted)))) == set(wanted)
+
+
+def test_a_store_that_was_never_loaded_refuses_updates(spark, data, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        EnrichedStore(spark, str(tmp_path)).add_readings(data.weather_feed, "first")
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_catalog_ends_the_same_when_the_newest_changes_come_first(spark, data, sql, tmp_path):
     catalog = Catalog(spark, str(tmp_path))
     catalog.load(data.hotels)
@@ -143,6 +156,7 @@ def test_hotel_changes_geocode_only_winners_and_an_older_change_undoes_nothing(s
     geocoding = Geocoding(geocoder, data.countries)
     store.apply_hotel_changes(data.hotel_changes, geocoding)
     outdated = [(99, dt.datetime(2023, 1, 1), False, 100, "Back again", "QA", "Oro", None, None, None)]
-    store.apply_hotel_changes(data.hotel_changes.union(spark.createDataFrame(outdated, schemas.HOTEL_CHANGES)), geocoding)
+    again = data.hotel_changes.union(spark.createDataFrame(outdated, schemas.HOTEL_CHANGES))
+    store.apply_hotel_changes(again, geocoding)
     assert_same_rows(store.result.read(), sql("hotel_weather_apply_changes"))
     assert sorted(geocoder.asked) == ["just in time, Oro", "refused, Oro"]

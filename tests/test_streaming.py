@@ -105,7 +105,8 @@ def test_hotels_are_geocoded_once_however_often_the_stream_starts(spark, data, t
 
 
 def test_a_running_stream_picks_up_new_files(spark, data, tmp_path):
-    inbox, job = Inbox(spark, f"{tmp_path}/inbox", schemas.WEATHER_FEED), weather.LatestTemperature(spark, f"{tmp_path}/job")
+    inbox = Inbox(spark, f"{tmp_path}/inbox", schemas.WEATHER_FEED)
+    job = weather.LatestTemperature(spark, f"{tmp_path}/job")
     inbox.deliver(data.weather_feed.where("lat > 0"))
     query = job.start(inbox.stream(), every="100 milliseconds")
     try:

@@ -83,19 +83,21 @@ class Grid:
     def column(self, cell: ColumnOrName) -> Column:
         return as_column(cell).bitwiseAND(2**self.column_bits - 1)
 
-    def geohash(self, cell: ColumnOrName) -> Column:
-        """The cell's geohash text. Pass a stored column: the expression mentions it twice per character."""
-        cell = as_column(cell)
-        digits = F.split(F.lit(_DIGITS), "")
+    def geohash(self, cell: str) -> Column:
+        """The geohash text of the cells in the named column.
+
+        Each character is a few bit operations and a table lookup. Spell the longest geohash once and take
+        prefixes of it: several long ones make a generated method too large for the JVM to compile.
+        """
         # Each axis as (offset of its lowest bit in the cell, bits not yet spelled). They take turns leading.
         lead, other = (0, self.column_bits), (self.column_bits, self.row_bits)
         characters = []
         for _ in range(self.precision):
             lead, other = (lead[0], lead[1] - 3), (other[0], other[1] - 2)
-            index = F.shiftright(cell, sum(lead)).bitwiseAND(7) * 4 + F.shiftright(cell, sum(other)).bitwiseAND(3)
-            characters.append(F.get(digits, index.cast("int")))
+            index = f"shiftleft(shiftright({cell}, {sum(lead)}) & 7, 2) | (shiftright({cell}, {sum(other)}) & 3)"
+            characters.append(f"get(split('{_DIGITS}', ''), int({index}))")
             lead, other = other, lead
-        return F.concat(*characters)
+        return F.expr(f"concat({', '.join(characters)})")
 
     def parent(self, cell: ColumnOrName, coarser: "Grid") -> Column:
         """The cell of the coarser grid that contains this one: a prefix of the geohash."""
@@ -108,13 +110,16 @@ class Grid:
         column = (self.column(cell) + east).bitwiseAND(2**self.column_bits - 1)
         return F.when(row.between(0, 2**self.row_bits - 1), self._pack(row, column))
 
-    def around(self, cell: ColumnOrName, steps: int = 1) -> Column:
-        """An array of the cell and all cells up to ``steps`` rows and columns away."""
-        cell, side = as_column(cell), 2 * steps + 1
-        offsets = F.sequence(F.lit(0), F.lit(side * side - 1))
-        return F.array_compact(
-            F.transform(offsets, lambda i: self.shifted(cell, F.floor(i / side) - steps, i % side - steps))
+    def around(self, cell: str) -> Column:
+        """An array of the cell in the named column and the eight around it, or five at a pole."""
+        row, last_column = f"shiftright({cell}, {self.column_bits})", 2**self.column_bits - 1
+        south_to_north = ", ".join(
+            f"shiftleft({row} + {north}, {self.column_bits}) | (({cell} + {east}) & {last_column})"
+            for north in (-1, 0, 1)
+            for east in (-1, 0, 1)
         )
+        too_far_south, too_far_north = (f"3 * int({row} = {end})" for end in (0, 2**self.row_bits - 1))
+        return F.expr(f"slice(array({south_to_north}), 1 + {too_far_south}, 9 - {too_far_south} - {too_far_north})")
 
     def bounds(self, cell: ColumnOrName) -> dict[str, Column]:
         """The exact edges of the cell's box, in degrees."""

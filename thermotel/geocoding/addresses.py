@@ -12,8 +12,11 @@ def country_code() -> Column:
 
 
 def with_country_name(hotels: DataFrame, countries: DataFrame) -> DataFrame:
-    """Add ``country_name`` from a table with one row per ``country_code``. An unlisted code names itself."""
-    names = countries.select("country_code", F.col("country_name").alias("_listed_name"))
+    """Add ``country_name`` from a table with one row per ``country_code``. An unlisted code names itself.
+
+    Two letters make at most 676 codes, so the table is broadcast and no large country is ever shuffled.
+    """
+    names = F.broadcast(countries.select("country_code", F.col("country_name").alias("_listed_name")))
     return (
         hotels.join(names, country_code() == F.col("country_code"), "left")
         .withColumn("country_name", F.coalesce("_listed_name", country_code()))

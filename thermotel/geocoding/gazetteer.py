@@ -65,7 +65,8 @@ class FuzzyGazetteer:
 
     def __call__(self, queries: DataFrame) -> DataFrame:
         entry = F.struct(F.col("address_query").alias("matched_text"), "lat", "lng")
-        known = valid_entries(self.entries).groupBy(tidied("address_query").alias("text")).agg(F.min(entry).alias("entry"))
+        entries = valid_entries(self.entries).withColumn("text", tidied("address_query"))
+        known = entries.groupBy("text").agg(F.min(entry).alias("entry"))
         asked = queries.withColumn("text", tidied("address_query"))
 
         wanted = asked.select("text").distinct()

@@ -31,9 +31,10 @@ def hit_rates(hotels: DataFrame, countries: DataFrame, responses: DataFrame) ->
 
 def accuracy(hotels: DataFrame, countries: DataFrame, responses: DataFrame) -> DataFrame:
     """Per ``rule``: how far the answers lie from hotels whose position is known, and how often in their cell."""
-    known = with_address_query(placed_hotels(hotels), countries)
+    addressed = with_address_query(placed_hotels(hotels), countries)
+    known = addressed.select("address_query", "rule", "latitude", "longitude", "cell")
     answers = judge_replies(responses).where(is_valid_position("lat", "lng")).select("address_query", "lat", "lng")
-    pairs = salted_join(known.select("address_query", "rule", "latitude", "longitude", "cell"), answers, "address_query")
+    pairs = salted_join(known, answers, "address_query")
     errors = materialize(
         pairs.select(
             "rule",
@@ -43,4 +44,5 @@ def accuracy(hotels: DataFrame, countries: DataFrame, responses: DataFrame) -> D
     )
     spread = exact_quantiles(errors, ["rule"], {"median_km": ("km", 0.5), "p90_km": ("km", 0.9)})
     agreement = errors.groupBy("rule").agg(F.count_if("same_cell").alias("same_cell"))
-    return spread.join(agreement, "rule").select("rule", F.col("rows").alias("compared"), "same_cell", "median_km", "p90_km")
+    report = spread.join(agreement, "rule").withColumnRenamed("rows", "compared")
+    return report.select("rule", "compared", "same_cell", "median_km", "p90_km")

@@ -11,10 +11,11 @@ from thermotel.geocoding.lookup import Geocoding
 from thermotel.operators.cells import in_cells
 from thermotel.operators.enrichment import attach_weather, without_weather
 from thermotel.operators.hotels import prepared_hotels
+from thermotel.operators.skew import told_apart
 from thermotel.operators.weather import daily_weather
 from thermotel.schemas import DATE_PARTS
 from thermotel.sources.files import Folder
-from thermotel.sources.partitioned import Partition
+from thermotel.sources.partitioned import Partition, is_among
 from thermotel.sources.results import NO_DATE, result_table
 
 COMPLETE = "_SUCCESS"
@@ -47,8 +48,10 @@ def run_resumable(
 
     remembering = CachedGeocoder(spark, progress.path_of("answers"), geocoding.geocoder, keep_failures=True)
     geocoding = dataclasses.replace(geocoding, geocoder=remembering)
-    prepared = _saved(progress, "hotels", lambda: prepared_hotels(hotels, geocoding))
-    daily = _saved(progress, "daily", lambda: in_cells(daily_weather(weather), prepared).sortWithinPartitions(*DATE_PARTS))
+    prepared = told_apart(_saved(progress, "hotels", lambda: prepared_hotels(hotels, geocoding)))
+    means = in_cells(daily_weather(weather), prepared)
+    # Sorted by date, so that each step can skip the other days' parts of the files.
+    daily = _saved(progress, "daily", lambda: means.sortWithinPartitions(*DATE_PARTS))
 
     every_day = result.partitions_of(daily) | {NO_DATE}
     finished = {tuple(day) for note in progress.glob("finished/*.json") for day in progress.read_json(note)}
@@ -74,9 +77,5 @@ def _saved(progress: Folder, name: str, compute: Callable[[], DataFrame]) -> Dat
 
 
 def _rows_of(prepared: DataFrame, daily: DataFrame, days: Collection[Partition]) -> DataFrame:
-    wanted = " OR ".join(
-        " AND ".join(f"{name} <=> {'NULL' if part is None else part}" for name, part in zip(DATE_PARTS, day))
-        for day in days
-    )
-    rows = attach_weather(prepared, daily.where(wanted), keep_unmatched=False)
+    rows = attach_weather(prepared, daily.where(is_among(DATE_PARTS, days)), keep_unmatched=False)
     return rows.unionByName(without_weather(prepared, daily)) if NO_DATE in days else rows

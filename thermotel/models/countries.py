@@ -25,7 +25,8 @@ def predict_countries(hotels: DataFrame, countries: DataFrame) -> Outcome:
     the table of these votes, so it is built by counting and applied by a join. Where no hotel is anywhere
     near, the most common country is taken, which is also the baseline.
     """
-    listed = countries.select(F.col("country_code").alias("known_country"))
+    # Two letters make at most 676 codes.
+    listed = F.broadcast(countries.select(F.col("country_code").alias("known_country")))
     rows = (
         placed_hotels(hotels)
         .where(F.col("id").isNotNull())

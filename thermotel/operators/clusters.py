@@ -67,9 +67,8 @@ def districts(positions: DataFrame, max_km: float = 0.3, min_neighbours: int = 4
     spots = materialize(spots.join(around, "id", "left").select("id", *_POSITION, is_core.alias("is_core")))
 
     cores = spots.where("is_core").drop("is_core")
-    cores = materialize(
-        cores.join(_groups(linking_edges(cores, max_km)), "id").select(*_POSITION, F.col("group_id").alias("district_id"))
-    )
+    grouped = cores.join(_groups(linking_edges(cores, max_km)), "id")
+    cores = materialize(grouped.select(*_POSITION, F.col("group_id").alias("district_id")))
     outside = spots.where(~F.col("is_core")).select(F.col("latitude").alias("lat"), F.col("longitude").alias("lng"))
     borders = (
         pairs_within(cores, outside, max_km)
@@ -114,7 +113,8 @@ def frost_regions(daily: DataFrame, hotels: DataFrame) -> DataFrame:
 def _hotels_per_region(region_cells: DataFrame, hotels: DataFrame) -> DataFrame:
     """Distinct ids per ``component``. Ids that lie in one cell, nearly all, are counted per cell beforehand."""
     listed = placed_hotels(hotels).where(F.col("id").isNotNull()).select("id", "cell")
-    extents = listed.groupBy("id").agg(F.min("cell").alias("cell"), (F.min("cell") != F.max("cell")).alias("is_scattered"))
+    is_scattered = F.min("cell") != F.max("cell")
+    extents = listed.groupBy("id").agg(F.min("cell").alias("cell"), is_scattered.alias("is_scattered"))
     per_cell = extents.where(~F.col("is_scattered")).groupBy("cell").agg(F.count("*").alias("hotels"))
     scattered = listed.distinct().join(extents.where("is_scattered"), "id", "left_semi")
 

@@ -88,10 +88,11 @@ def cell_coverage(hotels: DataFrame, weather: DataFrame) -> DataFrame:
 def precision_sweep(hotels: DataFrame, weather: DataFrame, max_length: int = 8) -> DataFrame:
     """For each geohash length: the cells on either side, the hotels that find weather, and the result's size."""
     finest = Grid(max_length)
-    lengths = range(1, max_length + 1)
-    at_every_length = F.inline(
-        F.array(*(F.struct(F.lit(n).alias("hash_length"), finest.parent("finest", Grid(n)).alias("cell")) for n in lengths))
+    enclosing = (
+        F.struct(F.lit(length).alias("hash_length"), finest.parent("finest", Grid(length)).alias("cell"))
+        for length in range(1, max_length + 1)
     )
+    at_every_length = F.inline(F.array(*enclosing))
     # Readings are reduced at the finest length first, so that only the reduced rows are copied to the others.
     days = (
         weather.where(has_place_and_date())

@@ -33,7 +33,11 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     hotel = F.col("hotel")
     out_of_range = ~hotel["latitude"].between(-90, 90) | ~hotel["longitude"].between(-180, 180)
     reason = first_label(
-        [(~has_seven_fields("raw_line"), "field_count"), (hotel["id"].isNull(), "no_id"), (out_of_range, "out_of_range")]
+        [
+            (~has_seven_fields("raw_line"), "field_count"),
+            (hotel["id"].isNull(), "no_id"),
+            (out_of_range, "out_of_range"),
+        ]
     )
     return lines.where(~is_blank("raw_line")).withColumn("hotel", parsed_hotel("raw_line")).withColumn("reason", reason)
 

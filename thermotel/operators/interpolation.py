@@ -68,7 +68,8 @@ def spread_fill(cells: DataFrame, daily: DataFrame, rings: int = 4) -> DataFrame
         targets = F.when(ring == current - 1, CELLS.around("cell")).otherwise(F.array("cell"))
         is_own = F.col("cell") == F.col("source")
         known = (
-            known.select("reading_date", "ring", "mean_c", F.col("cell").alias("source"), F.explode(targets).alias("cell"))
+            known.withColumn("source", F.col("cell"))
+            .withColumn("cell", F.explode(targets))
             .join(reach, "cell")
             .where(F.col("steps") <= rings - current)
             .groupBy(*_CELL_DAY)

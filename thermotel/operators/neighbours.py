@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotel.functions.columns import total_of
+from thermotel.operators.skew import over_all_tasks
 from thermotel.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
@@ -64,17 +65,19 @@ def nearest_candidates(
     keys = [cube(NEAR_AXES, side, F.lit(level), *within) for level, side in enumerate(sides)]
 
     open_cubes = points.withColumn("_cube", cubes_in_reach(AXES, reach, sides[0], F.lit(0), *within))
+    open_cubes = open_cubes.withColumn("_bound", F.lit(reach))
     depth = 0
     if not neighbours.groupBy(keys[0]).count().where(F.col("count") > crowded).isEmpty():
         parts = materialize(_parts_of_crowded_cubes(neighbours, keys, crowded))
         depth = parts.agg(F.max("_level")).first()[0]
         open_cubes = open_cubes.withColumns({"_size": F.lit(0), "_nearest": F.lit(0.0), "_farthest": F.lit(math.inf)})
         for level in range(1, depth + 1):
-            open_cubes = _descend(open_cubes, parts.where(F.col("_level") == level), key, count, reach, slack)
+            open_cubes = _descend(open_cubes, parts.where(F.col("_level") == level), key, count, slack)
 
     members = neighbours.withColumn("_cube", F.explode(F.array(*keys[: depth + 1])))
-    pairs = open_cubes.select(*points.columns, "_cube").join(members, ["_cube", *within])
-    return pairs.drop("_cube").where(straight_distance() <= reach)
+    seekers = over_all_tasks(open_cubes.select(*points.columns, "_cube", "_bound"), F.xxhash64(*key))
+    pairs = seekers.join(members, ["_cube", *within])
+    return pairs.where(straight_distance() <= F.col("_bound")).drop("_cube", "_bound")
 
 
 def _parts_of_crowded_cubes(neighbours: DataFrame, keys: Sequence[Column], crowded: int) -> DataFrame:
@@ -95,10 +98,11 @@ def _parts_of_crowded_cubes(neighbours: DataFrame, keys: Sequence[Column], crowd
     )
 
 
-def _descend(
-    open_cubes: DataFrame, parts: DataFrame, key: Sequence[str], count: int, reach: float, slack: float
-) -> DataFrame:
-    """Replace each crowded cube by its parts, then close the cubes that lie beyond enough nearer ones."""
+def _descend(open_cubes: DataFrame, parts: DataFrame, key: Sequence[str], count: int, slack: float) -> DataFrame:
+    """Replace each crowded cube by its parts, then close the cubes that lie beyond enough nearer ones.
+
+    ``_bound`` is how far from its point a wanted neighbour can be at most. It only ever shrinks.
+    """
     offsets = [(F.col(f"_low_{axis}") - F.col(axis), F.col(axis) - F.col(f"_high_{axis}")) for axis in AXES]
     of_part = {
         "_cube": F.col("_part"),
@@ -111,13 +115,14 @@ def _descend(
         open_cubes.join(parts, "_cube", "left")
         .withColumns({name: F.when(was_cut, value).otherwise(F.col(name)) for name, value in of_part.items()})
         .select(*open_cubes.columns)
-        .where(F.col("_nearest") <= reach)
+        .where(F.col("_nearest") <= F.col("_bound"))
     )
     point = Window.partitionBy(*key)
     certainly_nearer = F.sum("_size").over(point.orderBy("_farthest").rowsBetween(Window.unboundedPreceding, 0))
+    enough_within = F.min(F.when(F.col("_enough"), F.col("_farthest"))).over(point)
     return (
         refined.withColumn("_enough", certainly_nearer >= count)
-        .withColumn("_bound", F.min(F.when(F.col("_enough"), F.col("_farthest"))).over(point))
-        .where(F.col("_bound").isNull() | (F.col("_nearest") <= F.col("_bound") + slack))
-        .drop("_enough", "_bound")
+        .withColumn("_bound", F.least("_bound", enough_within + slack))
+        .where(F.col("_nearest") <= F.col("_bound"))
+        .drop("_enough")
     )

@@ -48,14 +48,14 @@ def _measured(pairs: DataFrame, max_km: float) -> DataFrame:
 def pairs_within(places: DataFrame, others: DataFrame, max_km: float, rows_per_salt: int = 2_000) -> DataFrame:
     """Every pair of a place and another at most ``max_km`` apart, for results that need each such pair.
 
-    It is ``others`` that are copied to the cubes around them, so all pairs of a place arise in one task
-    and an aggregate per place collapses them before the next shuffle.
+    It is ``others`` that are copied to the cubes around them, and a merge join never swaps the sides. So all
+    pairs of a place arise in a row in one task, where an aggregate per place collapses them before any shuffle.
     """
     reach = chord_km(max_km) + _MARGIN
     side = 2 * reach + _MARGIN
     points = _as_points(places).withColumn("_cube", cube(AXES, side))
     copies = _as_neighbours(others).withColumn("_cube", cubes_in_reach(NEAR_AXES, reach, side))
-    pairs = salted_join(points, copies, "_cube", spread_by=places.columns, rows_per_salt=rows_per_salt)
+    pairs = salted_join(points, copies, "_cube", "inner", places.columns, rows_per_salt, strategy="merge")
     return _measured(pairs.drop("_cube").where(straight_distance() <= reach), max_km)
 
 
@@ -99,7 +99,8 @@ def linking_edges(places: DataFrame, max_km: float, within: Sequence[str] = (),
     inside = salted_join(places.select("huddle", "id"), huddles.select("huddle", "head"), "huddle")
 
     adjacent = _adjacent_huddles(huddles, max_km, within)
-    samples_touch = distance_km("one.sample.latitude", "one.sample.longitude", "two.sample.latitude", "two.sample.longitude") <= max_km
+    samples = (f"{side}.sample.{name}" for side in ("one", "two") for name in ("latitude", "longitude"))
+    samples_touch = distance_km(*samples) <= max_km
     adjacent = materialize(
         adjacent.where(samples_touch | F.col("one.is_spread") | F.col("two.is_spread")).select(
             F.col("one.huddle").alias("huddle"),

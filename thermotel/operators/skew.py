@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermotel.functions.columns import any_of
+from thermotel.functions.columns import ColumnOrName, any_of
 
 # Small, because a hotel row fans out to every day of weather after the join.
 ROWS_PER_SALT = 10_000
@@ -14,6 +14,19 @@ MAX_SALTS = 2_000
 MAX_HOT_KEYS = 2_000
 
 
+def over_all_tasks(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Shuffle by ``keys`` into the session's full number of partitions, which Spark then won't merge.
+
+    For rows that are small but cause much work: adaptive execution would size the tasks by their bytes.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def told_apart(stored: DataFrame) -> DataFrame:
+    """Add to rows read from Parquet their position in the file, which a retried task finds unchanged."""
+    return stored.withColumn("_position", F.col("_metadata.row_index"))
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -21,6 +34,7 @@ def salted_join(
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
+    strategy: str | None = None,
 ) -> DataFrame:
     """``left.join(right, on, how)`` with the left rows of each heavy key spread over many tasks.
 
@@ -29,7 +43,8 @@ def salted_join(
     salted, and only their right rows are copied once per salt. Null keys match nothing and go anywhere.
 
     The salt is a hash of ``spread_by`` (default: all left columns), so a retried task routes every row as
-    before. Exact copies of a row share a salt; both sides are shuffled anew, so Spark can split those.
+    before. Exact copies of a row share a salt unless they are :func:`told_apart`; both sides are shuffled
+    anew, so Spark can still split those by their bytes. ``strategy`` is a hint for the join, such as "merge".
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied right rows")
@@ -49,4 +64,4 @@ def salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts, F.lit(1)) - 1))
     spread = left.join(hot_keys, keys, "left").withColumn("_salt", salt).drop("_salts")
     copied = right.join(hot_keys, keys, "left").withColumn("_salt", every_salt).drop("_salts")
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint(strategy) if strategy else copied, [*keys, "_salt"], how).drop("_salt")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotel.functions.text import character_positions, without_character
+from thermotel.operators.skew import over_all_tasks
 
 
 def one_edit_pairs(texts: DataFrame, others: DataFrame) -> DataFrame:
@@ -18,8 +19,12 @@ def one_edit_pairs(texts: DataFrame, others: DataFrame) -> DataFrame:
     """
 
     def shortened_forms(side: DataFrame, name: str) -> DataFrame:
-        positions = side.select("text", F.xxhash64("text").alias(name), character_positions("text").alias("position"))
-        return positions.select(name, F.xxhash64(without_character("text", "position")).alias("form")).distinct()
+        keyed = over_all_tasks(side.select("text", F.xxhash64("text").alias(name)), name)
+        positions = keyed.withColumn("position", character_positions("text"))
+        # Taking out any character of a run such as "ll" gives the same form, so only the last one is.
+        ends_run = F.substring("text", "position", 1) != F.substring("text", F.col("position") + 1, 1)
+        positions = positions.where(ends_run | (F.col("position") > F.length("text")))
+        return positions.select(name, F.xxhash64(without_character("text", "position")).alias("form"))
 
     met = shortened_forms(texts, "key").join(shortened_forms(others, "other_key"), "form")
     return (

@@ -36,9 +36,11 @@ def stuck_sites(weather: DataFrame, min_days: int = 5) -> DataFrame:
 def site_outliers(weather: DataFrame, max_difference_c: float = 8, min_sites: int = 3) -> DataFrame:
     """The site-days that differ by more than ``max_difference_c`` from the median of their cell's sites."""
     # Means and medians lie between the extremes, so only days on which those are far apart need a closer look.
-    extremes = usable_readings(weather).groupBy(*_CELL_DAY).agg((F.max("avg_tmpr_c") - F.min("avg_tmpr_c")).alias("span"))
+    span = F.max("avg_tmpr_c") - F.min("avg_tmpr_c")
+    extremes = usable_readings(weather).groupBy(*_CELL_DAY).agg(span.alias("span"))
     disputed = materialize(extremes.where(F.col("span") > max_difference_c).select(*_CELL_DAY))
-    suspects = materialize(site_days(weather).select("lat", "lng", *_CELL_DAY, "site_c").join(disputed, _CELL_DAY, "left_semi"))
+    sites = site_days(weather).select("lat", "lng", *_CELL_DAY, "site_c")
+    suspects = materialize(sites.join(disputed, _CELL_DAY, "left_semi"))
     medians = exact_quantiles(suspects, _CELL_DAY, {"median_c": ("site_c", 0.5)}).where(F.col("rows") >= min_sites)
     return (
         salted_join(suspects, medians, _CELL_DAY)

@@ -3,7 +3,8 @@ WITH extreme AS (
     FROM hotel_days
     WHERE kind IS NOT NULL
 ), marked AS (
-    SELECT *, (lag(reading_date) OVER hotel = reading_date - 1 AND lag(kind) OVER hotel = kind) IS NOT TRUE AS starts_spell
+    SELECT *, (lag(reading_date) OVER hotel = reading_date - 1 AND lag(kind) OVER hotel = kind) IS NOT TRUE
+        AS starts_spell
     FROM extreme
     WINDOW hotel AS (PARTITION BY id ORDER BY reading_date)
 )

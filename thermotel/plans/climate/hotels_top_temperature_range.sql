@@ -1,5 +1,6 @@
 WITH ranges AS (
-    SELECT geohash, year(reading_date)::INT AS year, month(reading_date)::INT AS month, max(mean_c) - min(mean_c) AS range_c
+    SELECT geohash, year(reading_date)::INT AS year, month(reading_date)::INT AS month,
+           max(mean_c) - min(mean_c) AS range_c
     FROM daily_means
     GROUP BY ALL
 ), widest AS (
@@ -10,6 +11,7 @@ WITH ranges AS (
     GROUP BY ALL
 )
 SELECT country, year, month,
-       (row_number() OVER (PARTITION BY country, year, month ORDER BY round(range_c, 6) DESC, id))::INT AS place, id, range_c
+       (row_number() OVER (PARTITION BY country, year, month ORDER BY round(range_c, 6) DESC, id))::INT AS place, id,
+       range_c
 FROM widest
 QUALIFY place <= 10

@@ -40,9 +40,9 @@ def weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def geohash_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's geohash with 4, 7 and 12 characters."""
     points = Dataset(spark, data_dir).weather.select("lat", "lng", *DATE_PARTS)
-    for precision, name in ((4, "geohash"), (7, "geohash_7"), (12, "geohash_12")):
-        points = with_geohash(points, precision=precision, into=name)
-    return points
+    hashed = with_geohash(points, precision=12, into="geohash_12")
+    prefixes = (F.substring("geohash_12", 1, length).alias(name) for name, length in (("geohash", 4), ("geohash_7", 7)))
+    return hashed.select(*points.columns, *prefixes, "geohash_12")
 
 
 def filter_located(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,5 +86,5 @@ def avg_by_day_and_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_on_geohash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrichment with the geohash that joined each row still in it."""
     data = Dataset(spark, data_dir)
-    joined = enrichment.join_on_cell(geocoded_hotels(data), weather.daily_weather(data.weather))
+    joined = enrichment.join_readings(geocoded_hotels(data), data.weather)
     return name_cells(joined.select(*enrichment.RESULT_COLUMNS, "cell"))

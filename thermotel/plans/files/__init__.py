@@ -73,8 +73,8 @@ def hotel_weather_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotel_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good hotel lines as a typed table, and return the others with the reason for each."""
-    work = scratch_folder(spark, "lines")
-    return quarantine_hotel_lines(Dataset(spark, data_dir).hotel_lines, work.path_of("hotels"), work.path_of("quarantine"))
+    data, work = Dataset(spark, data_dir), scratch_folder(spark, "lines")
+    return quarantine_hotel_lines(data.hotel_lines, work.path_of("hotels"), work.path_of("quarantine"))
 
 
 def weather_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ WITH wanted AS (
 ), matches AS (
     SELECT address_query, matched_text, (a <> b)::INT AS edits, lat, lng
     FROM wanted
-    JOIN entries ON abs(length(a) - length(b)) <= 1 AND (left(a, 1) = left(b, 1) OR right(a, 1) = right(b, 1) OR length(a || b) <= 2)
+    JOIN entries ON abs(length(a) - length(b)) <= 1
+        AND (left(a, 1) = left(b, 1) OR right(a, 1) = right(b, 1) OR length(a || b) <= 2)
     WHERE a = b OR list_bool_or([
         left(a, i - 1) = left(b, i - 1)
         AND substr(a, i + (length(a) >= length(b))::INT) = substr(b, i + (length(b) >= length(a))::INT)

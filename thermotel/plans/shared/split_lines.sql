@@ -10,6 +10,8 @@ WITH split AS (
 SELECT line_id, file_name, raw_line, len(fields) AS field_count,
        CASE WHEN regexp_full_match(fields[1], '[+-]?\d+') THEN TRY_CAST(fields[1] AS BIGINT) END AS id,
        fields[2] AS name, fields[3] AS country, fields[4] AS city, fields[5] AS address,
-       CASE WHEN regexp_full_match(fields[6], '[+-]?(\d+\.?\d*|\.\d+)') THEN TRY_CAST(fields[6] AS FLOAT) END AS latitude,
-       CASE WHEN regexp_full_match(fields[7], '[+-]?(\d+\.?\d*|\.\d+)') THEN TRY_CAST(fields[7] AS FLOAT) END AS longitude
+       CASE WHEN regexp_full_match(fields[6], '[+-]?(\d+\.?\d*|\.\d+)')
+           THEN TRY_CAST(fields[6] AS FLOAT) END AS latitude,
+       CASE WHEN regexp_full_match(fields[7], '[+-]?(\d+\.?\d*|\.\d+)')
+           THEN TRY_CAST(fields[7] AS FLOAT) END AS longitude
 FROM split

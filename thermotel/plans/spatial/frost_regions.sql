@@ -12,7 +12,8 @@ WITH RECURSIVE frozen AS (
 ), members AS (
     SELECT reading_date, geohash, min(origin) AS region_id FROM reached GROUP BY ALL
 )
-SELECT reading_date, region_id, count(DISTINCT geohash) AS cells, min(mean_c) AS min_c, count(DISTINCT id) AS hotel_count
+SELECT reading_date, region_id, count(DISTINCT geohash) AS cells, min(mean_c) AS min_c,
+       count(DISTINCT id) AS hotel_count
 FROM members
 JOIN frozen USING (reading_date, geohash)
 LEFT JOIN placed_hotels USING (geohash)

@@ -20,7 +20,10 @@ WITH RECURSIVE neighbours AS (
     JOIN districts ON districts.id = to_cores.other_id
     GROUP BY ALL
 )
-SELECT id, CASE WHEN d.district_id IS NOT NULL THEN 'core' WHEN b.district_id IS NOT NULL THEN 'border' ELSE 'noise' END AS role,
+SELECT id,
+       CASE WHEN d.district_id IS NOT NULL THEN 'core'
+            WHEN b.district_id IS NOT NULL THEN 'border'
+            ELSE 'noise' END AS role,
        coalesce(d.district_id, b.district_id) AS district_id
 FROM hotel_positions
 LEFT JOIN districts d USING (id)

@@ -1,5 +1,6 @@
 WITH tiles AS (
-    SELECT unnest([geohash, left(geohash, 3), left(geohash, 2)]) AS prefix, reading_date, avg_tmpr_c FROM usable_readings
+    SELECT unnest([geohash, left(geohash, 3), left(geohash, 2)]) AS prefix, reading_date, avg_tmpr_c
+    FROM usable_readings
 ), means AS (SELECT prefix, reading_date, count(*) AS readings, avg(avg_tmpr_c) AS mean_c FROM tiles GROUP BY ALL)
 SELECT id, reading_date, prefix, readings, mean_c
 FROM hotel_positions

@@ -7,7 +7,8 @@ WITH offsets AS (
     SELECT * FROM ring_0
     UNION ALL
     SELECT * FROM (
-        SELECT cell_row + north AS cell_row, (cell_column + east + 1024) % 1024 AS cell_column, reading_date, 1, avg(mean_c)
+        SELECT cell_row + north AS cell_row, (cell_column + east + 1024) % 1024 AS cell_column, reading_date, 1,
+               avg(mean_c)
         FROM ring_0, offsets
         GROUP BY 1, 2, 3
     ) ANTI JOIN ring_0 USING (cell_row, cell_column, reading_date)
@@ -16,7 +17,8 @@ WITH offsets AS (
     SELECT * FROM ring_1
     UNION ALL
     SELECT * FROM (
-        SELECT cell_row + north AS cell_row, (cell_column + east + 1024) % 1024 AS cell_column, reading_date, 2, avg(mean_c)
+        SELECT cell_row + north AS cell_row, (cell_column + east + 1024) % 1024 AS cell_column, reading_date, 2,
+               avg(mean_c)
         FROM ring_1, offsets
         GROUP BY 1, 2, 3
     ) ANTI JOIN ring_1 USING (cell_row, cell_column, reading_date)
@@ -25,7 +27,8 @@ WITH offsets AS (
     SELECT * FROM ring_2
     UNION ALL
     SELECT * FROM (
-        SELECT cell_row + north AS cell_row, (cell_column + east + 1024) % 1024 AS cell_column, reading_date, 3, avg(mean_c)
+        SELECT cell_row + north AS cell_row, (cell_column + east + 1024) % 1024 AS cell_column, reading_date, 3,
+               avg(mean_c)
         FROM ring_2, offsets
         GROUP BY 1, 2, 3
     ) ANTI JOIN ring_2 USING (cell_row, cell_column, reading_date)
@@ -34,7 +37,8 @@ WITH offsets AS (
     SELECT * FROM ring_3
     UNION ALL
     SELECT * FROM (
-        SELECT cell_row + north AS cell_row, (cell_column + east + 1024) % 1024 AS cell_column, reading_date, 4, avg(mean_c)
+        SELECT cell_row + north AS cell_row, (cell_column + east + 1024) % 1024 AS cell_column, reading_date, 4,
+               avg(mean_c)
         FROM ring_3, offsets
         GROUP BY 1, 2, 3
     ) ANTI JOIN ring_3 USING (cell_row, cell_column, reading_date)

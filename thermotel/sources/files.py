@@ -13,7 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def path_of(self, name: str) -> str:
@@ -25,13 +25,19 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self.path_of(name)))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The matching files and folders, as sorted paths relative to this folder."""
+    def glob(self, *patterns: str) -> list[str]:
+        """What matches any of the patterns, all of one depth, as sorted paths relative to this folder."""
+        if not patterns:
+            return []
+        pattern = patterns[0] if len(patterns) == 1 else "{" + ",".join(patterns) + "}"
         statuses = self._fs.globStatus(self._hadoop_path(self.path_of(pattern)))
         if statuses is None:
             return []
-        depth = pattern.count("/") + 1
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in statuses)
+        # Fetched as one text, because every call into the JVM is a round trip.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java_class("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
+        depth = patterns[0].count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.splitlines())
 
     def touch(self, name: str) -> None:
         self._fs.create(self._hadoop_path(self.path_of(name)), True).close()
@@ -58,6 +64,9 @@ class Folder:
     def temporary(self, prefix: str) -> "TemporaryFolder":
         return TemporaryFolder(self, prefix)
 
+    def _java_class(self, name: str) -> Any:
+        return getattr(self.spark._jvm, name)
+
 
 class TemporaryFolder(Folder):
     """A folder made here under a random name. Only such a folder can be removed by this library."""

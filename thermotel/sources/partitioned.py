@@ -3,10 +3,12 @@
 The folders stay plain Parquet that any reader can open. A table has one writer at a time.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermotel.schemas import DATE_PARTS
@@ -21,7 +23,8 @@ _LOADING, _LOADED = "_loading", "_loaded"
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer can see through: joins and unions with it fall away."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).selectExpr(*(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)).limit(0)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def partition_folders(folder: Folder, columns: Sequence[str]) -> dict[str, Partition]:
@@ -35,6 +38,22 @@ def partition_folders(folder: Folder, columns: Sequence[str]) -> dict[str, Parti
     return {name: tuple(value(segment) for segment in name.split("/")) for name in names}
 
 
+def is_among(columns: Sequence[str], values: Collection[Partition]) -> Column:
+    """True where the integer columns equal one of the tuples, null matching null. Parquet can skip by it."""
+    endings = defaultdict(list)
+    for *start, last in values:
+        endings[tuple(start)].append(last)
+
+    def one_of(column: str, numbers: Collection[int | None]) -> str:
+        listed = ", ".join(str(number) for number in numbers if number is not None)
+        options = [f"{column} IN ({listed})"] if listed else []
+        options += [f"{column} IS NULL"] if None in numbers else []
+        return f"({' OR '.join(options)})"
+
+    groups = [[*([number] for number in start), lasts] for start, lasts in endings.items()]
+    return F.expr(" OR ".join(" AND ".join(map(one_of, columns, group)) for group in groups) or "false")
+
+
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Shuffle so that each partition becomes few files, while Spark still splits an outsized one."""
     return rows.hint("rebalance", *columns)
@@ -78,7 +97,7 @@ class PartitionedTable:
 
     def initialize(self, make_rows: Callable[[], DataFrame]) -> None:
         """Write the table's first content, unless an earlier call got that done. Other data is an error."""
-        if self.folder.has(_LOADED):
+        if self.is_initialized():
             return
         if not self.folder.has(_LOADING) and self.partitions():
             raise FileExistsError(f"{self.folder.path} holds data already")
@@ -86,6 +105,9 @@ class PartitionedTable:
         self._overwrite(clustered(self._conform(make_rows()), self.partition_by), set())
         self.folder.touch(_LOADED)
 
+    def is_initialized(self) -> bool:
+        return self.folder.has(_LOADED)
+
     def append_missing(self, rows: DataFrame, key: str, partitions: Collection[Partition]) -> None:
         """Append the rows whose ``key`` isn't stored yet, so a repeat after any failure adds nothing twice.
 
@@ -150,13 +172,13 @@ class PartitionedTable:
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         names = self._folders(partitions)
-        before = self._data_files() if names else {}
+        before = self._data_files(names)
         writer = self._overwriter(rows).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.folder.path)
         # A dynamic overwrite skips the folders that it has no rows for. They still hold their old files.
-        after = self._data_files() if names else {}
-        for name in names:
-            if name in before and before[name] == after.get(name):
+        after = self._data_files(before)
+        for name, file in before.items():
+            if after.get(name) == file:
                 nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
                 self._overwriter(nothing).parquet(self.folder.path_of(name))
 
@@ -169,10 +191,9 @@ class PartitionedTable:
         found = partition_folders(self.folder, self.partition_by)
         return [name for name, partition in found.items() if partition in partitions]
 
-    def _data_files(self) -> dict[str, str]:
-        """For each partition folder, the name of one file that its latest write made."""
-        pattern = "/".join([*(f"{column}=*" for column in self.partition_by), "*.parquet"])
-        return dict(path.rsplit("/", 1) for path in self.folder.glob(pattern))
+    def _data_files(self, folders: Collection[str]) -> dict[str, str]:
+        """For each of these partition folders, the name of one file that its latest write made."""
+        return dict(path.rsplit("/", 1) for path in self.folder.glob(*(f"{name}/*.parquet" for name in folders)))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))

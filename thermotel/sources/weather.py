@@ -3,7 +3,7 @@
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotel.functions.dates import reading_date
@@ -48,13 +48,16 @@ def read_weather_period(spark: SparkSession, path: str, first: dt.date, last: dt
 
 def write_weather(readings: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Lay readings out as ``year=2024/month=01/day=05``; a null part gets the default folder name."""
-    padded = {
-        part: F.when(F.col(part).isNotNull(), F.format_string(f"%0{digits}d", F.col(part).cast("int")))
-        for part, digits in _FOLDER_DIGITS.items()
-    }
+    padded = {part: _zero_padded(F.col(part).cast("int"), digits) for part, digits in _FOLDER_DIGITS.items()}
     write_partitioned(readings.withColumns(padded), path, mode=mode)
 
 
+def _zero_padded(number: Column, digits: int) -> Column:
+    text = number.cast("string")
+    # lpad() would cut off a longer number, and put the zeros before a minus sign.
+    return F.when(number.between(0, 10**digits - 1), F.lpad(text, digits, "0")).otherwise(text)
+
+
 def _read(spark: SparkSession, paths: list[str], options: dict[str, str]) -> DataFrame:
     try:
         readings = spark.read.options(**options).parquet(*paths)

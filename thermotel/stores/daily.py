@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 from thermotel.functions.dates import date_number
 from thermotel.operators.weather import TOTALS_SCHEMA, add_totals, daily_totals, means_of_totals
 from thermotel.schemas import DATE, DATE_PARTS
-from thermotel.sources.partitioned import Partition, PartitionedTable
+from thermotel.sources.partitioned import Partition, PartitionedTable, is_among
 from thermotel.sources.scratch import materialize, scratch_scope
 
 
 class DailyStore:
-    """Sums and counts per day and cell. A batch costs its own size plus the cells of the days it touches."""
+    """Sums and counts per day and cell, in a folder per month.
+
+    A batch costs its own size plus the months that it touches, and the globe bounds a month at 33 million
+    rows. Back-dated readings reach into weeks of days, so a folder per day would save little but make many
+    small files.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(spark, path, f"cell BIGINT, {TOTALS_SCHEMA}, {DATE}")
+        self.table = PartitionedTable(spark, path, f"cell BIGINT, {TOTALS_SCHEMA}, {DATE}", ["year", "month"])
 
     def load(self, weather: DataFrame) -> None:
         """Start from these readings, unless the store has been loaded already."""
@@ -25,7 +30,7 @@ class DailyStore:
 
     def add(self, readings: DataFrame, batch: str) -> set[Partition]:
         """Count the readings in, unless a batch of that name has been. Returns the days that they fall on."""
-        days = self.table.partitions_of(readings)
+        days = {tuple(day) for day in readings.select(*DATE_PARTS).distinct().collect()}
         self._merge(daily_totals(readings), days, batch)
         return days
 
@@ -45,7 +50,13 @@ class DailyStore:
 
     def means(self, days: Collection[Partition] | None = None) -> DataFrame:
         """``readings``, ``avgTempF`` and ``avgTempC`` per day and ``cell``, for all or some days."""
-        return means_of_totals(self.table.read(days))
+        if days is None:
+            return means_of_totals(self.table.read())
+        return means_of_totals(self.table.read(_months_of(days)).where(is_among(DATE_PARTS, days)))
 
     def _merge(self, totals: DataFrame, days: Collection[Partition], batch: str) -> None:
-        self.table.update(days, lambda stored: add_totals(stored, totals), batch)
+        self.table.update(_months_of(days), lambda stored: add_totals(stored, totals), batch)
+
+
+def _months_of(days: Collection[Partition]) -> set[Partition]:
+    return {(year, month) for year, month, _ in days}

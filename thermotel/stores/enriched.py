@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from thermotel.geocoding.lookup import Geocoding
 from thermotel.operators.cells import in_cells
 from thermotel.operators.enrichment import attach_weather, without_weather
+from thermotel.operators.skew import told_apart
 from thermotel.operators.weather import readings_in_cells
 from thermotel.schemas import HOTEL_COLUMNS
 from thermotel.sources.partitioned import Partition
@@ -45,6 +46,7 @@ class EnrichedStore:
         ``batch`` names this delivery: use the same name to repeat it after a failure, and a new name for other
         content. A message that came before counts once, under whichever name it comes again.
         """
+        self._require_hotels()
         fresh = self.messages.admit(feed, batch)
         days = self.daily.add(fresh, batch)
         if days and self.keep_unmatched and self._gives_a_hotel_its_first_reading(fresh):
@@ -53,17 +55,24 @@ class EnrichedStore:
 
     def apply_hotel_changes(self, changes: DataFrame, geocoding: Geocoding) -> None:
         """Replace or delete the rows of the changed ids. Other hotels' rows are carried over as they are."""
+        self._require_hotels()
         self.catalog.merge(changes, geocoding)
         with scratch_scope():
             changed = materialize(changes.select("id").distinct())
             if changed.isEmpty():
                 return
-            rows = attach_weather(self._hotels().join(changed, "id", "left_semi"), self.daily.means(), self.keep_unmatched)
-            every_day = self.result.partitions() | self.daily.table.partitions() | {NO_DATE}
+            hotels = materialize(self._hotels().join(changed, "id", "left_semi"))
+            daily = in_cells(self.daily.means(), hotels)
+            rows = attach_weather(hotels, daily, self.keep_unmatched)
+            every_day = self.result.partitions() | self.result.partitions_of(daily) | {NO_DATE}
             self.result.update(every_day, lambda stored: stored.join(changed, "id", "left_anti").unionByName(rows))
 
+    def _require_hotels(self) -> None:
+        if not self.catalog.table.is_initialized():
+            raise FileNotFoundError(f"{self.catalog.table.folder.path} must be loaded before it is updated")
+
     def _hotels(self) -> DataFrame:
-        return self.catalog.hotels().select(*HOTEL_COLUMNS, "cell")
+        return told_apart(self.catalog.hotels().select(*HOTEL_COLUMNS, "cell"))
 
     def _rows_of(self, days: Collection[Partition]) -> DataFrame:
         rows = attach_weather(self._hotels(), self.daily.means(days), keep_unmatched=False)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotel.operators.ordering import latest
-from thermotel.operators.skew import salted_join
 from thermotel.sources.partitioned import PartitionedTable
 from thermotel.sources.scratch import materialize, scratch_scope
 
@@ -42,7 +41,8 @@ def upsert(
         winners = materialize(superseding(incoming, table.read(table.partitions_of(incoming)), keys, version))
 
         def replaced(stored: DataFrame) -> DataFrame:
-            kept = salted_join(stored, winners.select(*keys), keys, "left_anti")
+            # Nothing fans out here, so Spark's own splitting of skewed joins takes care of a heavy key.
+            kept = stored.join(winners, list(keys), "left_anti")
             return kept.unionByName(complete(winners).select(*stored.columns))
 
         table.update(table.partitions_of(winners), replaced)

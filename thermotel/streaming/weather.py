@@ -77,7 +77,8 @@ class LatestTemperature(StreamJob):
     def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         super().__init__(spark, path)
         self.buckets = buckets
-        schema = "cell BIGINT, reading_date DATE, sent_at TIMESTAMP_NTZ, message_id BIGINT, avg_tmpr_c DOUBLE, bucket INT"
+        message = "reading_date DATE, sent_at TIMESTAMP_NTZ, message_id BIGINT, avg_tmpr_c DOUBLE"
+        schema = f"cell BIGINT, {message}, bucket INT"
         self.table = PartitionedTable(spark, self.folder.path_of("latest"), schema, ["bucket"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
