@@ -11,7 +11,7 @@ from thermotel import schemas
 from thermotel.functions.geohash import Grid
 from thermotel.geocoding.lookup import Geocoding
 from thermotel.operators.cells import name_cells
-from thermotel.operators.enrichment import enrich
+from thermotel.operators.enrichment import attach_weather_by_date, enrich, join_sides
 from thermotel.operators.hotels import located_hotels, repaired_hotels
 from thermotel.operators.skew import ROWS_PER_SALT
 from thermotel.operators.weather import daily_weather
@@ -105,6 +105,13 @@ def test_the_code_that_runs_per_reading_is_small_enough_to_be_compiled(spark, qu
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) <= 8_000
 
 
+def test_rows_for_writing_fan_out_only_after_their_last_shuffle(hotels, weather, geocoding):
+    arranged = attach_weather_by_date(*join_sides(hotels, weather, geocoding))
+    plan = physical_plan(arranged)
+    assert plan.index("Generate inline") < plan.index("REBALANCE_PARTITIONS_BY_COL") < plan.index("Join")
+    assert rows(arranged) == rows(enrich(hotels, weather, geocoding))
+
+
 def test_only_the_geometry_of_the_recorded_replies_is_read(spark):
     frame = enrichment.hotels_repaired(spark, data_dir("sf0.001"))
     plan = spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")

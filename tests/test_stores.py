@@ -103,6 +103,16 @@ def test_the_catalog_ends_the_same_when_the_newest_changes_come_first(spark, dat
     assert data_files(tmp_path) == files
 
 
+def test_a_catalog_keeps_the_number_of_buckets_that_it_was_loaded_with(spark, data, sql, tmp_path):
+    Catalog(spark, str(tmp_path), buckets=3).load(data.hotels)
+    with pytest.raises(ValueError, match="3 buckets"):
+        Catalog(spark, str(tmp_path), buckets=4).merge(data.hotel_changes)
+    reopened = Catalog(spark, str(tmp_path))
+    reopened.merge(data.hotel_changes)
+    assert_same_rows(reopened.hotels(), sql("hotel_catalog_upsert"))
+    assert folders_of(data_files(tmp_path)) == {"bucket=0", "bucket=1", "bucket=2"}
+
+
 def test_revisions_rewrite_only_their_days_in_any_order(spark, data, sql, tmp_path):
     store = ReadingStore(spark, str(tmp_path))
     store.load(data.weather)

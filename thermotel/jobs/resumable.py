@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from thermotel.geocoding.cache import CachedGeocoder
 from thermotel.geocoding.lookup import Geocoding
 from thermotel.operators.cells import in_cells
-from thermotel.operators.enrichment import attach_weather, without_weather
+from thermotel.operators.enrichment import attach_weather_by_date, without_weather
 from thermotel.operators.hotels import prepared_hotels
 from thermotel.operators.skew import told_apart
 from thermotel.operators.weather import daily_weather
@@ -59,7 +59,7 @@ def run_resumable(
     planned = unfinished[: max(1, int(share * len(every_day)))]
     for start in range(0, len(planned), days_per_step):
         days = planned[start : start + days_per_step]
-        result.replace(_rows_of(prepared, daily, days), set(days))
+        result.replace(_rows_of(prepared, daily, days), set(days), arranged=True)
         progress.write_json(f"finished/{uuid.uuid4().hex}.json", days)
 
     if len(planned) < len(unfinished):
@@ -77,5 +77,5 @@ def _saved(progress: Folder, name: str, compute: Callable[[], DataFrame]) -> Dat
 
 
 def _rows_of(prepared: DataFrame, daily: DataFrame, days: Collection[Partition]) -> DataFrame:
-    rows = attach_weather(prepared, daily.where(is_among(DATE_PARTS, days)), keep_unmatched=False)
+    rows = attach_weather_by_date(prepared, daily.where(is_among(DATE_PARTS, days)), keep_unmatched=False)
     return rows.unionByName(without_weather(prepared, daily)) if NO_DATE in days else rows

@@ -35,10 +35,14 @@ def with_next_reading(daily: DataFrame) -> DataFrame:
 
 def date_runs(days: DataFrame, keys: Sequence[str], state: str, min_days: int, *aggregates: Column) -> DataFrame:
     """The runs of consecutive dates on which a key stays in one ``state``, from one row per key and date."""
+    in_state = Window.partitionBy(*keys, state).orderBy("reading_date")
     # Along a run the date and the row's number rise together, so their difference names the run.
-    number = F.row_number().over(Window.partitionBy(*keys, state).orderBy("reading_date"))
+    run = F.unix_date("reading_date") - F.row_number().over(in_state)
+    dates = F.count("*").over(in_state.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        days.withColumn("_run", F.unix_date("reading_date") - number)
+        days.withColumns({"_run": run, "_dates": dates})
+        # A state with too few dates altogether has no long run, and needn't be grouped.
+        .where(F.col("_dates") >= min_days)
         .groupBy(*keys, state, "_run")
         .agg(
             F.min("reading_date").alias("first_date"),

@@ -86,5 +86,5 @@ def avg_by_day_and_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_on_geohash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrichment with the geohash that joined each row still in it."""
     data = Dataset(spark, data_dir)
-    joined = enrichment.join_readings(geocoded_hotels(data), data.weather)
+    joined = enrichment.join_on_cell(*enrichment.join_sides(data.hotels, data.weather, recorded_geocoding(data)))
     return name_cells(joined.select(*enrichment.RESULT_COLUMNS, "cell"))

@@ -4,10 +4,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermotel.jobs.enrichment import run_enrichment, run_period
+from thermotel.jobs.enrichment import run_enrichment, run_period, write_enrichment
 from thermotel.jobs.quarantine import quarantine_hotel_lines, quarantine_weather
 from thermotel.jobs.resumable import run_resumable
-from thermotel.operators.enrichment import enrich
 from thermotel.plans.common import recorded_geocoding
 from thermotel.sources.dataset import Dataset
 from thermotel.sources.files import Folder
@@ -95,5 +94,5 @@ def _weather_folders(data: Dataset, work: Folder) -> str:
 
 def _written_result(data: Dataset) -> str:
     path = scratch_folder(data.spark, "result").path_of("result")
-    result_table(data.spark, path).create(enrich(data.hotels, data.weather, recorded_geocoding(data)))
+    write_enrichment(data.hotels, data.weather, path, recorded_geocoding(data))
     return path

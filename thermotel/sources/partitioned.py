@@ -18,6 +18,8 @@ from thermotel.sources.files import Folder
 Partition = tuple[int | None, ...]
 
 _LOADING, _LOADED = "_loading", "_loaded"
+# Enough that two partitions seldom hash together. Spark merges and splits the slots into tasks by their size.
+_SHUFFLE_SLOTS = 1_000
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -56,18 +58,14 @@ def is_among(columns: Sequence[str], values: Collection[Partition]) -> Column:
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Shuffle so that each partition becomes few files, while Spark still splits an outsized one."""
-    return rows.hint("rebalance", *columns)
-
-
-def write_partitioned(
-    rows: DataFrame, path: str, columns: Sequence[str] = DATE_PARTS, mode: str = "errorifexists"
-) -> None:
-    """Write a whole table. Unless ``mode`` says otherwise, an existing path is an error and stays as it is."""
-    clustered(rows, columns).write.mode(mode).partitionBy(*columns).parquet(path)
+    return rows.hint("rebalance", _SHUFFLE_SLOTS, *columns)
 
 
 class PartitionedTable:
-    """A table with a declared schema. Before its first write it reads as empty."""
+    """A table with a declared schema. Before its first write it reads as empty.
+
+    New rows are shuffled by partition, unless the caller has ``arranged`` them with few partitions per task.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = DATE_PARTS):
         self.spark = spark
@@ -92,17 +90,17 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return self._conform(reader.parquet(*paths)) if paths else empty_table(self.spark, self.schema)
 
-    def create(self, rows: DataFrame, mode: str = "errorifexists") -> None:
-        write_partitioned(self._conform(rows), self.folder.path, self.partition_by, mode)
+    def create(self, rows: DataFrame, mode: str = "errorifexists", arranged: bool = False) -> None:
+        self._for_writing(rows, arranged).write.mode(mode).partitionBy(*self.partition_by).parquet(self.folder.path)
 
-    def initialize(self, make_rows: Callable[[], DataFrame]) -> None:
+    def initialize(self, make_rows: Callable[[], DataFrame], arranged: bool = False) -> None:
         """Write the table's first content, unless an earlier call got that done. Other data is an error."""
         if self.is_initialized():
             return
         if not self.folder.has(_LOADING) and self.partitions():
             raise FileExistsError(f"{self.folder.path} holds data already")
         self.folder.touch(_LOADING)
-        self._overwrite(clustered(self._conform(make_rows()), self.partition_by), set())
+        self._overwrite(self._for_writing(make_rows(), arranged), set())
         self.folder.touch(_LOADED)
 
     def is_initialized(self) -> bool:
@@ -118,13 +116,13 @@ class PartitionedTable:
             known = self.read(partitions).select(key).join(rows.select(key), key, "left_semi")
             self.create(rows.join(known, key, "left_anti"), mode="append")
 
-    def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[Partition], arranged: bool = False) -> None:
         """Make ``rows`` the content of ``partitions``, emptying those that get none, and touch no other.
 
         For rows derived from other tables: after a failure, derive and replace them again.
         """
         if partitions:
-            self._overwrite(clustered(self._conform(rows), self.partition_by), partitions)
+            self._overwrite(self._for_writing(rows, arranged), partitions)
 
     def update(
         self,
@@ -141,7 +139,7 @@ class PartitionedTable:
         self.recover()
         if not partitions or (batch is not None and self.has_applied(batch)):
             return
-        rows = clustered(self._conform(change(self.read(partitions))), self.partition_by)
+        rows = self._for_writing(change(self.read(partitions)), arranged=False)
         pending = self.folder.temporary("_pending")
         try:
             rows.write.parquet(pending.path_of("rows"))
@@ -195,6 +193,9 @@ class PartitionedTable:
         """For each of these partition folders, the name of one file that its latest write made."""
         return dict(path.rsplit("/", 1) for path in self.folder.glob(*(f"{name}/*.parquet" for name in folders)))
 
+    def _for_writing(self, rows: DataFrame, arranged: bool) -> DataFrame:
+        return self._conform(rows) if arranged else clustered(self._conform(rows), self.partition_by)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
 

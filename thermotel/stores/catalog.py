@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from thermotel.geocoding.lookup import Geocoding
 from thermotel.operators.hotels import has_coordinates, located_hotels, repaired_hotels, union_hotels
 from thermotel.schemas import GEOCODED_HOTELS, HOTELS
-from thermotel.sources.partitioned import PartitionedTable
-from thermotel.stores.upsert import BUCKETS, bucket_of, upsert
+from thermotel.stores.upsert import BucketedTable, upsert
 
 _VERSION = ("changed_at", "change_id")
-_BOOKKEEPING = "change_id BIGINT, changed_at TIMESTAMP_NTZ, is_deleted BOOLEAN, bucket INT"
+_BOOKKEEPING = "change_id BIGINT, changed_at TIMESTAMP_NTZ, is_deleted BOOLEAN"
 
 
 class _VersionedHotels:
@@ -20,9 +19,8 @@ class _VersionedHotels:
     an older change that arrives after it from bringing the hotel back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int):
-        self.table = PartitionedTable(spark, path, f"{schema}, {_BOOKKEEPING}", ["bucket"])
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int | None):
+        self.table = BucketedTable(spark, path, f"{schema}, {_BOOKKEEPING}", ["id"], buckets)
 
     def hotels(self) -> DataFrame:
         """The present catalog. ``change_id`` is null for the rows that no change has touched."""
@@ -33,18 +31,17 @@ class _VersionedHotels:
             "change_id": F.lit(None).cast("bigint"),
             "changed_at": F.lit(None).cast("timestamp_ntz"),
             "is_deleted": F.lit(False),
-            "bucket": bucket_of(self.buckets, "id"),
         }
-        self.table.initialize(lambda: make_hotels().withColumns(unchanged))
+        self.table.initialize(lambda: self.table.with_bucket(make_hotels().withColumns(unchanged)))
 
     def _merge(self, changes: DataFrame, complete: Callable[[DataFrame], DataFrame]) -> None:
-        upsert(self.table, changes.withColumn("bucket", bucket_of(self.buckets, "id")), ["id"], _VERSION, complete)
+        upsert(self.table, self.table.with_bucket(changes), ["id"], _VERSION, complete)
 
 
 class Catalog(_VersionedHotels):
     """The hotels with their fields exactly as delivered."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         super().__init__(spark, path, HOTELS, buckets)
 
     def load(self, hotels: DataFrame) -> None:
@@ -58,7 +55,7 @@ class Catalog(_VersionedHotels):
 class GeocodedCatalog(_VersionedHotels):
     """The hotels with a position and ``cell``; ``source`` is ``given``, ``geocoded`` or ``failed``."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         super().__init__(spark, path, f"{GEOCODED_HOTELS}, cell BIGINT, source STRING", buckets)
 
     def load(self, hotels: DataFrame, geocoding: Geocoding) -> None:

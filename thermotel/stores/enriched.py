@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from thermotel.geocoding.lookup import Geocoding
 from thermotel.operators.cells import in_cells
-from thermotel.operators.enrichment import attach_weather, without_weather
+from thermotel.operators.enrichment import attach_weather, attach_weather_by_date, without_weather
 from thermotel.operators.skew import told_apart
 from thermotel.operators.weather import readings_in_cells
 from thermotel.schemas import HOTEL_COLUMNS
@@ -38,7 +38,7 @@ class EnrichedStore:
         self.catalog.load(hotels, geocoding)
         if weather is not None:
             self.daily.load(weather)
-        self.result.initialize(lambda: attach_weather(self._hotels(), self.daily.means(), self.keep_unmatched))
+        self.result.initialize(lambda: self._rows(self.daily.means(), self.keep_unmatched), arranged=True)
 
     def add_readings(self, feed: DataFrame, batch: str) -> None:
         """Count in the messages that are new, and rewrite only the days that they touch.
@@ -51,7 +51,7 @@ class EnrichedStore:
         days = self.daily.add(fresh, batch)
         if days and self.keep_unmatched and self._gives_a_hotel_its_first_reading(fresh):
             days.add(NO_DATE)
-        self.result.replace(self._rows_of(days), days)
+        self.result.replace(self._rows_of(days), days, arranged=True)
 
     def apply_hotel_changes(self, changes: DataFrame, geocoding: Geocoding) -> None:
         """Replace or delete the rows of the changed ids. Other hotels' rows are carried over as they are."""
@@ -74,8 +74,12 @@ class EnrichedStore:
     def _hotels(self) -> DataFrame:
         return told_apart(self.catalog.hotels().select(*HOTEL_COLUMNS, "cell"))
 
+    def _rows(self, daily: DataFrame, keep_unmatched: bool) -> DataFrame:
+        hotels = self._hotels()
+        return attach_weather_by_date(hotels, in_cells(daily, hotels), keep_unmatched)
+
     def _rows_of(self, days: Collection[Partition]) -> DataFrame:
-        rows = attach_weather(self._hotels(), self.daily.means(days), keep_unmatched=False)
+        rows = self._rows(self.daily.means(days), keep_unmatched=False)
         if self.keep_unmatched and NO_DATE in days:
             return rows.unionByName(without_weather(self._hotels(), self.daily.means()))
         return rows

@@ -1,20 +1,43 @@
 """Last-writer-wins merging of versioned rows into a partitioned table."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotel.operators.ordering import latest
 from thermotel.sources.partitioned import PartitionedTable
 from thermotel.sources.scratch import materialize, scratch_scope
 
-# Tables without a date are cut into this many folders by key. A table keeps its number for life.
-BUCKETS = 8
+_BUCKETS_FILE = "_buckets.json"
+_FEWEST_BUCKETS = 8
 
 
-def bucket_of(buckets: int, *keys: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), buckets).cast("int")
+class BucketedTable(PartitionedTable):
+    """A table without a date, cut into ``bucket`` folders by the hash of its ``keys``.
+
+    The number of buckets is recorded at the first write and holds for life, since a key looked for in another
+    bucket would be stored twice. Unless it is given, it is the number of cores that the cluster has then.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], buckets: int | None = None):
+        super().__init__(spark, path, f"{schema}, bucket INT", ["bucket"])
+        self.keys = tuple(keys)
+        self._wanted_buckets = buckets
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), self.buckets).cast("int"))
+
+    @cached_property
+    def buckets(self) -> int:
+        if not self.folder.has(_BUCKETS_FILE):
+            cores = self.spark.sparkContext.defaultParallelism
+            self.folder.write_json(_BUCKETS_FILE, self._wanted_buckets or max(cores, _FEWEST_BUCKETS))
+        recorded = self.folder.read_json(_BUCKETS_FILE)
+        if self._wanted_buckets not in (None, recorded):
+            raise ValueError(f"{self.folder.path} has {recorded} buckets, not {self._wanted_buckets}")
+        return recorded
 
 
 def superseding(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from thermotel.functions.earth import is_valid_position
 from thermotel.functions.readings import is_usable
 from thermotel.sources.partitioned import PartitionedTable
 from thermotel.stores.deliveries import DeliveryLog
-from thermotel.stores.upsert import BUCKETS, bucket_of
+from thermotel.stores.upsert import BucketedTable
 from thermotel.streaming.base import StreamJob
 
 
@@ -60,14 +60,11 @@ class SiteOutages(StreamJob):
 
     _SITE = ("lat", "lng")
 
-    def __init__(
-        self, spark: SparkSession, path: str, max_silence: dt.timedelta = dt.timedelta(hours=36), buckets: int = BUCKETS
-    ):
+    def __init__(self, spark: SparkSession, path: str, max_silence: dt.timedelta = dt.timedelta(hours=36)):
         super().__init__(spark, path)
         self.max_silence = max_silence
-        self.buckets = buckets
-        schema = "lat DOUBLE, lng DOUBLE, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, bucket INT"
-        self.activity = PartitionedTable(spark, self.folder.path_of("activity"), schema, ["bucket"])
+        schema = "lat DOUBLE, lng DOUBLE, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ"
+        self.activity = BucketedTable(spark, self.folder.path_of("activity"), schema, self._SITE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # The feed's clock runs on with every message, so those without a site are kept as one nameless site.
@@ -75,7 +72,7 @@ class SiteOutages(StreamJob):
         return stream.select(*site, "sent_at")
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        signs = rows.withColumn("bucket", bucket_of(self.buckets, *self._SITE))
+        signs = self.activity.with_bucket(rows)
         # No outage fits into half the allowed silence, so the ends of each such slot say it all.
         slot_hours = self.max_silence / dt.timedelta(hours=2)
         slot = F.floor(hours_between(F.lit("1970-01-01").cast("timestamp_ntz"), "sent_at") / slot_hours)

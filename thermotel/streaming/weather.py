@@ -12,7 +12,7 @@ from thermotel.sources.partitioned import PartitionedTable
 from thermotel.sources.scratch import materialize
 from thermotel.stores.daily import DailyStore
 from thermotel.stores.deliveries import DeliveryLog
-from thermotel.stores.upsert import BUCKETS, bucket_of
+from thermotel.stores.upsert import BucketedTable
 from thermotel.streaming.base import StreamJob
 
 
@@ -73,17 +73,17 @@ class LatestTemperature(StreamJob):
 
     output_mode = "update"
     _FIELDS = ("reading_date", "sent_at", "message_id", "avg_tmpr_c")
+    # The table can't outgrow the globe, however large the cluster is.
+    _BUCKETS = 8
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.buckets = buckets
-        message = "reading_date DATE, sent_at TIMESTAMP_NTZ, message_id BIGINT, avg_tmpr_c DOUBLE"
-        schema = f"cell BIGINT, {message}, bucket INT"
-        self.table = PartitionedTable(spark, self.folder.path_of("latest"), schema, ["bucket"])
+        schema = "cell BIGINT, reading_date DATE, sent_at TIMESTAMP_NTZ, message_id BIGINT, avg_tmpr_c DOUBLE"
+        self.table = BucketedTable(spark, self.folder.path_of("latest"), schema, ["cell"], self._BUCKETS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         newest = usable_readings(stream).groupBy("cell").agg(F.max(F.struct(*self._FIELDS)).alias("newest"))
-        return newest.select("cell", "newest.*", bucket_of(self.buckets, "cell").alias("bucket"))
+        return self.table.with_bucket(newest.select("cell", "newest.*"))
 
     def process(self, rows: DataFrame, batch: str) -> None:
         # Reading the rows is what updates the state, so they are read exactly once.
