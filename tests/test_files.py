@@ -126,8 +126,8 @@ def test_a_restart_repeats_no_lookup_and_keeps_finished_partitions(spark, data,
     arguments = (data.hotels, data.weather, str(tmp_path), Geocoding(geocoder, data.countries))
     replace, written = PartitionedTable.replace, []
 
-    def dies_before_noting_the_second_step(table, new_rows, partitions):
-        replace(table, new_rows, partitions)
+    def dies_before_noting_the_second_step(table, new_rows, partitions, **options):
+        replace(table, new_rows, partitions, **options)
         written.append(data_files(tmp_path))
         if len(written) == 2:
             raise ConnectionError

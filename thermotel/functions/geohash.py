@@ -59,6 +59,16 @@ class Grid:
     def column_bits(self) -> int:
         return 5 * self.precision - self.row_bits
 
+    @property
+    def height(self) -> float:
+        """The degrees of latitude that a cell spans."""
+        return 180.0 / 2**self.row_bits
+
+    @property
+    def width(self) -> float:
+        """The degrees of longitude that a cell spans."""
+        return 360.0 / 2**self.column_bits
+
     @property
     def size(self) -> int:
         """The number of cells on the globe, and so a bound on any table with one row per cell."""
@@ -123,9 +133,8 @@ class Grid:
 
     def bounds(self, cell: ColumnOrName) -> dict[str, Column]:
         """The exact edges of the cell's box, in degrees."""
-        height, width = 180.0 / 2**self.row_bits, 360.0 / 2**self.column_bits
-        south, west = self.row(cell) * height - 90, self.column(cell) * width - 180
-        return {"south": south, "west": west, "north": south + height, "east": west + width}
+        south, west = self.row(cell) * self.height - 90, self.column(cell) * self.width - 180
+        return {"south": south, "west": west, "north": south + self.height, "east": west + self.width}
 
     def _pack(self, row: Column, column: Column) -> Column:
         return F.shiftleft(row, self.column_bits).bitwiseOR(column)

@@ -1,6 +1,7 @@
 """A store of geocoder answers, so that no address is paid for twice."""
 
 import math
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from thermotel.functions.earth import is_valid_position
 from thermotel.geocoding.gazetteer import distinct_texts
 from thermotel.geocoding.lookup import ANSWERS, Geocoder
+from thermotel.geocoding.service import LiveService
 from thermotel.sources.files import Folder
 from thermotel.sources.partitioned import empty_table
 from thermotel.sources.scratch import materialize
 
 _SCHEMA = f"{ANSWERS}, source STRING"
-LOOKUPS_PER_COMMIT = 500_000
+LIVE_LOOKUPS_PER_COMMIT = 100_000
 
 
 class CachedGeocoder:
@@ -21,7 +23,10 @@ class CachedGeocoder:
 
     Entries are only ever appended, and only for texts that have none, so any step can be repeated. Failed
     lookups are stored if ``keep_failures``, which suits one resumable run; a long-lived cache leaves them
-    out to try them again. A stop loses at most the ``lookups_per_commit`` answers that were under way.
+    out to try them again.
+
+    A stop loses at most the ``lookups_per_commit`` answers that were under way. By default only a live service
+    is asked in such portions: a geocoder that is a join would scan its whole table again for each.
     """
 
     def __init__(
@@ -30,12 +35,13 @@ class CachedGeocoder:
         path: str,
         geocoder: Geocoder,
         keep_failures: bool = False,
-        lookups_per_commit: int = LOOKUPS_PER_COMMIT,
+        lookups_per_commit: int | None = None,
     ):
         self.folder = Folder(spark, path)
         self.geocoder = geocoder
         self.keep_failures = keep_failures
-        self.lookups_per_commit = lookups_per_commit
+        is_live = isinstance(geocoder, LiveService)
+        self.lookups_per_commit = lookups_per_commit or (LIVE_LOOKUPS_PER_COMMIT if is_live else sys.maxsize)
 
     def entries(self) -> DataFrame:
         """The stored answers. ``source`` is ``saved`` for seeded ones and ``service`` for looked-up ones."""

@@ -1,8 +1,11 @@
 """Put the rows of any table with positions into geohash cells."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermotel.functions.earth import RADIUS_KM
 from thermotel.functions.geohash import CELLS, Grid
 
 
@@ -36,3 +39,21 @@ def in_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
     The distinct cells are broadcast: the globe has only 1,048,576 of them, whatever the size of the data.
     """
     return rows.join(F.broadcast(cells.select("cell").distinct()), "cell", "left_semi")
+
+
+def cells_within(cells: DataFrame, max_km: float) -> DataFrame:
+    """Every ``cell`` that may hold a point at most ``max_km`` from a point of one of ``cells``, with repeats."""
+    angle = math.degrees(max_km / RADIUS_KM) + 1e-9
+    box = CELLS.bounds("cell")
+    latitude = F.greatest(F.abs(box["south"]), F.abs(box["north"]))
+    # Meridians converge, so the same distance spans ever more longitude, and all of it around a pole.
+    longitude_span = F.degrees(F.asin(math.sin(math.radians(angle)) / F.cos(F.radians(latitude))))
+    longitude_span = F.when(latitude + angle < 90, longitude_span).otherwise(180.0)
+    rows, columns = F.lit(math.ceil(angle / CELLS.height)), F.ceil(longitude_span / CELLS.width)
+    return (
+        cells.select("cell")
+        .distinct()
+        .withColumn("north", F.explode(F.sequence(-rows, rows)))
+        .withColumn("east", F.explode(F.sequence(-columns, columns)))
+        .select(CELLS.shifted("cell", F.col("north"), F.col("east")).alias("cell"))
+    )

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermotel.functions.earth import is_valid_position
 from thermotel.functions.geohash import CELLS, Grid
+from thermotel.operators.cells import cells_within, in_cells
 from thermotel.operators.proximity import nearest, pairs_within
-from thermotel.operators.weather import usable_readings
+from thermotel.operators.weather import readings_in_cells, site_days, usable_readings
 from thermotel.sources.scratch import materialize
 
 _CELL_DAY = ["cell", "reading_date"]
@@ -94,17 +94,23 @@ def _steps_to(cells: DataFrame, most: int) -> DataFrame:
     )
 
 
+def _readings_near(positions: DataFrame, weather: DataFrame, max_km: float) -> DataFrame:
+    """Drop, while scanning, the readings of the cells that are out of every hotel's reach."""
+    return in_cells(readings_in_cells(weather), cells_within(positions, max_km))
+
+
 def nearest_sites(positions: DataFrame, weather: DataFrame, count: int = 3, max_km: float = 50) -> DataFrame:
     """Each hotel's nearest weather sites within ``max_km``, by ``place``, with their ``distance_km``."""
-    sites = materialize(weather.where(is_valid_position("lat", "lng")).select("lat", "lng").distinct())
+    sites = materialize(_readings_near(positions, weather, max_km).select("lat", "lng").distinct())
     found = nearest(positions.select("id", "latitude", "longitude"), sites, ["id"], count, max_km, ties=["lat", "lng"])
     return found.select("id", "place", "lat", "lng", "distance_km")
 
 
-def distance_weighted_means(positions: DataFrame, site_days: DataFrame, max_km: float = 20) -> DataFrame:
+def distance_weighted_means(positions: DataFrame, weather: DataFrame, max_km: float = 20) -> DataFrame:
     """Each hotel's daily mean over the sites within ``max_km``, weighted by 1 / km², from 1 km on."""
+    values = site_days(_readings_near(positions, weather, max_km))
     # A site travels with up to a month of values, so it is paired and measured once a month, not once a day.
-    site_months = site_days.groupBy("lat", "lng", F.trunc("reading_date", "month").alias("month")).agg(
+    site_months = values.groupBy("lat", "lng", F.trunc("reading_date", "month").alias("month")).agg(
         F.collect_list(F.struct("reading_date", "site_c")).alias("values")
     )
     pairs = pairs_within(positions.select("id", "latitude", "longitude"), site_months, max_km)

@@ -6,7 +6,7 @@ from thermotel.operators import clusters, hotel_reports, interpolation, sketches
 from thermotel.operators.cells import name_cells
 from thermotel.operators.hotel_reports import for_each_hotel
 from thermotel.operators.hotels import hotel_positions, placed_hotels
-from thermotel.operators.weather import daily_means, site_days
+from thermotel.operators.weather import daily_means
 from thermotel.sources.dataset import Dataset
 
 
@@ -34,7 +34,7 @@ def hotel_nearest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_weather_distance_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hotel's daily temperature from all sites within 20 km, the nearer ones weighing more."""
     data = Dataset(spark, data_dir)
-    return interpolation.distance_weighted_means(hotel_positions(data.hotels), site_days(data.weather))
+    return interpolation.distance_weighted_means(hotel_positions(data.hotels), data.weather)
 
 
 def hotel_weather_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
