@@ -76,12 +76,15 @@ def _stars_of(edges: pa.Table) -> pa.RecordBatch:
     # The hash of one long is a bijection, so numbering the nodes by rank tells them apart as well.
     ranks, first_seen, numbers = np.unique(end_ranks, return_index=True, return_inverse=True)
     nodes = ends[first_seen]
-    left, right = np.split(numbers, 2)
+    root = lowest_reachable(np.arange(len(nodes)), *np.split(numbers, 2))
+    return pa.RecordBatch.from_pydict({"node": nodes, "root": nodes[root], "root_rank": ranks[root]})
+
 
-    root = np.arange(len(nodes))
+def lowest_reachable(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: each node's lowest connected node, once the edges are added to the stars in ``root``."""
     while (apart := root[left] != root[right]).any():
         left, right = left[apart], right[apart]
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while not np.array_equal(root[root], root):
             root = root[root]
-    return pa.RecordBatch.from_pydict({"node": nodes, "root": nodes[root], "root_rank": ranks[root]})
+    return root
