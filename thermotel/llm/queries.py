@@ -1,12 +1,23 @@
 """Each operator applied to the whole ``documents`` table of a folder, with results that are easy to compare."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermotel.llm.dedup.repeats import find_repeats
 from thermotel.llm.dedup.simhash import near_duplicate_groups
+from thermotel.llm.quality.classifier import train
+from thermotel.llm.quality.rules import judge
+from thermotel.llm.quality.statistics import with_statistics
+from thermotel.llm.search.index import build_index, search
+from thermotel.llm.sensitive import credentials, identifiers
+from thermotel.llm.sensitive.disclosure import find_personal_data
+from thermotel.llm.sensitive.spans import as_text, of_kinds
 from thermotel.llm.tokens.bpe import count_tokens, decode, encode
 from thermotel.llm.tokens.packing import pack
 from thermotel.llm.tokens.vocabulary import load_vocabulary
+from thermotel.sources.scratch import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -49,3 +60,58 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes, and a digest of what is left."""
+    found = find_repeats(read_documents(spark, folder), keep=["doc_id"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's identifiers by kind, and their spans together with those of the terms that reveal some."""
+    return _span_report(find_personal_data(read_documents(spark, folder), keep=["doc_id"]), identifiers.KINDS)
+
+
+def bm25_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches among all documents for the whole text of each document whose id is divisible by 50."""
+    docs = read_documents(spark, folder)
+    return search(build_index(docs), docs.where(F.col("doc_id") % 50 == 0), key="doc_id")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets of known form by kind, and their spans together with those of random strings."""
+    return _span_report(credentials.find_secrets(read_documents(spark, folder), keep=["doc_id"]), credentials.KINDS)
+
+
+def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    spans = F.col("spans")
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(spans, [kind])).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(as_text(of_kinds(spans, kinds)), 256).alias("base_sha256"),
+        as_text(spans).alias("spans"),
+    )
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's basic statistics, whether it is kept, and its posterior probability of being good."""
+    judged = judge(read_documents(spark, folder), keep=["doc_id"])
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's score under a classifier that learned from the labels of two thirds of the ids."""
+    held_out = F.ifnull(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    measured = materialize(with_statistics(read_documents(spark, folder), keep=["doc_id"]))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out).select("doc_id", "quality").distinct()
+    scored = train(measured.join(labels, "doc_id")).score(measured)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

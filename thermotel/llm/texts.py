@@ -78,6 +78,19 @@ def utf8(text: str) -> Column:
     return F.coalesce(named(text).cast("binary"), F.lit(b""))
 
 
+def valid_text(text: str) -> Column:
+    """A text column, empty for null, with any broken UTF-8 replaced by U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(named(text).cast("string"), F.lit("")))
+
+
+def with_text_replaced(docs: DataFrame, text: str, rewrite: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+    """The columns of ``docs`` in their order, after ``rewrite`` has changed a column "text" and kept those listed."""
+    others = Carried.of(docs, None, [text])
+    rewritten = rewrite(docs.select(named(text).alias("text"), *others.hidden()), others.aliases)
+    restored = dict(zip(others.names, others.restored()))
+    return rewritten.select(*(restored.get(name, F.col("text").alias(name)) for name in docs.columns))
+
+
 def with_computed(
     rows: DataFrame,
     sources: Sequence[Column],
