@@ -12,13 +12,14 @@ from tests.support import assert_same_rows, data_files, expected, folders_of, in
 from thermotel import schemas
 from thermotel.geocoding.lookup import Geocoding
 from thermotel.geocoding.service import RecordedService
+from thermotel.jobs import enrichment
 from thermotel.jobs.enrichment import run_enrichment, run_period
 from thermotel.jobs.quarantine import quarantine_hotel_lines, quarantine_weather
 from thermotel.jobs.resumable import run_resumable
 from thermotel.plans.common import recorded_geocoding
 from thermotel.sources import scratch
 from thermotel.sources.dataset import Dataset
-from thermotel.sources.hotel_csv import read_hotel_lines, read_hotels_csv, write_hotel_lines
+from thermotel.sources.hotel_csv import has_seven_fields, read_hotel_lines, read_hotels_csv, write_hotel_lines
 from thermotel.sources.partitioned import PartitionedTable
 from thermotel.sources.results import partition_manifest, result_table
 from thermotel.sources.weather import read_weather, read_weather_period, write_weather
@@ -40,6 +41,30 @@ def inputs(data, tmp_path_factory):
     return str(folder / "hotels"), str(folder / "weather")
 
 
+@pytest.mark.parametrize("size", [20_000, 21_000])
+def test_long_lines_keep_all_their_fields(spark, tmp_path, size):
+    street = "x" * size
+    addresses = {
+        f'"{street}, Oro"': f"{street}, Oro",
+        f'"{street}, a, b, Oro"': f"{street}, a, b, Oro",
+        f'"{street} \\"Inn, a, b\\", Oro"': f'{street} "Inn, a, b", Oro',
+        f'"{"," * size}"': "," * size,
+    }
+    lines = [f"{number},Inn,US,Oro,{field},41.5,-91.5" for number, field in enumerate(addresses)]
+    (tmp_path / "hotels.csv").write_text("\n".join([*lines, f'9,Inn,US,Oro,"a, b",41.5,-91.5{"," * size}']))
+    wanted = [(number, "Inn", "US", "Oro", address, 41.5, -91.5) for number, address in enumerate(addresses.values())]
+    assert rows(read_hotels_csv(spark, str(tmp_path))) == [*wanted, (9, "Inn", "US", "Oro", "a, b", 41.5, -91.5)]
+    verdicts = read_hotel_lines(spark, str(tmp_path)).select(F.left("raw_line", F.lit(1)), has_seven_fields("raw_line"))
+    assert rows(verdicts) == [("0", True), ("1", True), ("2", True), ("3", True), ("9", False)]
+
+
+def test_the_job_parses_its_hotels_in_one_step(spark, data, inputs, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(enrichment, "write_enrichment", lambda hotels, *_: plans.append(hotels.inputFiles()))
+    run_enrichment(spark, *inputs, str(tmp_path / "result"), recorded_geocoding(data))
+    assert plans[0] and all(file.endswith(".parquet") for file in plans[0])
+
+
 def test_no_malformed_line_stops_the_csv_reader(spark, tmp_path):
     # Deliberately corrupted lines, made up for the test.
     lines = [

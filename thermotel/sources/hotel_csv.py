@@ -7,10 +7,10 @@ from thermotel import schemas
 from thermotel.functions.columns import ColumnOrName, as_column
 from thermotel.functions.text import is_blank
 
-# Even in permissive mode, Spark's CSV parser fails the task on a line with more fields than this.
-_MAX_FIELDS = 20_480
-_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": "\\", "maxColumns": str(_MAX_FIELDS)}
-_AFTER_SEVEN_FIELDS = r'(?s)^((?:(?:"(?:[^"\\]++|\\.)*+"|[^,]*+),){7}).*'
+_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": "\\"}
+# A field's commas don't count while it is in quotes, even if they never close. No alternative can be undone.
+_FIELD = r'(?>"(?:[^"\\]++|\\.?)*+"?[^,]*+|[^,]*+)'
+_AFTER_MANY_FIELDS = rf"(?s)^((?:{_FIELD},){{1000}}+).*"
 _MISFIT = "_misfit"
 
 
@@ -49,6 +49,5 @@ def has_seven_fields(line: ColumnOrName) -> Column:
 
 
 def _parsable(line: ColumnOrName) -> Column:
-    """Where a line is long enough to overrun the parser, its surplus fields become a single empty one."""
-    line = as_column(line)
-    return F.when(F.octet_length(line) < _MAX_FIELDS, line).otherwise(F.regexp_replace(line, _AFTER_SEVEN_FIELDS, "$1"))
+    """Even in permissive mode, Spark's parser fails on over 20,480 fields. So surplus ones past the 1,000th go."""
+    return F.regexp_replace(as_column(line), _AFTER_MANY_FIELDS, "$1")
