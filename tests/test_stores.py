@@ -1,6 +1,7 @@
 """Stored tables under repeats, reordering and failures half-way."""
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from thermotel import schemas
 from thermotel.geocoding.lookup import Geocoding
 from thermotel.geocoding.service import RecordedService
 from thermotel.operators.cells import name_cells
+from thermotel.operators.enrichment import enrich
+from thermotel.plans.common import recorded_geocoding
 from thermotel.sources.dataset import Dataset
 from thermotel.sources.partitioned import PartitionedTable, is_among
 from thermotel.stores.catalog import Catalog
@@ -37,6 +40,10 @@ def table(spark, tmp_path):
     return table
 
 
+def dies(*_, **__):
+    raise ConnectionError
+
+
 def incremented(stored):
     return stored.where("value <> 30").withColumn("value", F.col("value") + 1)
 
@@ -63,6 +70,15 @@ def test_an_update_that_dies_while_swapping_folders_is_finished_by_the_next(tabl
     assert rows(table.read()) == [(12, 1), (21, 2), (30, None), (40, 4)]
 
 
+def test_a_replacement_is_not_undone_by_an_update_that_died_before_it(spark, table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(PartitionedTable, "_overwrite", dies)
+        table.update({(1,), (2,)}, incremented)
+    table.replace(spark.createDataFrame([(99, 1)], table.schema), {(1,)})
+    table.recover()
+    assert rows(table.read()) == [(21, 2), (30, None), (40, 4), (99, 1)]
+
+
 def test_an_update_that_fails_while_computing_changes_nothing(table, tmp_path):
     before = data_files(tmp_path)
     with pytest.raises(Exception, match="no good"):
@@ -103,12 +119,26 @@ def test_the_catalog_ends_the_same_when_the_newest_changes_come_first(spark, dat
     assert data_files(tmp_path) == files
 
 
+def test_a_small_batch_rewrites_no_file_until_the_catalog_is_compacted(spark, data, sql, tmp_path):
+    catalog = Catalog(spark, str(tmp_path))
+    catalog.batches_per_compaction = 2
+    catalog.load(data.hotels)
+    loaded = data_files(tmp_path)
+    catalog.merge(data.hotel_changes.where("change_id % 2 = 0"))
+    assert data_files(tmp_path) == loaded
+    catalog.merge(data.hotel_changes)
+    assert data_files(tmp_path) != loaded
+    assert_same_rows(catalog.hotels(), sql("hotel_catalog_upsert"))
+    assert_same_rows(catalog.table.read(), catalog.versions().toArrow())
+
+
 def test_a_catalog_keeps_the_number_of_buckets_that_it_was_loaded_with(spark, data, sql, tmp_path):
     Catalog(spark, str(tmp_path), buckets=3).load(data.hotels)
     with pytest.raises(ValueError, match="3 buckets"):
         Catalog(spark, str(tmp_path), buckets=4).merge(data.hotel_changes)
     reopened = Catalog(spark, str(tmp_path))
     reopened.merge(data.hotel_changes)
+    reopened.compact()
     assert_same_rows(reopened.hotels(), sql("hotel_catalog_upsert"))
     assert folders_of(data_files(tmp_path)) == {"bucket=0", "bucket=1", "bucket=2"}
 
@@ -136,6 +166,17 @@ def test_a_replayed_sending_day_changes_nothing(spark, data, sql, tmp_path):
     assert_same_rows(name_cells(store.means()), sql("weather_daily_merge"))
 
 
+def test_a_sending_day_in_parts_counts_each_message_once_even_after_a_failure(spark, data, sql, tmp_path, monkeypatch):
+    store = DailyStore(spark, str(tmp_path))
+    store.load(data.weather)
+    store.add_by_sending_day(data.weather_feed.where("message_id % 3 = 0"))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(DailyStore, "add", dies)
+        store.add_by_sending_day(data.weather_feed.where("message_id % 3 = 1"))
+    store.add_by_sending_day(data.weather_feed)
+    assert_same_rows(name_cells(store.means()), sql("weather_daily_merge"))
+
+
 @pytest.fixture
 def enriched(spark, data, tmp_path):
     geocoder = Watched(RecordedService(data.geocoder_responses))
@@ -155,7 +196,7 @@ def test_late_readings_rewrite_only_their_days_and_count_once(spark, data, sql,
     store.add_readings(data.weather_feed.where("lat = -33"), "new site")
     assert store.result.read().where("id = 3 AND year IS NULL").isEmpty()
 
-    for batch in ("all", "all", "all once more"):
+    for batch in ("january", "january", "all once more"):
         store.add_readings(data.weather_feed, batch)
     assert_same_rows(store.result.read(), sql("hotel_weather_late_refresh"))
     assert not geocoder.asked
@@ -170,3 +211,63 @@ def test_hotel_changes_geocode_only_winners_and_an_older_change_undoes_nothing(s
     store.apply_hotel_changes(again, geocoding)
     assert_same_rows(store.result.read(), sql("hotel_weather_apply_changes"))
     assert sorted(geocoder.asked) == ["just in time, Oro", "refused, Oro"]
+
+
+def test_hotel_changes_rewrite_only_the_partitions_of_their_rows(spark, data, enriched, tmp_path):
+    store, geocoder = enriched
+
+    def rewritten_by(*change):
+        before = data_files(tmp_path / "result")
+        store.apply_hotel_changes(spark.createDataFrame([change], schemas.HOTEL_CHANGES), Geocoding(geocoder, data.countries))
+        return folders_of(before ^ data_files(tmp_path / "result"))
+
+    when = dt.datetime(2024, 1, 1)
+    assert not rewritten_by(1, when, True, 987_654, None, None, None, None, None, None)
+    without_weather = (2, when, False, 3, "Renamed", "QA", "Oro", None, -60.0, 100.0)
+    assert rewritten_by(*without_weather) == {"/".join(f"{part}=__HIVE_DEFAULT_PARTITION__" for part in schemas.DATE_PARTS)}
+    assert not rewritten_by(*without_weather)
+
+
+@pytest.fixture(scope="module")
+def loaded_and_final(spark, data, sql, tmp_path_factory):
+    """A loaded store, and the rows of a fresh enrichment after all changes and messages."""
+    folder = tmp_path_factory.mktemp("loaded")
+    EnrichedStore(spark, str(folder)).load(data.hotels, recorded_geocoding(data), data.weather)
+    hotels = spark.createDataFrame(sql("hotel_catalog_upsert")).drop("change_id")
+    weather = data.weather.unionByName(data.weather_feed.distinct().select(*data.weather.columns))
+    return folder, enrich(hotels, weather, recorded_geocoding(data)).toArrow()
+
+
+@pytest.mark.parametrize(
+    ("first", "step"),
+    [("changes", "_recent"), ("changes", "result"), ("changes", "shown_changes"), ("readings", "daily"), ("readings", "result")],
+)
+def test_a_crash_then_the_other_update_then_a_retry_gives_the_fresh_result(
+    spark, data, loaded_and_final, tmp_path, monkeypatch, first, step
+):
+    loaded, final = loaded_and_final
+    store = EnrichedStore(spark, shutil.copytree(loaded, tmp_path / "store"))
+    updates = {
+        "changes": lambda: store.apply_hotel_changes(data.hotel_changes, recorded_geocoding(data)),
+        "readings": lambda: store.add_readings(data.weather_feed, "feed"),
+    }
+
+    def dying(write):
+        def write_or_die(table, *arguments, **options):
+            if not table.folder.path.endswith(step):
+                return write(table, *arguments, **options)
+            # The worst moment of an overwrite: the old files are gone and the new ones are not in place.
+            for name in table._folders(arguments[1]) if write.__name__ == "_overwrite" else ():
+                shutil.rmtree(table.folder.path_of(name))
+            raise ConnectionError
+
+        return write_or_die
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        for method in ("_overwrite", "create"):
+            patch.setattr(PartitionedTable, method, dying(getattr(PartitionedTable, method)))
+        updates[first]()
+    updates["readings" if first == "changes" else "changes"]()
+    updates[first]()
+    assert_same_rows(store.result.read(), final)
+    assert not list((tmp_path / "store" / "result").glob("_*/**/*.parquet"))

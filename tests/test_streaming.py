@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.fakes import Watched
-from tests.support import assert_same_rows, expected, open_duckdb, rows
+from tests.support import assert_same_rows, data_files, expected, folders_of, open_duckdb, rows
 from thermotel import schemas
 from thermotel.geocoding.lookup import Geocoding
 from thermotel.geocoding.service import RecordedService
@@ -104,6 +104,20 @@ def test_hotels_are_geocoded_once_however_often_the_stream_starts(spark, data, t
     assert geocoder.asked and len(geocoder.asked) == len(set(geocoder.asked))
 
 
+def test_a_small_batch_leaves_the_older_files_of_outages_and_positions_alone(data, tmp_path):
+    outages = JOBS["stream_site_outages"](data, str(tmp_path / "outages"))
+    outages.process(outages.prepare(data.weather_feed), "all")
+    before = data_files(tmp_path / "outages")
+    outages.process(outages.prepare(data.weather_feed.where("day(sent_at) = 11")), "one day")
+    assert folders_of(before - data_files(tmp_path / "outages")) == {"activity/date=20240311"} < folders_of(before)
+
+    positions = JOBS["stream_hotel_geocode"](data, str(tmp_path / "positions"))
+    positions.process(data.hotel_changes.where("change_id % 2 = 0"), "even")
+    before = set((tmp_path / "positions").rglob("*.parquet"))
+    positions.process(data.hotel_changes.where("change_id % 2 = 1"), "odd")
+    assert before < set((tmp_path / "positions").rglob("*.parquet"))
+
+
 def test_a_running_stream_picks_up_new_files(spark, data, tmp_path):
     inbox = Inbox(spark, f"{tmp_path}/inbox", schemas.WEATHER_FEED)
     job = weather.LatestTemperature(spark, f"{tmp_path}/job")

@@ -92,7 +92,8 @@ def _check_weather(spark: SparkSession, given: Arguments) -> None:
 
 def _stream(spark: SparkSession, given: Arguments) -> None:
     inboxes = {"changes": schemas.HOTEL_CHANGES, "feed": schemas.WEATHER_FEED}
-    streams = [Inbox(spark, vars(given)[name], schema).stream() for name, schema in inboxes.items() if name in given]
+    folders = [Inbox(spark, vars(given)[name], schema) for name, schema in inboxes.items() if name in given]
+    streams = [inbox.stream(given.files_per_batch) for inbox in folders]
     _stream_job(spark, given).start(*streams, every=given.every).awaitTermination()
 
 
@@ -191,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
         command(jobs, "frost", _stream, "keep frost alerts", "hotels feed store"),
         command(jobs, "listings", _stream, "give listings their first day's weather", "changes feed store"),
     ):
+        job.add_argument("--files-per-batch", type=int, default=1_000, help="cut a backlog into batches of this size")
         job.add_argument("--every", metavar="INTERVAL", help='keep running, say "1 minute"; default: catch up and stop')
 
     query = command(commands, "query", _query, "run a ready-made query", "tables")

@@ -17,7 +17,7 @@ from thermotel.sources.files import Folder
 # The values of the partition columns, which are integers.
 Partition = tuple[int | None, ...]
 
-_LOADING, _LOADED = "_loading", "_loaded"
+_LOADING, _LOADED, _OUTDATED = "_loading", "_loaded", "_outdated"
 # Enough that two partitions seldom hash together. Spark merges and splits the slots into tasks by their size.
 _SHUFFLE_SLOTS = 1_000
 
@@ -91,6 +91,7 @@ class PartitionedTable:
         return self._conform(reader.parquet(*paths)) if paths else empty_table(self.spark, self.schema)
 
     def create(self, rows: DataFrame, mode: str = "errorifexists", arranged: bool = False) -> None:
+        self.recover()
         self._for_writing(rows, arranged).write.mode(mode).partitionBy(*self.partition_by).parquet(self.folder.path)
 
     def initialize(self, make_rows: Callable[[], DataFrame], arranged: bool = False) -> None:
@@ -112,6 +113,7 @@ class PartitionedTable:
         The rows must be unique by key and lie in ``partitions``, and equal keys must mean equal partitions.
         """
         if partitions:
+            self.recover()
             # Asked this way round, the stored keys need no shuffle while the new ones are few.
             known = self.read(partitions).select(key).join(rows.select(key), key, "left_semi")
             self.create(rows.join(known, key, "left_anti"), mode="append")
@@ -119,9 +121,11 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, partitions: Collection[Partition], arranged: bool = False) -> None:
         """Make ``rows`` the content of ``partitions``, emptying those that get none, and touch no other.
 
-        For rows derived from other tables: after a failure, derive and replace them again.
+        Each row is written once, but a failure can leave a partition old, new or empty. So this is for rows
+        that can be derived from other tables again.
         """
         if partitions:
+            self.recover()
             self._overwrite(self._for_writing(rows, arranged), partitions)
 
     def update(
@@ -133,7 +137,7 @@ class PartitionedTable:
         """Replace ``partitions`` by what ``change`` makes of their present rows, all of them or none.
 
         Folders can't be swapped in one step, so the new rows are first saved beside the table; if the
-        application dies while they are being put in place, the next update finishes that first.
+        application dies while they are being put in place, the next write of any kind finishes that first.
         An update under a ``batch`` name that has been applied before is skipped.
         """
         self.recover()
@@ -169,16 +173,15 @@ class PartitionedTable:
         pending.touch("published")
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        names = self._folders(partitions)
-        before = self._data_files(names)
+        # A dynamic overwrite skips the folders that it has no rows for. They are the ones that keep their mark.
+        marks = {f"{name}/{_OUTDATED}" for name in self._folders(partitions)}
+        for mark in marks:
+            self.folder.touch(mark)
         writer = self._overwriter(rows).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.folder.path)
-        # A dynamic overwrite skips the folders that it has no rows for. They still hold their old files.
-        after = self._data_files(before)
-        for name, file in before.items():
-            if after.get(name) == file:
-                nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
-                self._overwriter(nothing).parquet(self.folder.path_of(name))
+        for mark in filter(self.folder.has, marks):
+            nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
+            self._overwriter(nothing).parquet(self.folder.path_of(mark.removesuffix(f"/{_OUTDATED}")))
 
     @staticmethod
     def _overwriter(rows: DataFrame) -> DataFrameWriter:
@@ -189,10 +192,6 @@ class PartitionedTable:
         found = partition_folders(self.folder, self.partition_by)
         return [name for name, partition in found.items() if partition in partitions]
 
-    def _data_files(self, folders: Collection[str]) -> dict[str, str]:
-        """For each of these partition folders, the name of one file that its latest write made."""
-        return dict(path.rsplit("/", 1) for path in self.folder.glob(*(f"{name}/*.parquet" for name in folders)))
-
     def _for_writing(self, rows: DataFrame, arranged: bool) -> DataFrame:
         return self._conform(rows) if arranged else clustered(self._conform(rows), self.partition_by)
 

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from thermotel.geocoding.lookup import Geocoding
 from thermotel.operators.hotels import has_coordinates, located_hotels, repaired_hotels, union_hotels
+from thermotel.operators.ordering import latest
+from thermotel.operators.skew import told_apart
 from thermotel.schemas import GEOCODED_HOTELS, HOTELS
-from thermotel.stores.upsert import BucketedTable, upsert
+from thermotel.sources.partitioned import PartitionedTable
+from thermotel.sources.scratch import materialize, scratch_scope
+from thermotel.stores.upsert import BucketedTable, superseding, upsert
 
 _VERSION = ("changed_at", "change_id")
 _BOOKKEEPING = "change_id BIGINT, changed_at TIMESTAMP_NTZ, is_deleted BOOLEAN"
@@ -17,14 +21,41 @@ _BOOKKEEPING = "change_id BIGINT, changed_at TIMESTAMP_NTZ, is_deleted BOOLEAN"
 class _VersionedHotels:
     """Each changed id has one row with its latest change. A deletion stays behind as a marker, which keeps
     an older change that arrives after it from bringing the hotel back.
+
+    A batch only appends the versions that win, to a small table of recent ones that readers lay over the main
+    table. So the main table is rewritten once in many batches, by :meth:`compact`.
     """
 
+    batches_per_compaction = 32
+
     def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int | None):
         self.table = BucketedTable(spark, path, f"{schema}, {_BOOKKEEPING}", ["id"], buckets)
+        recent_schema = f"{schema}, {_BOOKKEEPING}, bucket INT, batch INT"
+        self._recent = PartitionedTable(spark, self.table.folder.path_of("_recent"), recent_schema, ["batch"])
+
+    def hotels(self, apart: bool = False) -> DataFrame:
+        """The present catalog. ``change_id`` is null for the rows that no change has touched.
+
+        With ``apart``, exact copies of a row are :func:`told_apart`.
+        """
+        return self.versions(apart).where(~F.col("is_deleted")).drop("changed_at", "is_deleted", "bucket")
+
+    def versions(self, apart: bool = False) -> DataFrame:
+        """The present rows, and the markers of the deleted ids."""
+        main = told_apart(self.table.read()) if apart else self.table.read()
+        if not self._recent.folder.exists():
+            return main
+        recent = latest(self._recent.read().drop("batch"), ["id"], _VERSION)
+        return main.join(recent, "id", "left_anti").unionByName(recent, allowMissingColumns=True)
+
+    def compact(self) -> None:
+        """Fold the recent versions into the main table. The catalog reads the same before and after each step."""
+        if batches := self._recent_batches():
+            upsert(self.table, self._recent.read().drop("batch"), ["id"], _VERSION)
+            self._recent.replace(self._recent.read(()), {(batch,) for batch in batches})
 
-    def hotels(self) -> DataFrame:
-        """The present catalog. ``change_id`` is null for the rows that no change has touched."""
-        return self.table.read().where(~F.col("is_deleted")).drop("changed_at", "is_deleted", "bucket")
+    def _recent_batches(self) -> set[int]:
+        return {batch for (batch,) in self._recent.partitions_of(self._recent.read())}
 
     def _load(self, make_hotels: Callable[[], DataFrame]) -> None:
         unchanged = {
@@ -35,7 +66,15 @@ class _VersionedHotels:
         self.table.initialize(lambda: self.table.with_bucket(make_hotels().withColumns(unchanged)))
 
     def _merge(self, changes: DataFrame, complete: Callable[[DataFrame], DataFrame]) -> None:
-        upsert(self.table, self.table.with_bucket(changes), ["id"], _VERSION, complete)
+        self.table.recover()
+        with scratch_scope():
+            winners = materialize(superseding(self.table.with_bucket(changes), self.versions(), ["id"], _VERSION))
+            if winners.isEmpty():
+                return
+            batch = max(self._recent_batches(), default=0) + 1
+            self._recent.create(complete(winners).withColumn("batch", F.lit(batch)), mode="append")
+        if batch >= self.batches_per_compaction:
+            self.compact()
 
 
 class Catalog(_VersionedHotels):

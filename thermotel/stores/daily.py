@@ -1,16 +1,13 @@
 """Daily cell means that take in new readings without going back to the old ones."""
 
-from collections import defaultdict
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from thermotel.functions.dates import date_number
 from thermotel.operators.weather import TOTALS_SCHEMA, add_totals, daily_totals, means_of_totals
 from thermotel.schemas import DATE, DATE_PARTS
 from thermotel.sources.partitioned import Partition, PartitionedTable, is_among
-from thermotel.sources.scratch import materialize, scratch_scope
+from thermotel.stores.deliveries import DeliveryLog
 
 
 class DailyStore:
@@ -23,6 +20,7 @@ class DailyStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(spark, path, f"cell BIGINT, {TOTALS_SCHEMA}, {DATE}", ["year", "month"])
+        self._messages = DeliveryLog(spark, self.table.folder.path_of("_messages"))
 
     def load(self, weather: DataFrame) -> None:
         """Start from these readings, unless the store has been loaded already."""
@@ -30,23 +28,18 @@ class DailyStore:
 
     def add(self, readings: DataFrame, batch: str) -> set[Partition]:
         """Count the readings in, unless a batch of that name has been. Returns the days that they fall on."""
-        days = {tuple(day) for day in readings.select(*DATE_PARTS).distinct().collect()}
-        self._merge(daily_totals(readings), days, batch)
+        days = days_of(readings)
+        self.table.update(_months_of(days), lambda stored: add_totals(stored, daily_totals(readings)), batch)
         return days
 
     def add_by_sending_day(self, feed: DataFrame) -> None:
         """Count a feed's distinct messages in, as one batch for each calendar day of ``sent_at``.
 
-        Each day in ``feed`` must be complete, since a day that has been added before is skipped.
+        A day may come in any number of parts, in any order and more than once: each message counts once.
         """
-        messages = feed.dropDuplicates(["message_id"]).withColumn("sent_on", date_number("sent_at"))
-        with scratch_scope():
-            totals = materialize(daily_totals(messages, "sent_on").sortWithinPartitions("sent_on"))
-            days_by_batch = defaultdict(set)
-            for sent_on, *day in totals.select("sent_on", *DATE_PARTS).distinct().collect():
-                days_by_batch[sent_on].add(tuple(day))
-            for sent_on, days in sorted(days_by_batch.items()):
-                self._merge(totals.where(F.col("sent_on") == sent_on).drop("sent_on"), days, f"sent-on-{sent_on}")
+        self.table.recover()
+        for batch, messages in self._messages.admit_parts(feed, "sent", self.table.has_applied, by_date=True):
+            self.add(messages, batch)
 
     def means(self, days: Collection[Partition] | None = None) -> DataFrame:
         """``readings``, ``avgTempF`` and ``avgTempC`` per day and ``cell``, for all or some days."""
@@ -54,8 +47,9 @@ class DailyStore:
             return means_of_totals(self.table.read())
         return means_of_totals(self.table.read(_months_of(days)).where(is_among(DATE_PARTS, days)))
 
-    def _merge(self, totals: DataFrame, days: Collection[Partition], batch: str) -> None:
-        self.table.update(_months_of(days), lambda stored: add_totals(stored, totals), batch)
+
+def days_of(readings: DataFrame) -> set[Partition]:
+    return {tuple(day) for day in readings.select(*DATE_PARTS).distinct().collect()}
 
 
 def _months_of(days: Collection[Partition]) -> set[Partition]:

@@ -1,6 +1,7 @@
 """Tell first deliveries from redeliveries, however late they come."""
 
-from collections.abc import Collection
+import uuid
+from collections.abc import Callable, Collection, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,5 +37,23 @@ class DeliveryLog:
         stored = self.table.read(self.record(rows, batch))
         return stored.where(F.col("batch") == batch).drop("batch", "date")
 
+    def admit_parts(
+        self, rows: DataFrame, batch: str, is_done: Callable[[str], bool], by_date: bool = False
+    ) -> Iterator[tuple[str, DataFrame]]:
+        """Record the rows, and yield by name each part of the log on their dates that isn't done yet.
+
+        A part is what one call brought first, or with ``by_date`` one date of that, so ``batch`` is only a label
+        and may be reused. The parts of a call that failed are yielded too: its rows count as seen, and no later
+        delivery would bring them again.
+        """
+        own = f"{batch}-{uuid.uuid4().hex}"
+        stored = self.table.read(self.record(rows, own))
+        part = F.concat_ws("-", "batch", "date") if by_date else F.col("batch")
+        for name in sorted(name for (name,) in stored.select(part).distinct().collect()):
+            if not is_done(name):
+                # A call that failed may also have brought dates that these rows don't have.
+                source = stored if by_date or name == own else self.table.read()
+                yield name, source.where(part == name).drop("batch", "date")
+
     def read(self, dates: Collection[Partition] | None = None) -> DataFrame:
         return self.table.read(dates).drop("batch", "date")

@@ -1,6 +1,7 @@
 """A stored enrichment result that follows late readings and hotel changes without being rebuilt."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +9,13 @@ from pyspark.sql import functions as F
 from thermotel.geocoding.lookup import Geocoding
 from thermotel.operators.cells import in_cells
 from thermotel.operators.enrichment import attach_weather, attach_weather_by_date, without_weather
-from thermotel.operators.skew import told_apart
 from thermotel.operators.weather import readings_in_cells
 from thermotel.schemas import HOTEL_COLUMNS
-from thermotel.sources.partitioned import Partition
+from thermotel.sources.partitioned import Partition, PartitionedTable
 from thermotel.sources.results import NO_DATE, result_table
 from thermotel.sources.scratch import materialize, scratch_scope
 from thermotel.stores.catalog import GeocodedCatalog
-from thermotel.stores.daily import DailyStore
+from thermotel.stores.daily import DailyStore, days_of
 from thermotel.stores.deliveries import DeliveryLog
 
 
@@ -24,6 +24,9 @@ class EnrichedStore:
 
     With the geocoded hotels and the daily sums at hand, an update needs neither the old readings nor any
     repeated lookup. Without ``keep_unmatched``, hotels that have no weather have no row.
+
+    Partitions of the result are overwritten in place, after a note of which they are. If a run dies before it
+    has withdrawn its note, the next update of either kind first derives those partitions anew.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep_unmatched: bool = True):
@@ -32,6 +35,7 @@ class EnrichedStore:
         self.daily = DailyStore(spark, f"{path}/daily")
         self.messages = DeliveryLog(spark, f"{path}/messages")
         self.keep_unmatched = keep_unmatched
+        self._shown_changes = PartitionedTable(spark, f"{path}/shown_changes", "change_id BIGINT", [])
 
     def load(self, hotels: DataFrame, geocoding: Geocoding, weather: DataFrame | None = None) -> None:
         """Write the first result. Parts that an earlier call finished are left as they are."""
@@ -43,36 +47,60 @@ class EnrichedStore:
     def add_readings(self, feed: DataFrame, batch: str) -> None:
         """Count in the messages that are new, and rewrite only the days that they touch.
 
-        ``batch`` names this delivery: use the same name to repeat it after a failure, and a new name for other
-        content. A message that came before counts once, under whichever name it comes again.
+        ``batch`` labels the delivery in the log. A message counts once, under whichever label it comes again.
         """
-        self._require_hotels()
-        fresh = self.messages.admit(feed, batch)
-        days = self.daily.add(fresh, batch)
-        if days and self.keep_unmatched and self._gives_a_hotel_its_first_reading(fresh):
-            days.add(NO_DATE)
-        self.result.replace(self._rows_of(days), days, arranged=True)
+        self._recover()
+        for name, fresh in self.messages.admit_parts(feed, batch, self.daily.table.has_applied):
+            days = days_of(fresh)
+            with self._rewriting(days | {NO_DATE}):
+                self.daily.add(fresh, name)
+                if self.keep_unmatched and self._gives_a_hotel_its_first_reading(fresh):
+                    days.add(NO_DATE)
+                self.result.replace(self._rows_of(days), days, arranged=True)
 
     def apply_hotel_changes(self, changes: DataFrame, geocoding: Geocoding) -> None:
-        """Replace or delete the rows of the changed ids. Other hotels' rows are carried over as they are."""
-        self._require_hotels()
+        """Replace or delete the rows of the ids whose change wins, in the partitions that hold or gain such rows.
+
+        Other hotels' rows are carried over as they are. A replayed or outdated change rewrites nothing.
+        """
+        self._recover()
         self.catalog.merge(changes, geocoding)
         with scratch_scope():
-            changed = materialize(changes.select("id").distinct())
-            if changed.isEmpty():
+            versions = self.catalog.versions().where(F.col("change_id").isNotNull())
+            unshown = materialize(versions.join(self._shown_changes.read(), "change_id", "left_anti"))
+            if unshown.isEmpty():
                 return
-            hotels = materialize(self._hotels().join(changed, "id", "left_semi"))
-            daily = in_cells(self.daily.means(), hotels)
-            rows = attach_weather(hotels, daily, self.keep_unmatched)
-            every_day = self.result.partitions() | self.result.partitions_of(daily) | {NO_DATE}
-            self.result.update(every_day, lambda stored: stored.join(changed, "id", "left_anti").unionByName(rows))
+            changed, hotels = unshown.select("id"), unshown.where(~F.col("is_deleted")).select(*HOTEL_COLUMNS, "cell")
+            rows = attach_weather(hotels, in_cells(self.daily.means(), hotels), self.keep_unmatched)
+            outdated = self.result.read().join(changed, "id", "left_semi")
+            days = self.result.partitions_of(outdated.unionByName(rows))
+            with self._rewriting(days):
+                self.result.replace(self.result.read(days).join(changed, "id", "left_anti").unionByName(rows), days)
+            self._shown_changes.create(unshown, mode="append", arranged=True)
+
+    @contextmanager
+    def _rewriting(self, days: Collection[Partition]) -> Iterator[None]:
+        note = self.result.folder.temporary("_rewriting")
+        note.write_json("days.json", list(days))
+        yield
+        note.remove()
+
+    def _recover(self) -> None:
+        self._require_hotels()
+        self.catalog.table.recover()
+        self.daily.table.recover()
+        for note in self.result.folder.glob("_rewriting-*/days.json"):
+            if not self.result.folder.has(f"{note}.done"):
+                days = {tuple(day) for day in self.result.folder.read_json(note)}
+                self.result.replace(self._rows_of(days), days, arranged=True)
+                self.result.folder.touch(f"{note}.done")
 
     def _require_hotels(self) -> None:
         if not self.catalog.table.is_initialized():
             raise FileNotFoundError(f"{self.catalog.table.folder.path} must be loaded before it is updated")
 
     def _hotels(self) -> DataFrame:
-        return told_apart(self.catalog.hotels().select(*HOTEL_COLUMNS, "cell"))
+        return self.catalog.hotels(apart=True).select(*HOTEL_COLUMNS, "cell", "_position")
 
     def _rows(self, daily: DataFrame, keep_unmatched: bool) -> DataFrame:
         hotels = self._hotels()

@@ -10,7 +10,6 @@ from thermotel.functions.earth import is_valid_position
 from thermotel.functions.readings import is_usable
 from thermotel.sources.partitioned import PartitionedTable
 from thermotel.stores.deliveries import DeliveryLog
-from thermotel.stores.upsert import BucketedTable
 from thermotel.streaming.base import StreamJob
 
 
@@ -56,6 +55,7 @@ class SiteOutages(StreamJob):
 
     What is stored is the opposite: each site's spells of activity. Those can be merged with any later
     message, so a late one shortens, splits or removes an outage, and a redelivered one changes nothing.
+    Spells are kept per date and joined up when the result is read, so a batch rewrites only its own dates.
     """
 
     _SITE = ("lat", "lng")
@@ -63,8 +63,8 @@ class SiteOutages(StreamJob):
     def __init__(self, spark: SparkSession, path: str, max_silence: dt.timedelta = dt.timedelta(hours=36)):
         super().__init__(spark, path)
         self.max_silence = max_silence
-        schema = "lat DOUBLE, lng DOUBLE, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ"
-        self.activity = BucketedTable(spark, self.folder.path_of("activity"), schema, self._SITE)
+        schema = "lat DOUBLE, lng DOUBLE, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, date INT"
+        self.activity = PartitionedTable(spark, self.folder.path_of("activity"), schema, ["date"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # The feed's clock runs on with every message, so those without a site are kept as one nameless site.
@@ -72,11 +72,11 @@ class SiteOutages(StreamJob):
         return stream.select(*site, "sent_at")
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        signs = self.activity.with_bucket(rows)
+        signs = rows.withColumn("date", date_number("sent_at"))
         # No outage fits into half the allowed silence, so the ends of each such slot say it all.
         slot_hours = self.max_silence / dt.timedelta(hours=2)
         slot = F.floor(hours_between(F.lit("1970-01-01").cast("timestamp_ntz"), "sent_at") / slot_hours)
-        spells = signs.groupBy(*self._SITE, "bucket", slot.alias("slot")).agg(
+        spells = signs.groupBy(*self._SITE, "date", slot.alias("slot")).agg(
             F.min("sent_at").alias("first_seen"), F.max("sent_at").alias("last_seen")
         )
         self.activity.update(
@@ -97,12 +97,12 @@ class SiteOutages(StreamJob):
         return F.col(end) - F.col(start) > F.lit(self.max_silence)
 
     def _merged(self, spells: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*self._SITE).orderBy("first_seen", "last_seen")
+        in_order = Window.partitionBy(*self._SITE, "date").orderBy("first_seen", "last_seen")
         heard_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         outages_so_far = F.count_if(self._is_outage("heard_until", "first_seen"))
         return (
             spells.withColumn("heard_until", heard_until)
             .withColumn("spell", outages_so_far.over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(*self._SITE, "bucket", "spell")
+            .groupBy(*self._SITE, "date", "spell")
             .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
         )
