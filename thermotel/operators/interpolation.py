@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from thermotel.functions.geohash import CELLS, Grid
 from thermotel.operators.cells import cells_within, in_cells
 from thermotel.operators.proximity import nearest, pairs_within
+from thermotel.operators.skew import salted_join
 from thermotel.operators.weather import readings_in_cells, site_days, usable_readings
 from thermotel.sources.scratch import materialize
 
@@ -113,14 +114,18 @@ def distance_weighted_means(positions: DataFrame, weather: DataFrame, max_km: fl
     site_months = values.groupBy("lat", "lng", F.trunc("reading_date", "month").alias("month")).agg(
         F.collect_list(F.struct("reading_date", "site_c")).alias("values")
     )
-    pairs = pairs_within(positions.select("id", "latitude", "longitude"), site_months, max_km)
+    spot = ["latitude", "longitude"]
+    hotels = materialize(positions.select("id", *spot))
+    # Hotels in one spot, such as those geocoded to a town's centre, share their means.
+    pairs = pairs_within(hotels.select(*spot).distinct(), materialize(site_months), max_km)
     weight, value = F.col("weight"), F.col("site_c")
-    return (
-        pairs.select("id", F.pow(F.greatest("distance_km", F.lit(1.0)), -2).alias("weight"), "values")
-        .select("id", "weight", F.inline("values"))
-        .groupBy("id", "reading_date")
+    means = (
+        pairs.select(*spot, F.pow(F.greatest("distance_km", F.lit(1.0)), -2).alias("weight"), "values")
+        .select(*spot, "weight", F.inline("values"))
+        .groupBy(*spot, "reading_date")
         .agg(F.count("*").alias("sites"), _bounded(F.sum(weight * value) / F.sum(weight), value).alias("weighted_c"))
     )
+    return salted_join(hotels, means, spot).drop(*spot)
 
 
 def _bounded(mean: Column, value: Column) -> Column:

@@ -23,7 +23,7 @@ from thermotel.operators.neighbours import (
     straight_distance,
 )
 from thermotel.operators.ordering import first_places
-from thermotel.operators.skew import salted_join
+from thermotel.operators.skew import PAIRS_PER_SALT, paired_join, salted_join
 from thermotel.sources.scratch import materialize
 
 # Distances are ranked in whole metres, so anything up to a metre farther may still tie.
@@ -45,7 +45,7 @@ def _measured(pairs: DataFrame, max_km: float) -> DataFrame:
     return measured.where(F.col("distance_km") <= max_km).drop(*AXES, *NEAR_AXES)
 
 
-def pairs_within(places: DataFrame, others: DataFrame, max_km: float, rows_per_salt: int = 2_000) -> DataFrame:
+def pairs_within(places: DataFrame, others: DataFrame, max_km: float, pairs_per_salt: int = PAIRS_PER_SALT) -> DataFrame:
     """Every pair of a place and another at most ``max_km`` apart, for results that need each such pair.
 
     It is ``others`` that are copied to the cubes around them, and a merge join never swaps the sides. So all
@@ -55,7 +55,7 @@ def pairs_within(places: DataFrame, others: DataFrame, max_km: float, rows_per_s
     side = 2 * reach + _MARGIN
     points = _as_points(places).withColumn("_cube", cube(AXES, side))
     copies = _as_neighbours(others).withColumn("_cube", cubes_in_reach(NEAR_AXES, reach, side))
-    pairs = salted_join(points, copies, "_cube", "inner", places.columns, rows_per_salt, strategy="merge")
+    pairs = paired_join(points, copies, "_cube", places.columns, pairs_per_salt)
     return _measured(pairs.drop("_cube").where(straight_distance() <= reach), max_km)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotel.functions.columns import ColumnOrName, any_of
@@ -12,6 +12,9 @@ ROWS_PER_SALT = 10_000
 MAX_SALTS = 2_000
 # Bounds the broadcast. A key that isn't among the heaviest this many holds under 0.05% of the rows.
 MAX_HOT_KEYS = 2_000
+PAIRS_PER_SALT = 50_000
+
+_SALTS_PER_TASK = 8
 
 
 def over_all_tasks(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -34,7 +37,6 @@ def salted_join(
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
-    strategy: str | None = None,
 ) -> DataFrame:
     """``left.join(right, on, how)`` with the left rows of each heavy key spread over many tasks.
 
@@ -44,24 +46,54 @@ def salted_join(
 
     The salt is a hash of ``spread_by`` (default: all left columns), so a retried task routes every row as
     before. Exact copies of a row share a salt unless they are :func:`told_apart`; both sides are shuffled
-    anew, so Spark can still split those by their bytes. ``strategy`` is a hint for the join, such as "merge".
+    anew, so Spark can still split those by their bytes.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied right rows")
     keys = [on] if isinstance(on, str) else list(on)
-    keyless = any_of(F.col(key).isNull() for key in keys)
-    hot_keys = F.broadcast(
-        left.where(~keyless)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_salt)
-        .orderBy(F.desc("_rows"), *keys)
+    counts = left.where(~_keyless(keys)).groupBy(*keys).agg(F.count("*").alias("_work"))
+    spread, copied = _salted(left, right, keys, _hot_keys(counts, keys, rows_per_salt, MAX_SALTS), spread_by)
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def paired_join(
+    left: DataFrame, right: DataFrame, on: str, spread_by: Sequence[str], pairs_per_salt: int = PAIRS_PER_SALT
+) -> DataFrame:
+    """An inner join of many rows to many, whose tasks are sized by the pairs that they make.
+
+    Few bytes can make very many pairs. So keys are salted by the product of both sides' rows, and the number of
+    tasks is fixed, which keeps adaptive execution from merging them. All pairs of a left row arise in a row.
+    """
+    left_rows, right_rows = (
+        side.where(F.col(on).isNotNull()).groupBy(on).agg(F.count("*").alias(name))
+        for side, name in ((left, "_left"), (right, "_right"))
+    )
+    pairs = left_rows.join(right_rows, on).select(on, (F.col("_left").cast("double") * F.col("_right")).alias("_work"))
+    # Several salts per task even out their chance distribution. More would only copy the right side more often.
+    max_salts = _SALTS_PER_TASK * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = _salted(left, right, [on], _hot_keys(pairs, [on], pairs_per_salt, max_salts), spread_by)
+    spread, copied = (over_all_tasks(side, on, "_salt") for side in sides)
+    return spread.join(copied.hint("merge"), [on, "_salt"]).drop("_salt")
+
+
+def _keyless(keys: Sequence[str]) -> Column:
+    return any_of(F.col(key).isNull() for key in keys)
+
+
+def _hot_keys(work: DataFrame, keys: Sequence[str], work_per_salt: int, max_salts: int) -> DataFrame:
+    return F.broadcast(
+        work.where(F.col("_work") > work_per_salt)
+        .orderBy(F.desc("_work"), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
+        .select(*keys, F.least(F.ceil(F.col("_work") / work_per_salt), F.lit(max_salts)).alias("_salts"))
     )
+
+
+def _salted(
+    left: DataFrame, right: DataFrame, keys: list[str], hot_keys: DataFrame, spread_by: Sequence[str] | None
+) -> tuple[DataFrame, DataFrame]:
     salts, row_hash = F.col("_salts"), F.xxhash64(*(spread_by or left.columns))
-    salt = F.when(keyless, row_hash).when(salts.isNull(), 0).otherwise(F.pmod(row_hash, salts))
+    salt = F.when(_keyless(keys), row_hash).when(salts.isNull(), 0).otherwise(F.pmod(row_hash, salts))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts, F.lit(1)) - 1))
     spread = left.join(hot_keys, keys, "left").withColumn("_salt", salt).drop("_salts")
-    copied = right.join(hot_keys, keys, "left").withColumn("_salt", every_salt).drop("_salts")
-    return spread.join(copied.hint(strategy) if strategy else copied, [*keys, "_salt"], how).drop("_salt")
+    return spread, right.join(hot_keys, keys, "left").withColumn("_salt", every_salt).drop("_salts")
