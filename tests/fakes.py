@@ -1,5 +1,8 @@
 """Stand-ins for a geocoding service."""
 
+import io
+import json
+import os
 import sys
 import time
 import uuid
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from thermotel.geocoding.lookup import Geocoder
 from thermotel.geocoding.service import Candidate, Reply
+from thermotel.geocoding.web import KEY_VARIABLE
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -46,7 +50,7 @@ class ScriptedClient:
             case "silent":
                 return None
             case "hangs":
-                time.sleep(60)
+                time.sleep(3 * timeout)
             case "expires":
                 raise TimeoutError
             case "crashes":
@@ -57,9 +61,43 @@ class ScriptedClient:
                 return Reply(200)
             case "placeless":
                 return Reply(200, [Candidate(None, None), Candidate(1.0, 2.0)])
+            case "half":
+                return Reply(200, [Candidate(1.0, None)])
+            case "astray":
+                return Reply(200, [Candidate(95.0, 2.0)])
             case "nonsense":
                 return Reply(200, [Candidate("north", 2.0)])
         return Reply(200, [Candidate(50.0, 10.0, "Oro, Quarland", 9), Candidate(1.0, 2.0)])
 
     def close(self) -> None:
         pass
+
+
+@dataclass
+class FakeOpener:
+    """Answers every request with one JSON body, at ``seconds_per_byte``, or raises one error."""
+
+    answer: dict | Exception
+    seconds_per_byte: float = 0.0
+
+    def open(self, url: str, timeout: float) -> io.BytesIO:
+        self.url, self.timeout = url, timeout
+        if isinstance(self.answer, Exception):
+            raise self.answer
+        response = io.BytesIO(json.dumps(self.answer).encode())
+        response.status = 200
+        response.read1 = lambda size: time.sleep(self.seconds_per_byte) or response.read(1)
+        return response
+
+    def close(self) -> None:
+        pass
+
+
+def with_key(key: str, open_client):
+    """Sets the service's key in the task that opens the client, as an executor's environment would have it."""
+
+    def opened():
+        os.environ[KEY_VARIABLE] = key
+        return open_client()
+
+    return opened

@@ -1,6 +1,7 @@
 import io
-import json
 import logging
+import re
+from dataclasses import replace
 from functools import partial
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
@@ -8,7 +9,7 @@ from urllib.parse import parse_qs, urlsplit
 import pyarrow as pa
 import pytest
 
-from tests.fakes import ScriptedClient, Watched, always_at
+from tests.fakes import FakeOpener, ScriptedClient, Watched, always_at, with_key
 from tests.support import in_order, rows
 from thermotel import schemas
 from thermotel.geocoding import web
@@ -90,10 +91,37 @@ def test_live_lookups_keep_to_the_number_of_clients_and_the_rate(spark, tmp_path
         assert times[-1] - times[0] >= 0.09 * (len(times) - 1)
 
 
-def test_live_replies_can_be_replayed(spark):
-    asked = queries(spark, "found", "refused", "empty")
+@pytest.mark.parametrize(("patience", "sent"), [(60, 4), (0, 1)])
+def test_a_call_that_overruns_its_timeout_still_counts_against_the_limit(spark, tmp_path, patience, sent):
+    service = LiveService(partial(ScriptedClient, str(tmp_path)), max_concurrent=1, timeout=0.2, patience=patience)
+    assert {row.outcome for row in service(queries(spark, *(f"hangs {n}" for n in range(4)))).collect()} == {"timeout"}
+    starts = sorted(float(log.read_text().split()[0]) for log in tmp_path.iterdir())
+    assert all(later - earlier >= 0.6 for earlier, later in zip(starts, starts[1:]))
+    assert len(starts) == sent
+
+
+def test_no_task_has_more_than_a_portion_of_lookups_to_lose(spark, tmp_path):
+    service = LiveService(partial(ScriptedClient, str(tmp_path)), max_concurrent=2, lookups_per_task=25)
+    assert service(queries(spark, *(f"found {n}" for n in range(200)))).count() == 200
+    per_task = [len(log.read_text().splitlines()) for log in tmp_path.iterdir()]
+    assert sum(per_task) == 200 and max(per_task) < 2 * 25
+
+
+def test_live_recorded_and_cached_answers_agree(spark, tmp_path):
+    asked = queries(spark, "found", "refused", "empty", "half", "astray")
     live = LiveService(ScriptedClient)
-    assert rows(RecordedService(live.replies(asked))(asked)) == rows(live(asked))
+    answers = rows(live(asked))
+    assert {("half", "no_geometry", 1.0, None), ("astray", "ok", 95.0, 2.0)} < set(answers)
+    assert rows(RecordedService(live.replies(asked))(asked)) == answers
+    cache = CachedGeocoder(spark, str(tmp_path / "cache"), live)
+    assert rows(cache(asked)) == rows(cache(asked)) == answers
+    assert [row.address_query for row in cache.entries().collect()] == ["found"]
+
+
+def test_only_failed_answers_pass_through_python(spark, odd_dir):
+    answers = RecordedService(Dataset(spark, odd_dir).geocoder_responses)(queries(spark, "x"))
+    found, failed = (answers._jdf.queryExecution().optimizedPlan().children().apply(n).toString() for n in range(2))
+    assert not re.search("Python|Arrow", found) and failed.startswith("MapInArrow")
 
 
 def test_each_failed_lookup_logs_a_warning(caplog):
@@ -103,19 +131,6 @@ def test_each_failed_lookup_logs_a_warning(caplog):
     assert caplog.messages == ["geocoding failed (timeout): 'b'", "geocoding failed (error): 'c'"]
 
 
-class FakeOpener:
-    def __init__(self, answer):
-        self.answer = answer
-
-    def open(self, url, timeout):
-        self.url, self.timeout = url, timeout
-        if isinstance(self.answer, Exception):
-            raise self.answer
-        response = io.BytesIO(json.dumps(self.answer).encode())
-        response.status = 200
-        return response
-
-
 # The address and the key are made up for the test.
 URL, KEY = "https://geocoder.invalid/json?language=en", "not-a-real-key"
 
@@ -136,6 +151,17 @@ def test_web_client_tells_refusals_from_timeouts():
         web.WebClient(URL, KEY, FakeOpener(URLError(TimeoutError()))).lookup("x", 5)
 
 
+def test_web_client_gives_up_on_a_body_that_trickles_in():
+    with pytest.raises(TimeoutError):
+        web.WebClient(URL, KEY, FakeOpener({"results": []}, seconds_per_byte=0.05)).lookup("x", 0.2)
+
+
+def test_the_web_service_runs_its_real_client_in_tasks(spark):
+    service = web.web_service(URL, make_opener=partial(FakeOpener, {"results": [{"geometry": {"lat": 1.5, "lng": 2}}]}))
+    keyed = replace(service, open_client=with_key(KEY, service.open_client))
+    assert rows(keyed(queries(spark, "a", "b"))) == [("a", "ok", 1.5, 2.0), ("b", "ok", 1.5, 2.0)]
+
+
 def test_web_client_takes_its_key_from_the_environment(monkeypatch):
     monkeypatch.delenv(web.KEY_VARIABLE, raising=False)
     with pytest.raises(RuntimeError, match=web.KEY_VARIABLE):

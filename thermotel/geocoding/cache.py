@@ -55,18 +55,23 @@ class CachedGeocoder:
         certain = distinct_texts(gazetteer).where(~F.col("ambiguous")).withColumn("outcome", F.lit("ok"))
         self._append(self._missing(certain), "saved")
 
-    def fill(self, queries: DataFrame) -> None:
-        """Look up and store those of the distinct queries that have no entry."""
+    def fill(self, queries: DataFrame) -> DataFrame:
+        """Look up and store those of the distinct queries that have no entry. Returns the answers not stored."""
         missing = materialize(self._missing(queries))
         commits = math.ceil(missing.count() / self.lookups_per_commit)
+        worth_keeping = F.lit(self.keep_failures) | F.ifnull(is_valid_position("lat", "lng"), F.lit(False))
+        unstored = empty_table(self.folder.spark, ANSWERS)
         for commit in range(commits):
-            answers = self.geocoder(missing.where(F.pmod(F.xxhash64("address_query"), commits) == commit))
-            self._append(answers if self.keep_failures else answers.where(is_valid_position("lat", "lng")), "service")
+            asked = missing.where(F.pmod(F.xxhash64("address_query"), commits) == commit)
+            answers = materialize(self.geocoder(asked).select(*unstored.columns))
+            self._append(answers.where(worth_keeping), "service")
+            unstored = unstored.union(answers.where(~worth_keeping))
+        return unstored
 
     def __call__(self, queries: DataFrame) -> DataFrame:
-        self.fill(queries)
-        found = queries.join(self.entries().drop("source"), "address_query", "left")
-        return found.fillna({"outcome": "miss"})
+        """The same answers as the geocoder's own, whether or not they were fit to be stored."""
+        unstored = self.fill(queries)
+        return self.entries().drop("source").join(queries, "address_query", "left_semi").unionByName(unstored)
 
     def _missing(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.entries().select("address_query"), "address_query", "left_anti")

@@ -5,6 +5,7 @@ one that fails logs a warning on its executor and never fails the job.
 """
 
 import logging
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
@@ -15,7 +16,6 @@ from threading import Thread
 from typing import Protocol
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from thermotel.functions.columns import first_label
 from thermotel.geocoding.lookup import ANSWERS
 from thermotel.schemas import GEOCODER_RESPONSES
-from thermotel.sources.scratch import materialize
+from thermotel.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -88,15 +88,17 @@ def judge_replies(replies: DataFrame, timeout: float = TIMEOUT_SECONDS) -> DataF
 
 def warn_about_failures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        failed = batch.filter(pc.not_equal(batch["outcome"], "ok"))
-        for query, outcome in zip(failed["address_query"].to_pylist(), failed["outcome"].to_pylist()):
-            log.warning("geocoding failed (%s): %r", outcome, query)
+        for query, outcome in zip(batch["address_query"].to_pylist(), batch["outcome"].to_pylist()):
+            if outcome != "ok":
+                log.warning("geocoding failed (%s): %r", outcome, query)
         yield batch
 
 
 def _answers(replies: DataFrame, timeout: float) -> DataFrame:
+    """Only the failures pass through Python, to be logged."""
     judged = judge_replies(replies, timeout).select("address_query", "outcome", "lat", "lng")
-    return judged.mapInArrow(warn_about_failures, ANSWERS)
+    found = F.col("outcome") == "ok"
+    return judged.where(found).unionByName(judged.where(~found).mapInArrow(warn_about_failures, ANSWERS))
 
 
 @dataclass(frozen=True)
@@ -119,19 +121,24 @@ class LiveService:
 
     The queries are dealt to ``max_concurrent`` tasks that each ask one at a time, which limits the load on
     the service however large the cluster is. ``requests_per_second`` is a limit on all of them together.
+
+    A call that overruns its timeout counts against the limit until it ends. The next query waits ``patience``
+    timeouts for that, and then times out unsent.
     """
 
     open_client: Callable[[], Client]
     max_concurrent: int = 8
     requests_per_second: float | None = None
     timeout: float = TIMEOUT_SECONDS
+    lookups_per_task: int = 1_000
+    patience: float = 60
 
     def replies(self, queries: DataFrame) -> DataFrame:
-        """The raw replies, saved before they are used so that no later step or retry pays for them again."""
+        """The raw replies, saved in portions. A retried task pays again for about ``lookups_per_task`` at most."""
         schema = StructType.fromDDL(GEOCODER_RESPONSES)
         arrow_schema = to_arrow_schema(schema)
         pause = self.max_concurrent / self.requests_per_second if self.requests_per_second else 0.0
-        connect = partial(_Connection, self.open_client, self.timeout, pause)
+        connect = partial(_Connection, self.open_client, self.timeout, pause, self.patience * self.timeout)
 
         def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             connection = connect()
@@ -141,9 +148,16 @@ class LiveService:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
             finally:
                 connection.close()
+                connection.is_free()
 
-        dealt = queries.select("address_query").repartition(self.max_concurrent, "address_query")
-        return materialize(dealt.mapInArrow(ask_all, schema))
+        spark, texts = queries.sparkSession, materialize(queries.select("address_query"))
+        portions = max(math.ceil(texts.count() / (self.max_concurrent * self.lookups_per_task)), 1)
+        path = scratch_folder(spark, "replies").path_of("data")
+        for portion in range(portions):
+            asked = texts.where(F.pmod(F.crc32("address_query"), portions) == portion)
+            dealt = asked.repartition(self.max_concurrent, "address_query")
+            dealt.mapInArrow(ask_all, schema).write.mode("append").parquet(path)
+        return spark.read.schema(schema).parquet(path)
 
     def __call__(self, queries: DataFrame) -> DataFrame:
         return _answers(self.replies(queries), self.timeout)
@@ -152,24 +166,28 @@ class LiveService:
 class _Connection:
     """One task's client, held to the timeout and the request rate whether or not it minds them itself."""
 
-    def __init__(self, open_client: Callable[[], Client], timeout: float, pause: float):
-        self._open_client, self._timeout, self._pause = open_client, timeout, pause
+    def __init__(self, open_client: Callable[[], Client], timeout: float, pause: float, max_wait: float):
+        self._open_client, self._timeout, self._pause, self._max_wait = open_client, timeout, pause, max_wait
+        self._caller: Thread | None = None
         self._client: Client | None = None
         self._next_turn = time.monotonic()
 
     def ask(self, query: str) -> dict:
         """A row of the responses table. A client that can't even be opened does fail the job."""
+        row = {"address_query": query}
+        timed_out = {**row, "latency_ms": int(self._timeout * 1000) + 1}
+        if not self.is_free():
+            return timed_out
         self._client = self._client or self._open_client()
         time.sleep(max(0.0, self._next_turn - time.monotonic()))
         started = time.monotonic()
         self._next_turn = started + self._pause
-        row = {"address_query": query}
         try:
             fields = self._within_timeout(query)
         except TimeoutError:
             # The abandoned call may still be using the client, so the next lookup gets a new one.
             self.close()
-            return {**row, "latency_ms": int(self._timeout * 1000) + 1}
+            return timed_out
         except Exception as error:
             # Only the type is logged: the message of an HTTP error can hold the URL, and with it the key.
             log.warning("geocoding client raised %s for %r", type(error).__name__, query)
@@ -178,6 +196,12 @@ class _Connection:
             return row
         return {**row, **fields, "latency_ms": int(min(time.monotonic() - started, self._timeout) * 1000)}
 
+    def is_free(self) -> bool:
+        """Wait for an abandoned call to end. One that outlasts a whole wait is not waited for again."""
+        if self._caller is not None and self._caller.is_alive():
+            self._caller.join(max(0.0, self._next_turn + self._timeout + self._max_wait - time.monotonic()))
+        return self._caller is None or not self._caller.is_alive()
+
     def close(self) -> None:
         client, self._client = self._client, None
         if client is not None:
@@ -195,9 +219,9 @@ class _Connection:
             except Exception as error:
                 outcome.set_exception(error)
 
-        caller = Thread(target=call, daemon=True)
-        caller.start()
-        caller.join(self._timeout)
+        self._caller = Thread(target=call, daemon=True)
+        self._caller.start()
+        self._caller.join(self._timeout)
         if not outcome.done():
             raise TimeoutError
         return outcome.result()
@@ -207,11 +231,11 @@ def _reply_fields(reply: Reply) -> dict:
     """Values are converted here, so that a nonsensical reply fails its own lookup and not the whole batch."""
 
     def result(candidate: Candidate) -> dict:
-        placed = candidate.lat is not None and candidate.lng is not None
+        lat, lng = (None if value is None else float(value) for value in (candidate.lat, candidate.lng))
         return {
             "formatted": pa.scalar(candidate.formatted, pa.string()).as_py(),
             "confidence": pa.scalar(candidate.confidence, pa.int32()).as_py(),
-            "geometry": {"lat": float(candidate.lat), "lng": float(candidate.lng)} if placed else None,
+            "geometry": None if lat is None and lng is None else {"lat": lat, "lng": lng},
         }
 
     return {"status": pa.scalar(reply.status, pa.int32()).as_py(), "results": [result(c) for c in reply.candidates]}

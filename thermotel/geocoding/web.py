@@ -6,8 +6,11 @@ The expected body is ``{"results": [{"formatted": ..., "confidence": ..., "geome
 
 import json
 import os
+import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
+from typing import BinaryIO
 from urllib.error import HTTPError, URLError
 from urllib.parse import urlencode
 from urllib.request import OpenerDirector, build_opener
@@ -30,9 +33,10 @@ class WebClient:
     def lookup(self, query: str, timeout: float) -> Reply:
         separator = "&" if "?" in self.url else "?"
         request = self.url + separator + urlencode({"q": query, "key": self.key})
+        deadline = time.monotonic() + timeout
         try:
             with self.opener.open(request, timeout=timeout) as response:
-                results = json.load(response).get("results") or []
+                results = json.loads(_read_until(deadline, response)).get("results") or []
                 return Reply(response.status, [_candidate(result) for result in results])
         except HTTPError as refusal:
             refusal.close()
@@ -46,22 +50,40 @@ class WebClient:
         self.opener.close()
 
 
+def _read_until(deadline: float, response: BinaryIO) -> bytes:
+    """A socket's timeout holds for each read, so a body that trickles in could take any time."""
+    body = bytearray()
+    while piece := response.read1(1 << 16):
+        if time.monotonic() > deadline:
+            raise TimeoutError
+        body += piece
+    return bytes(body)
+
+
 def _candidate(result: dict) -> Candidate:
     geometry = result.get("geometry") or {}
     return Candidate(geometry.get("lat"), geometry.get("lng"), result.get("formatted"), result.get("confidence"))
 
 
-def open_web_client(url: str) -> WebClient:
+def open_web_client(url: str, make_opener: Callable[[], OpenerDirector] = build_opener) -> WebClient:
     """Runs on an executor and reads the key there, so that it never appears in a plan or a task."""
     key = os.environ.get(KEY_VARIABLE)
     if not key:
         raise RuntimeError(f"{KEY_VARIABLE} is not set on this executor")
-    return WebClient(url, key)
+    return WebClient(url, key, make_opener())
+
 
+def web_service(
+    url: str,
+    max_concurrent: int = 8,
+    requests_per_second: float | None = None,
+    make_opener: Callable[[], OpenerDirector] = build_opener,
+) -> LiveService:
+    """A geocoder for the service at ``url``. Every executor needs ``GEOCODER_KEY`` in its environment.
 
-def web_service(url: str, max_concurrent: int = 8, requests_per_second: float | None = None) -> LiveService:
-    """A geocoder for the service at ``url``. Every executor needs ``GEOCODER_KEY`` in its environment."""
-    return LiveService(partial(open_web_client, url), max_concurrent, requests_per_second)
+    ``make_opener`` runs in each task, and can add a proxy or certificates.
+    """
+    return LiveService(partial(open_web_client, url, make_opener), max_concurrent, requests_per_second)
 
 
 def dry_run(queries: DataFrame) -> DataFrame:
