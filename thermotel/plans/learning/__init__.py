@@ -50,5 +50,10 @@ def weather_site_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reported(model: str, outcome: Outcome) -> DataFrame:
+    """The score is part of the job's output, so it shows even where logging was never set up."""
+    if log.level == logging.NOTSET:
+        log.setLevel(logging.INFO)
+    if not log.hasHandlers():
+        log.addHandler(logging.StreamHandler())
     log.info("%s: %s", model, outcome.evaluation)
     return outcome.predictions
