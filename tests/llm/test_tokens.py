@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, table
 from thermotel.llm.queries import RANK_FILE, TOKENIZER_FILE, boundary_records
 from thermotel.llm.texts import Texts
-from thermotel.llm.tokens.bpe import count_tokens, decode, encode, token_ids
+from thermotel.llm.tokens.bpe import Encoder, count_tokens, decode, encode
 from thermotel.llm.tokens.merges import Merges
 from thermotel.llm.tokens.packing import pack, sequences
 from thermotel.llm.tokens.pretokens import SPLIT_PATTERN
@@ -42,7 +42,7 @@ def json_ids(text: str | None) -> list[int]:
 
 
 def own_ids(texts: list[str], name: str) -> list[list[int]]:
-    return token_ids(Texts.of(pa.array(texts, pa.string())), load_vocabulary(name)).to_pylist()
+    return Encoder(load_vocabulary(name)).ids(Texts.of(pa.array(texts, pa.string()))).to_pylist()
 
 
 @settings(max_examples=150, deadline=None)
@@ -59,6 +59,13 @@ def test_trees_of_every_size_merge_the_leftmost_of_equal_pairs():
     assert own_ids(texts, RANK_FILE) == [RANK_LIBRARY.encode_ordinary(text) for text in texts]
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 1 << 30])
+def test_what_a_task_remembers_of_earlier_chunks_changes_nothing(remembered_bytes):
+    encoder = Encoder(load_vocabulary(TOKENIZER_FILE), remembered_bytes)
+    for text in TEXTS * 2:
+        assert encoder.ids(Texts.of(pa.array([text or ""]))).to_pylist() == [json_ids(text)]
+
+
 def test_another_rank_file_works_as_well():
     name, texts = "byte_bpe_multi_50k.tiktoken", [text or "" for text in TEXTS]
     assert own_ids(texts, name) == rank_library(name).encode_ordinary_batch(texts)

@@ -1,7 +1,7 @@
 """Encoding, decoding and counting of tokens. None of them shuffles.
 
 Within a chunk of texts each distinct pre-token is looked at once. One that is known to be a whole token needs no
-merging; only the rest goes through :mod:`thermotel.llm.tokens.merges`.
+merging; only the rest goes through :mod:`thermotel.llm.tokens.merges`, and a task remembers what came of it.
 """
 
 from collections.abc import Sequence
@@ -11,18 +11,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from thermotel.llm.texts import Texts, named, offsets_of, ranges, utf8, with_computed
+from thermotel.llm.texts import Texts, named, offsets_of, utf8, with_computed
 from thermotel.llm.tokens.pretokens import pretokenize
 from thermotel.llm.tokens.vocabulary import Vocabulary
 
+# A task forgets the pre-tokens that it has merged once they and their ids take this much.
+REMEMBERED_BYTES = 24 << 20
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """Add each text's token ``ids``. A null or empty text has an empty array."""
-
-    def compute(strings: pa.Array) -> list[pa.Array]:
-        return [token_ids(Texts.of(strings), vocabulary)]
-
-    return with_computed(docs, [utf8(text)], compute, "ids ARRAY<INT>", keep)
+    encoder = Encoder(vocabulary)
+    return with_computed(docs, [utf8(text)], lambda strings: [encoder.ids(Texts.of(strings))], "ids ARRAY<INT>", keep)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", keep: Sequence[str] | None = None) -> DataFrame:
@@ -30,54 +30,65 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", keep: Sequ
 
     A null array gives null, and so does one with a null id or an id that the vocabulary lacks.
     """
-    strings = vocabulary.strings
-
-    def compute(lists: pa.Array) -> list[pa.Array]:
-        numbers = lists.flatten()
-        known = pc.and_(pc.greater_equal(numbers, 0), pc.less(numbers, len(strings)))
-        tokens = strings.take(pc.if_else(known, numbers, None))
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()).astype(np.int32)
-        return [pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")]
-
-    return with_computed(rows, [named(ids).cast("array<int>")], compute, "decoded BINARY", keep)
+    strings, source = vocabulary.strings, named(ids).cast("array<int>")
+    return with_computed(rows, [source], lambda lists: [_decoded(lists, strings)], "decoded BINARY", keep)
 
 
 def count_tokens(
     docs: DataFrame, vocabulary: Vocabulary, text: str = "text", keep: Sequence[str] | None = None
 ) -> DataFrame:
     """Add each text's ``n_bytes`` and ``n_tokens`` without building its ids. Both are 0 for a null text."""
+    encoder = Encoder(vocabulary)
 
     def compute(strings: pa.Array) -> list[np.ndarray]:
         texts = Texts.of(strings)
-        distinct, occurrences, firsts = _distinct_pretokens(texts, vocabulary)
-        rest = pc.invert(pc.is_in(distinct, vocabulary.whole))
-        counts = np.ones(len(distinct), np.int32)
-        counts[rest.to_numpy(zero_copy_only=False)] = np.diff(vocabulary.merges.apply(Texts.of(distinct.filter(rest)))[1])
-        return [texts.lengths, np.diff(offsets_of(counts[occurrences])[firsts])]
+        return [texts.lengths, encoder.counts(texts)]
 
     return with_computed(docs, [utf8(text)], compute, "n_bytes BIGINT, n_tokens BIGINT", keep)
 
 
-def token_ids(texts: Texts, vocabulary: Vocabulary) -> pa.ListArray:
-    """Within a task: the ids of each text of a chunk."""
-    distinct, occurrences, firsts = _distinct_pretokens(texts, vocabulary)
-    whole = pc.index_in(distinct, vocabulary.whole).fill_null(-1).to_numpy()
-    rest = whole < 0
-    merged, merged_offsets = vocabulary.merges.apply(Texts.of(distinct.filter(rest)))
-
-    counts = np.ones(len(distinct), np.int64)
-    counts[rest] = np.diff(merged_offsets)
-    offsets = offsets_of(counts)
-    ids = np.empty(offsets[-1], np.int32)
-    ids[offsets[:-1][~rest]] = vocabulary.whole_ids[whole[~rest]]
-    ids[ranges(offsets[:-1][rest], counts[rest])] = merged
-
-    in_order = pa.ListArray.from_arrays(offsets.astype(np.int32), ids).take(occurrences)
-    return pa.ListArray.from_arrays(in_order.offsets.take(firsts), in_order.values)
-
-
-def _distinct_pretokens(texts: Texts, vocabulary: Vocabulary) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct pre-tokens, which of them each occurrence is, and each text's first occurrence."""
-    pretokens, firsts = pretokenize(texts, vocabulary.classes, vocabulary.specials)
-    encoded = pretokens.to_arrow().dictionary_encode()
-    return encoded.dictionary, encoded.indices.to_numpy(), firsts
+class Encoder:
+    """A task's table of pre-tokens and their ids: first the whole tokens, then those that it has merged."""
+
+    def __init__(self, vocabulary: Vocabulary, remembered_bytes: int = REMEMBERED_BYTES):
+        self.vocabulary, self.remembered_bytes = vocabulary, remembered_bytes
+        self._forget()
+
+    def ids(self, texts: Texts) -> pa.ListArray:
+        entries, firsts = self._entries(texts)
+        in_order = self._ids.take(entries)
+        return pa.ListArray.from_arrays(in_order.offsets.take(firsts), in_order.values)
+
+    def counts(self, texts: Texts) -> np.ndarray:
+        entries, firsts = self._entries(texts)
+        return np.diff(offsets_of(np.diff(self._ids.offsets.to_numpy())[entries])[firsts])
+
+    def _entries(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The table's entry for every pre-token, and the offsets of each text's among them."""
+        if self._pretokens.nbytes + self._ids.nbytes > self.remembered_bytes:
+            self._forget()
+        pretokens, firsts = pretokenize(texts, self.vocabulary.classes, self.vocabulary.specials)
+        distinct = pretokens.to_arrow().dictionary_encode()
+        # Looked up this way round, only the chunk's pre-tokens are put into a hash table.
+        matches = pc.index_in(self._pretokens, distinct.dictionary).fill_null(-1).to_numpy()
+        entries, known = np.full(len(distinct.dictionary), -1), np.flatnonzero(matches >= 0)
+        entries[matches[known]] = known
+
+        rest = distinct.dictionary.filter(entries < 0)
+        merged, offsets = self.vocabulary.merges.apply(Texts.of(rest))
+        entries[entries < 0] = len(self._pretokens) + np.arange(len(rest))
+        self._pretokens = pa.concat_arrays([self._pretokens, rest])
+        self._ids = pa.concat_arrays([self._ids, pa.ListArray.from_arrays(offsets.astype(np.int32), merged)])
+        return entries[distinct.indices.to_numpy()], firsts
+
+    def _forget(self) -> None:
+        self._pretokens, ids = self.vocabulary.whole, self.vocabulary.whole_ids
+        self._ids = pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32), ids)
+
+
+def _decoded(lists: pa.Array, strings: pa.Array) -> pa.Array:
+    numbers = lists.flatten()
+    known = pc.and_(pc.greater_equal(numbers, 0), pc.less(numbers, len(strings)))
+    tokens = strings.take(pc.if_else(known, numbers, None))
+    offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")

@@ -16,23 +16,35 @@ NO_RANK = 1 << 30
 
 # With fewer trees of one size than this, array operations cost more than plain Python.
 _LOCKSTEP_FROM = 16
-_LEAVES_AT_ONCE = 1 << 17
+_LEAVES_AT_ONCE = 1 << 15
+_SLOT_BITS = 19
+
+
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
 @dataclass(frozen=True)
 class Merges:
-    """Which pairs of token ids merge: sorted ``pair_keys``, their ``ranks``, and the id that each rank makes."""
+    """Which pairs of token ids merge: sorted ``pair_keys``, their ``ranks``, and the id that each rank makes.
+
+    ``slots`` spares most keys the binary search. By a key's hash it has the only place where it can be, or -1.
+    """
 
     byte_ids: np.ndarray
     pair_keys: np.ndarray
     ranks: np.ndarray
     merged_ids: np.ndarray
+    slots: np.ndarray
 
     @classmethod
     def of(cls, byte_ids: list[int], ranks: dict[tuple[int, int], int], merged_ids: list[int]) -> "Merges":
         pairs = sorted((left << 32 | right, rank) for (left, right), rank in ranks.items())
         keys, ordered_ranks = np.array([*pairs, (np.iinfo(np.int64).max, NO_RANK)], np.int64).T.copy()
-        return cls(np.array(byte_ids, np.int64), keys, ordered_ranks, np.array(merged_ids, np.int64))
+        slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        slots[_slot(keys)] = np.arange(len(keys))
+        slots[np.bincount(_slot(keys), minlength=len(slots)) > 1] = -1
+        return cls(np.array(byte_ids, np.int64), keys, ordered_ranks, np.array(merged_ids, np.int64), slots)
 
     def apply(self, pretokens: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all pre-tokens, and the offsets of each one's among them."""
@@ -53,8 +65,10 @@ class Merges:
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id -1, which stands for no token, makes a negative key and so has no rank."""
         keys = left << 32 | right
-        places = self.pair_keys.searchsorted(keys)
-        return np.where(self.pair_keys[places] == keys, self.ranks[places], NO_RANK)
+        places = self.slots.take(_slot(keys)).astype(np.intp)
+        shared = np.flatnonzero(places < 0)
+        places.put(shared, self.pair_keys.searchsorted(keys.take(shared)))
+        return np.where(self.pair_keys.take(places) == keys, self.ranks.take(places), NO_RANK)
 
     def _trees(self, ids: np.ndarray, size: int) -> np.ndarray:
         """One tree per row of ``size + 1`` ids. Node 1 is the root, and the leaves start at ``size``."""

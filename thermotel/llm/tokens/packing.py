@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermotel.llm.texts import Carried, Texts, chunks, offsets_of, ranges, utf8
-from thermotel.llm.tokens.bpe import token_ids
+from thermotel.llm.tokens.bpe import Encoder
 from thermotel.llm.tokens.vocabulary import Vocabulary
 from thermotel.sources.scratch import materialize
 
@@ -49,9 +49,9 @@ def pack(
     stream_names, piece_names = [*StructType.fromDDL(_STREAM).names, *aliases], [*pieces.names, *aliases]
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
+        encoder, total = Encoder(vocabulary), 0
         for chunk in chunks(batches):
-            lists = token_ids(Texts.of(chunk["text"]), vocabulary)
+            lists = encoder.ids(Texts.of(chunk["text"]))
             ends = lists.offsets.to_numpy()[1:]
             ids = np.insert(lists.values.to_numpy(), ends, separator).astype(ID_TYPE)
             offsets = offsets_of(np.diff(ends, prepend=0) + 1)
