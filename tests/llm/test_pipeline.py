@@ -62,6 +62,11 @@ def test_a_stage_returns_the_columns_it_was_given_with_their_values(spark, name,
     assert stage(spark, docs.limit(0), "").collect() == []
 
 
+def test_rows_given_inline_are_packed_without_overlap(spark):
+    docs = spark.sql("VALUES (1, 'a'), (2, 'b'), (3, 'c') AS docs(doc_id, text)")
+    assert sorted(row.offset for row in pack(docs, VOCABULARY).collect()) == [0, 2, 4]
+
+
 def write_documents(spark, texts, folder):
     docs = table(spark, texts).withColumns({"lang": F.lit("en"), "source": F.lit(None).cast("string")})
     docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,18 +45,19 @@ def pack(
         raise ValueError("a sequence needs room for a token")
     pieces = StructType.fromDDL(_PIECES)
     carried = Carried.of(docs, keep, pieces.names)
-    given = docs.select(utf8(text).alias("text"), F.spark_partition_id().alias("part"), *carried.hidden())
-    riders, aliases = given.schema.fields[2:], carried.aliases
+    given = docs.select(utf8(text).alias("text"), *carried.hidden())
+    riders, aliases = given.schema.fields[1:], carried.aliases
     stream_names, piece_names = [*StructType.fromDDL(_STREAM).names, *aliases], [*pieces.names, *aliases]
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = Encoder(vocabulary), 0
+        encoder, part, total = Encoder(vocabulary), TaskContext.get().partitionId(), 0
         for chunk in chunks(batches):
             lists = encoder.ids(Texts.of(chunk["text"]))
             ends = lists.offsets.to_numpy()[1:]
             ids = np.insert(lists.values.to_numpy(), ends, separator).astype(ID_TYPE)
             offsets = offsets_of(np.diff(ends, prepend=0) + 1)
-            columns = [_as_binary(ids.view(np.uint8), offsets), chunk["part"], total + offsets[:-1], np.diff(offsets)]
+            parts = np.full(chunk.num_rows, part, np.int32)
+            columns = [_as_binary(ids.view(np.uint8), offsets), parts, total + offsets[:-1], np.diff(offsets)]
             yield pa.RecordBatch.from_arrays([*columns, *chunk.select(aliases).columns], stream_names)
             total += int(offsets[-1])
 
