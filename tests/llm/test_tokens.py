@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, table
 from thermotel.llm.queries import RANK_FILE, TOKENIZER_FILE, boundary_records
 from thermotel.llm.texts import Texts
-from thermotel.llm.tokens.bpe import Encoder, count_tokens, decode, encode
+from thermotel.llm.tokens.bpe import Encoder, count_tokens, decode, encode, round_trip
 from thermotel.llm.tokens.merges import Merges
 from thermotel.llm.tokens.packing import pack, sequences
 from thermotel.llm.tokens.pretokens import SPLIT_PATTERN
@@ -87,6 +87,7 @@ def test_encoding_matches_the_library_and_decoding_restores_the_bytes(spark):
     rows = by_id(decode(encode(table(spark, TEXTS), vocabulary), vocabulary))
     assert [row.ids for row in rows] == [RANK_LIBRARY.encode_ordinary(text or "") for text in TEXTS]
     assert [bytes(row.decoded) for row in rows] == [(text or "").encode() for text in TEXTS]
+    assert by_id(round_trip(table(spark, TEXTS), vocabulary)) == rows
 
 
 def test_ids_without_a_token_decode_to_null(spark):

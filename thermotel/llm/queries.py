@@ -14,7 +14,7 @@ from thermotel.llm.search.index import build_index, search
 from thermotel.llm.sensitive import credentials, identifiers
 from thermotel.llm.sensitive.disclosure import find_personal_data
 from thermotel.llm.sensitive.spans import as_text, of_kinds
-from thermotel.llm.tokens.bpe import count_tokens, decode, encode
+from thermotel.llm.tokens.bpe import count_tokens, round_trip
 from thermotel.llm.tokens.packing import pack
 from thermotel.llm.tokens.vocabulary import load_vocabulary
 from thermotel.sources.scratch import materialize
@@ -52,8 +52,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
-    vocabulary = load_vocabulary(RANK_FILE)
-    decoded = decode(encode(read_documents(spark, folder), vocabulary, keep=["doc_id"]), vocabulary)
+    decoded = round_trip(read_documents(spark, folder), load_vocabulary(RANK_FILE), keep=["doc_id"])
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

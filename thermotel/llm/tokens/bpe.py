@@ -34,6 +34,19 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", keep: Sequ
     return with_computed(rows, [source], lambda lists: [_decoded(lists, strings)], "decoded BINARY", keep)
 
 
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", keep: Sequence[str] | None = None
+) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task where the two steps would need two."""
+    encoder = Encoder(vocabulary)
+
+    def compute(strings: pa.Array) -> list[pa.Array]:
+        ids = encoder.ids(Texts.of(strings))
+        return [ids, _decoded(ids, encoder.vocabulary.strings)]
+
+    return with_computed(docs, [utf8(text)], compute, "ids ARRAY<INT>, decoded BINARY", keep)
+
+
 def count_tokens(
     docs: DataFrame, vocabulary: Vocabulary, text: str = "text", keep: Sequence[str] | None = None
 ) -> DataFrame:
