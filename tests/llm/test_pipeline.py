@@ -23,7 +23,7 @@ from thermotel.llm.tokens.vocabulary import load_vocabulary
 
 VOCABULARY = load_vocabulary(queries.TOKENIZER_FILE)
 # Names that the operators use for their own columns, and two that need quoting.
-CLASHING = ("row", "terms", "spans", "ids", "marks", "words", "kept", "score", "quality", "carried_0", "source_0", "a.b", "c`d")
+CLASHING = "row terms spans ids marks words kept score quality carried_0 source_0 a.b c`d".split()
 OPERATORS = {
     "simhash": near_duplicate_groups,
     "packing": lambda docs: pack(docs, VOCABULARY, keep=None),
@@ -78,13 +78,14 @@ def test_each_stage_takes_effect_in_the_packed_tokens(spark, tmp_path):
     first, second, third = (prose(seed, 40) for seed in (60, 61, 62))
     texts = [*clean, f"{first}1{passage}2", f"{second}3{passage}4", f"{third} ann@example.com"]
     wanted = [*clean, f"{first}12", f"{second}34", f"{third} [EMAIL]"]
-    folder = write_documents(spark, [*texts, clean[0], clean[1].replace(" ", "  "), None, "$$$ ".join(first.split())], tmp_path)
+    dropped = [clean[0], clean[1].replace(" ", "  "), None, "$$$ ".join(first.split())]
+    folder = write_documents(spark, [*texts, *dropped], tmp_path)
 
     streams = {}
     for piece in corpus_pipeline.run(spark, folder).orderBy("sequence_id", "offset").collect():
         streams.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
-    decoded = {doc_id: b"".join(VOCABULARY.strings.take(ids[:-1]).to_pylist()).decode() for doc_id, ids in streams.items()}
-    assert decoded == dict(enumerate(wanted))
+    decoded = {doc_id: b"".join(VOCABULARY.strings.take(ids[:-1]).to_pylist()) for doc_id, ids in streams.items()}
+    assert decoded == dict(enumerate(map(str.encode, wanted)))
 
 
 def test_the_queries_report_what_is_worked_out_by_hand(spark, tmp_path):
@@ -104,4 +105,5 @@ def test_the_queries_report_what_is_worked_out_by_hand(spark, tmp_path):
     assert rows(queries.suffix_array_dedup) == [(24, 0, 0, sha(text)), (0, 0, 0, sha(""))]
     assert rows(queries.personal_data) == [(0, 1, 0, 0, sha("ip:2:10"), "ip:2:10"), (0, 0, 0, 0, sha(""), "")]
     assert rows(queries.secret_scan) == [(1, 0, 0, sha("assign:11:23"), "assign:11:23"), (0, 0, 0, sha(""), "")]
-    assert [row[:7] for row in rows(queries.quality_rules)] == [(3, 21, 0, 0, 0, True, False), (0, 0, 0, 0, 0, True, False)]
+    judged = [row[:7] for row in rows(queries.quality_rules)]
+    assert judged == [(3, 21, 0, 0, 0, True, False), (0, 0, 0, 0, 0, True, False)]

@@ -17,7 +17,8 @@ from thermotel.llm.quality.statistics import with_statistics
 def junk(seed: int) -> str:
     """Prose that is spoiled on purpose, in one of three ways."""
     words = prose(seed, 120).split()
-    return [" | ".join(word for word in words if len(word) > 3), "!! ".join(words).upper(), "$$$ ".join(words)][seed % 3]
+    menu = " | ".join(word for word in words if len(word) > 3)
+    return [menu, "!! ".join(words).upper(), "$$$ ".join(words)][seed % 3]
 
 
 def base_counts(text):
@@ -27,7 +28,8 @@ def base_counts(text):
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
     repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    symbols = re.findall("[#*$%&|<>]", text)
+    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
 
 
 def test_statistics_equal_plain_counting(spark):
@@ -67,7 +69,7 @@ def test_the_rules_run_no_python(spark):
 
 
 def test_scores_equal_the_densities_of_the_shrunk_covariances(spark):
-    texts = [*(prose(seed, 20 + seed) for seed in range(40)), *(prose(seed, 30) + " $" * (seed % 3) for seed in range(20))]
+    texts = [prose(seed, 20 + seed) for seed in range(40)] + [prose(seed, 30) + " $" * (seed % 3) for seed in range(20)]
     measured = with_statistics(table(spark, texts)).withColumn("quality", (F.col("doc_id") < 40).cast("int"))
     x = np.array([row.x for row in by_id(measured.select("doc_id", F.array(*features()).alias("x")))])
     classes, spreads = [x[40:], x[:40]], x.var(axis=0) + 1e-6
@@ -93,7 +95,7 @@ def test_both_methods_agree_with_held_out_labels(spark):
     folder = data_dir("sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     scored = queries.quality_classifier(spark, folder).where("held_out").join(labels, "doc_id")
-    judged = queries.quality_rules(spark, folder).join(labels, "doc_id").withColumn("predicted", F.col("kept").cast("int"))
-    for result in (scored, judged):
+    judged = queries.quality_rules(spark, folder).withColumn("predicted", F.col("kept").cast("int"))
+    for result in (scored, judged.join(labels, "doc_id")):
         recalls = result.groupBy("label").agg(F.avg((F.col("predicted") == F.col("label")).cast("int"))).collect()
         assert len(recalls) == 2 and all(recall > 0.85 for _, recall in recalls)

@@ -41,7 +41,8 @@ def test_the_suffix_array_and_its_prefixes_equal_plain_sorting(piece, copies, li
     text = [*piece * copies, 0]
     order, common = suffix_array(padded(text[:-1]), 4, limit, Workspace(memory_bytes=64, block=block))
     assert order.tolist() == sorted(range(len(text)), key=lambda at: text[at:])
-    assert common.tolist() == [0, *(min(len(commonprefix([text[a:], text[b:]])), limit) for a, b in zip(order, order[1:]))]
+    shared = (len(commonprefix([text[a:], text[b:]])) for a, b in zip(order, order[1:]))
+    assert common.tolist() == [0, *(min(length, limit) for length in shared)]
 
 
 def test_a_shard_is_sorted_in_far_less_memory_than_it_takes():

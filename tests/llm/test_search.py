@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import prose, table
 from thermotel.llm.search.index import build_index, search
-from thermotel.llm.search.shards import Bm25, Shard, build_shard, postings_of
+from thermotel.llm.search.shards import Bm25, Postings, Queries, Shard, build_shard
 from thermotel.llm.texts import Texts
 from thermotel.llm.words import Words, word_characters
 
@@ -46,12 +46,12 @@ def test_hits_equal_brute_force_across_shards_waves_and_query_blocks(spark):
 def test_blocks_are_skipped_without_changing_the_hits():
     texts = [prose(seed, 10 + seed % 90) for seed in range(1_000)]
     words = Words.of(Texts.of(pa.array(texts)), word_characters())
-    row = pa.RecordBatch.from_pydict(build_shard(pa.array(range(1_000)), [postings_of(words)]))
+    row = pa.RecordBatch.from_pydict(build_shard(pa.array(range(1_000)), [Postings.of(words)]))
     scoring = Bm25(1_000, len(words.terms) / 1_000)
     shard = Shard(row, scoring, block_docs=16, long_lists=30)
     terms = np.array([shard.terms.to_pylist().index(term) for term in ("the", "ba", "kilo")])
     weights = scoring.weights(shard.frequencies)
-    [(_, keys, scores)] = shard.search(shard.terms, weights, terms, np.array([0, 3]), np.zeros(1), 3)
+    [(_, keys, scores)] = shard.search(Queries(shard.terms, weights, terms, np.array([0, 3])), np.zeros(1), 3)
     assert_same_hits(list(zip(keys.to_pylist(), scores)), by_brute_force(texts, "the ba kilo", 3))
     assert shard.blocks_scored < len(shard.blocks) / 3
 

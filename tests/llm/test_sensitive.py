@@ -29,7 +29,10 @@ PLAIN_IDENTIFIERS = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match[0])) <= 15),
 }
 PLAIN_SECRETS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        lambda match: len(match[2]) >= 6,
+    ),
     "access": (r"AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),
     "hex": (r"[0-9a-f]+", lambda match: len(match[0]) >= 24),
 }
@@ -76,7 +79,7 @@ def clinic_corpus():
 
 
 def test_disclosure_is_pmi_over_information_and_copies_are_one_witness(spark):
-    found = {row.term: row.disclosure for row in revealing_terms(table(spark, clinic_corpus()), Policy(strictness=1.2)).collect()}
+    found = dict(revealing_terms(table(spark, clinic_corpus()), Policy(strictness=1.2)).collect())
     assert found == pytest.approx({"zorblat": math.log((4 / 5) / (4 / 100)) / -math.log(4 / 100)})
 
 

@@ -44,7 +44,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
 def test_no_link_is_lost_when_crowded_buckets_are_split(spark, distance, bucket_rows):
     draw = random.Random(distance)
     centres = [draw.getrandbits(64) for _ in range(3)]
-    near = (centre ^ sum(1 << bit for bit in draw.sample(range(0, 64, 3), draw.randint(1, 5))) for centre in centres * 120)
+    shaky_bits = [1 << bit for bit in range(0, 64, 3)]
+    near = (centre ^ sum(draw.sample(shaky_bits, draw.randint(1, 5))) for centre in centres * 120)
     prints = sorted({value - 2**63 for value in near})
     edges = hamming.links_within(as_table(spark, prints), distance, bucket_rows).collect()
     assert components_of(edges) == components_of(all_links(prints, distance))

@@ -95,9 +95,9 @@ def correlated_partitions(moments: np.ndarray, parts: int) -> list[Partition]:
     shares = moments / max(moments[BITS, BITS], 1)
     means = shares[BITS, :BITS]
     spreads = np.sqrt(means * (1 - means))
-    scale = np.outer(spreads, spreads)
+    covariances, scale = shares[:BITS, :BITS] - np.outer(means, means), np.outer(spreads, spreads)
     # A constant bit tells nothing that any other bit doesn't.
-    likeness = np.divide(abs(shares[:BITS, :BITS] - np.outer(means, means)), scale, np.ones_like(scale), where=scale > 0)
+    likeness = np.divide(abs(covariances), scale, np.ones_like(scale), where=scale > 0)
     free, partitions = list(range(BITS)), []
     for left in range(parts, 0, -1):
         width, members = len(free) // left, []

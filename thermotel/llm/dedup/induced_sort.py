@@ -201,7 +201,7 @@ class _Level:
 def _carried_prefixes(
     common: np.ndarray, sources: np.ndarray, symbols: np.ndarray, last_sources: np.ndarray, limit: int
 ) -> np.ndarray:
-    """Neighbours in a symbol's queue share that symbol, and then the least prefix between the slots that pushed them."""
+    """Neighbours in a symbol's queue share that symbol, and then the least prefix between their sources."""
     changes = symbols[1:] != symbols[:-1]
     previous = np.where(np.append(True, changes), last_sources[symbols], np.roll(sources, 1))
     closing = np.append(changes, True)

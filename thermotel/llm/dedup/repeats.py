@@ -26,6 +26,7 @@ from thermotel.llm.texts import (
     Carried,
     Texts,
     chunks,
+    numbered,
     offsets_of,
     ranges,
     runs_within,
@@ -67,8 +68,7 @@ def find_repeats(
         raise ValueError("a repeat needs a length")
     carried = Carried.of(docs, keep, ("n_bytes", "removed", "kept"))
     with shuffles_released(docs.sparkSession):
-        numbered = docs.select(utf8(text).alias("text"), F.monotonically_increasing_id().alias("row"), *carried.hidden())
-        rows = materialize(numbered, "zstd")
+        rows = numbered(docs.select(utf8(text).alias("text"), *carried.hidden()))
         candidates = _candidates(rows, length)
         unique = _unique_windows(_snippets(rows, candidates, length, stretches_per_anchor), length, space)
         signed = [
@@ -101,7 +101,8 @@ def _candidates(rows: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [part for chunk in chunks([batch], _HASHED_BYTES) for part in _stretches(chunk, length)]
-            yield from pa.Table.from_batches(found).combine_chunks().to_batches(100_000) if found else ()
+            if found:
+                yield pa.concat_batches(found)
 
     stretches = materialize(rows.select("text", "row").mapInArrow(find, _STRETCHES), "zstd")
     uses = stretches.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("uses"))
@@ -132,7 +133,8 @@ def _stretches(chunk: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
         ends = np.minimum(starts + longest, np.repeat(ends, pieces))
 
         doc = texts.offsets.searchsorted(at + starts, "right") - 1
-        digests = [xxh3_128_digest(data[start:end]) for start, end in zip(starts.tolist(), (ends + length - 1).tolist())]
+        extents = zip(starts.tolist(), (ends + length - 1).tolist())
+        digests = [xxh3_128_digest(data[start:end]) for start, end in extents]
         yield pa.RecordBatch.from_pydict(
             {
                 "row": chunk["row"].take(doc),
@@ -169,7 +171,8 @@ def _least_places(hashes: np.ndarray, count: int) -> np.ndarray:
 def _snippets(rows: DataFrame, candidates: DataFrame, length: int, stretches_per_anchor: int) -> DataFrame:
     """The text of each distinct stretch, for the anchors that have a stretch without a copy."""
     example = F.min(F.struct("row", "first", "windows")).alias("example")
-    distinct = materialize(candidates.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), example).drop("digest"))
+    combined = candidates.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), example)
+    distinct = materialize(combined.drop("digest"))
     anchors = distinct.groupBy("anchor").agg(
         F.min("copies").alias("fewest"), (F.count("*") > stretches_per_anchor).alias("crowded")
     )
@@ -212,7 +215,8 @@ def _unique_in_shard(batches: Iterator[pa.RecordBatch], length: int, space: Work
         # The symbol 1 follows each snippet and 0 ends the shard, so no repeat reaches from one snippet into the next.
         symbols.append(np.insert(texts.data.astype(np.uint16) + 2, texts.offsets[1:], 1))
         offsets = size + offsets_of(texts.lengths + 1)
-        origins.append(np.rec.fromarrays([*(column.to_numpy() for column in chunk.columns[1:]), offsets[:-1]], _SNIPPET))
+        fields = [column.to_numpy() for column in chunk.columns[1:]]
+        origins.append(np.rec.fromarrays([*fields, offsets[:-1]], _SNIPPET))
         size = int(offsets[-1])
     symbols.append(np.zeros(1 + PADDING))
     text, snippets = symbols.finish(), origins.finish()

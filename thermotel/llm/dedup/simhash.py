@@ -10,7 +10,18 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from thermotel.llm.dedup.hamming import links_within
-from thermotel.llm.texts import Carried, Texts, named, offsets_of, ranges, runs_within, translated, utf8, with_computed
+from thermotel.llm.texts import (
+    Carried,
+    Texts,
+    named,
+    numbered,
+    offsets_of,
+    ranges,
+    runs_within,
+    translated,
+    utf8,
+    with_computed,
+)
 from thermotel.operators.components import connected_components
 from thermotel.operators.skew import salted_join
 from thermotel.sources.scratch import materialize
@@ -50,7 +61,8 @@ def near_duplicate_groups(
     groups = _grouped(prints.groupBy("fingerprint").agg(F.min("key").alias("first")), max_distance)
     ids = groups.groupBy("component").agg(F.min("first").alias("component_id"))
     id_of_print = salted_join(groups.drop("first"), ids, "component").drop("component")
-    return salted_join(prints, id_of_print, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
+    labelled = salted_join(prints, id_of_print, "fingerprint")
+    return labelled.select(F.col("key").alias(key), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -59,9 +71,7 @@ def drop_near_duplicates(
     """Exactly one row of each group: one with the smallest key, and with a null key only if there is no other."""
     carried = Carried.of(docs, None)
     given = docs.select(named(key).alias("key"), named(text).alias("text"), *carried.hidden())
-    printed = with_fingerprints(given, shingle_words, keep=["key", *carried.aliases])
-    # Stored with their numbers, so that even equal rows are told apart, and alike after any retry.
-    rows = materialize(printed.withColumn("row", F.monotonically_increasing_id()), "zstd")
+    rows = numbered(with_fingerprints(given, shingle_words, keep=["key", *carried.aliases]))
     precedence = F.struct(F.col("key").isNull().alias("keyless"), "key", "row")
     groups = _grouped(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")), max_distance)
     winners = groups.groupBy("component").agg(F.min("first")["row"].alias("row"))

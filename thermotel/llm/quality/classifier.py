@@ -69,7 +69,9 @@ class QualityClassifier:
         return measured.withColumn("score", F.array(*features())).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
-def train(measured: DataFrame, label: str = "quality", pooling: float = 0.2, sphering: float = 0.05) -> QualityClassifier:
+def train(
+    measured: DataFrame, label: str = "quality", pooling: float = 0.2, sphering: float = 0.05
+) -> QualityClassifier:
     """Fit to all rows that have the text statistics and a ``label`` of 0 or 1; other labels and nulls are ignored.
 
     ``pooling`` and ``sphering`` are the weights of the two shrinkage targets. Without an example of each label,

@@ -85,7 +85,7 @@ def _with_repeated_words(counted: DataFrame) -> DataFrame:
     placed = F.transform(windows, lambda value, start: F.struct(value.alias("value"), start.alias("start")))
 
     def has_twin(window: Column, at: Column) -> Column:
-        return (window["value"] == F.get(ordered, at - 1)["value"]) | (window["value"] == F.get(ordered, at + 1)["value"])
+        return window["value"].isin(F.get(ordered, at - 1)["value"], F.get(ordered, at + 1)["value"])
 
     new_words = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS)))
     return (

@@ -15,8 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermotel.llm.search.shards import Bm25, Shard, build_shard, postings_of
-from thermotel.llm.texts import CHUNK_BYTES, Texts, chunks, named, offsets_of, valid_text
+from thermotel.llm.search.shards import Bm25, Postings, Queries, Shard, build_shard
+from thermotel.llm.texts import CHUNK_BYTES, Texts, chunks, named, numbered, offsets_of, valid_text
 from thermotel.llm.words import Words, with_distinct_terms, word_characters
 from thermotel.operators.ordering import first_places
 from thermotel.sources.scratch import materialize
@@ -50,7 +50,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text", shard_
                 keys, parts, size = [], [], 0
             texts = Texts.of(chunk["text"])
             keys.append(chunk["key"])
-            parts.append(postings_of(Words.of(texts, characters)))
+            parts.append(Postings.of(Words.of(texts, characters)))
             size += len(texts.data)
         if keys:
             yield pa.RecordBatch.from_pydict(build_shard(pa.concat_arrays(keys), parts))
@@ -85,11 +85,12 @@ def search(
     if k < 1:
         raise ValueError("k must be at least 1")
     total_length = F.aggregate("lengths", F.lit(0).cast("long"), lambda done, length: done + length)
-    shard_count, documents, words = index.shards.agg(F.count("*"), F.sum(F.size("lengths")), F.sum(total_length)).first()
+    totals = index.shards.agg(F.count("*"), F.sum(F.size("lengths")), F.sum(total_length))
+    shard_count, documents, words = totals.first()
     scoring = Bm25(documents or 0, (words or 1) / (documents or 1), k1, b)
 
     given = queries.select(valid_text(text).alias("text"), named(key).alias("query_id"))
-    asked = materialize(with_distinct_terms(given, ["query_id"]).withColumn("query", F.monotonically_increasing_id()))
+    asked = numbered(with_distinct_terms(given, ["query_id"])).withColumnRenamed("row", "query")
     size = asked.agg(F.sum(F.octet_length(F.array_join("terms", "")) + 4 * F.size("terms") + 16)).first()[0] or 0
     block_count = size // block_bytes + 1
     block = F.pmod(F.xxhash64("query"), F.lit(block_count))
@@ -128,7 +129,7 @@ def _search_shards(
 ) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows)):
-            for queries, keys, scores in Shard(row, scoring).search(*shared.value, floors, k):
+            for queries, keys, scores in Shard(row, scoring).search(Queries(*shared.value), floors, k):
                 yield pa.RecordBatch.from_pydict({"query": numbers[queries], "doc_id": keys, "score": scores})
 
     key_type = shards.schema["keys"].dataType.elementType.simpleString()

@@ -10,6 +10,7 @@ score it together, in one matrix product.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,15 +44,39 @@ class Bm25:
         return _on_grid(np.log1p((self.documents - frequencies + 0.5) / (frequencies + 0.5)))
 
     def impacts(self, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return _on_grid(counts * (self.k1 + 1) / (counts + self.k1 * (1 - self.b + self.b * lengths / self.mean_length)))
+        saturation = self.k1 * (1 - self.b + self.b * lengths / self.mean_length)
+        return _on_grid(counts * (self.k1 + 1) / (counts + saturation))
 
 
 def _on_grid(values: np.ndarray) -> np.ndarray:
     return np.ceil(values * 2**19) / 2**19
 
 
-def build_shard(keys: pa.Array, parts: Sequence[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]) -> dict:
-    """The columns of one shard from what :func:`postings_of` gave for its chunks."""
+class Postings(NamedTuple):
+    """One chunk of texts: which of ``docs`` has which of ``terms`` how often, and each text's length in words."""
+
+    dictionary: pa.Array
+    docs: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words) -> "Postings":
+        return cls(words.dictionary, *words.counts(), np.diff(words.firsts))
+
+
+class Queries(NamedTuple):
+    """Query ``i`` has the terms ``terms[offsets[i]:offsets[i + 1]]``, places in ``vocabulary`` and ``weights``."""
+
+    vocabulary: pa.Array
+    weights: np.ndarray
+    terms: np.ndarray
+    offsets: np.ndarray
+
+
+def build_shard(keys: pa.Array, parts: Sequence[Postings]) -> dict:
+    """The columns of one shard, from the keys and postings of its chunks."""
     dictionaries, docs, terms, counts, lengths = zip(*parts)
     merged = pa.concat_arrays(dictionaries).dictionary_encode()
     term_bases, doc_bases = (offsets_of(np.array([len(part) for part in own])) for own in (dictionaries, lengths))
@@ -69,10 +94,6 @@ def build_shard(keys: pa.Array, parts: Sequence[tuple[pa.Array, np.ndarray, np.n
     }
 
 
-def postings_of(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    return words.dictionary, *words.counts(), np.diff(words.firsts)
-
-
 def _one_list(values: pa.Array | np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
@@ -94,25 +115,22 @@ class Shard:
         postings = ranges(self.offsets[long_terms], self.frequencies[long_terms])
         block, place = np.divmod(self.docs[postings], block_docs)
         self.blocks = np.zeros((-(-len(self.keys) // block_docs), len(long_terms), block_docs))
-        self.blocks[block, np.repeat(np.arange(len(long_terms)), self.frequencies[long_terms]), place] = self.impacts[postings]
+        lists = np.repeat(np.arange(len(long_terms)), self.frequencies[long_terms])
+        self.blocks[block, lists, place] = self.impacts[postings]
         self.block_maxima = self.blocks.max(axis=2)
         self.blocks_scored = 0
 
-    def search(
-        self, vocabulary: pa.Array, weights: np.ndarray, terms: np.ndarray, offsets: np.ndarray, floors: np.ndarray, k: int
-    ) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
-        """The query, key and score of each query's best k documents, leaving out those below its floor.
-
-        Query ``i`` has the terms ``terms[offsets[i]:offsets[i + 1]]``, places in ``vocabulary`` and ``weights``.
-        """
-        own_terms = pc.index_in(vocabulary, self.terms).fill_null(-1).to_numpy()
-        loads = offsets[:-1] // _TERMS_AT_ONCE + np.arange(len(floors)) // _QUERIES_AT_ONCE
-        for first, end in pairwise([*np.flatnonzero(np.diff(loads, prepend=-1)), len(floors)]):
-            asked = terms[offsets[first] : offsets[end]]
-            queries = np.repeat(np.arange(end - first), np.diff(offsets[first : end + 1]))
+    def search(self, queries: Queries, floors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+        """The query, key and score of each query's best k documents, leaving out those below its floor."""
+        own_terms, offsets = pc.index_in(queries.vocabulary, self.terms).fill_null(-1).to_numpy(), queries.offsets
+        batch_numbers = offsets[:-1] // _TERMS_AT_ONCE + np.arange(len(floors)) // _QUERIES_AT_ONCE
+        for first, end in pairwise([*np.flatnonzero(np.diff(batch_numbers, prepend=-1)), len(floors)]):
+            asked = queries.terms[offsets[first] : offsets[end]]
             here = own_terms[asked] >= 0
-            found = self._search_batch(queries[here], own_terms[asked[here]], weights[asked[here]], floors[first:end], k)
-            yield first + found[0], self.keys.take(found[1]), found[2]
+            askers = np.repeat(np.arange(end - first), np.diff(offsets[first : end + 1]))[here]
+            terms, weights = own_terms[asked[here]], queries.weights[asked[here]]
+            query, doc, score = self._search_batch(askers, terms, weights, floors[first:end], k)
+            yield first + query, self.keys.take(doc), score
 
     def _search_batch(
         self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray, floors: np.ndarray, k: int

@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from thermotel.llm.sensitive.identifiers import KINDS, SCREEN, entity_of, find_identifiers
 from thermotel.llm.sensitive.spans import SPANS, Span, screened, spans_and_masked
-from thermotel.llm.texts import Carried, Texts, chunks, valid_text, with_computed, with_text_replaced
+from thermotel.llm.texts import Carried, Texts, chunks, numbered, valid_text, with_computed, with_text_replaced
 from thermotel.llm.words import Words, with_distinct_terms, word_characters
 from thermotel.sources.scratch import materialize
 
@@ -71,7 +71,8 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy(), text: str = "tex
     posterior = F.col("contexts") / (F.col("contexts") + F.col("term_docs") - F.col("together"))
     # PMI / IC. An entity that every document holds has no information to give away, and yields null.
     disclosure = 1 - F.try_divide(F.log(posterior), F.log("prior"))
-    strongest = pairs.join(terms, "term").join(entities, "entity").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    counted = pairs.join(terms, "term").join(entities, "entity")
+    strongest = counted.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
     return strongest.where(F.col("disclosure") >= 1 / policy.strictness)
 
 
@@ -111,7 +112,8 @@ def find_personal_data(
         return spans_and_masked(strings, found, (*KINDS, "term"), replacement)
 
     sources, schema = [F.col("text"), F.col("terms")], f"spans {SPANS}, sanitized STRING"
-    return with_computed(given, sources, compute, schema, carried.aliases).select(*carried.restored(), "spans", "sanitized")
+    masked = with_computed(given, sources, compute, schema, carried.aliases)
+    return masked.select(*carried.restored(), "spans", "sanitized")
 
 
 def sanitize(docs: DataFrame, policy: Policy = Policy(), text: str = "text") -> DataFrame:
@@ -124,15 +126,14 @@ def sanitize(docs: DataFrame, policy: Policy = Policy(), text: str = "text") ->
 
 
 class _PlacedWords:
-    """The words of a chunk beside its identifiers. ``free`` tells which words overlap none of them."""
+    """The words of a chunk by code points. ``free`` tells which of them overlap no identifier."""
 
     def __init__(self, strings: pa.Array, characters: np.ndarray, identifiers: Mapping[int, Sequence[Span]]):
         texts = Texts.of(strings)
         self.words = Words.of(texts, characters)
         continuations = np.flatnonzero(texts.data & 0xC0 == 0x80)
-        self.origins, self.starts, self.ends = (
-            offsets - continuations.searchsorted(offsets) for offsets in (texts.offsets, self.words.starts, self.words.ends)
-        )
+        in_bytes = texts.offsets, self.words.starts, self.words.ends
+        self.origins, self.starts, self.ends = (places - continuations.searchsorted(places) for places in in_bytes)
         self.free = np.ones(len(self.starts), bool)
         for row, spans in identifiers.items():
             for span in spans:
@@ -148,7 +149,8 @@ class _PlacedWords:
 
     def around(self, row: int, span: Span, reach: int) -> list[str]:
         first, end = self.overlapping(row, span)
-        near = np.r_[max(first - reach, self.words.firsts[row]) : first, end : min(end + reach, self.words.firsts[row + 1])]
+        lowest, highest = self.words.firsts[row : row + 2]
+        near = np.r_[max(first - reach, lowest) : first, end : min(end + reach, highest)]
         return self.words.dictionary.take(self.words.terms[near[self.free[near]]]).to_pylist()
 
 
@@ -184,7 +186,7 @@ def _evidence(strings: pa.Array, characters: np.ndarray, policy: Policy) -> Iter
 
 def _with_own_terms(given: DataFrame, revealing: DataFrame) -> DataFrame:
     """Add the revealing ``terms`` of each text by joins, for when there are too many to broadcast."""
-    rows = materialize(given.withColumn("row", F.monotonically_increasing_id()), "zstd")
+    rows = numbered(given)
     terms = with_distinct_terms(rows, ["row"])
     hits = terms.select("row", F.explode("terms").alias("term")).join(revealing, "term", "left_semi")
     return rows.join(hits.groupBy("row").agg(F.collect_list("term").alias("terms")), "row", "left")

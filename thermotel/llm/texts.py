@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from thermotel.sources.scratch import materialize
+
 # A task's working arrays take a small multiple of this, or of its longest text.
 CHUNK_BYTES = 4 << 20
 CODE_POINTS = 0x110000
@@ -83,6 +85,11 @@ def valid_text(text: str) -> Column:
     return F.make_valid_utf8(F.coalesce(named(text).cast("string"), F.lit("")))
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """The rows stored with a unique ``row`` number. It tells even equal rows apart, and no retry can change it."""
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()), "zstd")
+
+
 def with_text_replaced(docs: DataFrame, text: str, rewrite: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
     """The columns of ``docs`` in their order, after ``rewrite`` has changed a column "text" and kept those listed."""
     others = Carried.of(docs, None, [text])
