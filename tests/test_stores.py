@@ -214,17 +214,18 @@ def test_hotel_changes_geocode_only_winners_and_an_older_change_undoes_nothing(s
 
 
 def test_hotel_changes_rewrite_only_the_partitions_of_their_rows(spark, data, enriched, tmp_path):
-    store, geocoder = enriched
+    store, _ = enriched
 
     def rewritten_by(*change):
         before = data_files(tmp_path / "result")
-        store.apply_hotel_changes(spark.createDataFrame([change], schemas.HOTEL_CHANGES), Geocoding(geocoder, data.countries))
+        store.apply_hotel_changes(spark.createDataFrame([change], schemas.HOTEL_CHANGES), recorded_geocoding(data))
         return folders_of(before ^ data_files(tmp_path / "result"))
 
     when = dt.datetime(2024, 1, 1)
     assert not rewritten_by(1, when, True, 987_654, None, None, None, None, None, None)
     without_weather = (2, when, False, 3, "Renamed", "QA", "Oro", None, -60.0, 100.0)
-    assert rewritten_by(*without_weather) == {"/".join(f"{part}=__HIVE_DEFAULT_PARTITION__" for part in schemas.DATE_PARTS)}
+    no_date = "/".join(f"{part}=__HIVE_DEFAULT_PARTITION__" for part in schemas.DATE_PARTS)
+    assert rewritten_by(*without_weather) == {no_date}
     assert not rewritten_by(*without_weather)
 
 
@@ -240,7 +241,13 @@ def loaded_and_final(spark, data, sql, tmp_path_factory):
 
 @pytest.mark.parametrize(
     ("first", "step"),
-    [("changes", "_recent"), ("changes", "result"), ("changes", "shown_changes"), ("readings", "daily"), ("readings", "result")],
+    [
+        ("changes", "_recent"),
+        ("changes", "result"),
+        ("changes", "shown_changes"),
+        ("readings", "daily"),
+        ("readings", "result"),
+    ],
 )
 def test_a_crash_then_the_other_update_then_a_retry_gives_the_fresh_result(
     spark, data, loaded_and_final, tmp_path, monkeypatch, first, step

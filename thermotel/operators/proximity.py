@@ -45,7 +45,9 @@ def _measured(pairs: DataFrame, max_km: float) -> DataFrame:
     return measured.where(F.col("distance_km") <= max_km).drop(*AXES, *NEAR_AXES)
 
 
-def pairs_within(places: DataFrame, others: DataFrame, max_km: float, pairs_per_salt: int = PAIRS_PER_SALT) -> DataFrame:
+def pairs_within(
+    places: DataFrame, others: DataFrame, max_km: float, pairs_per_salt: int = PAIRS_PER_SALT
+) -> DataFrame:
     """Every pair of a place and another at most ``max_km`` apart, for results that need each such pair.
 
     It is ``others`` that are copied to the cubes around them, and a merge join never swaps the sides. So all
