@@ -67,9 +67,15 @@ def test_a_finer_grid_separates_what_the_usual_one_joins(hotels, weather, geocod
     assert rows(enrich(hotels, weather, geocoding, Grid(6)).select("id", "avgTempC")) == [(1, None), (2, None)]
 
 
-def test_exact_copies_of_one_hotel_are_joined_in_several_tasks(spark, hotels, weather, geocoding):
+@pytest.mark.parametrize("adaptive", ["false", "true"])
+def test_exact_copies_of_one_hotel_are_joined_in_several_tasks(spark, hotels, weather, geocoding, adaptive):
     copies = hotels.where("id = 1").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(20 * ROWS_PER_SALT))))
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    # As for tables too large to broadcast, and scaled down like the table: a task is worth having from 64 kB on.
+    settings = {
+        "spark.sql.adaptive.enabled": adaptive,
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:

@@ -21,6 +21,7 @@ from thermotel.operators.cells import name_cells
 from thermotel.operators.hotels import placed_hotels
 from thermotel.operators.weather import daily_means
 from thermotel.plans import learning
+from thermotel.plans import learning
 from thermotel.sources.dataset import Dataset
 from thermotel.sources.scratch import materialize
 
@@ -173,3 +174,21 @@ def test_planted_faults_rank_first_and_are_named(spark):
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
     assert {round(row.lng * 1000): row.likely_fault for row in ranked[:4]} == faults
     assert not any(row.likely_fault for row in ranked[4:])
+
+
+def test_many_faults_of_graded_size_rank_above_sound_sites(spark):
+    chance, readings = random.Random(7), []
+    flaws = {site: chance.uniform(2, 6) for site in chance.sample(range(400), 40)}
+    for day in range(40):
+        usual, date = [chance.gauss(10, 3) for _ in range(8)], dt.date(2024, 1, 1) + dt.timedelta(days=day)
+        for site in range(400):
+            flaw = flaws.get(site, 0)
+            celsius = usual[site % 8] + chance.gauss(0, 0.7) + (chance.gauss(0, flaw) if site % 3 else -flaw)
+            readings.append((site % 8 * 10.0, site / 2000, 1.8 * celsius + 32, celsius, *date.timetuple()[:3]))
+    top = site_fault_scores(spark.createDataFrame(readings, schemas.WEATHER)).where("rank <= 40").collect()
+    assert sum(round(row.lng * 2000) in flaws for row in top) >= 38
+
+
+def test_a_model_shows_its_score_without_any_logging_setup(spark, caplog):
+    learning.hotel_country_model(spark, data_dir("sf0.001"))
+    assert any(record.name == learning.__name__ and "baseline" in record.message for record in caplog.records)

@@ -17,6 +17,7 @@ from thermotel.operators.series import frost_onsets
 from thermotel.operators.weather import usable_readings
 from thermotel.schemas import DATE, HOTEL_COLUMNS
 from thermotel.sources.partitioned import Partition, PartitionedTable
+from thermotel.sources.scratch import materialize
 from thermotel.stores.catalog import GeocodedCatalog
 from thermotel.stores.daily import DailyStore
 from thermotel.stores.deliveries import DeliveryLog
@@ -66,7 +67,7 @@ class FrostAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, hotels: DataFrame):
         super().__init__(spark, path)
-        self.positions = hotel_positions(hotels)
+        self.positions = materialize(hotel_positions(hotels))
         self.messages = DeliveryLog(spark, self.folder.path_of("messages"))
         self.daily = DailyStore(spark, self.folder.path_of("daily"))
         schema = f"id BIGINT, reading_date DATE, geohash STRING, mean_c DOUBLE, previous_c DOUBLE, {DATE}"
