@@ -70,12 +70,13 @@ class QualityClassifier:
 
 
 def train(
-    measured: DataFrame, label: str = "quality", pooling: float = 0.2, sphering: float = 0.05
+    measured: DataFrame, label: str = "quality", pooling: float = 0.8, sphering: float = 0.05
 ) -> QualityClassifier:
     """Fit to all rows that have the text statistics and a ``label`` of 0 or 1; other labels and nulls are ignored.
 
-    ``pooling`` and ``sphering`` are the weights of the two shrinkage targets. Without an example of each label,
-    every score is the smoothed share of ones, so 0.5 without any.
+    ``pooling`` and ``sphering`` are the weights of the two shrinkage targets. Good texts are so much alike that
+    without strong pooling any short one is an outlier. Without an example of each label, every score is the
+    smoothed share of ones, so 0.5 without any.
     """
     inputs = [*features(), F.lit(1.0)]
     examples = measured.select(named(label).cast("int").alias("label"), F.array(*inputs).alias("x"))
