@@ -202,3 +202,15 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors"):
         scratch.shared_folder(spark)
+
+
+def test_a_step_leaves_only_its_result_in_the_shared_folder(spark):
+    working = []
+
+    def step():
+        working.append(scratch.materialize(spark.range(3)))
+        return working[0].where("id > 0")
+
+    with scratch.shuffles_released(spark):
+        assert rows(scratch.materialize_step(spark, step)) == [(1,), (2,)]
+    assert not Path(working[0].inputFiles()[0].removeprefix("file://")).exists()

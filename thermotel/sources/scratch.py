@@ -1,7 +1,7 @@
 """Working files in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -58,9 +58,15 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     Parquet where ``checkpoint()`` would also do, because the next plan then starts from the true size of
     the rows instead of an estimate that multiplies with every join.
     """
-    spark = rows.sparkSession
+    return materialize_step(rows.sparkSession, lambda: rows, compression)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], compression: str | None = None) -> DataFrame:
+    """:func:`materialize` what ``step`` returns, and then remove the working tables that it made on the way."""
     path = scratch_folder(spark, "rows").path_of("data")
-    rows.write.parquet(path, compression=compression)
+    with scratch_scope():
+        rows = step()
+        rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
