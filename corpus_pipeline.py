@@ -5,6 +5,7 @@ otherwise erase every copy of a page. Personal data is masked last before packin
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from thermotel.llm.queries import TOKENIZER_FILE, read_documents
 from thermotel.llm.sensitive.disclosure import sanitize
 from thermotel.llm.tokens.packing import pack
 from thermotel.llm.tokens.vocabulary import load_vocabulary
-from thermotel.sources.scratch import materialize
+from thermotel.sources.scratch import materialize_step, shuffles_released
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -59,8 +60,9 @@ STAGES: list[tuple[str, Stage]] = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to the shared checkpoint folder."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with shuffles_released(spark):
+        for _, stage in STAGES:
+            docs = materialize_step(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
