@@ -132,6 +132,19 @@ def test_a_small_batch_rewrites_no_file_until_the_catalog_is_compacted(spark, da
     assert_same_rows(catalog.table.read(), catalog.versions().toArrow())
 
 
+def test_a_compaction_that_dies_half_way_brings_no_older_version_back(spark, data, tmp_path, monkeypatch):
+    catalog = Catalog(spark, str(tmp_path))
+    catalog.load(data.hotels.limit(0))
+    for day in (1, 2, 3):
+        change = (day, dt.datetime(2024, 1, day), False, 5, f"Name {day}", *[None] * 5)
+        catalog.merge(spark.createDataFrame([change], schemas.HOTEL_CHANGES))
+    replace = PartitionedTable.replace
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(PartitionedTable, "replace", lambda *arguments: dies(replace(*arguments)))
+        catalog.compact()
+    assert rows(catalog.hotels().select("name")) == [("Name 3",)]
+
+
 def test_a_catalog_keeps_the_number_of_buckets_that_it_was_loaded_with(spark, data, sql, tmp_path):
     Catalog(spark, str(tmp_path), buckets=3).load(data.hotels)
     with pytest.raises(ValueError, match="3 buckets"):

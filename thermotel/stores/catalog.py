@@ -52,7 +52,9 @@ class _VersionedHotels:
         """Fold the recent versions into the main table. The catalog reads the same before and after each step."""
         if batches := self._recent_batches():
             upsert(self.table, self._recent.read().drop("batch"), ["id"], _VERSION)
-            self._recent.replace(self._recent.read(()), {(batch,) for batch in batches})
+            # The oldest first: a version left behind without its successor would hide the main table's newer one.
+            for batch in sorted(batches):
+                self._recent.replace(self._recent.read(()), {(batch,)})
 
     def _recent_batches(self) -> set[int]:
         return {batch for (batch,) in self._recent.partitions_of(self._recent.read())}
