@@ -3,7 +3,8 @@
 A suffix is *small* if it sorts before the next one, else *large*; a small one after a large one is a *valley*.
 Once the valleys are in order, an ascending scan of a priority queue induces the order of the large suffixes, and
 a descending scan that of the small ones. The valleys themselves are ordered by the same method on a text of at
-most half the length (Nong, Zhang and Chan 2009; in external memory, Bingmann, Fischer and Osipov 2013).
+most half the length (Nong, Zhang and Chan 2009; in external memory, Bingmann, Fischer and Osipov 2013). Common
+prefixes travel with the suffixes through both scans, and from each level of the recursion to the one above.
 
 The queues, and all else that grows with the shard, lie in a :class:`Workspace`, so a shard may exceed memory.
 """
@@ -24,12 +25,8 @@ def suffix_array(padded: np.ndarray, alphabet: int, limit: int, space: Workspace
 
     The text has symbols below ``alphabet``, at least two of them, and ends with its only 0, before the padding.
     """
-    level = _Level(padded, alphabet, space)
-    valleys = level.sorted_valleys()
-    common = space.zeros(len(valleys), np.min_scalar_type(limit + 1))
-    for block in space.blocks(len(valleys) - 1):
-        common[1:][block] = level.common_prefixes(valleys[:-1][block], valleys[1:][block], limit)
-    return level.induce(valleys, common, limit)
+    level = _Level(padded, alphabet, limit, space)
+    return level.induce(*level.sorted_valleys())
 
 
 class _SuffixQueue:
@@ -54,9 +51,11 @@ class _SuffixQueue:
     def push(self, positions: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Append suffixes to their symbols' queues. Returns their order by symbol, and so their symbols and slots."""
         symbols = self.level.text[positions]
-        order = symbols.argsort(kind="stable")
-        symbols = symbols[order]
-        slots = heads[symbols] + (np.arange(len(symbols)) - symbols.searchsorted(symbols))
+        arrivals, bits = np.arange(len(symbols)), len(symbols).bit_length()
+        keys = symbols.astype(np.int64) << bits | arrivals
+        keys.sort()
+        order, symbols = keys & (1 << bits) - 1, keys >> bits
+        slots = heads[symbols] + (arrivals - symbols.searchsorted(symbols))
         np.add.at(heads, symbols, heads.dtype.type(1))
         self.positions[slots], self.filled[slots] = positions[order], True
         return order, symbols, slots
@@ -74,8 +73,9 @@ class _SuffixQueue:
 class _Level:
     """One text of the recursion, with the kinds of its suffixes and their counts per symbol."""
 
-    def __init__(self, padded: np.ndarray, alphabet: int, space: Workspace):
-        self.text, self.windows, self.space = padded[:-PADDING], sliding_window_view(padded, PADDING), space
+    def __init__(self, padded: np.ndarray, alphabet: int, limit: int, space: Workspace):
+        self.text, self.windows = padded[:-PADDING], sliding_window_view(padded, PADDING)
+        self.limit, self.space = limit, space
         self.position_type = np.int32 if len(padded) < 2**31 else np.int64
         self.small = self._small_suffixes()
         self.valleys = space.joined(map(self._valleys_among, self._all_positions()), self.position_type)
@@ -89,21 +89,31 @@ class _Level:
         for valleys in space.parts(self.valleys):
             np.add.at(self.valley_counts, self.text[valleys], one)
 
-    def sorted_valleys(self) -> np.ndarray:
+    def sorted_valleys(self) -> tuple[np.ndarray, np.ndarray]:
+        """The valleys in order, with their common prefixes."""
+        order, shared = self._reduced_order()
+        common = self.space.zeros(len(order), np.min_scalar_type(self.limit + 1))
+        for block in self.space.blocks(len(order) - 1):
+            # Neighbours have ``shared`` whole stretches in common, so only the next one has to be compared.
+            before, after = order[:-1][block], order[1:][block]
+            known = np.minimum(self.valleys[before + shared[1:][block]] - self.valleys[before], self.limit)
+            rest = self.common_prefixes(self.valleys[before] + known, self.valleys[after] + known, self.limit - known)
+            common[1:][block] = known + rest
+        return self.space.joined((self.valleys[part] for part in self.space.parts(order)), self.position_type), common
+
+    def _reduced_order(self) -> tuple[np.ndarray, np.ndarray]:
         """Inducing from unsorted valleys orders the stretches between them; recursion settles equal stretches."""
-        space = self.space
-        ordered = space.joined(map(self._valleys_among, space.parts(self.induce(self.valleys)[0])), self.position_type)
-        names, alphabet = self._named(ordered)
-        if alphabet == len(ordered):
-            return ordered
-        del ordered
-        reduced = _Level(names, alphabet, space)
-        order, _ = reduced.induce(reduced.sorted_valleys())
-        return space.joined((self.valleys[part] for part in space.parts(order)), self.position_type)
-
-    def induce(
-        self, valleys: np.ndarray, common: np.ndarray | None = None, limit: int = 0
-    ) -> tuple[np.ndarray, np.ndarray | None]:
+        space, count = self.space, len(self.valleys)
+        by_stretch = map(self._valleys_among, space.parts(self.induce(self.valleys)[0]))
+        names, alphabet = self._named(space.joined(by_stretch, self.position_type))
+        if alphabet < count:
+            return suffix_array(names, alphabet, (self.limit + 1) // 2, space)
+        order = space.zeros(count, self.position_type)
+        for block in space.blocks(count):
+            order[names[block]] = np.arange(block.start, block.stop)
+        return order, space.zeros(count, np.uint8)
+
+    def induce(self, valleys: np.ndarray, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """All suffixes in the order that the valleys' order implies, with common prefixes if the valleys have them."""
         space, common_type = self.space, None if common is None else common.dtype
         # Nothing induces the final 0. It is a seed of both scans.
@@ -113,7 +123,7 @@ class _Level:
             order, _, slots = rising.push(valleys[block], rising.seed_heads)
             if common is not None:
                 rising.common[slots] = common[block][order]
-        self._scan(rising, limit)
+        self._scan(rising)
 
         self.large_counts[0] = 1
         falling = _SuffixQueue(self, self.small_counts, self.large_counts, True, common_type)
@@ -126,14 +136,14 @@ class _Level:
                 follows = (above > large) & ~self.small[rising.positions[above]]
                 falling.common[slots] = (rising.common[above] * follows)[order]
         del rising
-        self._scan(falling, limit)
+        self._scan(falling)
         if common is None:
             return falling.positions[::-1], None
         return falling.positions[::-1], space.joined([[0], *space.parts(falling.common[:0:-1])], common_type)
 
     def common_prefixes(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray | int) -> np.ndarray:
         """By direct comparison of different suffixes."""
-        lengths, limits = np.zeros(len(ones), np.int64), np.broadcast_to(limits, len(ones))
+        lengths = np.zeros(len(ones), np.int64)
         open_pairs, done = np.arange(len(ones)), 0
         while len(open_pairs):
             differ = self.windows[ones[open_pairs] + done] != self.windows[others[open_pairs] + done]
@@ -141,25 +151,47 @@ class _Level:
             equal = (first == 0) & ~differ[:, 0]
             lengths[open_pairs] = done + np.where(equal, PADDING, first)
             done += PADDING
-            open_pairs = open_pairs[equal & (limits[open_pairs] > done)]
+            open_pairs = open_pairs[equal & (lengths < limits)[open_pairs]]
         return np.minimum(lengths, limits)
 
-    def _scan(self, queue: _SuffixQueue, limit: int) -> None:
+    def _scan(self, queue: _SuffixQueue) -> None:
         """Drain the queue, pushing each suffix's predecessor in the text if it is of the kind being induced."""
-        common = queue.common
-        last_sources = None if common is None else np.full(len(queue.induced_heads), -1)
+        last_sources = None if queue.common is None else self.space.zeros(len(queue.induced_heads), np.int64)
         for run in queue.pops():
-            before = queue.positions[run] - 1
-            inducing = np.flatnonzero((self.small[before] == queue.descending) & (before >= 0))
+            before = queue.positions[run] - np.int64(1)
+            inducing = ((self.small[before] == queue.descending) & (before >= 0)).nonzero()[0]
             order, symbols, slots = queue.push(before[inducing], queue.induced_heads)
-            if common is None:
-                continue
-            # Where a symbol's seeds meet its induced suffixes, no value was carried along.
-            seams = run.start + np.flatnonzero(common[run] == 0)
-            if len(seams := seams[seams > 0]):
-                common[seams] = self.common_prefixes(queue.positions[seams - 1], queue.positions[seams], limit)
-            if len(slots):
-                common[slots] = _carried_prefixes(common, run.start + inducing[order], symbols, last_sources, limit)
+            if last_sources is not None:
+                self._close_seams(queue, run)
+                queue.common[slots] = self._carried_prefixes(queue, run.start + inducing[order], symbols, last_sources)
+
+    def _close_seams(self, queue: _SuffixQueue, run: slice) -> None:
+        """Where a symbol's seeds follow its induced suffixes, no common prefix was carried along."""
+        first = max(run.start, 1)
+        slots = first + (queue.common[first : run.stop] == 0).nonzero()[0]
+        ones, others = queue.positions[slots - 1], queue.positions[slots]
+        seams = self.text[ones] == self.text[others]
+        queue.common[slots[seams]] = self.common_prefixes(ones[seams], others[seams], self.limit)
+
+    def _carried_prefixes(
+        self, queue: _SuffixQueue, sources: np.ndarray, symbols: np.ndarray, last_sources: np.ndarray
+    ) -> np.ndarray:
+        """Neighbours in a symbol's queue share that symbol, and then the least prefix between their sources.
+
+        ``last_sources`` has for each symbol the slot after the one that last pushed to it, or 0.
+        """
+        starts, follows = last_sources[symbols], (symbols[1:] == symbols[:-1]).nonzero()[0]
+        starts[follows + 1] = sources[follows] + 1
+        np.maximum.at(last_sources, symbols, sources + 1)
+        prefixes = (starts > 0).astype(queue.common.dtype)
+        # Sources that begin with different symbols share nothing, however far apart they are.
+        alike = self.text[queue.positions[starts - 1]] == self.text[queue.positions[sources]]
+        if len(alike := (alike & (starts > 0)).nonzero()[0]):
+            between = np.empty(2 * len(alike), np.int64)
+            between[::2], between[1::2] = starts[alike], sources[alike]
+            least = np.minimum.reduceat(queue.common[: sources.max() + 1], between)[::2]
+            prefixes[alike] = np.minimum(np.minimum(least, queue.common[sources[alike]]) + 1, self.limit)
+        return prefixes
 
     def _named(self, ordered: np.ndarray) -> tuple[np.ndarray, int]:
         """The padded text of the valleys' stretches by rank, equal ones sharing a name, and the number of names."""
@@ -196,16 +228,3 @@ class _Level:
     def _valleys_among(self, positions: np.ndarray) -> np.ndarray:
         after_large = self.small[positions] & ~self.small[positions - 1] & (positions > 0)
         return positions[after_large | (positions == len(self.text) - 1)]
-
-
-def _carried_prefixes(
-    common: np.ndarray, sources: np.ndarray, symbols: np.ndarray, last_sources: np.ndarray, limit: int
-) -> np.ndarray:
-    """Neighbours in a symbol's queue share that symbol, and then the least prefix between their sources."""
-    changes = symbols[1:] != symbols[:-1]
-    previous = np.where(np.append(True, changes), last_sources[symbols], np.roll(sources, 1))
-    closing = np.append(changes, True)
-    last_sources[symbols[closing]] = sources[closing]
-    between = np.column_stack([np.where(previous < 0, sources, previous + 1), sources]).ravel()
-    least = np.minimum(np.minimum.reduceat(common[: sources.max() + 1], between)[::2], common[sources])
-    return np.where(previous < 0, 0, np.minimum(least + 1, limit))
