@@ -38,6 +38,7 @@ class _SuffixQueue:
 
     def __init__(self, level: "_Level", induced: np.ndarray, seeds: np.ndarray, descending: bool, common_type):
         self.level, self.descending, space = level, descending, level.space
+        self.induced, self.seeds = induced, seeds
         self.induced_heads, self.seed_heads = (space.zeros(len(induced), level.position_type) for _ in range(2))
         step, size = -1 if descending else 1, 0
         for block in space.blocks(len(induced)):
@@ -156,22 +157,32 @@ class _Level:
 
     def _scan(self, queue: _SuffixQueue) -> None:
         """Drain the queue, pushing each suffix's predecessor in the text if it is of the kind being induced."""
-        last_sources = None if queue.common is None else self.space.zeros(len(queue.induced_heads), np.int64)
+        common = queue.common
+        if common is not None:
+            self._mark_seams(queue)
+            last_sources = self.space.zeros(len(queue.induced_heads), np.int64)
         for run in queue.pops():
             before = queue.positions[run] - np.int64(1)
             inducing = ((self.small[before] == queue.descending) & (before >= 0)).nonzero()[0]
             order, symbols, slots = queue.push(before[inducing], queue.induced_heads)
-            if last_sources is not None:
-                self._close_seams(queue, run)
-                queue.common[slots] = self._carried_prefixes(queue, run.start + inducing[order], symbols, last_sources)
-
-    def _close_seams(self, queue: _SuffixQueue, run: slice) -> None:
-        """Where a symbol's seeds follow its induced suffixes, no common prefix was carried along."""
-        first = max(run.start, 1)
-        slots = first + (queue.common[first : run.stop] == 0).nonzero()[0]
-        ones, others = queue.positions[slots - 1], queue.positions[slots]
-        seams = self.text[ones] == self.text[others]
-        queue.common[slots[seams]] = self.common_prefixes(ones[seams], others[seams], self.limit)
+            if common is None:
+                continue
+            if len(seams := (common[run] > self.limit).nonzero()[0]):
+                seams += run.start
+                common[seams] = self.common_prefixes(queue.positions[seams - 1], queue.positions[seams], self.limit)
+            common[slots] = self._carried_prefixes(queue, run.start + inducing[order], symbols, last_sources)
+
+    def _mark_seams(self, queue: _SuffixQueue) -> None:
+        """Where a symbol's seeds follow its induced suffixes, no common prefix is carried along.
+
+        The two differ in kind, so they share only repeats of that symbol. Where the seed has any, a value above
+        the limit asks for a comparison once its neighbour is known.
+        """
+        for block in self.space.blocks(len(queue.induced)):
+            both = (queue.induced[block] > 0) & (queue.seeds[block] > 0)
+            seams = (queue.induced_heads[block] + queue.induced[block])[both]
+            seeds = queue.positions[seams]
+            queue.common[seams] = np.where(self.text[seeds] == self.text[seeds + 1], self.limit + 1, 1)
 
     def _carried_prefixes(
         self, queue: _SuffixQueue, sources: np.ndarray, symbols: np.ndarray, last_sources: np.ndarray

@@ -34,9 +34,10 @@ from thermotel.llm.texts import (
     with_computed,
     with_text_replaced,
 )
-from thermotel.operators.skew import over_all_tasks
 from thermotel.sources.scratch import materialize, shuffles_released
 
+# Larger shards take longer strides through their queues. One of this size is still sorted in memory.
+SHARD_BYTES = 8 << 20
 # One anchor brings at most this many stretches, about 25 MB, into its shard.
 STRETCHES_PER_ANCHOR = 100_000
 
@@ -195,7 +196,10 @@ def _snippets(rows: DataFrame, candidates: DataFrame, length: int, stretches_per
 
 def _unique_windows(snippets: DataFrame, length: int, space: Workspace) -> DataFrame:
     """The runs of windows among the snippets that occur once in the corpus."""
-    shards = over_all_tasks(snippets.where(~F.col("crowded")), "anchor").select("snippet", *_SNIPPET.names[:-1])
+    sortable = snippets.where(~F.col("crowded"))
+    size = sortable.agg(F.sum(F.col("windows") + length)).first()[0] or 0
+    shard_count = max(size // SHARD_BYTES + 1, snippets.sparkSession.sparkContext.defaultParallelism)
+    shards = sortable.repartition(shard_count, "anchor").select("snippet", *_SNIPPET.names[:-1])
     sorted_out = shards.mapInArrow(lambda batches: _unique_in_shard(batches, length, space), _WINDOWS)
 
     shift = F.col("shift")

@@ -16,7 +16,7 @@ from numpy.typing import DTypeLike
 class Workspace:
     """No array over ``memory_bytes`` is held in memory, and none is processed more than ``block`` items at a time."""
 
-    memory_bytes: int = 16 << 20
+    memory_bytes: int = 48 << 20
     block: int = 1 << 16
 
     def zeros(self, size: int, dtype: DTypeLike) -> np.ndarray:
