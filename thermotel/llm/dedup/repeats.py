@@ -34,7 +34,7 @@ from thermotel.llm.texts import (
     with_computed,
     with_text_replaced,
 )
-from thermotel.sources.scratch import materialize, shuffles_released
+from thermotel.sources.scratch import materialize, materialize_step, shuffles_released
 
 # Larger shards take longer strides through their queues. One of this size is still sorted in memory.
 SHARD_BYTES = 8 << 20
@@ -68,15 +68,10 @@ def find_repeats(
     if length < 1:
         raise ValueError("a repeat needs a length")
     carried = Carried.of(docs, keep, ("n_bytes", "removed", "kept"))
-    with shuffles_released(docs.sparkSession):
+    spark = docs.sparkSession
+    with shuffles_released(spark):
         rows = numbered(docs.select(utf8(text).alias("text"), *carried.hidden()))
-        candidates = _candidates(rows, length)
-        unique = _unique_windows(_snippets(rows, candidates, length, stretches_per_anchor), length, space)
-        signed = [
-            part.select("row", F.struct("first", "windows", F.lit(sign).alias("sign")).alias("mark"))
-            for part, sign in ((candidates, 1), (unique, -1))
-        ]
-        marks = materialize(signed[0].union(signed[1]).groupBy("row").agg(F.collect_list("mark").alias("marks")))
+        marks = materialize_step(spark, lambda: _marks(rows, length, stretches_per_anchor, space))
 
     def compute(strings: pa.Array, own_marks: pa.Array) -> list:
         return _cut_out(Texts.of(strings), own_marks, length, whole_characters)
@@ -96,6 +91,18 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> Da
     return with_text_replaced(docs, text, cut)
 
 
+def _marks(rows: DataFrame, length: int, stretches_per_anchor: int, space: Workspace) -> DataFrame:
+    """Per row, its runs of windows that may be repeated with the sign 1, and the unique ones among them with -1."""
+    spark = rows.sparkSession
+    candidates = materialize_step(spark, lambda: _candidates(rows, length), "zstd")
+    snippets = materialize_step(spark, lambda: _snippets(rows, candidates, length, stretches_per_anchor), "zstd")
+    possible, unique = (
+        runs.select("row", F.struct("first", "windows", F.lit(sign).alias("sign")).alias("mark"))
+        for runs, sign in ((candidates, 1), (_unique_windows(snippets, length, space), -1))
+    )
+    return possible.union(unique).groupBy("row").agg(F.collect_list("mark").alias("marks"))
+
+
 def _candidates(rows: DataFrame, length: int) -> DataFrame:
     """The stretches whose anchor occurs more than once, be it within one stretch."""
 
@@ -108,7 +115,7 @@ def _candidates(rows: DataFrame, length: int) -> DataFrame:
     stretches = materialize(rows.select("text", "row").mapInArrow(find, _STRETCHES), "zstd")
     uses = stretches.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("uses"))
     shared = materialize(uses.where("uses > 1").select("anchor"))
-    return materialize(stretches.join(shared.hint("shuffle_hash"), "anchor", "left_semi").drop("recurs"), "zstd")
+    return stretches.join(shared.hint("shuffle_hash"), "anchor", "left_semi").drop("recurs")
 
 
 def _stretches(chunk: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
@@ -191,7 +198,7 @@ def _snippets(rows: DataFrame, candidates: DataFrame, length: int, stretches_per
 
     schema = f"{_WINDOWS}, anchor BIGINT, copies BIGINT, crowded BOOLEAN, snippet BINARY"
     asked_texts = rows.join(materialize(requests).hint("shuffle_hash"), "row").select("text", "requests")
-    return materialize(asked_texts.mapInArrow(fetch, schema), "zstd")
+    return asked_texts.mapInArrow(fetch, schema)
 
 
 def _unique_windows(snippets: DataFrame, length: int, space: Workspace) -> DataFrame:
