@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import prose, table
+from tests.llm.corpus import by_id, prose, table
+from tests.support import data_dir
+from thermotel.llm.queries import bm25_top_k, read_documents
 from thermotel.llm.search.index import build_index, search
 from thermotel.llm.search.shards import Bm25, Postings, Queries, Shard, build_shard
 from thermotel.llm.texts import Texts
@@ -43,6 +45,15 @@ def test_hits_equal_brute_force_across_shards_waves_and_query_blocks(spark):
         assert_same_hits([(row.doc_id, row.score) for row in own], by_brute_force(texts, query, 5))
 
 
+def test_every_true_hit_is_found_among_the_sample_documents(spark):
+    docs = by_id(read_documents(spark, data_dir("sf0.001")))
+    rows = bm25_top_k(spark, data_dir("sf0.001")).orderBy("rank").collect()
+    for query in (doc for doc in docs if doc.doc_id % 50 == 0):
+        wanted = by_brute_force([doc.text for doc in docs], query.text, 10)
+        hits = [(row.doc_id, row.score) for row in rows if row.query_id == query.doc_id]
+        assert_same_hits(hits, [(docs[place].doc_id, score) for place, score in wanted])
+
+
 def test_blocks_are_skipped_without_changing_the_hits():
     texts = [prose(seed, 10 + seed % 90) for seed in range(1_000)]
     words = Words.of(Texts.of(pa.array(texts)), word_characters())
