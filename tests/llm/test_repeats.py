@@ -14,6 +14,8 @@ from thermotel.llm.dedup.induced_sort import PADDING, suffix_array
 from thermotel.llm.dedup.repeats import find_repeats, remove_repeats
 from thermotel.llm.dedup.workspace import Workspace
 
+REPEATED_WORD = st.builds(list.__mul__, st.lists(st.integers(1, 3), min_size=1, max_size=5), st.integers(1, 9))
+
 
 def by_brute_force(texts, length):
     encoded = [(text or "").encode() for text in texts]
@@ -35,10 +37,10 @@ def padded(symbols):
     return np.array([*symbols, *[0] * (1 + PADDING)], np.uint16)
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.integers(1, 3), min_size=1, max_size=40), st.integers(1, 6), st.integers(1, 60), st.integers(1, 50))
-def test_the_suffix_array_and_its_prefixes_equal_plain_sorting(piece, copies, limit, block):
-    text = [*piece * copies, 0]
+@settings(max_examples=300, deadline=None)
+@given(st.lists(REPEATED_WORD, min_size=1, max_size=8), st.integers(1, 4), st.integers(1, 60), st.integers(1, 200))
+def test_the_suffix_array_and_its_prefixes_equal_plain_sorting(pieces, copies, limit, block):
+    text = [*sum(pieces, []) * copies, 0]
     order, common = suffix_array(padded(text[:-1]), 4, limit, Workspace(memory_bytes=64, block=block))
     assert order.tolist() == sorted(range(len(text)), key=lambda at: text[at:])
     shared = (len(commonprefix([text[a:], text[b:]])) for a, b in zip(order, order[1:]))

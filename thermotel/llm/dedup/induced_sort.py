@@ -19,6 +19,8 @@ from thermotel.llm.dedup.workspace import Workspace
 # A text is followed by this many spare zeros, so that suffixes can be compared this many symbols at a time.
 PADDING = 16
 
+_REPEATS_AT_ONCE = 128
+
 
 def suffix_array(padded: np.ndarray, alphabet: int, limit: int, space: Workspace) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes' positions in order, and how many symbols each shares with the one before, up to ``limit``.
@@ -47,6 +49,8 @@ class _SuffixQueue:
             self.induced_heads[::step][block], self.seed_heads[::step][block] = ends - given - own, ends - given
             size = int(ends[-1])
         self.positions, self.filled = space.zeros(size, level.position_type), space.zeros(size, bool)
+        # A spent suffix's predecessor has been pushed ahead of time. A common prefix above the limit is yet unknown.
+        self.spent = space.zeros(size, bool)
         self.common = None if common_type is None else space.zeros(size, common_type)
 
     def push(self, positions: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,26 +161,46 @@ class _Level:
 
     def _scan(self, queue: _SuffixQueue) -> None:
         """Drain the queue, pushing each suffix's predecessor in the text if it is of the kind being induced."""
-        common = queue.common
+        common, last_sources = queue.common, self.space.zeros(len(queue.induced_heads), np.int64)
         if common is not None:
             self._mark_seams(queue)
-            last_sources = self.space.zeros(len(queue.induced_heads), np.int64)
         for run in queue.pops():
             before = queue.positions[run] - np.int64(1)
-            inducing = ((self.small[before] == queue.descending) & (before >= 0)).nonzero()[0]
+            inducing = ((self.small[before] == queue.descending) & (before >= 0) & ~queue.spent[run]).nonzero()[0]
             order, symbols, slots = queue.push(before[inducing], queue.induced_heads)
-            if common is None:
-                continue
-            if len(seams := (common[run] > self.limit).nonzero()[0]):
-                seams += run.start
-                common[seams] = self.common_prefixes(queue.positions[seams - 1], queue.positions[seams], self.limit)
-            common[slots] = self._carried_prefixes(queue, run.start + inducing[order], symbols, last_sources)
+            if common is not None:
+                if len(unknown := (common[run] > self.limit).nonzero()[0]):
+                    unknown += run.start
+                    common[unknown] = self.common_prefixes(*queue.positions[[unknown - 1, unknown]], self.limit)
+                common[slots] = self._carried_prefixes(queue, run.start + inducing[order], symbols, last_sources)
+            if len(slots) and self._in_long_run(queue.positions[run.stop]):
+                ahead = slots[symbols == self.text[queue.positions[run.stop]]]
+                if len(ahead) and ahead[0] == run.stop:
+                    self._push_repeats(queue, ahead, last_sources)
+
+    def _in_long_run(self, position: int) -> bool:
+        return position > 1 and self.text[position - 2] == self.text[position - 1] == self.text[position]
+
+    def _push_repeats(self, queue: _SuffixQueue, slots: np.ndarray, last_sources: np.ndarray) -> None:
+        """Push at once the repeats of one symbol that precede the suffixes next in line, all of that symbol.
+
+        Each of them would else wait for its successor to be popped, so a run of n would take n steps.
+        """
+        positions = queue.positions[slots]
+        symbol, depth = self.text[positions[0]], min(self.space.block // len(slots) + 1, _REPEATS_AT_ONCE)
+        earlier = positions - np.arange(depth + 1)[:, None]
+        repeats = np.logical_and.accumulate((earlier >= 0) & (self.text.take(earlier, mode="clip") == symbol))
+        sources = (slots[0] - 1 + repeats.cumsum().reshape(repeats.shape))[:-1][repeats[1:]]
+        _, _, added = queue.push(earlier[1:][repeats[1:]], queue.induced_heads)
+        queue.spent[sources], last_sources[symbol] = True, sources[-1] + 1
+        if queue.common is not None:
+            queue.common[added] = self.limit + 1
 
     def _mark_seams(self, queue: _SuffixQueue) -> None:
         """Where a symbol's seeds follow its induced suffixes, no common prefix is carried along.
 
-        The two differ in kind, so they share only repeats of that symbol. Where the seed has any, a value above
-        the limit asks for a comparison once its neighbour is known.
+        The two differ in kind, so they share only repeats of that symbol. Where the seed has any, they are
+        compared once its neighbour is known.
         """
         for block in self.space.blocks(len(queue.induced)):
             both = (queue.induced[block] > 0) & (queue.seeds[block] > 0)

@@ -36,8 +36,8 @@ from thermotel.llm.texts import (
 )
 from thermotel.sources.scratch import materialize, materialize_step, shuffles_released
 
-# Larger shards take longer strides through their queues. One of this size is still sorted in memory.
-SHARD_BYTES = 8 << 20
+# Smaller shards take shorter strides through their queues, and larger ones outgrow the processor's cache.
+SHARD_BYTES = 4 << 20
 # One anchor brings at most this many stretches, about 25 MB, into its shard.
 STRETCHES_PER_ANCHOR = 100_000
 
