@@ -4,6 +4,8 @@ Points have the columns ``x``, ``y`` and ``z``, and their possible neighbours ``
 ``near_z``. A point only meets the cubes within its reach. Where such a cube is crowded it is cut into
 smaller ones, level by level, and the point follows only those that can still hold one of its nearest
 neighbours. So a dense city costs a few more joins instead of a pair for every two of its points.
+
+A cube that very many points look into is salted. It brings only its few parts or neighbours, so its copies are cheap.
 """
 
 import itertools
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotel.functions.columns import total_of
-from thermotel.operators.skew import over_all_tasks
+from thermotel.operators.skew import salted_join
 from thermotel.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
@@ -72,11 +74,12 @@ def nearest_candidates(
         depth = parts.agg(F.max("_level")).first()[0]
         open_cubes = open_cubes.withColumns({"_size": F.lit(0), "_nearest": F.lit(0.0), "_farthest": F.lit(math.inf)})
         for level in range(1, depth + 1):
-            open_cubes = _descend(open_cubes, parts.where(F.col("_level") == level), key, count, slack)
+            # Saved, because the next join reads its left side twice.
+            open_cubes = materialize(_descend(open_cubes, parts.where(F.col("_level") == level), key, count, slack))
 
     members = neighbours.withColumn("_cube", F.explode(F.array(*keys[: depth + 1])))
-    seekers = over_all_tasks(open_cubes.select(*points.columns, "_cube", "_bound"), F.xxhash64(*key))
-    pairs = seekers.join(members, ["_cube", *within])
+    seekers = open_cubes.select(*points.columns, "_cube", "_bound")
+    pairs = salted_join(seekers, members, ["_cube", *within], spread_by=key, all_tasks=True)
     return pairs.where(straight_distance() <= F.col("_bound")).drop("_cube", "_bound")
 
 
@@ -112,7 +115,7 @@ def _descend(open_cubes: DataFrame, parts: DataFrame, key: Sequence[str], count:
     }
     was_cut = F.col("_part").isNotNull()
     refined = (
-        open_cubes.join(parts, "_cube", "left")
+        salted_join(open_cubes, parts, "_cube", "left", spread_by=key)
         .withColumns({name: F.when(was_cut, value).otherwise(F.col(name)) for name, value in of_part.items()})
         .select(*open_cubes.columns)
         .where(F.col("_nearest") <= F.col("_bound"))

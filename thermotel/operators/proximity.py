@@ -160,8 +160,9 @@ def _adjacent_huddles(huddles: DataFrame, max_km: float, within: Sequence[str])
 
 def _touching(undecided: DataFrame, places: DataFrame, max_km: float, crowded: int) -> DataFrame:
     """The undecided pairs of huddles in which some place of the one finds a place of the other in reach."""
-    positions = places.select("huddle", "latitude", "longitude").distinct()
-    seekers = positions.join(undecided, "huddle").select("src", "dst", "other_huddle", "latitude", "longitude")
+    positions = materialize(places.select("huddle", "latitude", "longitude").distinct())
+    seeking = salted_join(positions, undecided, "huddle")
+    seekers = materialize(seeking.select("src", "dst", "other_huddle", "latitude", "longitude"))
     sought = positions.select(
         F.col("huddle").alias("other_huddle"), F.col("latitude").alias("lat"), F.col("longitude").alias("lng")
     ).join(undecided.select("other_huddle"), "other_huddle", "left_semi")

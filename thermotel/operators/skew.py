@@ -37,6 +37,7 @@ def salted_join(
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
+    all_tasks: bool = False,
 ) -> DataFrame:
     """``left.join(right, on, how)`` with the left rows of each heavy key spread over many tasks.
 
@@ -47,12 +48,16 @@ def salted_join(
     The salt is a hash of ``spread_by`` (default: all left columns), so a retried task routes every row as
     before. Exact copies of a row share a salt unless they are :func:`told_apart`; both sides are shuffled
     anew, so Spark can still split those by their bytes.
+
+    With ``all_tasks`` the left rows go :func:`over_all_tasks`, in the one shuffle that the join needs anyway.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied right rows")
     keys = [on] if isinstance(on, str) else list(on)
     counts = left.where(~_keyless(keys)).groupBy(*keys).agg(F.count("*").alias("_work"))
     spread, copied = _salted(left, right, keys, _hot_keys(counts, keys, rows_per_salt, MAX_SALTS), spread_by)
+    if all_tasks:
+        spread = over_all_tasks(spread, *keys, "_salt")
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
