@@ -18,6 +18,7 @@ from thermotel.sources.dataset import Dataset
 from thermotel.sources.partitioned import PartitionedTable, is_among
 from thermotel.stores.catalog import Catalog
 from thermotel.stores.daily import DailyStore
+from thermotel.stores.deliveries import DeliveryLog
 from thermotel.stores.enriched import EnrichedStore
 from thermotel.stores.readings import ReadingStore
 
@@ -190,6 +191,40 @@ def test_a_sending_day_in_parts_counts_each_message_once_even_after_a_failure(sp
     assert_same_rows(name_cells(store.means()), sql("weather_daily_merge"))
 
 
+def test_a_feed_with_too_many_days_is_refused_before_it_is_logged(spark, data, sql, tmp_path):
+    store = DailyStore(spark, str(tmp_path))
+    store.load(data.weather)
+    # Messages made up for the test, each with a year of its own.
+    garbled = spark.range(100_001).selectExpr(
+        "id + 1000000 AS message_id", "TIMESTAMP_NTZ'2024-03-09 12:00:00' AS sent_at", "int(id) AS year"
+    )
+    garbled = garbled.unionByName(data.weather_feed.limit(0), allowMissingColumns=True)
+    with pytest.raises(ValueError, match="different values of year, month, day"):
+        store.add_by_sending_day(garbled)
+    store.add_by_sending_day(data.weather_feed)
+    assert_same_rows(name_cells(store.means()), sql("weather_daily_merge"))
+
+
+def test_the_delivery_log_merges_the_files_of_busy_dates_and_forgets_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("thermotel.stores.deliveries.BATCHES_PER_COMPACTION", 3)
+    schema = "message_id BIGINT, sent_at TIMESTAMP_NTZ"
+    log, busy, quiet = DeliveryLog(spark, str(tmp_path), schema), dt.datetime(2024, 3, 9), dt.datetime(2024, 3, 8)
+
+    def admitted(batch, *messages):
+        return [number for number, _ in rows(log.admit(spark.createDataFrame(messages, schema), batch))]
+
+    assert admitted("first", (0, quiet), (1, busy)) == [0, 1]
+    first_files = data_files(tmp_path)
+    assert admitted("second", (1, busy), (2, busy)) == [2]
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(PartitionedTable, "_overwrite", dies)
+        admitted("third", (3, busy))
+    assert admitted("third", (3, busy)) == [3]
+    assert len(data_files(tmp_path)) == 2 and folders_of(first_files & data_files(tmp_path)) == {"date=20240308"}
+    assert admitted("second", (1, busy), (2, busy)) == [2]
+    assert admitted("fourth", (0, quiet), (1, busy), (3, busy), (4, busy)) == [4]
+
+
 @pytest.fixture
 def enriched(spark, data, tmp_path):
     geocoder = Watched(RecordedService(data.geocoder_responses))

@@ -3,7 +3,8 @@
 The folders stay plain Parquet that any reader can open. A table has one writer at a time.
 """
 
-from collections import defaultdict
+import uuid
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import quote
 
@@ -17,7 +18,10 @@ from thermotel.sources.files import Folder
 # The values of the partition columns, which are integers.
 Partition = tuple[int | None, ...]
 
-_LOADING, _LOADED, _OUTDATED = "_loading", "_loaded", "_outdated"
+# Over 270 years of days. Date parts come unchecked, so the calendar alone doesn't bound their number.
+MAX_PARTITIONS = 100_000
+
+_LOADING, _LOADED, _OUTDATED, _APPENDED = "_loading", "_loaded", "_outdated", "_appended"
 # Enough that two partitions seldom hash together. Spark merges and splits the slots into tasks by their size.
 _SHUFFLE_SLOTS = 1_000
 
@@ -40,6 +44,14 @@ def partition_folders(folder: Folder, columns: Sequence[str]) -> dict[str, Parti
     return {name: tuple(value(segment) for segment in name.split("/")) for name in names}
 
 
+def distinct_partitions(rows: DataFrame, columns: Sequence[str]) -> set[Partition]:
+    """One tuple for each folder that the rows belong in. Too many for a table to hold are an error."""
+    found = rows.select(*columns).distinct().limit(MAX_PARTITIONS + 1).collect()
+    if len(found) > MAX_PARTITIONS:
+        raise ValueError(f"over {MAX_PARTITIONS:,} different values of {', '.join(columns)}; set the bad rows aside")
+    return set(map(tuple, found))
+
+
 def is_among(columns: Sequence[str], values: Collection[Partition]) -> Column:
     """True where the integer columns equal one of the tuples, null matching null. Parquet can skip by it."""
     endings = defaultdict(list)
@@ -79,7 +91,7 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the rows belong in: one tuple per folder, however many rows there are."""
-        return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
+        return distinct_partitions(rows, self.partition_by)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other folder is opened."""
@@ -118,6 +130,20 @@ class PartitionedTable:
             known = self.read(partitions).select(key).join(rows.select(key), key, "left_semi")
             self.create(rows.join(known, key, "left_anti"), mode="append")
 
+    def compact_after(self, appends: int, partitions: Collection[Partition]) -> None:
+        """Count one append to each of ``partitions``, and merge the files of those that have had ``appends``.
+
+        The count is a mark per append in the partition's folder. Any rewrite clears it, and no data file is listed.
+        """
+        found = partition_folders(self.folder, self.partition_by)
+        names = [name for name, partition in found.items() if partition in partitions]
+        for name in names:
+            self.folder.touch(f"{name}/{_APPENDED}-{uuid.uuid4().hex}")
+        marks = self.folder.glob(*(f"{name}/{_APPENDED}-*" for name in names))
+        counts = Counter(mark.rpartition("/")[0] for mark in marks)
+        if due := {found[name] for name, count in counts.items() if count >= appends}:
+            self.update(due, lambda rows: rows)
+
     def replace(self, rows: DataFrame, partitions: Collection[Partition], arranged: bool = False) -> None:
         """Make ``rows`` the content of ``partitions``, emptying those that get none, and touch no other.
 

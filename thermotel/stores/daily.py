@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermotel.operators.weather import TOTALS_SCHEMA, add_totals, daily_totals, means_of_totals
 from thermotel.schemas import DATE, DATE_PARTS
-from thermotel.sources.partitioned import Partition, PartitionedTable, is_among
+from thermotel.sources.partitioned import Partition, PartitionedTable, distinct_partitions, is_among
 from thermotel.stores.deliveries import DeliveryLog
 
 
@@ -38,6 +38,7 @@ class DailyStore:
         A day may come in any number of parts, in any order and more than once: each message counts once.
         """
         self.table.recover()
+        require_storable_days(feed)
         for batch, messages in self._messages.admit_parts(feed, "sent", self.table.has_applied, by_date=True):
             self.add(messages, batch)
 
@@ -49,7 +50,12 @@ class DailyStore:
 
 
 def days_of(readings: DataFrame) -> set[Partition]:
-    return {tuple(day) for day in readings.select(*DATE_PARTS).distinct().collect()}
+    return distinct_partitions(readings, DATE_PARTS)
+
+
+def require_storable_days(feed: DataFrame) -> None:
+    """Refuse a feed with too many days before it is logged. Once in the log, it would fail every later delivery."""
+    days_of(feed)
 
 
 def _months_of(days: Collection[Partition]) -> set[Partition]:

@@ -10,6 +10,9 @@ from thermotel.functions.dates import date_number
 from thermotel.schemas import WEATHER_FEED
 from thermotel.sources.partitioned import Partition, PartitionedTable
 
+# A date's files are merged after this many batches, so a stream of small batches never has to open thousands.
+BATCHES_PER_COMPACTION = 64
+
 
 class DeliveryLog:
     """Every message once, filed under the date of its timestamp, with the batch that first brought it.
@@ -30,6 +33,7 @@ class DeliveryLog:
         dated = rows.withColumn("date", date_number(self.time))
         dates = self.table.partitions_of(dated)
         self.table.append_missing(dated.dropDuplicates([self.key]).withColumn("batch", F.lit(batch)), self.key, dates)
+        self.table.compact_after(BATCHES_PER_COMPACTION, dates)
         return dates
 
     def admit(self, rows: DataFrame, batch: str) -> DataFrame:

@@ -15,7 +15,7 @@ from thermotel.sources.partitioned import Partition, PartitionedTable
 from thermotel.sources.results import NO_DATE, result_table
 from thermotel.sources.scratch import materialize, scratch_scope
 from thermotel.stores.catalog import GeocodedCatalog
-from thermotel.stores.daily import DailyStore, days_of
+from thermotel.stores.daily import DailyStore, days_of, require_storable_days
 from thermotel.stores.deliveries import DeliveryLog
 
 
@@ -50,6 +50,7 @@ class EnrichedStore:
         ``batch`` labels the delivery in the log. A message counts once, under whichever label it comes again.
         """
         self._recover()
+        require_storable_days(feed)
         for name, fresh in self.messages.admit_parts(feed, batch, self.daily.table.has_applied):
             days = days_of(fresh)
             with self._rewriting(days | {NO_DATE}):

@@ -17,11 +17,13 @@ class FeedHealth(StreamJob):
     """Count per hour of ``sent_at``: all deliveries, distinct messages, and the unusable and back-dated ones."""
 
     _COUNTS = ("deliveries", "messages", "unusable", "back_dated")
+    # All that the log needs of a message to count it again when a batch is repeated.
+    _LOGGED = "message_id BIGINT, sent_at TIMESTAMP_NTZ, unusable INT, back_dated INT"
 
     def __init__(self, spark: SparkSession, path: str, timely_days: int = 2):
         super().__init__(spark, path)
         self.timely_days = timely_days
-        self.messages = DeliveryLog(spark, self.folder.path_of("messages"))
+        self.messages = DeliveryLog(spark, self.folder.path_of("messages"), self._LOGGED)
         counts = ", ".join(f"{name} BIGINT" for name in self._COUNTS)
         self.hours = PartitionedTable(
             spark, self.folder.path_of("hours"), f"hour_start TIMESTAMP_NTZ, {counts}, date INT", ["date"]
@@ -31,12 +33,14 @@ class FeedHealth(StreamJob):
         hour = [hour_start("sent_at").alias("hour_start"), date_number("sent_at").alias("date")]
         delay_days = F.datediff(F.col("sent_at").cast("date"), reading_date())
         deliveries = rows.select(*hour, F.lit(1).alias("deliveries"))
-        messages = self.messages.admit(rows, batch).select(
-            *hour,
-            F.lit(1).alias("messages"),
+        judged = rows.select(
+            "message_id",
+            "sent_at",
             F.when(is_usable(), 0).otherwise(1).alias("unusable"),
             F.when(delay_days > self.timely_days, 1).alias("back_dated"),
         )
+        fresh = self.messages.admit(judged, batch)
+        messages = fresh.select(*hour, F.lit(1).alias("messages"), "unusable", "back_dated")
 
         def added(stored: DataFrame) -> DataFrame:
             counted = stored.unionByName(deliveries, allowMissingColumns=True)
