@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotel.functions.columns import settled
-from thermotel.functions.geohash import CELLS
+from thermotel.functions.geohash import CELLS, Grid
 from thermotel.functions.text import squeezed
 from thermotel.operators.components import connected_components
 from thermotel.operators.hotels import placed_hotels
@@ -14,6 +14,8 @@ from thermotel.operators.typos import one_edit_families
 from thermotel.sources.scratch import materialize
 
 _POSITION = ["latitude", "longitude"]
+# 32 tiles of 32,768 cells: large enough that few regions cross a border.
+_FROST_TILES = Grid(1)
 
 
 def _groups(edges: DataFrame) -> DataFrame:
@@ -93,12 +95,13 @@ def frost_regions(daily: DataFrame, hotels: DataFrame) -> DataFrame:
         F.struct(CELLS.shifted("cell", north, east).alias("anchor"), F.lit(is_level).alias("is_level"))
         for north, east, is_level in ((0, 0, True), (-1, 0, True), (0, 0, False), (0, -1, False))
     ]
-    # A day has at most one row per cell of the globe, and keeping it in one task finishes it in one pass.
+    # The edges of a tile and day lie in one task, so the first pass leaves only the links across tile borders.
     edges = (
-        frozen.repartition("reading_date")
-        .select("reading_date", "node", F.inline(F.array(*sides)))
+        frozen.select("reading_date", "node", F.inline(F.array(*sides)))
         .where(F.col("anchor").isNotNull())
-        .groupBy("reading_date", "anchor", "is_level")
+        .withColumn("tile", CELLS.parent("anchor", _FROST_TILES))
+        .repartition("reading_date", "tile")
+        .groupBy("reading_date", "tile", "anchor", "is_level")
         .agg(F.min("node").alias("src"), F.max("node").alias("dst"))
     )
     labelled = frozen.join(connected_components(edges), "node")

@@ -11,6 +11,8 @@ from thermotel.operators.weather import readings_in_cells, site_days, usable_rea
 from thermotel.sources.scratch import materialize
 
 _CELL_DAY = ["cell", "reading_date"]
+# Tiles of 32 by 32 cells, to which a rim of four rings adds about half as many again.
+_SPREAD_TILES = Grid(2)
 
 
 def area_means(cells: DataFrame, daily: DataFrame) -> DataFrame:
@@ -59,38 +61,40 @@ def spread_fill(cells: DataFrame, daily: DataFrame, rings: int = 4) -> DataFrame
 
     In each ``ring`` a cell without a value takes the mean of its neighbours that have one. Only the newest
     ring needs to pass its values on, and only towards cells from which a wanted one is still within reach.
-    Dates don't affect each other and have at most a row per cell, so all rings run within one shuffle.
+    Each tile gets a copy of the means within reach of its wanted cells. Then neither tiles nor dates affect each
+    other, so all rings run within one shuffle, and even a single date is spread over many tasks.
     """
-    # At most one row per cell of the globe, hence fit for a broadcast.
+    # At most a row per cell of each tile and its rim, 1.7 million for four rings, hence fit for a broadcast.
     reach = F.broadcast(_steps_to(cells, rings))
     ring, value = F.col("ring"), F.col("mean_c")
-    known = daily.join(reach, "cell", "left_semi").withColumn("ring", F.lit(0)).repartition("reading_date")
+    known = daily.join(reach.drop("steps"), "cell").withColumn("ring", F.lit(0)).repartition("tile", "reading_date")
     for current in range(1, rings + 1):
         targets = F.when(ring == current - 1, CELLS.around("cell")).otherwise(F.array("cell"))
         is_own = F.col("cell") == F.col("source")
         known = (
             known.withColumn("source", F.col("cell"))
             .withColumn("cell", F.explode(targets))
-            .join(reach, "cell")
+            .join(reach, ["tile", "cell"])
             .where(F.col("steps") <= rings - current)
-            .groupBy(*_CELL_DAY)
+            .groupBy("tile", *_CELL_DAY)
             .agg(
                 F.coalesce(F.max(F.when(is_own, ring)), F.lit(current)).alias("ring"),
                 F.coalesce(F.max(F.when(is_own, value)), F.avg(value)).alias("mean_c"),
             )
         )
-    return known.where(ring > 0)
+    return known.where(ring > 0).drop("tile")
 
 
 def _steps_to(cells: DataFrame, most: int) -> DataFrame:
-    """The cells at most ``most`` steps from a given one, with the fewest ``steps``."""
+    """Per ``tile``: the cells at most ``most`` steps from one of its given cells, with the fewest ``steps``."""
     offsets = F.explode(F.sequence(F.lit(-most), F.lit(most)))
     return (
         cells.select("cell")
         .distinct()
+        .withColumn("tile", CELLS.parent("cell", _SPREAD_TILES))
         .withColumn("north", offsets)
         .withColumn("east", offsets)
-        .groupBy(CELLS.shifted("cell", F.col("north"), F.col("east")).alias("cell"))
+        .groupBy("tile", CELLS.shifted("cell", F.col("north"), F.col("east")).alias("cell"))
         .agg(F.min(F.greatest(F.abs("north"), F.abs("east"))).alias("steps"))
     )
 
