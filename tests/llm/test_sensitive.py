@@ -1,6 +1,7 @@
 """Every address, number and credential here is made up for the tests."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -99,6 +100,39 @@ def test_terms_that_reveal_a_protected_term_are_removed(spark):
     assert [row.text for row in rows] == ["the [REMOVED] is for [REMOVED]", "[REMOVED] and the [REMOVED]", texts[2]]
 
 
+def letters(count):
+    """Made-up letters with a name in the greeting and an address 200 words later."""
+    return [f"To Zorblat. {'the ' * (200 + n)}ann@example.com" for n in range(count)]
+
+
+def test_a_term_reveals_an_entity_from_anywhere_in_the_text(spark):
+    texts = [*letters(50), *(f"To the {prose(seed, 30)}" for seed in range(50))]
+    rows = by_id(sanitize(table(spark, texts)))
+    masked = [text.replace("Zorblat", "[REMOVED]").replace("ann@example.com", "[EMAIL]") for text in texts]
+    assert [row.text for row in rows] == masked
+
+
+@pytest.mark.parametrize("strictness, min_documents, broadcast_bytes", [(1.01, 2, 1 << 20), (1.6, 1, 0)])
+def test_pruning_loses_no_term_against_counting_all_pairs(spark, strictness, min_documents, broadcast_bytes):
+    draw, texts = random.Random(1), []
+    for _ in range(200):
+        person = draw.randrange(40)
+        words = [f"name{person if draw.random() < 0.9 else 0}", *(f"w{draw.randrange(400)}" for _ in range(15))]
+        addresses = [f"p{person}@example.com", f"q{person // 2}@example.com", f"r{person}@example.com"]
+        texts += [" ".join(words + addresses[: draw.choice([0, 1, 3, 3, 3])])] * draw.choice([1, 1, 1, 4])
+    every, distinct = [set(text.split()) for text in texts], [set(text.split()) for text in set(texts)]
+    in_docs, in_texts = (Counter(word for words in sets for word in words) for sets in (every, distinct))
+    pairs = Counter((t, c) for words in distinct for t in words for c in words if "@" in c and "@" not in t)
+    wanted = {}
+    for (term, entity), together in pairs.items():
+        disclosure = 1 - math.log(together / in_texts[term]) / math.log(in_docs[entity] / len(texts))
+        if together >= min_documents and disclosure >= 1 / strictness:
+            wanted[term] = max(disclosure, wanted.get(term, 0))
+    policy = Policy(strictness=strictness, min_documents=min_documents)
+    found = revealing_terms(table(spark, texts), policy, broadcast_bytes=broadcast_bytes)
+    assert wanted and dict(found.collect()) == pytest.approx(wanted)
+
+
 @given(st.text("abcdefg", min_size=8, max_size=60))
 def test_incremental_entropies_equal_recounting(run):
     windows = (Counter(run[at : at + 8]).values() for at in range(len(run) - 7))

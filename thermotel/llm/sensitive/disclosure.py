@@ -14,19 +14,31 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from thermotel.llm.sensitive.identifiers import KINDS, SCREEN, entity_of, find_identifiers
 from thermotel.llm.sensitive.spans import SPANS, Span, screened, spans_and_masked
-from thermotel.llm.texts import Carried, Texts, chunks, numbered, valid_text, with_computed, with_text_replaced
+from thermotel.llm.texts import (
+    Carried,
+    Texts,
+    chunks,
+    numbered,
+    offsets_of,
+    valid_text,
+    with_computed,
+    with_text_replaced,
+)
 from thermotel.llm.words import Words, with_distinct_terms, word_characters
 from thermotel.sources.scratch import materialize
 
 REMOVED = "[REMOVED]"
-# Revealing terms are sent to every task up to this size, and joined to the documents beyond it.
+# Revealing terms and the hashes of copied texts are sent to every task up to this size, and shuffled beyond it.
 BROADCAST_BYTES = 16 << 20
 
-_EVIDENCE = pa.schema([("term", pa.string()), ("entity", pa.string()), ("context", pa.int64()), ("docs", pa.int64())])
+_STRINGS = pa.list_(pa.string())
+_EVIDENCE = pa.schema(
+    [("term", pa.string()), ("texts", pa.int64()), ("entities", _STRINGS), ("terms", _STRINGS), ("docs", pa.int64())]
+)
 
 
 @dataclass(frozen=True)
@@ -34,45 +46,55 @@ class Policy:
     """What to protect besides identifiers, and how hard. All terms are single words in lower case.
 
     At ``strictness`` 1 only a term that never occurs without an entity reveals it; more catches weaker hints. A term
-    goes with an entity within ``context_words`` of it, and must do so in ``min_documents`` to count.
+    goes with an entity anywhere in the same text, and must do so in ``min_documents`` different texts to count.
     """
 
     protected_terms: Sequence[str] = ()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
     strictness: float = 1.01
-    context_words: int = 8
     min_documents: int = 2
 
 
-def revealing_terms(docs: DataFrame, policy: Policy = Policy(), text: str = "text") -> DataFrame:
+def revealing_terms(
+    docs: DataFrame, policy: Policy = Policy(), text: str = "text", broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Each too revealing ``term`` with its ``disclosure``, the largest share of an entity's information it gives.
 
-    ``p(c | t)`` is the number of different contexts that hold both, against the documents with the term that don't.
-    So a page that was copied a thousand times is one piece of evidence.
+    ``p(c | t)`` is the share of the different texts with the term that also hold the entity, however far away. So a
+    page that was copied a thousand times is one piece of evidence, for or against. ``p(c)`` is the share of all
+    documents. Protected words and those inside identifiers are masked in any case, and count on neither side.
     """
     characters = word_characters()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield from _evidence(chunk.column(0), characters, policy)
-
-    found = docs.select(valid_text(text)).mapInArrow(gather, "term STRING, entity STRING, context BIGINT, docs BIGINT")
-    counts = materialize(found.groupBy("term", "entity", "context").agg(F.sum("docs").alias("docs")))
-    has_term, has_entity, size = F.col("term").isNotNull(), F.col("entity").isNotNull(), F.col("docs")
-    total = counts.where(~has_term & ~has_entity).agg(F.sum(size)).first()[0] or 1
-    terms = counts.where(has_term & ~has_entity).select("term", size.alias("term_docs"))
-    entities = counts.where(~has_term & has_entity).select("entity", (size / total).alias("prior"))
+            yield from _evidence(*chunk.columns, characters, policy)
+
+    texts = docs.select(valid_text(text).alias("text"))
+    found = numbered(_distinct_texts(texts, broadcast_bytes).mapInArrow(gather, from_arrow_schema(_EVIDENCE)))
+    holders = found.where(F.col("entities").isNotNull())
+    mentions = holders.select("row", "docs", F.explode("entities").alias("entity"))
+    entities = materialize(_revealable_entities(mentions, texts.count() or 1, policy))
+    most_texts = entities.agg(F.max("most_texts")).first()[0] or 0
+    terms = (
+        found.where(F.col("term").isNotNull())
+        .groupBy("term")
+        .agg(F.sum("texts").alias("term_texts"))
+        .where(F.col("term_texts").between(policy.min_documents, most_texts))
+    )
+    held = mentions.join(entities, "entity")
+    beside = holders.join(held, "row", "left_semi").select("row", F.explode("terms").alias("term"))
     pairs = (
-        counts.where(has_term & has_entity)
-        .groupBy("term", "entity")
-        .agg(F.count("*").alias("contexts"), F.sum(size).alias("together"))
+        beside.join(terms, "term")
+        .join(held, "row")
+        .where(F.col("term_texts") <= F.col("most_texts"))
+        .groupBy("term", "term_texts", "entity", "prior")
+        .agg(F.count("*").alias("together"))
         .where(F.col("together") >= policy.min_documents)
     )
-    posterior = F.col("contexts") / (F.col("contexts") + F.col("term_docs") - F.col("together"))
     # PMI / IC. An entity that every document holds has no information to give away, and yields null.
-    disclosure = 1 - F.try_divide(F.log(posterior), F.log("prior"))
-    counted = pairs.join(terms, "term").join(entities, "entity")
-    strongest = counted.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    disclosure = 1 - F.try_divide(F.log(F.col("together") / F.col("term_texts")), F.log("prior"))
+    strongest = pairs.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
     return strongest.where(F.col("disclosure") >= 1 / policy.strictness)
 
 
@@ -88,7 +110,7 @@ def find_personal_data(
     Spans are ordered by start, then as in ``KINDS``, and a word inside an identifier gets none of its own. An
     identifier is generalised to its kind, as in "[EMAIL]". A null text has no spans and becomes empty.
     """
-    revealing = materialize(revealing_terms(docs, policy, text).select("term"))
+    revealing = materialize(revealing_terms(docs, policy, text, broadcast_bytes).select("term"))
     carried = Carried.of(docs, keep, ("spans", "sanitized"))
     given = docs.select(valid_text(text).alias("text"), *carried.hidden())
     characters, known = word_characters(), pa.array(policy.protected_terms, pa.string())
@@ -147,41 +169,71 @@ class _PlacedWords:
         row = int(self.words.firsts.searchsorted(word, "right")) - 1
         return row, Span("term", int(self.starts[word] - self.origins[row]), int(self.ends[word] - self.origins[row]))
 
-    def around(self, row: int, span: Span, reach: int) -> list[str]:
-        first, end = self.overlapping(row, span)
-        lowest, highest = self.words.firsts[row : row + 2]
-        near = np.r_[max(first - reach, lowest) : first, end : min(end + reach, highest)]
-        return self.words.dictionary.take(self.words.terms[near[self.free[near]]]).to_pylist()
-
 
 def _identifiers(strings: pa.Array) -> dict[int, list[Span]]:
     return {row: list(find_identifiers(strings[row].as_py())) for row in screened(strings, SCREEN)}
 
 
-def _evidence(strings: pa.Array, characters: np.ndarray, policy: Policy) -> Iterator[pa.RecordBatch]:
-    """Counts of documents: per term, per entity, per both with their context, and with neither for all of them."""
+def _distinct_texts(texts: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """Each ``text`` once, with its number of ``docs``. One whose hash is unique has no copy and needs no shuffle."""
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    copied = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    size = F.count("*").alias("docs")
+    if 16 * copied.count() > broadcast_bytes:
+        return texts.groupBy("text").agg(size)
+    single = hashed.join(F.broadcast(copied), "hash", "left_anti").select("text", F.lit(1).cast("long").alias("docs"))
+    return single.unionByName(hashed.join(F.broadcast(copied), "hash", "left_semi").groupBy("text").agg(size))
+
+
+def _evidence(strings: pa.Array, docs: pa.Array, characters: np.ndarray, policy: Policy) -> Iterator[pa.RecordBatch]:
+    """A row per ``term`` with its number of ``texts``, and one per text that has ``entities``, with its ``terms``."""
     identifiers = _identifiers(strings)
     placed = _PlacedWords(strings, characters, identifiers)
     words = placed.words
-    frequencies = np.bincount(words.counts()[1], minlength=len(words.dictionary))
-    nulls = [pa.nulls(len(frequencies), kind) for kind in _EVIDENCE.types[1:3]]
-    yield pa.RecordBatch.from_arrays([words.dictionary, *nulls, frequencies], schema=_EVIDENCE)
+    protected = words.among(pa.array(policy.protected_terms, pa.string()))
+    kept = placed.free & ~protected
+    firsts = offsets_of(kept)[words.firsts]
+    rows, terms, _ = Words(words.dictionary, words.terms[kept], words.starts[kept], words.ends[kept], firsts).counts()
+    yield _evidence_rows(term=words.dictionary, texts=np.bincount(terms, minlength=len(words.dictionary)))
 
-    mentions = []
+    entities = defaultdict(set)
     for row, spans in identifiers.items():
         whole_text = strings[row].as_py()
-        mentions += ((row, span, entity_of(span, whole_text)) for span in spans)
-    for word in np.flatnonzero(words.among(pa.array(policy.protected_terms, pa.string()))):
-        mentions.append((*placed.span(word), f"term:{words.dictionary[words.terms[word]].as_py()}"))
-    contexts: dict[tuple[int, str | None, str], int | None] = {}
-    for row, span, entity in mentions:
-        near = placed.around(row, span, policy.context_words)
-        context = xxh64_intdigest(" ".join(near).encode()) >> 1
-        contexts[row, None, entity] = None
-        for term in near:
-            contexts.setdefault((row, term, entity), context)
-    rows = [(None, None, None, len(strings)), *((*key[1:], context, 1) for key, context in contexts.items())]
-    yield pa.RecordBatch.from_arrays(list(map(list, zip(*rows))), schema=_EVIDENCE)
+        for span in spans:
+            entities[row].add(entity_of(span, whole_text))
+    for word in np.flatnonzero(protected):
+        entities[placed.span(word)[0]].add(f"term:{words.dictionary[words.terms[word]].as_py()}")
+    if entities:
+        holders = sorted(entities)
+        own = np.isin(rows, holders)
+        offsets = np.append(rows[own].searchsorted(holders), own.sum()).astype(np.int32)
+        yield _evidence_rows(
+            entities=[sorted(entities[row]) for row in holders],
+            terms=pa.ListArray.from_arrays(offsets, words.dictionary.take(terms[own])),
+            docs=docs.take(holders),
+        )
+
+
+def _evidence_rows(**columns: Sequence) -> pa.RecordBatch:
+    size = len(next(iter(columns.values())))
+    filled = [columns[own.name] if own.name in columns else pa.nulls(size, own.type) for own in _EVIDENCE]
+    return pa.RecordBatch.from_arrays(filled, schema=_EVIDENCE)
+
+
+def _revealable_entities(mentions: DataFrame, total: int, policy: Policy) -> DataFrame:
+    """Each ``entity`` in enough texts, with its ``prior`` and the ``most_texts`` that a term revealing it can be in.
+
+    The threshold asks for ``p(c | t) >= p(c) ** (1 - 1 / strictness)``, and a term shares at most all of the entity's
+    texts. Entities in the very same texts, told by a 128-bit digest, are revealed by the same terms. So one stands
+    for them all, and a list of addresses doesn't pair each of its words with each address.
+    """
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "row")) for seed in range(2))).alias("digest")
+    prior = (F.sum("docs") / total).alias("prior")
+    counted = mentions.groupBy("entity").agg(F.count("*").alias("texts"), prior, digest)
+    supported = counted.where(F.col("texts") >= policy.min_documents)
+    distinct = supported.groupBy("texts", "prior", "digest").agg(F.min("entity").alias("entity"))
+    most_texts = F.ceil(F.col("texts") / F.pow("prior", 1 - 1 / policy.strictness))
+    return distinct.select("entity", "prior", most_texts.alias("most_texts"))
 
 
 def _with_own_terms(given: DataFrame, revealing: DataFrame) -> DataFrame:
