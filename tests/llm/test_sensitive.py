@@ -133,6 +133,20 @@ def test_pruning_loses_no_term_against_counting_all_pairs(spark, strictness, min
     assert wanted and dict(found.collect()) == pytest.approx(wanted)
 
 
+def test_the_default_policy_finds_a_planted_term_and_takes_no_support_from_copies(spark):
+    planted = [f"The Zorblat{' and' * n} of ann@example.com is in." for n in range(2)]
+    copies = ["The quux of bob@example.com is in."] * 30
+    texts = [*planted, *copies, *(prose(seed, 60) for seed in range(64))]
+    assert dict(revealing_terms(table(spark, texts)).collect()) == {"zorblat": 1.0}
+
+
+def test_copies_of_a_text_without_the_entity_count_once_against_a_term(spark):
+    planted = [f"The Zorblat of ann@example.com is{' in' * n}." for n in range(60)]
+    texts = [*planted, *["The Zorblat is in."] * 30, *(f"The {n} of it is in." for n in range(910))]
+    found = dict(revealing_terms(table(spark, texts)).collect())
+    assert found == pytest.approx({"zorblat": 1 - math.log(60 / 61) / math.log(60 / 1_000)})
+
+
 @given(st.text("abcdefg", min_size=8, max_size=60))
 def test_incremental_entropies_equal_recounting(run):
     windows = (Counter(run[at : at + 8]).values() for at in range(len(run) - 7))
