@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -171,3 +172,34 @@ def test_entropy_finds_keys_without_a_known_form_and_spares_allowed_strings(spar
     assert [row.redacted for row in (rows[0], rows[3], rows[-2])] == ["é [SECRET].", "[SECRET]'", ""]
     own_list = [*credentials.ALLOW_LIST, f"^{key}$"]
     assert find_secrets(table(spark, [key]), allow_list=own_list).first().spans == []
+
+
+@pytest.mark.parametrize(
+    "alphabet",
+    [
+        string.ascii_lowercase + string.digits,
+        string.ascii_uppercase + string.digits,
+        string.ascii_uppercase + "234567",
+        string.ascii_letters + string.digits,
+        string.digits + "ABCDEF",
+    ],
+)
+def test_entropy_finds_short_keys_and_keys_of_small_alphabets(spark, alphabet):
+    # The keys are made up by a seeded generator.
+    draw, lengths = random.Random(1), (16, 20, 23, 24, 32)
+    keys = ["".join(draw.choices(alphabet, k=length)) for length in lengths for _ in range(400)]
+    rows = find_secrets(table(spark, [f"use {key} here" for key in keys])).collect()
+    found = Counter(len(keys[row.doc_id]) for row in rows if row.redacted == "use [SECRET] here")
+    assert all(found[length] >= 360 for length in lengths) and found[32] >= 392, found
+
+
+def test_a_key_is_reported_once_and_words_and_parts_of_allowed_strings_not_at_all(spark):
+    # Both keys are made up.
+    varied, plain = "q8zr2lmx0vtb7kcw4ynp9hsd", "k3j9x2k7m3q9w5x8j2m6z4k1"
+    spared = f"sha256-{plain} example_{plain} donaudampfschifffahrt2024 UNCOPYRIGHTABLEWORDS internationalization"
+    rows = by_id(find_secrets(table(spark, [varied, plain, spared])))
+    assert [[tuple(span) for span in row.spans] for row in rows] == [
+        [("entropy_base64", 0, 24)],
+        [("entropy_lower", 0, 24)],
+        [],
+    ]

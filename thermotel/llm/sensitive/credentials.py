@@ -2,7 +2,8 @@
 
 A candidate is a run of the characters of one class. A window slides over it, and the run is reported if the
 Shannon entropy of some window reaches the class's threshold. So a random key is found even inside a long dull
-string, whose entropy as a whole would hide it.
+string, whose entropy as a whole would hide it. A run shorter than the window is scored as a whole, against a
+threshold that shrinks with the most entropy that its length allows.
 """
 
 import math
@@ -34,16 +35,28 @@ class CharacterClass:
     mixed: str
     window: int
     min_bits: float
+    # Shorter strings seldom repeat a character, random or not, so their entropy can't tell a key from a name.
+    min_length: int = 16
 
     @property
     def run(self) -> str:
-        return f"[{self.characters}]{{{self.window},}}"
+        return f"[{self.characters}]{{{min(self.min_length, self.window)},}}"
+
+    def looks_random(self, run: str) -> bool:
+        window = min(self.window, len(run))
+        threshold = self.min_bits * (math.log(window, self.window) if window < self.window else 1)
+        return any(bits >= threshold - 1e-9 for bits in window_entropies(run, window))
 
 
 # Over 24 characters, random hex has about 3.4 bits each and random Base64 about 4.2; long words stay below 3.8.
+# Base32 and one case with digits have about 4.0. Their thresholds are within reach of words, so these classes ask
+# for a digit between letters.
 CLASSES = (
     CharacterClass("entropy_hex", "0-9A-Fa-f", r"[0-9][A-Fa-f]|[A-Fa-f][0-9]", 24, 3.0),
     CharacterClass("entropy_base64", "A-Za-z0-9+/_=-", r"[0-9][G-Zg-z]|[G-Zg-z][0-9]|(?:[a-z]{1,2}[A-Z]+){4}", 24, 4.0),
+    CharacterClass("entropy_base32", "A-Z2-7", r"[A-Z][2-7]+[A-Z]", 24, 3.5),
+    CharacterClass("entropy_upper", "A-Z0-9", r"[A-Z][0-9]+[A-Z]", 24, 3.6),
+    CharacterClass("entropy_lower", "a-z0-9", r"[a-z][0-9]+[a-z]", 24, 3.6),
 )
 # Random-looking strings that are public: UUIDs, integrity hashes, placeholders and spelled-out alphabets.
 ALLOW_LIST = (
@@ -71,7 +84,7 @@ def find_secrets(
     allowed = [re.compile(pattern, re.I) for pattern in allow_list]
 
     def spans_of(whole_text: str) -> list[Span]:
-        return [*known_forms(whole_text), *(span for own in classes for span in random_runs(whole_text, own, allowed))]
+        return [*known_forms(whole_text), *random_runs(whole_text, classes, allowed)]
 
     def compute(strings: pa.Array) -> list:
         found = {row: spans_of(strings[row].as_py()) for row in screened(strings, screen)}
@@ -87,12 +100,19 @@ def known_forms(text: str) -> Iterator[Span]:
     yield from (Span("hex", *match.span()) for match in _HEX.finditer(text))
 
 
-def random_runs(text: str, own: CharacterClass, allowed: Sequence[re.Pattern]) -> Iterator[Span]:
-    for match in re.finditer(own.run, text):
-        run = match[0]
-        if re.search(own.mixed, run) and not any(pattern.search(run) for pattern in allowed):
-            if any(bits >= own.min_bits - 1e-9 for bits in window_entropies(run, own.window)):
-                yield Span(own.kind, *match.span())
+def random_runs(text: str, classes: Sequence[CharacterClass], allowed: Sequence[re.Pattern]) -> Iterator[Span]:
+    """The random runs of each class in turn, but for those within what an earlier class has reported or allowed."""
+    settled = bytearray(len(text))
+    for own in classes:
+        for match in re.finditer(own.run, text):
+            run, (start, end) = match[0], match.span()
+            if settled.find(0, start, end) < 0:
+                continue
+            if not any(pattern.search(run) for pattern in allowed):
+                if not (re.search(own.mixed, run) and own.looks_random(run)):
+                    continue
+                yield Span(own.kind, start, end)
+            settled[start:end] = b"\1" * len(run)
 
 
 def window_entropies(run: str, window: int) -> Iterator[float]:
