@@ -1,5 +1,6 @@
 """Stand-ins for a geocoding service."""
 
+import fcntl
 import io
 import json
 import os
@@ -13,8 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermotel.geocoding.client import Candidate, Reply
 from thermotel.geocoding.lookup import Geocoder
-from thermotel.geocoding.service import Candidate, Reply
 from thermotel.geocoding.web import KEY_VARIABLE
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,7 +51,9 @@ class ScriptedClient:
             case "silent":
                 return None
             case "hangs":
-                time.sleep(3 * timeout)
+                time.sleep(3_600)
+            case "exits":
+                os._exit(1)
             case "expires":
                 raise TimeoutError
             case "crashes":
@@ -73,6 +76,24 @@ class ScriptedClient:
         pass
 
 
+class LimitedService(ScriptedClient):
+    """Refuses a request while ``slots`` others are open. As with a socket, the system frees a dead process's slot."""
+
+    def __init__(self, log_folder: str, slot_folder: str, slots: int):
+        super().__init__(log_folder)
+        self.slots = [Path(slot_folder, str(slot)) for slot in range(slots)]
+
+    def lookup(self, query: str, timeout: float) -> Reply | None:
+        for path in self.slots * 20:
+            with path.open("w") as slot:
+                try:
+                    fcntl.flock(slot, fcntl.LOCK_EX | fcntl.LOCK_NB)
+                except BlockingIOError:
+                    continue
+                return super().lookup(query, timeout)
+        return Reply(429)
+
+
 @dataclass
 class FakeOpener:
     """Answers every request with one JSON body, at ``seconds_per_byte``, or raises one error."""

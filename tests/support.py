@@ -99,3 +99,11 @@ def data_files(folder: str | Path) -> set[str]:
 
 def folders_of(files: Iterable[str]) -> set[str]:
     return {str(Path(file).parent) for file in files}
+
+
+def scanned_tables(frame: DataFrame) -> list[str]:
+    """The last part of the path of each file scan in the optimized plan, once per scan."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    paths = (scan.relation().location().rootPaths() for scan in scans if scan.nodeName() == "LogicalRelation")
+    return [own.head().getName() for own in paths]

@@ -1,6 +1,7 @@
 import io
 import logging
 import re
+from collections import Counter
 from dataclasses import replace
 from functools import partial
 from urllib.error import HTTPError, URLError
@@ -8,19 +9,23 @@ from urllib.parse import parse_qs, urlsplit
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.fakes import FakeOpener, ScriptedClient, Watched, always_at, with_key
-from tests.support import in_order, rows
+from tests.fakes import FakeOpener, LimitedService, ScriptedClient, Watched, always_at, with_key
+from tests.support import in_order, rows, scanned_tables
 from thermotel import schemas
 from thermotel.geocoding import web
 from thermotel.geocoding.addresses import with_address_query
 from thermotel.geocoding.cache import CachedGeocoder
+from thermotel.geocoding.client import Candidate, Reply
 from thermotel.geocoding.lookup import Geocoding
-from thermotel.geocoding.service import Candidate, LiveService, RecordedService, Reply, warn_about_failures
+from thermotel.geocoding.service import LiveService, RecordedService, warn_about_failures
 from thermotel.operators.hotels import repaired_hotels
+from thermotel.plans.enrichment import hotels_prepared
 from thermotel.plans.geocoding import geocode_live_service
 from thermotel.sources.countries import iso_countries
 from thermotel.sources.dataset import Dataset
+from thermotel.sources.scratch import in_portions
 
 
 def queries(spark, *texts):
@@ -68,6 +73,7 @@ def test_no_failure_of_a_live_lookup_fails_the_job_or_is_retried(spark, tmp_path
         "hangs": "timeout",
         "expires": "timeout",
         "crashes": "error",
+        "exits": "error",
         "refused": "error",
         "nonsense": "error",
         "empty": "empty",
@@ -91,13 +97,59 @@ def test_live_lookups_keep_to_the_number_of_clients_and_the_rate(spark, tmp_path
         assert times[-1] - times[0] >= 0.09 * (len(times) - 1)
 
 
-@pytest.mark.parametrize(("patience", "sent"), [(60, 4), (0, 1)])
-def test_a_call_that_overruns_its_timeout_still_counts_against_the_limit(spark, tmp_path, patience, sent):
-    service = LiveService(partial(ScriptedClient, str(tmp_path)), max_concurrent=1, timeout=0.2, patience=patience)
-    assert {row.outcome for row in service(queries(spark, *(f"hangs {n}" for n in range(4)))).collect()} == {"timeout"}
-    starts = sorted(float(log.read_text().split()[0]) for log in tmp_path.iterdir())
-    assert all(later - earlier >= 0.6 for earlier, later in zip(starts, starts[1:]))
-    assert len(starts) == sent
+def sent(log_folder):
+    return sorted(line.split(" ", 1)[1] for log in log_folder.iterdir() for line in log.read_text().splitlines())
+
+
+@pytest.mark.parametrize("max_concurrent", [1, 3])
+def test_a_call_that_never_returns_costs_only_its_own_address(spark, tmp_path_factory, max_concurrent):
+    logs, slots, store = (tmp_path_factory.mktemp(name) for name in ("logs", "slots", "store"))
+    service = LiveService(partial(LimitedService, str(logs), str(slots), max_concurrent), max_concurrent, timeout=2)
+    cache = CachedGeocoder(spark, str(store), service, keep_failures=True)
+    wanted = {"hangs": "timeout"} | {f"found {n}": "ok" for n in range(999)}
+    for _ in range(2):
+        assert dict(cache(queries(spark, *wanted)).select("address_query", "outcome").collect()) == wanted
+    assert sent(logs) == sorted(wanted)
+
+
+def test_a_call_that_overruns_its_timeout_is_over_before_the_next_starts(spark, tmp_path_factory):
+    logs, slots = tmp_path_factory.mktemp("logs"), tmp_path_factory.mktemp("slots")
+    service = LiveService(partial(LimitedService, str(logs), str(slots), 1), max_concurrent=1, timeout=0.3)
+    texts = [f"hangs {n}" for n in range(4)]
+    assert [row.outcome for row in service(queries(spark, *texts)).collect()] == ["timeout"] * 4
+    assert sent(logs) == texts
+
+
+def test_a_client_that_cannot_be_opened_fails_the_job_and_nothing_is_cached(spark, tmp_path):
+    cache = CachedGeocoder(spark, str(tmp_path), LiveService(partial(int, "no client")), keep_failures=True)
+    with pytest.raises(Exception, match="could not be opened: ValueError"):
+        cache(queries(spark, "found"))
+    assert cache.entries().isEmpty()
+
+
+def test_without_queries_no_client_is_opened(spark):
+    assert LiveService(partial(int, "no client"))(queries(spark)).collect() == []
+
+
+def test_each_portion_reads_only_its_own_rows_and_can_be_cut_evenly_again(spark):
+    portions = list(in_portions(spark.range(4_000), "id", 1_000))
+    assert sorted(row.id for portion in portions for row in portion.collect()) == list(range(4_000))
+    for portion in portions:
+        assert 900 < spark.read.parquet(*portion.inputFiles()).count() < 1_100
+    assert all(portion.count() < 350 for portion in in_portions(portions[0], "id", 280))
+
+
+def test_preparing_hotels_scans_the_responses_once_and_the_hotels_once_per_branch(spark, odd_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *arguments, **options):
+        plans.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    plans.append(hotels_prepared(spark, odd_dir))
+    scans = Counter(table for plan in plans for table in scanned_tables(plan))
+    assert (scans["geocoder_responses.parquet"], scans["hotels.parquet"]) == (1, 2)
 
 
 def test_no_task_has_more_than_a_portion_of_lookups_to_lose(spark, tmp_path):

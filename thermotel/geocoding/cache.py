@@ -1,6 +1,5 @@
 """A store of geocoder answers, so that no address is paid for twice."""
 
-import math
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from thermotel.geocoding.lookup import ANSWERS, Geocoder
 from thermotel.geocoding.service import LiveService
 from thermotel.sources.files import Folder
 from thermotel.sources.partitioned import empty_table
-from thermotel.sources.scratch import materialize
+from thermotel.sources.scratch import in_portions, materialize
 
 _SCHEMA = f"{ANSWERS}, source STRING"
 LIVE_LOOKUPS_PER_COMMIT = 100_000
@@ -57,12 +56,9 @@ class CachedGeocoder:
 
     def fill(self, queries: DataFrame) -> DataFrame:
         """Look up and store those of the distinct queries that have no entry. Returns the answers not stored."""
-        missing = materialize(self._missing(queries))
-        commits = math.ceil(missing.count() / self.lookups_per_commit)
         worth_keeping = F.lit(self.keep_failures) | F.ifnull(is_valid_position("lat", "lng"), F.lit(False))
         unstored = empty_table(self.folder.spark, ANSWERS)
-        for commit in range(commits):
-            asked = missing.where(F.pmod(F.xxhash64("address_query"), commits) == commit)
+        for asked in in_portions(self._missing(queries), "address_query", self.lookups_per_commit):
             answers = materialize(self.geocoder(asked).select(*unstored.columns))
             self._append(answers.where(worth_keeping), "service")
             unstored = unstored.union(answers.where(~worth_keeping))

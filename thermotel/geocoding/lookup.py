@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from thermotel.geocoding.addresses import distinct_queries, with_address_query
 from thermotel.operators.skew import salted_join
+from thermotel.sources.scratch import materialize
 
 # A geocoder takes distinct, non-null ``address_query`` rows and returns one answer for each.
 # Its ``outcome`` says how the lookup ended; ``lat`` and ``lng`` are null where none was found.
@@ -33,6 +34,7 @@ class Geocoding:
 
     def locate(self, hotels: DataFrame) -> DataFrame:
         """Add each row's query and its answer's ``outcome``, ``lat`` and ``lng``; all null without a query."""
-        addressed = with_address_query(hotels, self.countries)
+        # Saved, because the rows are needed for the queries, to find the common ones, and for the join.
+        addressed = materialize(with_address_query(hotels, self.countries))
         answers = self.geocoder(distinct_queries(addressed)).select("address_query", "outcome", "lat", "lng")
         return salted_join(addressed, answers, "address_query", "left", spread_by=hotels.columns)

@@ -5,15 +5,10 @@ one that fails logs a warning on its executor and never fails the job.
 """
 
 import logging
-import math
-import time
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import Future
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from threading import Thread
-from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,9 +17,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from thermotel.functions.columns import first_label
+from thermotel.geocoding.client import Candidate, Client, GuardedClient, Reply
 from thermotel.geocoding.lookup import ANSWERS
 from thermotel.schemas import GEOCODER_RESPONSES
-from thermotel.sources.scratch import materialize, scratch_folder
+from thermotel.sources.scratch import in_portions, materialize, scratch_folder, scratch_scope
+
+__all__ = ["Candidate", "Client", "LiveService", "RecordedService", "Reply", "is_success", "judge_replies"]
 
 log = logging.getLogger(__name__)
 
@@ -32,33 +30,6 @@ TIMEOUT_SECONDS = 5.0
 HTTP_OK = 200
 
 
-@dataclass(frozen=True)
-class Candidate:
-    """One place that the service suggests. It may lack a position."""
-
-    lat: float | None
-    lng: float | None
-    formatted: str | None = None
-    confidence: int | None = None
-
-
-@dataclass(frozen=True)
-class Reply:
-    """The service's status and its candidates, best first."""
-
-    status: int
-    candidates: Sequence[Candidate] = ()
-
-
-class Client(Protocol):
-    """A connection to the service. Each task opens its own and makes one lookup at a time."""
-
-    def lookup(self, query: str, timeout: float) -> Reply | None:
-        """The reply, or None if the service has nothing to say. It may raise any exception."""
-
-    def close(self) -> None: ...
-
-
 def is_success(timeout: float = TIMEOUT_SECONDS) -> Column:
     """The reply came in time and wasn't a refusal."""
     return (F.col("status") == HTTP_OK) & (F.col("latency_ms") <= timeout * 1000)
@@ -95,8 +66,8 @@ def warn_about_failures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _answers(replies: DataFrame, timeout: float) -> DataFrame:
-    """Only the failures pass through Python, to be logged."""
-    judged = judge_replies(replies, timeout).select("address_query", "outcome", "lat", "lng")
+    """Saved now, so that no later plan looks them up again. Only the failures pass through Python, to be logged."""
+    judged = materialize(judge_replies(replies, timeout).select("address_query", "outcome", "lat", "lng"))
     found = F.col("outcome") == "ok"
     return judged.where(found).unionByName(judged.where(~found).mapInArrow(warn_about_failures, ANSWERS))
 
@@ -122,8 +93,7 @@ class LiveService:
     The queries are dealt to ``max_concurrent`` tasks that each ask one at a time, which limits the load on
     the service however large the cluster is. ``requests_per_second`` is a limit on all of them together.
 
-    A call that overruns its timeout counts against the limit until it ends. The next query waits ``patience``
-    timeouts for that, and then times out unsent.
+    Every query is sent. A call that hangs or crashes is ended at its timeout and costs only its own address.
     """
 
     open_client: Callable[[], Client]
@@ -131,111 +101,28 @@ class LiveService:
     requests_per_second: float | None = None
     timeout: float = TIMEOUT_SECONDS
     lookups_per_task: int = 1_000
-    patience: float = 60
 
     def replies(self, queries: DataFrame) -> DataFrame:
         """The raw replies, saved in portions. A retried task pays again for about ``lookups_per_task`` at most."""
         schema = StructType.fromDDL(GEOCODER_RESPONSES)
         arrow_schema = to_arrow_schema(schema)
         pause = self.max_concurrent / self.requests_per_second if self.requests_per_second else 0.0
-        connect = partial(_Connection, self.open_client, self.timeout, pause, self.patience * self.timeout)
+        connect = partial(GuardedClient, self.open_client, self.timeout, pause)
 
         def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            connection = connect()
-            try:
+            with closing(connect()) as client:
                 for batch in batches:
-                    rows = [connection.ask(query) for query in batch["address_query"].to_pylist()]
+                    rows = [client.ask(query) for query in batch["address_query"].to_pylist()]
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-            finally:
-                connection.close()
-                connection.is_free()
-
-        spark, texts = queries.sparkSession, materialize(queries.select("address_query"))
-        portions = max(math.ceil(texts.count() / (self.max_concurrent * self.lookups_per_task)), 1)
-        path = scratch_folder(spark, "replies").path_of("data")
-        for portion in range(portions):
-            asked = texts.where(F.pmod(F.crc32("address_query"), portions) == portion)
-            dealt = asked.repartition(self.max_concurrent, "address_query")
-            dealt.mapInArrow(ask_all, schema).write.mode("append").parquet(path)
+
+        spark = queries.sparkSession
+        path = scratch_folder(spark, "replies").path
+        with scratch_scope():
+            texts = queries.select("address_query")
+            for asked in in_portions(texts, "address_query", self.max_concurrent * self.lookups_per_task):
+                dealt = asked.repartition(self.max_concurrent, "address_query")
+                dealt.mapInArrow(ask_all, schema).write.mode("append").parquet(path)
         return spark.read.schema(schema).parquet(path)
 
     def __call__(self, queries: DataFrame) -> DataFrame:
         return _answers(self.replies(queries), self.timeout)
-
-
-class _Connection:
-    """One task's client, held to the timeout and the request rate whether or not it minds them itself."""
-
-    def __init__(self, open_client: Callable[[], Client], timeout: float, pause: float, max_wait: float):
-        self._open_client, self._timeout, self._pause, self._max_wait = open_client, timeout, pause, max_wait
-        self._caller: Thread | None = None
-        self._client: Client | None = None
-        self._next_turn = time.monotonic()
-
-    def ask(self, query: str) -> dict:
-        """A row of the responses table. A client that can't even be opened does fail the job."""
-        row = {"address_query": query}
-        timed_out = {**row, "latency_ms": int(self._timeout * 1000) + 1}
-        if not self.is_free():
-            return timed_out
-        self._client = self._client or self._open_client()
-        time.sleep(max(0.0, self._next_turn - time.monotonic()))
-        started = time.monotonic()
-        self._next_turn = started + self._pause
-        try:
-            fields = self._within_timeout(query)
-        except TimeoutError:
-            # The abandoned call may still be using the client, so the next lookup gets a new one.
-            self.close()
-            return timed_out
-        except Exception as error:
-            # Only the type is logged: the message of an HTTP error can hold the URL, and with it the key.
-            log.warning("geocoding client raised %s for %r", type(error).__name__, query)
-            fields = {}
-        if fields is None:
-            return row
-        return {**row, **fields, "latency_ms": int(min(time.monotonic() - started, self._timeout) * 1000)}
-
-    def is_free(self) -> bool:
-        """Wait for an abandoned call to end. One that outlasts a whole wait is not waited for again."""
-        if self._caller is not None and self._caller.is_alive():
-            self._caller.join(max(0.0, self._next_turn + self._timeout + self._max_wait - time.monotonic()))
-        return self._caller is None or not self._caller.is_alive()
-
-    def close(self) -> None:
-        client, self._client = self._client, None
-        if client is not None:
-            with suppress(Exception):
-                client.close()
-
-    def _within_timeout(self, query: str) -> dict | None:
-        outcome: Future = Future()
-        client = self._client
-
-        def call() -> None:
-            try:
-                reply = client.lookup(query, self._timeout)
-                outcome.set_result(None if reply is None else _reply_fields(reply))
-            except Exception as error:
-                outcome.set_exception(error)
-
-        self._caller = Thread(target=call, daemon=True)
-        self._caller.start()
-        self._caller.join(self._timeout)
-        if not outcome.done():
-            raise TimeoutError
-        return outcome.result()
-
-
-def _reply_fields(reply: Reply) -> dict:
-    """Values are converted here, so that a nonsensical reply fails its own lookup and not the whole batch."""
-
-    def result(candidate: Candidate) -> dict:
-        lat, lng = (None if value is None else float(value) for value in (candidate.lat, candidate.lng))
-        return {
-            "formatted": pa.scalar(candidate.formatted, pa.string()).as_py(),
-            "confidence": pa.scalar(candidate.confidence, pa.int32()).as_py(),
-            "geometry": None if lat is None and lng is None else {"lat": lat, "lng": lng},
-        }
-
-    return {"status": pa.scalar(reply.status, pa.int32()).as_py(), "results": [result(c) for c in reply.candidates]}

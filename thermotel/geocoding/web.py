@@ -18,7 +18,8 @@ from urllib.request import OpenerDirector, build_opener
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermotel.geocoding.service import Candidate, LiveService, Reply
+from thermotel.geocoding.client import Candidate, Reply
+from thermotel.geocoding.service import LiveService
 
 URL_VARIABLE = "GEOCODER_URL"
 KEY_VARIABLE = "GEOCODER_KEY"

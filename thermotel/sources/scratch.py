@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermotel.sources.files import Folder, TemporaryFolder
 
@@ -70,6 +71,24 @@ def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], compres
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def in_portions(rows: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
+    """The rows in portions of about ``size``, by the hash of their distinct ``key``. An empty table has none.
+
+    Each portion is saved in a folder of its own, so working through all of them reads every row once.
+    """
+    saved = materialize(rows)
+    count = -(-saved.count() // size)
+    if count < 2:
+        yield from [saved] * count
+        return
+    folder = scratch_folder(rows.sparkSession, "portions")
+    # The size is part of the hash, so that a portion which is cut again spreads evenly.
+    numbered = saved.withColumn("portion", F.pmod(F.xxhash64(key, F.lit(size)), F.lit(count)))
+    numbered.hint("rebalance", "portion").write.mode("append").partitionBy("portion").parquet(folder.path)
+    for name in folder.glob("portion=*"):
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path_of(name))
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each action's shuffle files when it ends, and not at some later garbage collection.
