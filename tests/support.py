@@ -10,7 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from thermotel.plans.definitions import sql_for
 
@@ -32,6 +34,13 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def small_table(spark: SparkSession, tuples: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows that are handed over through Arrow, so that reading them starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    content = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in tuples], to_arrow_schema(fields))
+    return spark.createDataFrame(content, fields)
+
+
 def open_duckdb(folder: str) -> duckdb.DuckDBPyConnection:
     """The folder's tables, loaded whole: filtering on Parquet statistics would overlook NaN."""
     connection = duckdb.connect()

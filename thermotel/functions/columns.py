@@ -30,3 +30,8 @@ def first_label(cases: Iterable[tuple[Column, str]], otherwise: str | None = Non
 def settled(value: ColumnOrName) -> Column:
     """Round to 6 decimals before comparing with a limit, so the order of summation can't tip the result."""
     return F.round(as_column(value), 6)
+
+
+def nulls_last(*columns: str) -> Column:
+    """A key that orders rows by these columns in turn, with null after every value."""
+    return F.struct(*(key for name in columns for key in (F.col(name).isNull(), F.col(name))))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from thermotel.functions.readings import rejection_reason
 from thermotel.operators.hotel_quality import judge_lines
-from thermotel.sources.files import Folder
+from thermotel.sources.files import refuse_existing
 from thermotel.sources.weather import write_weather
 
 
 def quarantine_hotel_lines(lines: DataFrame, hotels_path: str, quarantine_path: str) -> DataFrame:
     """Write the good ``raw_line`` values as a typed hotel table; return the rejected lines as written."""
-    _refuse_existing(lines, hotels_path, quarantine_path)
+    refuse_existing(lines.sparkSession, hotels_path, quarantine_path)
     judged = judge_lines(lines)
     judged.where(F.col("reason").isNull()).select("hotel.*").write.parquet(hotels_path)
     return _set_aside(judged.drop("hotel"), quarantine_path)
@@ -22,18 +22,12 @@ def quarantine_hotel_lines(lines: DataFrame, hotels_path: str, quarantine_path:
 
 def quarantine_weather(weather: DataFrame, weather_path: str, quarantine_path: str) -> DataFrame:
     """Write the good readings by date; return the rejected ones as written."""
-    _refuse_existing(weather, weather_path, quarantine_path)
+    refuse_existing(weather.sparkSession, weather_path, quarantine_path)
     judged = weather.withColumn("reason", rejection_reason())
     write_weather(judged.where(F.col("reason").isNull()).drop("reason"), weather_path)
     return _set_aside(judged, quarantine_path)
 
 
-def _refuse_existing(rows: DataFrame, *paths: str) -> None:
-    for path in paths:
-        if Folder(rows.sparkSession, path).exists():
-            raise FileExistsError(f"{path} exists already")
-
-
 def _set_aside(judged: DataFrame, path: str) -> DataFrame:
     judged.where(F.col("reason").isNotNull()).write.parquet(path)
     return judged.sparkSession.read.schema(judged.schema).parquet(path)

@@ -15,7 +15,7 @@ from thermotel.operators.skew import told_apart
 from thermotel.operators.weather import daily_weather
 from thermotel.schemas import DATE_PARTS
 from thermotel.sources.files import Folder
-from thermotel.sources.partitioned import Partition, is_among
+from thermotel.sources.partitioned import Partition, in_date_order, is_among
 from thermotel.sources.results import NO_DATE, result_table
 
 COMPLETE = "_SUCCESS"
@@ -55,7 +55,7 @@ def run_resumable(
 
     every_day = result.partitions_of(daily) | {NO_DATE}
     finished = {tuple(day) for note in progress.glob("finished/*.json") for day in progress.read_json(note)}
-    unfinished = sorted(every_day - finished, key=lambda day: [(part is None, part) for part in day])
+    unfinished = in_date_order(every_day - finished)
     planned = unfinished[: max(1, int(share * len(every_day)))]
     for start in range(0, len(planned), days_per_step):
         days = planned[start : start + days_per_step]

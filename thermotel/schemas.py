@@ -1,7 +1,8 @@
 """Schemas of the input tables, as DDL. Every column is nullable."""
 
 HOTEL_TEXT_COLUMNS = ("name", "country", "city", "address")
-HOTEL_COLUMNS = ("id", *HOTEL_TEXT_COLUMNS, "latitude", "longitude")
+HOTEL_FIELDS = (*HOTEL_TEXT_COLUMNS, "latitude", "longitude")
+HOTEL_COLUMNS = ("id", *HOTEL_FIELDS)
 DATE_PARTS = ("year", "month", "day")
 READING_COLUMNS = ("lat", "lng", "avg_tmpr_f", "avg_tmpr_c", *DATE_PARTS)
 

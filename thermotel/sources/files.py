@@ -80,3 +80,10 @@ class TemporaryFolder(Folder):
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._hadoop_path(self.path))
+
+
+def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Fail before any work is done if one of a job's targets is there already."""
+    for path in paths:
+        if Folder(spark, path).exists():
+            raise FileExistsError(f"{path} exists already")

@@ -3,9 +3,10 @@
 The folders stay plain Parquet that any reader can open. A table has one writer at a time.
 """
 
+import logging
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermotel.schemas import DATE_PARTS
-from thermotel.sources.files import Folder
+from thermotel.sources.files import Folder, TemporaryFolder
+
+log = logging.getLogger(__name__)
 
 # The values of the partition columns, which are integers.
 Partition = tuple[int | None, ...]
@@ -25,6 +28,9 @@ _LOADING, _LOADED, _OUTDATED, _APPENDED = "_loading", "_loaded", "_outdated", "_
 # Enough that two partitions seldom hash together. Spark merges and splits the slots into tasks by their size.
 _SHUFFLE_SLOTS = 1_000
 
+# The updates that this run has saved and not yet put in place, by path. Only these are its own to remove.
+_own_updates: dict[str, TemporaryFolder] = {}
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer can see through: joins and unions with it fall away."""
@@ -52,6 +58,11 @@ def distinct_partitions(rows: DataFrame, columns: Sequence[str]) -> set[Partitio
     return set(map(tuple, found))
 
 
+def in_date_order(partitions: Iterable[Partition]) -> list[Partition]:
+    """Sorted, with null parts last."""
+    return sorted(partitions, key=lambda partition: [(part is None, part) for part in partition])
+
+
 def is_among(columns: Sequence[str], values: Collection[Partition]) -> Column:
     """True where the integer columns equal one of the tuples, null matching null. Parquet can skip by it."""
     endings = defaultdict(list)
@@ -169,19 +180,16 @@ class PartitionedTable:
         self.recover()
         if not partitions or (batch is not None and self.has_applied(batch)):
             return
-        rows = self._for_writing(change(self.read(partitions)), arranged=False)
-        pending = self.folder.temporary("_pending")
-        try:
-            rows.write.parquet(pending.path_of("rows"))
-        except Exception:
-            pending.remove()
-            raise
-        pending.write_json("plan.json", {"partitions": list(partitions), "batch": batch})
-        self._publish(pending)
-        pending.remove()
+        self._swap_in(self._for_writing(change(self.read(partitions)), arranged=False), list(partitions), batch=batch)
+
+    def merge_files(self, files: Mapping[Partition, int]) -> None:
+        """Rewrite each partition as at most that many files of equal size. A stop is handled as in :meth:`update`."""
+        self.recover()
+        if files:
+            self._swap_in(self.read(files), list(files), files=list(files.values()))
 
     def recover(self) -> None:
-        """Finish an update that was cut short. Its saved rows stay behind, marked as published."""
+        """Finish an update that was cut short. The rows that an earlier run saved stay behind, marked as published."""
         for plan in self.folder.glob("_pending-*/plan.json"):
             pending = Folder(self.spark, self.folder.path_of(plan.partition("/")[0]))
             if not pending.has("published"):
@@ -190,13 +198,44 @@ class PartitionedTable:
     def has_applied(self, batch: str) -> bool:
         return self.folder.has(self._batch_marker(batch))
 
+    def _swap_in(
+        self, rows: DataFrame, partitions: list[Partition], batch: str | None = None, files: list[int] | None = None
+    ) -> None:
+        pending = self.folder.temporary("_pending")
+        try:
+            rows.write.parquet(pending.path_of("rows"))
+        except Exception:
+            pending.remove()
+            raise
+        _own_updates[pending.path] = pending
+        plan = {"partitions": partitions, "batch": batch, "files": files, "schema": self.schema.jsonValue()}
+        pending.write_json("plan.json", plan)
+        self._publish(pending)
+
     def _publish(self, pending: Folder) -> None:
         plan = pending.read_json("plan.json")
-        rows = self.spark.read.schema(self.schema).parquet(pending.path_of("rows"))
-        self._overwrite(rows, {tuple(partition) for partition in plan["partitions"]})
+        partitions = [tuple(partition) for partition in plan["partitions"]]
+        schema = StructType.fromJson(plan["schema"]) if "schema" in plan else self.schema
+        rows = self.spark.read.schema(schema).parquet(pending.path_of("rows"))
+        if plan.get("files"):
+            rows = self._one_task_per_file(rows, dict(zip(partitions, plan["files"])))
+        self._overwrite(rows, set(partitions))
         if plan["batch"] is not None:
             self.folder.touch(self._batch_marker(plan["batch"]))
         pending.touch("published")
+        if own := _own_updates.pop(pending.path, None):
+            own.remove()
+        else:
+            log.warning("finished the update of an earlier run; %s is no longer needed", pending.path)
+
+    def _one_task_per_file(self, saved: DataFrame, files: Mapping[Partition, int]) -> DataFrame:
+        """Rows are dealt by their place in the saved files, which spreads even copies and holds for a retried task."""
+        columns = [f"try_cast({column} AS INT)" for column in self.partition_by]
+        place, choices, tasks = F.xxhash64("_metadata.file_name", "_metadata.row_index"), [], 0
+        for partition, count in files.items():
+            choices.append(F.when(is_among(columns, [partition]), tasks + F.pmod(place, F.lit(count))))
+            tasks += count
+        return saved.repartitionById(tasks, F.coalesce(*choices).cast("int"))
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         # A dynamic overwrite skips the folders that it has no rows for. They are the ones that keep their mark.
@@ -222,7 +261,7 @@ class PartitionedTable:
         return self._conform(rows) if arranged else clustered(self._conform(rows), self.partition_by)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
+        return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema))
 
     @staticmethod
     def _batch_marker(batch: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from thermotel.functions.dates import reading_date
 from thermotel.schemas import DATE_PARTS, READING_COLUMNS, WEATHER
 from thermotel.sources.files import Folder
-from thermotel.sources.partitioned import Partition, clustered, empty_table, partition_folders
+from thermotel.sources.partitioned import Partition, PartitionedTable, clustered, empty_table, partition_folders
 
 _FOLDER_DIGITS = {"year": 4, "month": 2, "day": 2}
 
@@ -48,6 +48,9 @@ def read_weather_period(spark: SparkSession, path: str, first: dt.date, last: dt
 
 def write_weather(readings: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Lay readings out as ``year=2024/month=01/day=05``; a null part gets the default folder name."""
+    if mode == "append":
+        # A compaction that was cut short would otherwise be finished later, over the appended files.
+        PartitionedTable(readings.sparkSession, path, WEATHER).recover()
     padded = {part: _zero_padded(F.col(part).cast("int"), digits) for part, digits in _FOLDER_DIGITS.items()}
     clustered(readings, DATE_PARTS).withColumns(padded).write.mode(mode).partitionBy(*DATE_PARTS).parquet(path)
 

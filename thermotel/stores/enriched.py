@@ -1,6 +1,6 @@
 """A stored enrichment result that follows late readings and hotel changes without being rebuilt."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,8 @@ from thermotel.geocoding.lookup import Geocoding
 from thermotel.operators.cells import in_cells
 from thermotel.operators.enrichment import attach_weather, attach_weather_by_date, without_weather
 from thermotel.operators.weather import readings_in_cells
-from thermotel.schemas import HOTEL_COLUMNS
-from thermotel.sources.partitioned import Partition, PartitionedTable
+from thermotel.schemas import DATE_PARTS, HOTEL_COLUMNS
+from thermotel.sources.partitioned import Partition, PartitionedTable, in_date_order, is_among
 from thermotel.sources.results import NO_DATE, result_table
 from thermotel.sources.scratch import materialize, scratch_scope
 from thermotel.stores.catalog import GeocodedCatalog
@@ -19,6 +19,10 @@ from thermotel.stores.daily import DailyStore, days_of, require_storable_days
 from thermotel.stores.deliveries import DeliveryLog
 
 
+class UpdateStopped(Exception):
+    """An update has written the share of its partitions that it was allowed, and must be repeated."""
+
+
 class EnrichedStore:
     """The result under ``result/``, and beside it the small tables that it is made of.
 
@@ -26,7 +30,8 @@ class EnrichedStore:
     repeated lookup. Without ``keep_unmatched``, hotels that have no weather have no row.
 
     Partitions of the result are overwritten in place, after a note of which they are. If a run dies before it
-    has withdrawn its note, the next update of either kind first derives those partitions anew.
+    has withdrawn its note, the next update of either kind first derives those partitions anew. An update with a
+    ``share`` below 1 ends the same way on purpose, with :class:`UpdateStopped`, after that part of its partitions.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep_unmatched: bool = True):
@@ -44,7 +49,7 @@ class EnrichedStore:
             self.daily.load(weather)
         self.result.initialize(lambda: self._rows(self.daily.means(), self.keep_unmatched), arranged=True)
 
-    def add_readings(self, feed: DataFrame, batch: str) -> None:
+    def add_readings(self, feed: DataFrame, batch: str, share: float = 1.0) -> None:
         """Count in the messages that are new, and rewrite only the days that they touch.
 
         ``batch`` labels the delivery in the log. A message counts once, under whichever label it comes again.
@@ -57,9 +62,9 @@ class EnrichedStore:
                 self.daily.add(fresh, name)
                 if self.keep_unmatched and self._gives_a_hotel_its_first_reading(fresh):
                     days.add(NO_DATE)
-                self.result.replace(self._rows_of(days), days, arranged=True)
+                self._replace(days, self._rows_of, share, arranged=True)
 
-    def apply_hotel_changes(self, changes: DataFrame, geocoding: Geocoding) -> None:
+    def apply_hotel_changes(self, changes: DataFrame, geocoding: Geocoding, share: float = 1.0) -> None:
         """Replace or delete the rows of the ids whose change wins, in the partitions that hold or gain such rows.
 
         Other hotels' rows are carried over as they are. A replayed or outdated change rewrites nothing.
@@ -75,10 +80,23 @@ class EnrichedStore:
             rows = attach_weather(hotels, in_cells(self.daily.means(), hotels), self.keep_unmatched)
             outdated = self.result.read().join(changed, "id", "left_semi")
             days = self.result.partitions_of(outdated.unionByName(rows))
+
+            def changed_rows(some: set[Partition]) -> DataFrame:
+                others = self.result.read(some).join(changed, "id", "left_anti")
+                return others.unionByName(rows.where(is_among(DATE_PARTS, some)))
+
             with self._rewriting(days):
-                self.result.replace(self.result.read(days).join(changed, "id", "left_anti").unionByName(rows), days)
+                self._replace(days, changed_rows, share)
             self._shown_changes.create(unshown, mode="append", arranged=True)
 
+    def _replace(
+        self, days: set[Partition], rows_of: Callable[[set[Partition]], DataFrame], share: float, arranged: bool = False
+    ) -> None:
+        allowed = set(in_date_order(days)[: max(1, int(share * len(days)))])
+        self.result.replace(rows_of(allowed), allowed, arranged)
+        if allowed != days:
+            raise UpdateStopped(f"{len(allowed)} of {len(days)} partitions are written")
+
     @contextmanager
     def _rewriting(self, days: Collection[Partition]) -> Iterator[None]:
         note = self.result.folder.temporary("_rewriting")
