@@ -53,6 +53,24 @@ def with_totals_before(
     return rows.join(offsets, [*keys, "_bucket"]).withColumns(sums).drop("_bucket", *(f"_{name}" for name in totals))
 
 
+def with_adjacent(
+    rows: DataFrame, keys: Sequence[str], order: str, bucket: Column, name: str, value: Column, following: bool = False
+) -> DataFrame:
+    """Add as ``name`` the ``value`` of the key's previous row in ``order``, or of the ``following`` one; else null.
+
+    ``order`` must have no ties within a key, and ``bucket`` is as in :func:`with_totals_before`.
+    """
+    shifted, outermost = (F.lead, F.min_by) if following else (F.lag, F.max_by)
+    rows = rows.withColumns({"_bucket": bucket, "_own": F.struct(value.alias("value"))})
+    borders = (
+        rows.groupBy(*keys, "_bucket")
+        .agg(outermost("_own", F.struct(order)).alias("_own"))
+        .select(*keys, "_bucket", shifted("_own").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_across"))
+    )
+    adjacent = F.coalesce(shifted("_own").over(Window.partitionBy(*keys, "_bucket").orderBy(order)), "_across")
+    return rows.join(borders, [*keys, "_bucket"]).withColumn(name, adjacent["value"]).drop("_bucket", "_own", "_across")
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
