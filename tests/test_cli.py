@@ -1,8 +1,11 @@
+import shutil
+
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import assert_same_rows, expected, open_duckdb, rows
 from thermotel import cli
+from thermotel.schemas import HOTEL_COLUMNS
 from thermotel.sources.dataset import Dataset
 from thermotel.sources.hotel_csv import write_hotel_lines
 from thermotel.sources.results import result_table
@@ -52,3 +55,19 @@ def test_a_stream_and_a_query(spark, odd_dir, stops, tmp_path):
     assert_same_rows(hours, expected(open_duckdb(odd_dir), "stream_feed_health"))
     cli.main(["query", "hotels_located", "--tables", odd_dir, "--output", f"{tmp_path}/located"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/located"), expected(open_duckdb(odd_dir), "hotels_located"))
+
+
+def test_a_store_is_loaded_updated_compared_exported_and_compacted(spark, odd_dir, inputs, stops, tmp_path):
+    geocoder, store = ["--responses", f"{odd_dir}/geocoder_responses.parquet"], ["--store", f"{tmp_path}/store"]
+    result, old = f"{tmp_path}/store/result", f"{tmp_path}/old"
+    cli.main(["store-load", *inputs, *geocoder, *store])
+    shutil.copytree(result, old)
+    Dataset(spark, odd_dir).weather_feed.where("month = 2").write.parquet(f"{tmp_path}/inbox/weather_feed/first")
+    cli.main(["nightly", "--inbox", f"{tmp_path}/inbox", *geocoder, *store])
+    cli.main(["compact", "--weather", result])
+    cli.main(["diff", "--old", old, "--new", result, "--output", f"{tmp_path}/diff"])
+    changed = spark.read.parquet(f"{tmp_path}/diff").select("month", "day", "change").distinct()
+    assert rows(changed) == [(2, 29, "weather"), (2, 30, "weather")]
+    cli.main(["export", "--result", result, "--output", f"{tmp_path}/export"])
+    hotels = result_table(spark, result).read().select(*HOTEL_COLUMNS).distinct()
+    assert spark.read.text(f"{tmp_path}/export").count() == hotels.count()

@@ -15,13 +15,20 @@ from thermotel.geocoding.gazetteer import FuzzyGazetteer, Gazetteer
 from thermotel.geocoding.lookup import Geocoder, Geocoding
 from thermotel.geocoding.service import LiveService, RecordedService
 from thermotel.geocoding.web import KEY_VARIABLE, web_service
+from thermotel.jobs.compaction import TARGET_FILE_BYTES, compact
 from thermotel.jobs.enrichment import run_enrichment, run_period
+from thermotel.jobs.geojson import export_geojson
+from thermotel.jobs.master import write_master_catalog
+from thermotel.jobs.nightly import NightlyLoad
 from thermotel.jobs.quarantine import quarantine_hotel_lines, quarantine_weather
 from thermotel.jobs.resumable import run_resumable
+from thermotel.operators.history import catalog_history
+from thermotel.operators.run_diff import run_diff
 from thermotel.plans import all_queries
 from thermotel.session import own_session
 from thermotel.sources.countries import iso_countries
 from thermotel.sources.hotel_csv import read_hotel_lines, read_hotels_csv
+from thermotel.sources.results import read_result
 from thermotel.sources.weather import read_weather
 from thermotel.stores.enriched import EnrichedStore
 from thermotel.streaming import hotels as hotel_streams
@@ -80,6 +87,36 @@ def _store_changes(spark: SparkSession, given: Arguments) -> None:
     EnrichedStore(spark, given.store).apply_hotel_changes(changes, _geocoding(spark, given))
 
 
+def _nightly(spark: SparkSession, given: Arguments) -> None:
+    applied = NightlyLoad(spark, given.store, given.inbox, _geocoding(spark, given)).run()
+    log.info("%d deliveries were applied", len(applied))
+
+
+def _compact(spark: SparkSession, given: Arguments) -> None:
+    rewritten = compact(spark, given.weather, given.target_mib << 20, share=given.share)
+    log.info("%d partitions were rewritten", len(rewritten))
+
+
+def _diff(spark: SparkSession, given: Arguments) -> None:
+    run_diff(read_result(spark, given.old), read_result(spark, given.new)).write.parquet(given.output)
+    changes = dict(spark.read.parquet(given.output).groupBy("change").count().collect())
+    log.info("changed hotel-days: %s", changes or "none")
+
+
+def _export(spark: SparkSession, given: Arguments) -> None:
+    export_geojson(spark, given.result, given.output)
+
+
+def _history(spark: SparkSession, given: Arguments) -> None:
+    changes = spark.read.schema(schemas.HOTEL_CHANGES).parquet(given.changes)
+    catalog_history(read_hotels_csv(spark, given.hotels), changes).write.parquet(given.output)
+
+
+def _master(spark: SparkSession, given: Arguments) -> None:
+    hotels = read_hotels_csv(spark, given.hotels)
+    write_master_catalog(hotels, given.output, given.ids, given.quarantine, _geocoding(spark, given))
+
+
 def _check_hotels(spark: SparkSession, given: Arguments) -> None:
     rejected = quarantine_hotel_lines(read_hotel_lines(spark, given.hotels), given.output, given.quarantine)
     log.info("%d lines were set aside", rejected.count())
@@ -145,6 +182,11 @@ _PATHS = {
     "output": "where to write the result",
     "quarantine": "where to write the rejected rows",
     "store": "the folder that holds the stored tables",
+    "inbox": "the folder in which hotel_changes/<name> and weather_feed/<name> arrive",
+    "result": "a written result",
+    "old": "the published result",
+    "new": "the result that is to replace it",
+    "ids": "where to write each id with its master id",
     "tables": "a folder of <table>.parquet",
 }
 
@@ -176,6 +218,15 @@ def _parser() -> argparse.ArgumentParser:
     readings = command(commands, "store-readings", _store_readings, "add late readings to it", "feed store")
     readings.add_argument("--batch", required=True, help="names this delivery; reuse it only to repeat a failed run")
     command(commands, "store-changes", _store_changes, "apply hotel changes to it", "changes store", True)
+    command(commands, "nightly", _nightly, "apply all new deliveries of both kinds to it", "inbox store", True)
+
+    merge = command(commands, "compact", _compact, "merge the small files in date folders", "weather")
+    merge.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES >> 20, help="the size of file to aim for")
+    merge.add_argument("--share", type=float, default=1.0, help="stop after this part of the crowded partitions")
+    command(commands, "diff", _diff, "list the hotel-days that differ between two results", "old new output")
+    command(commands, "export", _export, "write a result as GeoJSON, one feature per line", "result output")
+    command(commands, "history", _history, "write every version of every hotel", "hotels changes output")
+    command(commands, "master", _master, "write one record per real hotel", "hotels output ids quarantine", True)
 
     command(commands, "check-hotels", _check_hotels, "load valid hotel lines", "hotels output quarantine")
     command(commands, "check-weather", _check_weather, "load valid readings", "weather output quarantine")

@@ -5,13 +5,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotel.jobs.enrichment import run_enrichment, run_period, write_enrichment
+from thermotel.jobs.geojson import export_geojson, read_geojson
 from thermotel.jobs.quarantine import quarantine_hotel_lines, quarantine_weather
 from thermotel.jobs.resumable import run_resumable
+from thermotel.operators.history import final_catalog
+from thermotel.operators.run_diff import run_diff
 from thermotel.plans.common import recorded_geocoding
+from thermotel.schemas import READING_COLUMNS
 from thermotel.sources.dataset import Dataset
 from thermotel.sources.files import Folder
 from thermotel.sources.hotel_csv import read_hotels_csv, write_hotel_lines
-from thermotel.sources.results import partition_manifest, result_table
+from thermotel.sources.results import partition_manifest, read_result, result_table
 from thermotel.sources.scratch import scratch_folder
 from thermotel.sources.weather import days_of, read_weather, read_weather_period, write_weather
 
@@ -70,6 +74,22 @@ def hotel_weather_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return result_table(spark, output).read()
 
 
+def hotel_weather_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotel-days that appear, vanish or change between the written result and one with all changes and readings."""
+    data, newer = Dataset(spark, data_dir), scratch_folder(spark, "result").path_of("result")
+    delivered = data.weather_feed.dropDuplicates(["message_id"]).select(*READING_COLUMNS)
+    hotels, weather = final_catalog(data.hotels, data.hotel_changes), data.weather.unionByName(delivered)
+    write_enrichment(hotels, weather, newer, recorded_geocoding(data))
+    return run_diff(read_result(spark, _written_result(data)), read_result(spark, newer))
+
+
+def hotel_weather_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written result exported as one GeoJSON feature per hotel, and read back entry by entry."""
+    export = scratch_folder(spark, "export").path_of("features")
+    export_geojson(spark, _written_result(Dataset(spark, data_dir)), export)
+    return read_geojson(spark, export)
+
+
 def hotel_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good hotel lines as a typed table, and return the others with the reason for each."""
     data, work = Dataset(spark, data_dir), scratch_folder(spark, "lines")

@@ -1,16 +1,24 @@
 """Stored tables built from the base tables, brought up to date from the logs, and read back."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from thermotel.geocoding.cache import CachedGeocoder
+from thermotel.jobs import compaction
+from thermotel.jobs.nightly import CHANGES, FEED, NightlyLoad
+from thermotel.operators import history
 from thermotel.operators.cells import name_cells
 from thermotel.operators.hotels import needs_geocoding
 from thermotel.plans.common import recorded_geocoding
+from thermotel.schemas import READING_COLUMNS
 from thermotel.sources.dataset import Dataset, in_arrival_order
-from thermotel.sources.scratch import scratch_folder
+from thermotel.sources.scratch import materialize, scratch_folder
+from thermotel.sources.weather import read_weather, write_weather
 from thermotel.stores.catalog import Catalog
 from thermotel.stores.daily import DailyStore
-from thermotel.stores.enriched import EnrichedStore
+from thermotel.stores.deliveries import DeliveryLog
+from thermotel.stores.enriched import EnrichedStore, UpdateStopped
 from thermotel.stores.readings import ReadingStore
 
 CHANGE_BATCHES = 2
@@ -32,6 +40,24 @@ def hotel_weather_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame
     return store.result.read()
 
 
+def hotel_weather_nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored result after two nights of hotel changes and readings, one update of which stops half-way."""
+    data, work = Dataset(spark, data_dir), scratch_folder(spark, "nightly")
+    nightly = NightlyLoad(spark, work.path_of("store"), work.path_of("inbox"), recorded_geocoding(data))
+    nightly.store.load(data.hotels, nightly.geocoding, data.weather)
+    for table, recorded in ((CHANGES, data.hotel_changes), (FEED, data.weather_feed)):
+        for night, delivered in enumerate(in_arrival_order(recorded, 2)):
+            delivered.write.parquet(nightly.inbox.path_of(f"{table}/night-{night}"))
+
+    first_changes, first_readings, second_changes, _ = nightly.pending()
+    nightly.apply(first_changes)
+    with suppress(UpdateStopped):
+        nightly.apply(first_readings, share=0.5)
+    nightly.apply(second_changes)
+    nightly.run()
+    return nightly.store.result.read()
+
+
 def hotel_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog after merging the change log batch by batch, in its order of arrival."""
     data = Dataset(spark, data_dir)
@@ -42,6 +68,26 @@ def hotel_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.hotels()
 
 
+def hotel_catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every hotel, with the time span in which it held."""
+    data = Dataset(spark, data_dir)
+    return history.catalog_history(data.hotels, data.hotel_changes)
+
+
+def weather_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's rows and files, after the feed was appended day by day and the store compacted in two runs."""
+    data, work = Dataset(spark, data_dir), scratch_folder(spark, "compaction")
+    store, messages = work.path_of("weather"), DeliveryLog(spark, work.path_of("messages"))
+    write_weather(data.weather, store)
+    for sending_day in sorted(messages.record(data.weather_feed, "feed")):
+        write_weather(messages.read({sending_day}).select(*READING_COLUMNS), store, mode="append")
+
+    before = materialize(compaction.file_inventory(spark, store))
+    compaction.compact(spark, store, share=0.5)
+    compaction.compact(spark, store)
+    return compaction.compaction_report(read_weather(spark, store), before, compaction.file_inventory(spark, store))
+
+
 def weather_revisions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings after each site's latest message for a day has superseded what was there."""
     data = Dataset(spark, data_dir)

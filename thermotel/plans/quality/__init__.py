@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermotel.jobs.master import write_master_catalog
 from thermotel.operators import clusters, coverage, hotel_quality, weather_quality
 from thermotel.operators.cells import name_cells
 from thermotel.operators.weather import daily_means
 from thermotel.plans.common import geocoded_hotels, recorded_geocoding
 from thermotel.sources.dataset import Dataset
+from thermotel.sources.scratch import scratch_folder
 
 
 def hotel_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,13 @@ def hotel_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.duplicate_groups(Dataset(spark, data_dir).hotels)
 
 
+def hotel_master_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One geocoded record per real hotel, with the number of ids and rows that it stands for."""
+    data, work = Dataset(spark, data_dir), scratch_folder(spark, "master")
+    paths = map(work.path_of, ("catalog", "ids", "quarantine"))
+    return write_master_catalog(data.hotels, *paths, recorded_geocoding(data))
+
+
 def hotel_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many days each hotel has a usable temperature, and why some have none."""
     data = Dataset(spark, data_dir)
