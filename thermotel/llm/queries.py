@@ -14,6 +14,7 @@ from thermotel.llm.search.index import build_index, search
 from thermotel.llm.sensitive import credentials, identifiers
 from thermotel.llm.sensitive.disclosure import find_personal_data
 from thermotel.llm.sensitive.spans import as_text, of_kinds
+from thermotel.llm.tokens.best_fit import pack_best_fit
 from thermotel.llm.tokens.bpe import count_tokens, round_trip
 from thermotel.llm.tokens.packing import pack
 from thermotel.llm.tokens.vocabulary import load_vocabulary
@@ -44,6 +45,11 @@ def boundary_records(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in few sequences of 2,048 tokens, with a checksum of its ids. Only long ones are cut."""
+    return pack_best_fit(read_documents(spark, folder), load_vocabulary(TOKENIZER_FILE)).drop("ids")
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it is over the limit of 512 tokens."""
     counts = count_tokens(read_documents(spark, folder), load_vocabulary(TOKENIZER_FILE), keep=["doc_id"])
