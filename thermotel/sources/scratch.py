@@ -71,6 +71,13 @@ def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], compres
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, column: str, compression: str | None = None) -> DataFrame:
+    """:func:`materialize` into a folder for each value of ``column``, so that a filter on it opens no other."""
+    path = scratch_folder(rows.sparkSession, "rows").path_of("data")
+    rows.write.parquet(path, partitionBy=column, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def in_portions(rows: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
     """The rows in portions of about ``size``, by the hash of their distinct ``key``. An empty table has none.
 
