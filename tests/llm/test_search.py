@@ -38,6 +38,7 @@ def test_hits_equal_brute_force_across_shards_waves_and_query_blocks(spark):
     texts += [prose(7, 12), prose(300, 20_000)] + [prose(7, 12)] * 25
     asked = [None, "", "unheard", "ÉTÉ été", "the", *texts[3::20], prose(7, 12), texts[154]]
     index = build_index(table(spark, texts), shard_docs=9)
+    assert index.shards.select("wave").distinct().count() > 1
     rows = search(index, table(spark, asked), k=5, key="doc_id", block_bytes=60_000).orderBy("rank").collect()
     for query_id, query in enumerate(asked):
         own = [row for row in rows if row.query_id == query_id]
@@ -54,17 +55,30 @@ def test_every_true_hit_is_found_among_the_sample_documents(spark):
         assert_same_hits(hits, [(docs[place].doc_id, score) for place, score in wanted])
 
 
-def test_blocks_are_skipped_without_changing_the_hits():
+@pytest.mark.parametrize(("query", "most_read"), [("the ba kilo", 1 / 3), ("the", 1), (prose(5_000, 300), 1)])
+def test_postings_are_skipped_without_changing_the_hits(query, most_read):
     texts = [prose(seed, 10 + seed % 90) for seed in range(1_000)]
-    words = Words.of(Texts.of(pa.array(texts)), word_characters())
+    words, asked = (Words.of(Texts.of(pa.array(own)), word_characters()) for own in (texts, [query]))
     row = pa.RecordBatch.from_pydict(build_shard(pa.array(range(1_000)), [Postings.of(words)]))
-    scoring = Bm25(1_000, len(words.terms) / 1_000)
-    shard = Shard(row, scoring, block_docs=16, long_lists=30)
-    terms = np.array([shard.terms.to_pylist().index(term) for term in ("the", "ba", "kilo")])
-    weights = scoring.weights(shard.frequencies)
-    [(_, keys, scores)] = shard.search(Queries(shard.terms, weights, terms, np.array([0, 3])), np.zeros(1), 3)
-    assert_same_hits(list(zip(keys.to_pylist(), scores)), by_brute_force(texts, "the ba kilo", 3))
-    assert shard.blocks_scored < len(shard.blocks) / 3
+    scoring, wanted = Bm25(1_000, len(words.terms) / 1_000), by_brute_force(texts, query, 3)
+    frequencies = dict(zip(row["terms"][0].as_py(), row["frequencies"][0].as_py()))
+    weights = scoring.weights(np.array([frequencies.get(term, 0) for term in asked.dictionary.to_pylist()]))
+    queries = Queries(asked.dictionary, weights, np.arange(len(weights)), np.array([0, len(weights)]))
+    for floor in (0.0, wanted[-1][1] - 1e-3):
+        shard = Shard(row, scoring, queries, block_docs=16)
+        _, keys, scores = shard.search(np.array([floor]), 3)
+        assert_same_hits(list(zip(keys.to_pylist(), scores)), wanted)
+    assert shard.postings_read < most_read * shard.postings_asked
+
+
+def test_no_query_passes_through_the_driver(spark, monkeypatch):
+    docs, collected = table(spark, [prose(seed, 30) for seed in range(200)]).repartition(20), []
+    collect = type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda frame: collected.append(collect(frame)) or collected[-1])
+    monkeypatch.delattr(type(docs), "toArrow")
+    hits = search(build_index(docs, shard_docs=4), docs, k=2, key="doc_id")
+    assert sum(map(len, collected)) < 10
+    assert [row.doc_id for row in hits.where("rank = 1").orderBy("query_id").collect()] == list(range(200))
 
 
 def test_repeated_and_null_ids_are_rows_like_any_other(spark):

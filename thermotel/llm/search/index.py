@@ -1,32 +1,40 @@
 """A sharded inverted index of all documents, and exact BM25 top-k search in it.
 
 Each task indexes the documents that it reads, so no text or posting is shuffled. Only document frequencies are,
-to make the scores of all shards comparable. Queries go to the shards in blocks of bounded size.
+to make the scores of all shards comparable. The queries are stored in blocks of bounded size, and a task reads one
+block and some shards straight from their files. Neither queries nor thresholds pass through the driver.
 """
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark.accumulators import Accumulator, AddingAccumulatorParam
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermotel.llm.search.shards import Bm25, Postings, Queries, Shard, build_shard
+from thermotel.functions.columns import total_of
+from thermotel.llm.search.shards import Bm25, Postings, Queries, Shard, build_shard, one_list
 from thermotel.llm.texts import CHUNK_BYTES, Texts, chunks, named, numbered, offsets_of, valid_text
 from thermotel.llm.words import Words, with_distinct_terms, word_characters
 from thermotel.operators.ordering import first_places
-from thermotel.sources.scratch import materialize
+from thermotel.sources.scratch import materialize, materialize_by
+
+log = logging.getLogger(__name__)
 
 SHARD_BYTES, SHARD_DOCS = 24 << 20, 12_000
-# The size of a block of queries, by the bytes of their terms. Only one block is broadcast at a time.
+# The size of a block of queries, by the bytes of their terms. A task holds one block at a time.
 QUERY_BLOCK_BYTES = 32 << 20
 
-# Each wave searches this many times more shards than all before it, starting from the thresholds they reached.
-_WAVE_GROWTH = 8
+# Shards are searched in waves. Each is this many times larger than the last, and starts from the thresholds reached.
+_WAVE_GROWTH, _WAVES = 8, 8
+_BLOCK = (
+    "block INT, queries ARRAY<BIGINT>, vocabulary ARRAY<STRING>, in_corpus ARRAY<BIGINT>, asked ARRAY<INT>,"
+    " offsets ARRAY<BIGINT>"
+)
 
 
 @dataclass(frozen=True)
@@ -38,7 +46,7 @@ class Index:
 
 
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text", shard_docs: int = SHARD_DOCS) -> Index:
-    """Index every row. One with a null or empty text counts as a document of length 0 and is never found."""
+    """Index every row in full. One with a null or empty text counts as a document of length 0 and is never found."""
     given, characters = docs.select(valid_text(text).alias("text"), named(key).alias("key")), word_characters()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,8 +67,8 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text", shard_
         f"keys ARRAY<{given.schema['key'].dataType.simpleString()}>, lengths ARRAY<BIGINT>, terms ARRAY<STRING>,"
         " frequencies ARRAY<BIGINT>, docs BINARY, counts BINARY"
     )
-    turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 32)) / (1 << 32)
-    shards = materialize(given.mapInArrow(index, schema).withColumn("turn", turn), "zstd")
+    wave = total_of((F.spark_partition_id() % _WAVE_GROWTH**step > 0).cast("int") for step in range(1, _WAVES))
+    shards = materialize_by(given.mapInArrow(index, schema).withColumn("wave", wave), "wave", "zstd")
     per_shard = shards.select(F.inline(F.arrays_zip("terms", "frequencies")))
     frequencies = per_shard.groupBy(F.col("terms").alias("term")).agg(F.sum("frequencies").alias("frequency"))
     return Index(shards, materialize(frequencies))
@@ -80,57 +88,90 @@ def search(
 
     Each distinct term of a query counts once, with ``idf = ln(1 + (N - df + 0.5) / (df + 0.5))``. Ties go to the
     smaller id, with null last. A document must share a term with the query, so a query may get fewer than k rows,
-    and a null or empty one gets none.
+    and a null or empty one gets none. However long a query is, all its terms count.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     total_length = F.aggregate("lengths", F.lit(0).cast("long"), lambda done, length: done + length)
-    totals = index.shards.agg(F.count("*"), F.sum(F.size("lengths")), F.sum(total_length))
-    shard_count, documents, words = totals.first()
-    scoring = Bm25(documents or 0, (words or 1) / (documents or 1), k1, b)
+    totals = index.shards.groupBy("wave").agg(F.count("*"), F.sum(F.size("lengths")), F.sum(total_length)).collect()
+    documents, words = (sum(own[place] for own in totals) for place in (2, 3))
+    scoring = Bm25(documents, (words or 1) / (documents or 1), k1, b)
 
     given = queries.select(valid_text(text).alias("text"), named(key).alias("query_id"))
     asked = numbered(with_distinct_terms(given, ["query_id"])).withColumnRenamed("row", "query")
     size = asked.agg(F.sum(F.octet_length(F.array_join("terms", "")) + 4 * F.size("terms") + 16)).first()[0] or 0
     block_count = size // block_bytes + 1
-    block = F.pmod(F.xxhash64("query"), F.lit(block_count))
-    found = (_search_block(index, shard_count, scoring, asked.where(block == at), k) for at in range(block_count))
-    hits = reduce(DataFrame.unionByName, found).join(asked.select("query", "query_id"), "query")
+    block = F.pmod(F.xxhash64("query"), F.lit(block_count)).cast("int").alias("block")
+
+    def one_file_each(rows: DataFrame) -> DataFrame:
+        return materialize(rows.repartitionById(block_count, "block")).coalesce(block_count)
+
+    context, order = queries.sparkSession.sparkContext, [F.desc("score"), F.asc_nulls_last("doc_id")]
+    blocks = one_file_each(_query_blocks(asked.select(block, "query", "terms"), index.frequencies))
+    postings, best = context.accumulator(np.zeros(2), AddingAccumulatorParam(0)), None
+    for waves in _joined_waves({own[0]: own[1] * block_count for own in totals}, context.defaultParallelism):
+        shards = index.shards.where(F.col("wave").isin(waves))
+        if best is None:
+            hits = _search_shards(shards, blocks, scoring, k, postings)
+        else:
+            floors = F.collect_list(F.struct("query", "score")).alias("floors")
+            reached = best.where(F.col("place") == k).groupBy(block).agg(floors)
+            floored = one_file_each(blocks.join(reached.hint("merge"), "block", "left"))
+            hits = _search_shards(shards, floored, scoring, k, postings).union(best.drop("place"))
+        best = materialize(first_places(hits, ["query"], order, k))
+    log.info("the queries' lists hold %d postings, and %d were read or looked up", *postings.value)
+
+    hits = best.join(asked.select("query", "query_id").hint("merge"), "query")
     return hits.select("query_id", F.col("place").alias("rank"), "doc_id", "score")
 
 
-def _search_block(index: Index, shard_count: int, scoring: Bm25, block: DataFrame, k: int) -> DataFrame:
-    context = block.sparkSession.sparkContext
-    asked = block.select("query", "terms").orderBy("query").toArrow()
-    numbers, lists = asked["query"].to_numpy(), asked["terms"].combine_chunks()
-    used = block.select(F.explode("terms").alias("term")).distinct()
-    known = used.join(index.frequencies, "term", "left").fillna(0).toArrow()
-    vocabulary = known["term"].combine_chunks()
-    terms = pc.index_in(lists.flatten(), vocabulary).to_numpy()
-    offsets = offsets_of(pc.list_value_length(lists).to_numpy())
-    shared = context.broadcast((vocabulary, scoring.weights(known["frequency"].to_numpy()), terms, offsets))
-
-    best, floors = None, np.zeros(len(numbers))
-    start, end = 0.0, context.defaultParallelism / max(shard_count, 1)
-    while start < 1:
-        wave = index.shards.where((F.col("turn") >= start) & (F.col("turn") < end))
-        hits = _search_shards(wave, scoring, shared, numbers, floors, k)
-        order = [F.desc("score"), F.asc_nulls_last("doc_id")]
-        best = materialize(first_places(hits if best is None else hits.union(best.drop("place")), ["query"], order, k))
-        kth = best.where(F.col("place") == k).select("query", "score").toArrow()
-        floors[numbers.searchsorted(kth["query"].to_numpy())] = kth["score"].to_numpy()
-        start, end = end, end * (_WAVE_GROWTH + 1)
-    shared.destroy()
-    return best
-
-
-def _search_shards(
-    shards: DataFrame, scoring: Bm25, shared: Broadcast, numbers: np.ndarray, floors: np.ndarray, k: int
-) -> DataFrame:
+def _query_blocks(asked: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """One row per block, in the form of :class:`Queries`. A term that no document has is left out."""
+
+    def laid_out(terms: pa.Table) -> pa.Table:
+        askers = terms["askers"].combine_chunks()
+        numbers, places = np.unique(askers.flatten().to_numpy(), return_inverse=True)
+        by_query = pc.list_parent_indices(askers).take(places.argsort(kind="stable")).cast(pa.int32())
+        columns = {
+            "queries": numbers,
+            "vocabulary": terms["term"].combine_chunks(),
+            "in_corpus": terms["frequency"].combine_chunks(),
+            "asked": by_query,
+            "offsets": offsets_of(np.bincount(places)),
+        }
+        return pa.table({"block": terms["block"][:1]} | {name: one_list(own) for name, own in columns.items()})
+
+    # A term meets its frequency once per block, however many queries have it.
+    askers = asked.withColumn("term", F.explode("terms")).groupBy("block", "term")
+    known = askers.agg(F.collect_list("query").alias("askers")).join(frequencies.hint("merge"), "term")
+    return known.groupBy("block").applyInArrow(laid_out, _BLOCK)
+
+
+def _joined_waves(tasks: Mapping[int, int], cores: int) -> list[list[int]]:
+    """The waves in order, with the first few as one if each alone would leave most cores idle."""
+    waves, first = sorted(tasks), 1
+    while first < len(waves) and 2 * sum(tasks[wave] for wave in waves[:first]) < cores:
+        first += 1
+    return [waves[:first], *([wave] for wave in waves[first:])]
+
+
+def _search_shards(shards: DataFrame, blocks: DataFrame, scoring: Bm25, k: int, postings: Accumulator) -> DataFrame:
+    """Search each shard for each block of queries. With this hint, tasks read both from their files."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows)):
-            for queries, keys, scores in Shard(row, scoring).search(Queries(*shared.value), floors, k):
-                yield pa.RecordBatch.from_pydict({"query": numbers[queries], "doc_id": keys, "score": scores})
+            numbers, in_corpus, *asked = (
+                row[name].flatten().to_numpy() for name in ("queries", "in_corpus", "asked", "offsets")
+            )
+            floors = np.zeros(len(numbers))
+            if "floors" in row.schema.names:
+                floored, scores = row["floors"].flatten().flatten()
+                floors[numbers.searchsorted(floored)] = scores
+            shard = Shard(row, scoring, Queries(row["vocabulary"].flatten(), scoring.weights(in_corpus), *asked))
+            queries, keys, scores = shard.search(floors, k)
+            postings.add(np.array([shard.postings_asked, shard.postings_read]))
+            yield pa.RecordBatch.from_pydict({"query": numbers[queries], "doc_id": keys, "score": scores})
 
     key_type = shards.schema["keys"].dataType.elementType.simpleString()
-    return shards.mapInArrow(find, f"query BIGINT, doc_id {key_type}, score DOUBLE")
+    paired = shards.crossJoin(blocks.hint("shuffle_replicate_nl"))
+    return paired.mapInArrow(find, f"query BIGINT, doc_id {key_type}, score DOUBLE")

@@ -1,13 +1,17 @@
-"""One shard of the inverted index, and its search by block-max WAND for a batch of queries at a time.
+"""One shard of the inverted index, and its search by block-max WAND (Ding and Suel, 2011).
 
-Documents are numbered by length and cut into blocks, and each long posting list knows its highest impact in each
-block. The short lists of a query are added up exactly. With the long lists' block maxima that bounds the score
-of every document in a block, and the block is skipped unless the bound reaches the query's threshold: the k-th
-best score so far, which rises as the search goes on (Ding and Suel, 2011). The queries that a block survives for
-score it together, in one matrix product.
+Documents are numbered by length and cut into blocks, and every posting list knows its highest impact in each block that
+it reaches. A query has a threshold, its k-th best score so far, and three tests keep postings from being read:
+
+- The pivot. Its longest lists, as many as can't reach the threshold together, bring up no candidate of their own.
+- The blocks. One in which the maxima of all its lists add up to less than the threshold is skipped in every list.
+- The candidates. One is looked up in the lists before the pivot only if their maxima in its block could lift it to the
+  threshold. The most promising go first, and raise the threshold for the rest.
+
+Each test is applied to all lists or blocks at once, where the original moves one cursor at a time.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -16,14 +20,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from thermotel.llm.texts import offsets_of, ranges
+from thermotel.llm.texts import Texts, offsets_of, ranges
 from thermotel.llm.words import Words
 
 BLOCK_DOCS = 128
-# The longest lists of a shard, up to this many, are laid out by block.
-LONG_LISTS = 512
-
-_QUERIES_AT_ONCE, _TERMS_AT_ONCE = 256, 1 << 16
+# The lists before the pivot may add up to this share of the threshold. Nearer to 1, fewer postings are read in full,
+# but hardly a candidate can be ruled out, and looking one up costs more than reading on.
+_PIVOT_SHARE = 0.35
+# Lists whose maxima add up to more than this many times the score needed leave too few blocks to skip to look for them.
+_SKIPPING_UP_TO = 4
+# A query without a threshold gets its first from its shortest lists, which hold this share of its postings.
+_SEED_SHARE = 0.02
+
+_LOOKUPS_AT_ONCE = 1 << 20
+_LEAST_SCORE = np.finfo(float).tiny
 _POSTING = np.dtype("<u4")
 
 
@@ -85,88 +95,139 @@ def build_shard(keys: pa.Array, parts: Sequence[Postings]) -> dict:
     docs = by_length.argsort()[np.concatenate([own + base for own, base in zip(docs, doc_bases)])]
     order = (terms.astype(np.int64) << 32 | docs).argsort()
     return {
-        "keys": _one_list(keys.take(by_length)),
-        "lengths": _one_list(np.concatenate(lengths)[by_length]),
-        "terms": _one_list(merged.dictionary),
-        "frequencies": _one_list(np.bincount(terms, minlength=len(merged.dictionary))),
+        "keys": one_list(keys.take(by_length)),
+        "lengths": one_list(np.concatenate(lengths)[by_length]),
+        "terms": one_list(merged.dictionary),
+        "frequencies": one_list(np.bincount(terms, minlength=len(merged.dictionary))),
         "docs": [docs[order].astype(_POSTING).tobytes()],
         "counts": [np.concatenate(counts)[order].astype(_POSTING).tobytes()],
     }
 
 
-def _one_list(values: pa.Array | np.ndarray) -> pa.Array:
+def one_list(values: pa.Array | np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
+class _Slices:
+    """An array cut at fixed offsets. Arrow joins chosen slices by copying them whole, which NumPy can't."""
+
+    def __init__(self, values: np.ndarray, offsets: np.ndarray):
+        self._dtype, self._slices = values.dtype, Texts(values.view(np.uint8), offsets * values.itemsize).to_arrow()
+
+    def joined(self, chosen: pa.Array) -> np.ndarray:
+        return np.frombuffer(pc.call_function("array_take", [self._slices, chosen]).buffers()[2], self._dtype)
+
+
 class Shard:
-    """A stored shard, opened for searching under the statistics of the whole corpus."""
-
-    def __init__(self, row: pa.RecordBatch, scoring: Bm25, block_docs: int = BLOCK_DOCS, long_lists: int = LONG_LISTS):
-        self.keys, self.terms = row["keys"].flatten(), row["terms"].flatten()
-        self.frequencies = row["frequencies"].flatten().to_numpy()
-        self.offsets = offsets_of(self.frequencies)
-        self.docs, counts = (np.frombuffer(row[name][0].as_buffer(), _POSTING) for name in ("docs", "counts"))
-        self.impacts = scoring.impacts(counts, row["lengths"].flatten().to_numpy()[self.docs])
-        self.key_ranks = pc.sort_indices(self.keys).to_numpy().argsort()
-
-        long_terms = np.argsort(-self.frequencies, kind="stable")[:long_lists]
-        self.long_places = np.full(len(self.terms), -1)
-        self.long_places[long_terms] = np.arange(len(long_terms))
-        postings = ranges(self.offsets[long_terms], self.frequencies[long_terms])
-        block, place = np.divmod(self.docs[postings], block_docs)
-        self.blocks = np.zeros((-(-len(self.keys) // block_docs), len(long_terms), block_docs))
-        lists = np.repeat(np.arange(len(long_terms)), self.frequencies[long_terms])
-        self.blocks[block, lists, place] = self.impacts[postings]
-        self.block_maxima = self.blocks.max(axis=2)
-        self.blocks_scored = 0
-
-    def search(self, queries: Queries, floors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
-        """The query, key and score of each query's best k documents, leaving out those below its floor."""
-        own_terms, offsets = pc.index_in(queries.vocabulary, self.terms).fill_null(-1).to_numpy(), queries.offsets
-        batch_numbers = offsets[:-1] // _TERMS_AT_ONCE + np.arange(len(floors)) // _QUERIES_AT_ONCE
-        for first, end in pairwise([*np.flatnonzero(np.diff(batch_numbers, prepend=-1)), len(floors)]):
-            asked = queries.terms[offsets[first] : offsets[end]]
-            here = own_terms[asked] >= 0
-            askers = np.repeat(np.arange(end - first), np.diff(offsets[first : end + 1]))[here]
-            terms, weights = own_terms[asked[here]], queries.weights[asked[here]]
-            query, doc, score = self._search_batch(askers, terms, weights, floors[first:end], k)
-            yield first + query, self.keys.take(doc), score
-
-    def _search_batch(
-        self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray, floors: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        _, long_count, block_docs = self.blocks.shape
-        long = self.long_places[terms] >= 0
-        long_weights = np.zeros((len(floors), long_count))
-        long_weights[queries[long], self.long_places[terms[long]]] = weights[long]
-        partial = self._short_scores(len(floors), queries[~long], terms[~long], weights[~long])
-        bounds = partial.max(axis=2) + long_weights @ self.block_maxima.T
-
-        thresholds, best = np.maximum(floors, np.finfo(float).tiny), np.zeros((len(floors), k))
-        hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for block in np.argsort(-bounds.sum(axis=0)):
-            alive = np.flatnonzero(bounds[:, block] >= thresholds)
-            self.blocks_scored += len(alive)
-            scores = partial[alive, block] + long_weights[alive] @ self.blocks[block]
-            improving = scores.max(axis=1) >= thresholds[alive]
-            alive, scores = alive[improving], scores[improving]
-            best[alive] = np.partition(np.hstack([best[alive], scores]), -k, axis=1)[:, -k:]
-            thresholds[alive] = np.maximum(thresholds[alive], best[alive, 0])
-            row, place = np.nonzero(scores >= thresholds[alive, None])
-            hits.append((alive[row], block * block_docs + place, scores[row, place]))
+    """The lists of a stored shard that some ``queries`` ask for, scored under the statistics of the whole corpus.
 
+    A *run* is the part of one list that lies in one block. ``postings_asked`` counts the postings in the lists of each
+    query, and ``postings_read`` those that were read, plus one for each lookup.
+    """
+
+    def __init__(self, row: pa.RecordBatch, scoring: Bm25, queries: Queries, block_docs: int = BLOCK_DOCS):
+        self.keys, self.queries, self.block_docs = row["keys"].flatten(), queries, block_docs
+        self.postings_asked = self.postings_read = 0
+        self._key_ranks = pc.sort_indices(self.keys).to_numpy().argsort()
+        self._blocks = -(-len(self.keys) // block_docs)
+
+        # From here on the lists are numbered as in the queries' vocabulary. One that the shard lacks is empty.
+        stored = pc.index_in(queries.vocabulary, row["terms"].flatten())
+        frequencies, lengths = row["frequencies"].flatten(), row["lengths"].flatten().to_numpy()
+        self._sizes = frequencies.take(stored).fill_null(0).to_numpy()
+        postings = (np.frombuffer(row[name][0].as_buffer(), _POSTING) for name in ("docs", "counts"))
+        docs, counts = (_Slices(own, offsets_of(frequencies.to_numpy())).joined(stored) for own in postings)
+        self._gains = scoring.impacts(counts, lengths[docs]) * queries.weights.repeat(self._sizes)
+        # Term and document in one rising number, for lookups.
+        self._entries = (np.arange(len(stored)) * self._blocks * block_docs).repeat(self._sizes) + docs
+
+        starts = np.flatnonzero(np.diff(self._entries // block_docs, prepend=-1))
+        self._by_list, self._by_run = (
+            [_Slices(own, offsets) for own in (docs, self._gains)]
+            for offsets in (offsets_of(self._sizes), np.append(starts, len(docs)))
+        )
+        self._run_blocks = docs[starts].astype(np.intp) // block_docs
+        self._run_maxima = np.maximum.reduceat(self._gains, starts)
+        self._first_runs = starts.searchsorted(offsets_of(self._sizes))
+        self._run_counts = np.diff(self._first_runs)
+        self._maxima = np.maximum.reduceat(np.append(self._run_maxima, 0.0), self._first_runs)
+
+    def search(self, floors: np.ndarray, k: int) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """The query, key and score of each query's best k documents, leaving out those below its floor."""
+        here = self._sizes[self.queries.terms] > 0
+        terms, hits = self.queries.terms[here].astype(np.intp), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for query, (first, end) in enumerate(pairwise(offsets_of(here)[self.queries.offsets].tolist())):
+            if first < end:
+                docs, scores = self._best(terms[first:end], floors[query], k)
+                hits.append((np.full(len(docs), query), docs, scores))
         query, doc, score = map(np.concatenate, zip(*hits))
-        order = np.lexsort((self.key_ranks[doc], -score, query))
-        order = order[np.arange(len(order)) - query[order].searchsorted(query[order]) < k]
-        return query[order], doc[order], score[order]
-
-    def _short_scores(self, count: int, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What the short lists give each document, by query, block and place in the block."""
-        block_count, _, block_docs = self.blocks.shape
-        scores = np.empty((count, block_count * block_docs))
-        for query, (first, end) in enumerate(pairwise(queries.searchsorted(np.arange(count + 1)))):
-            lengths = self.frequencies[terms[first:end]]
-            postings = ranges(self.offsets[terms[first:end]], lengths)
-            gains = np.repeat(weights[first:end], lengths) * self.impacts[postings]
-            scores[query] = np.bincount(self.docs[postings], gains, scores.shape[1])
-        return scores.reshape(count, block_count, block_docs)
+        return query, self.keys.take(doc), score
+
+    def _best(self, terms: np.ndarray, floor: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+        sizes = self._sizes[terms]
+        terms = terms[(-sizes).argsort()]
+        self.postings_asked += sizes.sum()
+        threshold = floor or self._first_threshold(terms, k)
+
+        pivot = self._maxima[terms].cumsum().searchsorted(_PIVOT_SHARE * threshold)
+        docs, scores, bounds = self._candidates(terms, pivot, threshold)
+        if not len(docs):
+            return docs, scores
+        if len(docs) > 4 * k:
+            alive = bounds >= self._lowest_of_best(terms[:pivot], docs, scores, k)
+            docs, scores = docs[alive], scores[alive]
+        scores = scores + self._looked_up(terms[:pivot], docs)
+        best = np.lexsort((self._key_ranks[docs], -scores))[: min(k, np.count_nonzero(scores >= floor))]
+        return docs[best], scores[best]
+
+    def _first_threshold(self, terms: np.ndarray, k: int) -> float:
+        from_here = self._sizes[terms][::-1].cumsum()[::-1]
+        pivot = max(np.count_nonzero(from_here >= max(_SEED_SHARE * from_here[0], 2 * k)) - 1, 0)
+        docs, scores, _ = self._candidates(terms[pivot:], 0, 0.0)
+        return self._lowest_of_best(terms[:pivot], docs, scores, k) if len(docs) >= k else 0.0
+
+    def _candidates(self, terms: np.ndarray, pivot: int, threshold: float) -> tuple[np.ndarray, ...]:
+        """The documents that may reach the threshold, what the lists from the pivot on give them, and their bounds."""
+        unread = self._block_maxima(self._runs(terms[:pivot]))
+        docs, gains = self._postings(terms[pivot:], threshold - unread)
+        self.postings_read += len(docs)
+        # Few postings are grouped by sorting. Many reach most documents, and are added up by their numbers.
+        listed, docs = np.unique(docs, return_inverse=True) if 8 * len(docs) < len(self.keys) else (None, docs)
+        sums = np.bincount(docs, gains)
+        hopeful = (sums >= max(threshold - unread.max(), _LEAST_SCORE)).nonzero()[0]
+        docs, scores = hopeful if listed is None else listed[hopeful], sums[hopeful]
+
+        bounds = scores + unread[docs // self.block_docs]
+        alive = bounds >= threshold
+        return docs[alive], scores[alive], bounds[alive]
+
+    def _postings(self, terms: np.ndarray, needed: np.ndarray) -> list[np.ndarray]:
+        """The documents and gains of these lists, but for the blocks in which they can't add up to what is needed."""
+        if self._maxima[terms].sum() > _SKIPPING_UP_TO * needed.max():
+            slices, chosen = self._by_list, pa.array(terms)
+        else:
+            runs = self._runs(terms)
+            is_open = self._block_maxima(runs) >= needed
+            slices, chosen = self._by_run, pa.array(runs[is_open[self._run_blocks[runs]]])
+        return [own.joined(chosen) for own in slices]
+
+    def _runs(self, terms: np.ndarray) -> np.ndarray:
+        return ranges(self._first_runs[terms], self._run_counts[terms])
+
+    def _block_maxima(self, runs: np.ndarray) -> np.ndarray:
+        return np.bincount(self._run_blocks[runs], self._run_maxima[runs], self._blocks)
+
+    def _lowest_of_best(self, terms: np.ndarray, docs: np.ndarray, scores: np.ndarray, k: int) -> float:
+        """Complete the k highest partial scores. The k-th best of all is at least the lowest of those."""
+        best = scores.argpartition(-k)[-k:]
+        return (scores[best] + self._looked_up(terms, docs[best])).min()
+
+    def _looked_up(self, terms: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """What these lists add to each document's score, by binary search."""
+        added, step = np.zeros(len(docs)), _LOOKUPS_AT_ONCE // len(docs) + 1
+        for first in range(0, len(terms), step):
+            wanted = terms[first : first + step, None] * (self._blocks * self.block_docs) + docs
+            places = np.minimum(self._entries.searchsorted(wanted), len(self._entries) - 1)
+            added += (self._gains[places] * (self._entries[places] == wanted)).sum(axis=0)
+        self.postings_read += len(terms) * len(docs)
+        return added
