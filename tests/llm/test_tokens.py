@@ -1,6 +1,7 @@
 import base64
 import os
 import random
+import tracemalloc
 import zlib
 from itertools import groupby
 from pathlib import Path
@@ -59,6 +60,17 @@ def test_trees_of_every_size_merge_the_leftmost_of_equal_pairs():
     assert own_ids(texts, RANK_FILE) == [RANK_LIBRARY.encode_ordinary(text) for text in texts]
 
 
+def test_one_long_word_encodes_as_in_the_library_in_some_tens_of_bytes_per_byte():
+    # Tracing makes each merge slow, so most of the word is a pair of letters that never merges.
+    word = "qj" * 300_000 + "".join(random.Random(2).choices("etaoinshrdlu", k=5_001))
+    encoder, texts = Encoder(load_vocabulary(TOKENIZER_FILE)), Texts.of(pa.array([word]))
+    tracemalloc.start()
+    ids = encoder.ids(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids.to_pylist() == [json_ids(word)] and peak < 60 * len(word)
+
+
 @pytest.mark.parametrize("remembered_bytes", [0, 1 << 30])
 def test_what_a_task_remembers_of_earlier_chunks_changes_nothing(remembered_bytes):
     encoder = Encoder(load_vocabulary(TOKENIZER_FILE), remembered_bytes)

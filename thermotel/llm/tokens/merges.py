@@ -3,9 +3,10 @@
 A leaf holds ``rank * size + position`` for the pair that starts at its position, and an inner node the minimum of
 its children, so the root names the leftmost pair of the lowest rank. A merge changes three leaves: its own,
 the swallowed one, and that of the live neighbour to the left. Each takes one walk up to the root, which makes
-a pre-token of n bytes cost O(n log n).
+a pre-token of n bytes cost O(n log n) time and, for a long one, about 40 n bytes of memory.
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,11 +55,11 @@ class Merges:
             members, size = np.flatnonzero(heights == height), 1 << height
             step = max(_LEAVES_AT_ONCE // size, _LOCKSTEP_FROM)
             for group in np.array_split(members, -(-len(members) // step)):
-                if len(group) >= _LOCKSTEP_FROM:
+                if len(group) >= _LOCKSTEP_FROM and size <= _LEAVES_AT_ONCE:
                     self._merge_in_lockstep(ids, pretokens.offsets[group], lengths[group], size)
                 else:
                     for start, end in zip(pretokens.offsets[group], pretokens.offsets[group + 1]):
-                        ids[start:end] = self._merge_alone(ids[start:end], size)
+                        self._merge_alone(ids[start:end])
         live = ids >= 0
         return ids[live].astype(np.int32), offsets_of(live)[pretokens.offsets]
 
@@ -109,31 +110,41 @@ class Merges:
                 tree[root + nodes] = np.minimum(tree[children], tree[children + 1])
         all_ids[origins] = ids[cells]
 
-    def _merge_alone(self, byte_ids: np.ndarray, size: int) -> list[int]:
-        """The same steps for one pre-token, however long."""
-        padded = np.pad(byte_ids, (0, size + 1 - len(byte_ids)), constant_values=-1)
-        ids, tree = padded.tolist(), self._trees(padded[None], size)[0].tolist()
-        following, preceding = list(range(1, size + 2)), list(range(-1, size))
-
-        def update(position: int, left: int, right: int) -> None:
-            key = left << 32 | right
-            place = self.pair_keys.searchsorted(key)
-            node = size + position
-            tree[node] = (int(self.ranks[place]) if self.pair_keys[place] == key else NO_RANK) * size + position
-            while node := node >> 1:
-                lowest = min(tree[2 * node], tree[2 * node + 1])
-                if tree[node] == lowest:
-                    break
+    def _tight_tree(self, ids: np.ndarray) -> np.ndarray:
+        """A tree with exactly one leaf per id. A minimum needs no order, so their number need not be a power of two."""
+        size = end = len(ids)
+        tree = np.empty(2 * size, np.int64)
+        for start in range(0, size, _LEAVES_AT_ONCE):
+            some = np.append(ids[start : start + _LEAVES_AT_ONCE + 1], -1)[: _LEAVES_AT_ONCE + 1]
+            positions = np.arange(start, start + len(some) - 1)
+            tree[size + positions] = self._rank(some[:-1], some[1:]) * size + positions
+        while end > 1:
+            start = (end + 1) // 2
+            np.minimum(tree[2 * start : 2 * end : 2], tree[2 * start + 1 : 2 * end : 2], out=tree[start:end])
+            end = start
+        return tree
+
+    def _merge_alone(self, byte_ids: np.ndarray) -> None:
+        """The same steps for one pre-token, however long. Memory views give plain numbers without storing any."""
+        size, ids, tree = len(byte_ids), memoryview(byte_ids), memoryview(self._tight_tree(byte_ids))
+        following, preceding = (memoryview(np.arange(first, first + size + 1, dtype=np.int32)) for first in (1, -1))
+        pair_keys, ranks, merged_ids = map(memoryview, (self.pair_keys, self.ranks, self.merged_ids))
+
+        def update(position: int, key: int) -> None:
+            place, node = bisect_left(pair_keys, key), size + position
+            lowest = (ranks[place] if pair_keys[place] == key else NO_RANK) * size + position
+            while node and tree[node] != lowest:
                 tree[node] = lowest
+                lowest = min(lowest, tree[node ^ 1])
+                node >>= 1
 
         while tree[1] < NO_RANK * size:
             rank, here = divmod(tree[1], size)
             before, swallowed = preceding[here], following[here]
             after = following[swallowed]
-            ids[here], ids[swallowed] = int(self.merged_ids[rank]), -1
+            ids[here], ids[swallowed] = merged_ids[rank], -1
             following[here], preceding[after] = after, here
-            update(swallowed, -1, -1)
-            update(here, ids[here], ids[after])
+            update(swallowed, -1)
+            update(here, ids[here] << 32 | ids[after] if after < size else -1)
             if before >= 0:
-                update(before, ids[before], ids[here])
-        return ids[: len(byte_ids)]
+                update(before, ids[before] << 32 | ids[here])
