@@ -213,7 +213,7 @@ def _unique_windows(snippets: DataFrame, length: int, space: Workspace) -> DataF
     counted = (
         snippets.where("crowded")
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-        .groupBy(F.unhex(F.md5(F.substr("snippet", (shift + 1).cast("int"), F.lit(length)))))
+        .groupBy(F.unhex(F.sha2(F.substr("snippet", (shift + 1).cast("int"), F.lit(length)), 256)))
         .agg(F.sum("copies").alias("copies"), F.min("row").alias("row"), F.min(F.col("first") + shift).alias("first"))
     )
     return sorted_out.union(counted.where("copies = 1").select("row", "first", F.lit(1)))
