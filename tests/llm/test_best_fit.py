@@ -57,7 +57,8 @@ def test_room_that_is_left_in_different_groups_is_gathered(spark):
     pieces = spark.createDataFrame(enumerate(lengths), "row BIGINT, length BIGINT").cache()
     placed = place(pieces, 100, group_pieces=100).collect()
     assert sorted(row.row for row in placed) == list(range(len(lengths)))
-    assert len(fills(((row.sequence_id, row.offset, lengths[row.row]) for row in placed), 100)) == -(-sum(lengths) // 100)
+    sizes = fills(((row.sequence_id, row.offset, lengths[row.row]) for row in placed), 100)
+    assert len(sizes) == -(-sum(lengths) // 100)
 
 
 def test_only_long_documents_are_cut_and_their_first_piece_takes_the_rest(spark):

@@ -35,7 +35,7 @@ def test_a_long_chain_takes_a_logarithmic_number_of_levels(monkeypatch):
 
 def branching_rows():
     draw = random.Random(5)
-    choices = [("user", "Hi  there"), ("user", "Hi  there"), ("assistant", "Hi  there"), (None, None), ("user", "a\tb é")]
+    choices = [("user", "Hi  there")] * 2 + [("assistant", "Hi  there"), (None, None), ("user", "a\tb é")]
     rows = []
     for conv_id in draw.sample(range(-200_000, 200_000), 80):
         numbers = [None, *range(0, 3 * draw.choice([0, 1, 2, 4, 7, 14]), 3)]
@@ -54,8 +54,8 @@ def test_the_report_equals_a_dictionary_of_prefixes_however_the_work_is_split(sp
 
 def test_a_trie_by_hand_with_a_null_id_tied_turns_a_very_long_text_and_clashing_columns(spark):
     long = "word " * 1_000_000
-    turns = [(key, 0, "user", long) for key in (None, 4, 5)]
-    turns += [(4, 1, "user", "a"), (4, 1, "user", "b"), (5, 7, "user", "b"), (5, 7, "user", "a"), (None, 2, "user", "c")]
+    turns = [(key, 0, "user", long) for key in (None, 4, 5)] + [(None, 2, "user", "c")]
+    turns += [(4, 1, "user", "a"), (4, 1, "user", "b"), (5, 7, "user", "b"), (5, 7, "user", "a")]
     clashing = {name: F.lit("own") for name in ("conv", "node", "depth", "words", "digest", "turns")}
     trie = prefix_trie(chat_table(spark, turns).withColumns(clashing))
     assert rows(trie_report(trie)) == [

@@ -1,5 +1,6 @@
 import random
 import re
+import shutil
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, prose, table
 from tests.support import data_dir
 from thermotel.llm import queries
 from thermotel.llm.quality.classifier import features, train
-from thermotel.llm.quality.rules import drop_junk, fit_label_model, judge
+from thermotel.llm.quality.rules import default_rules, drop_junk, fit_label_model, judge
 from thermotel.llm.quality.statistics import with_statistics
 
 
@@ -58,6 +59,20 @@ def test_junk_goes_but_one_rejecting_rule_does_not_condemn_prose(spark):
     assert [row.base_failed for row in rows[len(clean) :]] == [False] * 12 + [True] * 4
 
 
+def test_the_quality_is_the_posterior_of_a_model_that_explains_its_own_verdicts(spark):
+    judged = judge(table(spark, [*(prose(seed, 12 + 5 * seed) for seed in range(40)), *map(junk, range(12))]))
+    votes = [own.alias(name) for name, own in default_rules().items()]
+    model, found = fit_label_model(judged.select(*votes)), np.array(judged.select("quality", *votes).collect())
+    quality, cast = found[:, 0], found[:, 1:]
+
+    def likelihood(accuracies, right):
+        return np.where(cast == 0, 1, np.where(cast == right, accuracies, 1 - np.array(accuracies))).prod(axis=1)
+
+    good, bad = model.good_share * likelihood(model.on_good, 1), (1 - model.good_share) * likelihood(model.on_junk, -1)
+    assert quality == pytest.approx(good / (good + bad))
+    assert model.good_share == pytest.approx((quality.sum() + 1) / (len(quality) + 2), abs=1e-4)
+
+
 @pytest.mark.parametrize(("make", "kept"), [(lambda seed: prose(seed, 15 + 7 * seed), 30), (junk, 0)])
 def test_a_corpus_of_one_kind_is_not_split(spark, make, kept):
     assert drop_junk(table(spark, [make(seed) for seed in range(30)])).count() == kept
@@ -99,3 +114,13 @@ def test_both_methods_agree_with_held_out_labels(spark):
     for result in (scored, judged.join(labels, "doc_id")):
         recalls = result.groupBy("label").agg(F.avg((F.col("predicted") == F.col("label")).cast("int"))).collect()
         assert len(recalls) == 2 and all(recall > 0.85 for _, recall in recalls)
+
+
+def test_no_score_depends_on_a_held_out_label(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    shutil.copy(f"{folder}/documents.parquet", tmp_path)
+    flipped = F.expr("IF(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality)")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").withColumn("quality", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    before, after = (by_id(queries.quality_classifier(spark, own)) for own in (folder, str(tmp_path)))
+    assert [row.score for row in after] == pytest.approx([row.score for row in before])
