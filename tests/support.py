@@ -37,8 +37,8 @@ def data_dir(scale: str) -> str:
 def small_table(spark: SparkSession, tuples: Iterable[tuple], schema: str) -> DataFrame:
     """Rows that are handed over through Arrow, so that reading them starts no Python worker."""
     fields = StructType.fromDDL(schema)
-    content = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in tuples], to_arrow_schema(fields))
-    return spark.createDataFrame(content, fields)
+    named = [dict(zip(fields.names, row, strict=True)) for row in tuples]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
 
 
 def open_duckdb(folder: str) -> duckdb.DuckDBPyConnection:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.fakes import FakeOpener, LimitedService, ScriptedClient, Watched, always_at, with_key
-from tests.support import in_order, rows, scanned_tables
+from tests.support import in_order, rows, scanned_tables, small_table
 from thermotel import schemas
 from thermotel.geocoding import web
 from thermotel.geocoding.addresses import with_address_query
@@ -29,7 +29,7 @@ from thermotel.sources.scratch import in_portions
 
 
 def queries(spark, *texts):
-    return spark.createDataFrame([(text,) for text in texts], "address_query STRING")
+    return small_table(spark, [(text,) for text in texts], "address_query STRING")
 
 
 def test_address_rules(spark):

@@ -26,9 +26,9 @@ def test_the_load_survives_a_stop_and_a_bad_delivery_and_a_replay_rewrites_nothi
     geocoder = Watched(always_at(*THERE))
     geocoding = Geocoding(geocoder, small_table(spark, [("QA", "Quarland")], schemas.COUNTRIES))
     nightly = NightlyLoad(spark, f"{tmp_path}/store", f"{tmp_path}/inbox", geocoding)
-    hotels = [(number, "Inn", "QA", "Oro", None, *HERE) for number in (1, 2)]
+    hotels = small_table(spark, [(number, "Inn", "QA", "Oro", None, *HERE) for number in (1, 2)], schemas.HOTELS)
     weather = [(*HERE, None, 10.0, 2024, 1, 1), (*HERE, None, 12.0, 2024, 1, 2), (*THERE, None, 30.0, 2024, 1, 2)]
-    nightly.store.load(small_table(spark, hotels, schemas.HOTELS), geocoding, small_table(spark, weather, schemas.WEATHER))
+    nightly.store.load(hotels, geocoding, small_table(spark, weather, schemas.WEATHER))
 
     def result():
         return rows(nightly.store.result.read().select("id", "day", "avgTempC"))
@@ -99,7 +99,7 @@ def test_only_crowded_partitions_are_rewritten_into_as_many_files_as_their_bytes
 
 
 @pytest.mark.parametrize("same_run", [True, False])
-def test_a_compaction_that_dies_while_swapping_loses_and_repeats_nothing(spark, appended, tmp_path, monkeypatch, same_run):
+def test_a_compaction_that_dies_half_way_loses_and_repeats_nothing(spark, appended, tmp_path, monkeypatch, same_run):
     store, plain = (shutil.copytree(appended, tmp_path / name) for name in ("weather", "plain"))
 
     def loses_a_partition(*_):

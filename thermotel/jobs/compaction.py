@@ -19,7 +19,8 @@ _DATA_FILE = "".join(f"/{part}=([^/]*)" for part in DATE_PARTS) + "/[^/]+$"
 def file_inventory(spark: SparkSession, path: str) -> DataFrame:
     """The number of data ``files`` in each partition and their ``bytes``, from the listing. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    date = (F.regexp_extract("path", _DATA_FILE, at).try_cast("int").alias(part) for at, part in enumerate(DATE_PARTS, 1))
+    names = {part: F.regexp_extract("path", _DATA_FILE, group) for group, part in enumerate(DATE_PARTS, 1)}
+    date = (name.try_cast("int").alias(part) for part, name in names.items())
     in_partitions = listing.where(F.col("path").rlike(_DATA_FILE))
     return in_partitions.groupBy(*date).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 

@@ -45,7 +45,8 @@ def best_listings(hotels: DataFrame) -> DataFrame:
 def master_records(listings: DataFrame) -> DataFrame:
     """For each ``master_id`` the best of its :func:`best_listings`, its ``id_count`` and its whole ``row_count``."""
     counts = F.count("*").alias("id_count"), F.sum("row_count").alias("row_count")
-    return listings.groupBy("master_id").agg(_best_row(), *counts).select("master_id", "best.*", "id_count", "row_count")
+    records = listings.groupBy("master_id").agg(_best_row(), *counts)
+    return records.select("master_id", "best.*", "id_count", "row_count")
 
 
 def _best_row() -> Column:

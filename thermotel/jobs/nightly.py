@@ -43,7 +43,8 @@ class NightlyLoad:
 
     def pending(self) -> list[Delivery]:
         """The complete deliveries that aren't ticked off, the oldest first."""
-        arrived = {mark.removesuffix("/_SUCCESS") for mark in self.inbox.glob(*(f"{own}/*/_SUCCESS" for own in _SCHEMAS))}
+        marks = self.inbox.glob(*(f"{table}/*/_SUCCESS" for table in _SCHEMAS))
+        arrived = {mark.removesuffix("/_SUCCESS") for mark in marks}
         waiting = (folder.split("/") for folder in arrived.difference(self._applied.glob("*/*")))
         return sorted(Delivery(name, table) for table, name in waiting)
 
