@@ -6,6 +6,7 @@ import re
 import string
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -113,27 +114,52 @@ def test_a_term_reveals_an_entity_from_anywhere_in_the_text(spark):
     assert [row.text for row in rows] == masked
 
 
-@pytest.mark.parametrize("strictness, min_documents, broadcast_bytes", [(1.01, 2, 1 << 20), (1.6, 1, 0)])
-def test_pruning_loses_no_term_against_counting_all_pairs(spark, strictness, min_documents, broadcast_bytes):
+@pytest.mark.parametrize("strictness, min_documents, broadcast_bytes, listed", [(1.01, 2, 1 << 20, 5), (1.6, 1, 0, 20)])
+def test_pruning_loses_no_term_against_counting_all_pairs(
+    spark, monkeypatch, strictness, min_documents, broadcast_bytes, listed
+):
+    monkeypatch.setattr("thermotel.llm.sensitive.cooccurrence.MAX_LISTED_TEXTS", listed)
     draw, texts = random.Random(1), []
     for _ in range(200):
         person = draw.randrange(40)
         words = [f"name{person if draw.random() < 0.9 else 0}", *(f"w{draw.randrange(400)}" for _ in range(15))]
         addresses = [f"p{person}@example.com", f"q{person // 2}@example.com", f"r{person}@example.com"]
         texts += [" ".join(words + addresses[: draw.choice([0, 1, 3, 3, 3])])] * draw.choice([1, 1, 1, 4])
-    every, distinct = [set(text.split()) for text in texts], [set(text.split()) for text in set(texts)]
-    in_docs, in_texts = (Counter(word for words in sets for word in words) for sets in (every, distinct))
-    pairs = Counter((t, c) for words in distinct for t in words for c in words if "@" in c and "@" not in t)
-    wanted = {}
-    for (term, entity), together in pairs.items():
-        disclosure = 1 - math.log(together / in_texts[term]) / math.log(in_docs[entity] / len(texts))
-        if together >= min_documents and disclosure >= 1 / strictness:
-            wanted[term] = max(disclosure, wanted.get(term, 0))
     policy = Policy(strictness=strictness, min_documents=min_documents)
     found = revealing_terms(table(spark, texts), policy, broadcast_bytes=broadcast_bytes)
+    wanted = all_pairs(texts, policy)
     assert wanted and dict(found.collect()) == pytest.approx(wanted)
 
 
+def all_pairs(texts, policy):
+    every, distinct = [set(text.split()) for text in texts], [set(text.split()) for text in set(texts)]
+    in_docs = Counter(word for words in every for word in words)
+    entities, terms = ([word for word in in_docs if ("@" in word) == is_entity] for is_entity in (True, False))
+    holding, having = (np.array([[word in words for words in distinct] for word in own]) for own in (entities, terms))
+    together = having.astype(float) @ holding.T
+    with np.errstate(divide="ignore"):
+        priors = np.array([in_docs[entity] for entity in entities]) / len(texts)
+        disclosures = 1 - np.log(together / having.sum(axis=1, keepdims=True)) / np.log(priors)
+    strongest = np.where(together >= policy.min_documents, disclosures, 0).max(axis=1)
+    return {term: own for term, own in zip(terms, strongest) if own >= 1 / policy.strictness}
+
+
+def test_overlapping_staff_lists_of_twice_the_length_shuffle_about_twice_as_much(spark):
+    def shuffled_so_far():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    shuffled = []
+    for length in (200, 400):
+        draw, before = random.Random(4), shuffled_so_far()
+        people = (draw.sample(range(8 * length), length) for _ in range(100))
+        texts = [" ".join(f"name{n} " + f"p{n}@example.com" * (draw.random() < 0.97) for n in own) for own in people]
+        assert dict(revealing_terms(table(spark, texts)).collect()) == pytest.approx(all_pairs(texts, Policy()))
+        shuffled.append(shuffled_so_far() - before)
+    assert shuffled[1] < 2.5 * shuffled[0]
+
+
 def test_the_default_policy_finds_a_planted_term_and_takes_no_support_from_copies(spark):
     planted = [f"The Zorblat{' and' * n} of ann@example.com is in." for n in range(2)]
     copies = ["The quux of bob@example.com is in."] * 30

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from thermotel.llm.sensitive.cooccurrence import is_worth_listing, shared_texts
 from thermotel.llm.sensitive.identifiers import KINDS, SCREEN, entity_of, find_identifiers
 from thermotel.llm.sensitive.spans import SPANS, Span, screened, spans_and_masked
 from thermotel.llm.texts import (
@@ -73,25 +74,24 @@ def revealing_terms(
     texts = docs.select(valid_text(text).alias("text"))
     found = numbered(_distinct_texts(texts, broadcast_bytes).mapInArrow(gather, from_arrow_schema(_EVIDENCE)))
     holders = found.where(F.col("entities").isNotNull())
-    mentions = holders.select("row", "docs", F.explode("entities").alias("entity"))
+    mentions = holders.select("row", "docs", F.size("terms").alias("terms"), F.explode("entities").alias("entity"))
     entities = materialize(_revealable_entities(mentions, texts.count() or 1, policy))
-    most_texts = entities.agg(F.max("most_texts")).first()[0] or 0
-    terms = (
+    most_texts, least_share = entities.agg(F.max("most_texts"), F.min("share")).first()
+    held = materialize(mentions.join(entities, "entity").select("row", "entity", "prior", "most_texts", "is_listed"))
+
+    holders = holders.join(held.select("row").distinct(), "row", "left_semi")
+    beside = holders.select("row", F.explode("terms").alias("term"))
+    needed = F.greatest(F.ceil(F.col("term_texts") * (least_share or 1.0) - 1e-9), F.lit(policy.min_documents))
+    terms = materialize(
         found.where(F.col("term").isNotNull())
+        .select("term", "texts")
+        .unionByName(beside, allowMissingColumns=True)
         .groupBy("term")
-        .agg(F.sum("texts").alias("term_texts"))
-        .where(F.col("term_texts").between(policy.min_documents, most_texts))
-    )
-    held = mentions.join(entities, "entity")
-    beside = holders.join(held, "row", "left_semi").select("row", F.explode("terms").alias("term"))
-    pairs = (
-        beside.join(terms, "term")
-        .join(held, "row")
-        .where(F.col("term_texts") <= F.col("most_texts"))
-        .groupBy("term", "term_texts", "entity", "prior")
-        .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= policy.min_documents)
+        .agg(F.sum("texts").alias("term_texts"), F.count("row").alias("beside_entities"))
+        .where((F.col("term_texts") <= (most_texts or 0)) & (F.col("beside_entities") >= needed))
+        .select("term", "term_texts", needed.alias("needed"))
     )
+    pairs = shared_texts(materialize(beside.join(terms, "term")), held).where(F.col("together") >= policy.min_documents)
     # PMI / IC. An entity that every document holds has no information to give away, and yields null.
     disclosure = 1 - F.try_divide(F.log(F.col("together") / F.col("term_texts")), F.log("prior"))
     strongest = pairs.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
@@ -223,17 +223,19 @@ def _evidence_rows(**columns: Sequence) -> pa.RecordBatch:
 def _revealable_entities(mentions: DataFrame, total: int, policy: Policy) -> DataFrame:
     """Each ``entity`` in enough texts, with its ``prior`` and the ``most_texts`` that a term revealing it can be in.
 
-    The threshold asks for ``p(c | t) >= p(c) ** (1 - 1 / strictness)``, and a term shares at most all of the entity's
-    texts. Entities in the very same texts, told by a 128-bit digest, are revealed by the same terms. So one stands
-    for them all, and a list of addresses doesn't pair each of its words with each address.
+    The threshold asks for ``p(c | t)`` to reach the ``share`` ``p(c) ** (1 - 1 / strictness)``, and a term shares at
+    most all of the entity's texts. Entities in the very same texts, told by a 128-bit digest, are revealed by the same
+    terms, so one stands for them all.
     """
     digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "row")) for seed in range(2))).alias("digest")
     prior = (F.sum("docs") / total).alias("prior")
-    counted = mentions.groupBy("entity").agg(F.count("*").alias("texts"), prior, digest)
+    counted = mentions.groupBy("entity").agg(F.count("*").alias("texts"), F.sum("terms").alias("terms"), prior, digest)
     supported = counted.where(F.col("texts") >= policy.min_documents)
-    distinct = supported.groupBy("texts", "prior", "digest").agg(F.min("entity").alias("entity"))
-    most_texts = F.ceil(F.col("texts") / F.pow("prior", 1 - 1 / policy.strictness))
-    return distinct.select("entity", "prior", most_texts.alias("most_texts"))
+    distinct = supported.groupBy("texts", "terms", "prior", "digest").agg(F.min("entity").alias("entity"))
+    share = F.pow("prior", 1 - 1 / policy.strictness)
+    most_texts = F.ceil(F.col("texts") / share)
+    is_listed = is_worth_listing(F.col("texts"), F.col("terms"), most_texts)
+    return distinct.withColumns({"share": share, "most_texts": most_texts, "is_listed": is_listed}).drop("terms")
 
 
 def _with_own_terms(given: DataFrame, revealing: DataFrame) -> DataFrame:
