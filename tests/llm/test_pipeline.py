@@ -1,6 +1,7 @@
-"""The pipeline from end to end, and what all operators promise about odd tables. The e-mail address is made up."""
+"""The pipeline from end to end, and what all operators promise about odd tables. Addresses and keys are made up."""
 
 import hashlib
+import zlib
 
 import numpy as np
 import pytest
@@ -17,6 +18,8 @@ from thermotel.llm.quality.statistics import with_statistics
 from thermotel.llm.search.index import build_index, search
 from thermotel.llm.sensitive.credentials import find_secrets
 from thermotel.llm.sensitive.disclosure import find_personal_data
+from thermotel.llm.texts import CHUNK_BYTES
+from thermotel.llm.tokens.best_fit import pack_best_fit
 from thermotel.llm.tokens.bpe import count_tokens, round_trip
 from thermotel.llm.tokens.packing import pack
 from thermotel.llm.tokens.vocabulary import load_vocabulary
@@ -27,6 +30,7 @@ CLASHING = "row terms spans ids marks words kept score quality carried_0 source_
 OPERATORS = {
     "simhash": near_duplicate_groups,
     "packing": lambda docs: pack(docs, VOCABULARY, keep=None),
+    "best_fit": lambda docs: pack_best_fit(docs, VOCABULARY, keep=None),
     "counts": lambda docs: count_tokens(docs, VOCABULARY),
     "round_trip": lambda docs: round_trip(docs, VOCABULARY),
     "repeats": find_repeats,
@@ -62,6 +66,13 @@ def test_a_stage_returns_the_columns_it_was_given_with_their_values(spark, name,
     assert stage(spark, docs.limit(0), "").collect() == []
 
 
+def test_the_last_stage_packs_odd_rows_and_an_empty_table(spark):
+    docs = with_clashing_columns(table(spark, ["a b", None, None], [None, 2, 2]))
+    pieces = corpus_pipeline.packing(spark, docs, "").orderBy("offset").select("doc_id", "offset", "length")
+    assert list(map(tuple, pieces.collect())) == [(None, 0, 3), (2, 3, 1), (2, 4, 1)]
+    assert corpus_pipeline.packing(spark, docs.limit(0), "").collect() == []
+
+
 def test_rows_given_inline_are_packed_without_overlap(spark):
     docs = spark.sql("VALUES (1, 'a'), (2, 'b'), (3, 'c') AS docs(doc_id, text)")
     assert sorted(row.offset for row in pack(docs, VOCABULARY).collect()) == [0, 2, 4]
@@ -73,19 +84,47 @@ def write_documents(spark, texts, folder):
     return str(folder)
 
 
+def decoded(pieces):
+    streams = {}
+    for piece in pieces.orderBy("start").collect():
+        streams.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    return {key: b"".join(VOCABULARY.strings.take(ids[:-1]).to_pylist()).decode() for key, ids in streams.items()}
+
+
 def test_each_stage_takes_effect_in_the_packed_tokens(spark, tmp_path):
     clean, passage = [prose(seed, 300) for seed in range(12)], prose(50, 80)
-    first, second, third = (prose(seed, 40) for seed in (60, 61, 62))
-    texts = [*clean, f"{first}1{passage}2", f"{second}3{passage}4", f"{third} ann@example.com"]
-    wanted = [*clean, f"{first}12", f"{second}34", f"{third} [EMAIL]"]
+    first, second, third, fourth, fifth = (prose(seed, 40) for seed in range(60, 65))
+    texts = [*clean, f"{first}1{passage}2", f"{second}3{passage}4", f"{third} ann@example.com, password=tr0ub4dor"]
+    wanted = [*clean, f"{first}12", f"{second}34", f"{third} [EMAIL], [SECRET]"]
+    texts += [f"{fourth} 9c8b45435718dcc700c184a7e303cdc6", f"{fifth} EXAMPLE_AUTH=q8Zr2LmX0vTb7KcW4yNp9HsD1fGj"]
+    wanted += [f"{fourth} [SECRET]", f"{fifth} EXAMPLE_AUTH=[SECRET]"]
     dropped = [clean[0], clean[1].replace(" ", "  "), None, "$$$ ".join(first.split())]
     folder = write_documents(spark, [*texts, *dropped], tmp_path)
+    assert decoded(corpus_pipeline.run(spark, folder)) == dict(enumerate(wanted))
 
-    streams = {}
-    for piece in corpus_pipeline.run(spark, folder).orderBy("sequence_id", "offset").collect():
-        streams.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
-    decoded = {doc_id: b"".join(VOCABULARY.strings.take(ids[:-1]).to_pylist()) for doc_id, ids in streams.items()}
-    assert decoded == dict(enumerate(map(str.encode, wanted)))
+
+@pytest.fixture(scope="module")
+def long_text():
+    text = prose(70, 900_000)
+    assert len(text) > CHUNK_BYTES
+    return text
+
+
+def test_every_stage_reaches_the_end_of_a_text_that_is_longer_than_a_chunk(spark, tmp_path, long_text):
+    passage, other = prose(71, 80), prose(72, 200)
+    whole = f"{long_text}1{passage}2 ann@example.com"
+    folder = write_documents(spark, [whole, whole, f"{other}3{passage}"], tmp_path)
+    assert decoded(corpus_pipeline.run(spark, folder)) == {0: f"{long_text}12 [EMAIL]", 2: f"{other}3"}
+
+
+def test_the_other_operators_reach_the_end_of_such_a_text(spark, long_text):
+    whole = f"{long_text} token=quuxquux"
+    docs = table(spark, [whole, "short"]).cache()
+    ids, restored = round_trip(docs, VOCABULARY).where("doc_id = 0").select(F.size("ids"), "decoded").first()
+    assert restored.decode() == whole and count_tokens(docs, VOCABULARY, keep=[]).first() == (len(whole), ids)
+    assert decoded(pack_best_fit(docs, VOCABULARY)) == {0: whole, 1: "short"}
+    assert find_secrets(docs).select("spans").first()[0] == [("assign", len(long_text) + 1, len(whole))]
+    assert [row.doc_id for row in search(build_index(docs), table(spark, ["quuxquux"]), key="doc_id").collect()] == [0]
 
 
 def test_the_queries_report_what_is_worked_out_by_hand(spark, tmp_path):
@@ -100,6 +139,10 @@ def test_the_queries_report_what_is_worked_out_by_hand(spark, tmp_path):
 
     ids = "2634 838 13 15 13 15 13 16 11241 28 39305 4299"
     assert rows(queries.simhash_near_dedup)[1] == ("0" * 16, 1)
+    checksums = [zlib.crc32(np.array(own, "<u4").tobytes()) for own in ([*map(int, ids.split()), 0], [0])]
+    packed = rows(queries.sequence_packing)
+    assert [row[:5] for row in packed] == [(0, 13, checksums[0], 13, 0), (0, 1, checksums[1], 1, 0)]
+    assert [row[5] for row in packed] in ([0, 13], [1, 0])
     assert rows(queries.token_counts) == [(24, 12, False), (0, 0, False)]
     assert rows(queries.bpe_round_trip) == [(12, sha(ids), sha(text)), (0, sha(""), sha(""))]
     assert rows(queries.suffix_array_dedup) == [(24, 0, 0, sha(text)), (0, 0, 0, sha(""))]

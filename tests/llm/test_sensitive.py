@@ -200,16 +200,16 @@ def test_entropy_finds_keys_without_a_known_form_and_spares_allowed_strings(spar
     assert find_secrets(table(spark, [key]), allow_list=own_list).first().spans == []
 
 
-@pytest.mark.parametrize(
-    "alphabet",
-    [
-        string.ascii_lowercase + string.digits,
-        string.ascii_uppercase + string.digits,
-        string.ascii_uppercase + "234567",
-        string.ascii_letters + string.digits,
-        string.digits + "ABCDEF",
-    ],
-)
+ALPHABETS = [
+    string.ascii_lowercase + string.digits,
+    string.ascii_uppercase + string.digits,
+    string.ascii_uppercase + "234567",
+    string.ascii_letters + string.digits,
+    string.digits + "ABCDEF",
+]
+
+
+@pytest.mark.parametrize("alphabet", ALPHABETS)
 def test_entropy_finds_short_keys_and_keys_of_small_alphabets(spark, alphabet):
     # The keys are made up by a seeded generator.
     draw, lengths = random.Random(1), (16, 20, 23, 24, 32)
@@ -229,3 +229,35 @@ def test_a_key_is_reported_once_and_words_and_parts_of_allowed_strings_not_at_al
         [("entropy_lower", 0, 24)],
         [],
     ]
+
+
+def test_an_allowed_word_spares_only_its_own_segment(spark):
+    key = "q8Zr2LmX0vTb7KcW4yNp9HsD1fGj5AeUo3RiYt6B"
+    texts = [f"{before}{key}" for before in ("EXAMPLE_AUTH=", "/examples/", "example_", f"sha384-{key}/")]
+    rows = by_id(find_secrets(table(spark, [*texts, f"{key}/placeholder"])))
+    assert [row.redacted for row in rows] == [
+        "EXAMPLE_AUTH=[SECRET]",
+        "/examples/[SECRET]",
+        *texts[2:],
+        "[SECRET]placeholder",
+    ]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(ALPHABETS), max_size=6), st.integers())
+def test_entropy_spans_equal_scoring_every_window_afresh(alphabets, seed):
+    def bits(window):
+        return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
+
+    draw = random.Random(seed)
+    text = "".join("".join(draw.choices(own, k=draw.randint(5, 40))) + draw.choice(["", " "]) for own in alphabets)
+    wanted, covered = [], set()
+    for own in credentials.CLASSES:
+        for match in re.finditer(f"[{own.characters}]{{16,}}", text):
+            run, size = match[0], min(24, len(match[0]))
+            most = max(bits(run[at : at + size]) for at in range(len(run) - size + 1))
+            is_random = re.search(own.mixed, run) and most >= own.min_bits * math.log(size, 24) - 1e-9
+            if is_random and not covered.issuperset(range(*match.span())):
+                wanted.append((own.kind, *match.span()))
+                covered.update(range(*match.span()))
+    assert list(credentials.random_runs(text, credentials.CLASSES, [])) == wanted

@@ -19,11 +19,14 @@ from thermotel.llm.sensitive.spans import SPANS, Span, screened, spans_and_maske
 from thermotel.llm.texts import valid_text, with_computed
 
 KINDS = ("assign", "access", "hex")
+REDACTED = "[SECRET]"
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _SCREEN = r"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{24}"
+# One part of a path, or one side of an assignment, with the marks that follow it.
+_SEGMENT = re.compile(r"[^/=]*[/=]*")
 
 
 @dataclass(frozen=True)
@@ -61,12 +64,30 @@ CLASSES = (
 # Random-looking strings that are public: UUIDs, integrity hashes, placeholders and spelled-out alphabets.
 ALLOW_LIST = (
     r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"^sha(1|256|384|512)-",
+    r"^sha(1|256|384|512)-.*",
     r"example|placeholder|changeme",
     r"abcdefghijkl|0123456789abcdef",
 )
 
 
+@dataclass(frozen=True)
+class Scanner:
+    """The search for secrets in a chunk of texts, for operators that mask them along with other things."""
+
+    classes: Sequence[CharacterClass] = CLASSES
+    allow_list: Sequence[str] = ALLOW_LIST
+
+    @property
+    def kinds(self) -> tuple[str, ...]:
+        return (*KINDS, *(own.kind for own in self.classes))
+
+    def spans(self, strings: pa.Array) -> dict[int, list[Span]]:
+        screen = "|".join([_SCREEN, *(own.run for own in self.classes)])
+        allowed = [re.compile(pattern, re.I) for pattern in self.allow_list]
+        texts = ((row, strings[row].as_py()) for row in screened(strings, screen))
+        return {row: [*known_forms(text), *random_runs(text, self.classes, allowed)] for row, text in texts}
+
+
 def find_secrets(
     docs: DataFrame,
     classes: Sequence[CharacterClass] = CLASSES,
@@ -76,19 +97,14 @@ def find_secrets(
 ) -> DataFrame:
     """Add the ``spans`` of secrets, by start and then by kind, and the ``redacted`` text. Nothing is shuffled.
 
-    A run in which a pattern of ``allow_list`` is found, in any case, is not reported for its entropy. The known
-    forms are always reported. A null text has no spans and becomes empty.
+    A match of ``allow_list`` in a run, in any case, spares the segments between ``/`` and ``=`` that it touches, and
+    the rest of the run is scanned as usual. The known forms are always reported. A null text has no spans and becomes
+    empty. A text of any length is scanned whole, in linear time.
     """
-    kinds = (*KINDS, *(own.kind for own in classes))
-    screen = "|".join([_SCREEN, *(own.run for own in classes)])
-    allowed = [re.compile(pattern, re.I) for pattern in allow_list]
-
-    def spans_of(whole_text: str) -> list[Span]:
-        return [*known_forms(whole_text), *random_runs(whole_text, classes, allowed)]
+    scanner = Scanner(classes, allow_list)
 
     def compute(strings: pa.Array) -> list:
-        found = {row: spans_of(strings[row].as_py()) for row in screened(strings, screen)}
-        return spans_and_masked(strings, found, kinds, lambda kind, value: "[SECRET]")
+        return spans_and_masked(strings, scanner.spans(strings), scanner.kinds, lambda kind, value: REDACTED)
 
     return with_computed(docs, [valid_text(text)], compute, f"spans {SPANS}, redacted STRING", keep)
 
@@ -105,14 +121,25 @@ def random_runs(text: str, classes: Sequence[CharacterClass], allowed: Sequence[
     settled = bytearray(len(text))
     for own in classes:
         for match in re.finditer(own.run, text):
-            run, (start, end) = match[0], match.span()
-            if settled.find(0, start, end) < 0:
+            if settled.find(0, *match.span()) < 0:
                 continue
-            if not any(pattern.search(run) for pattern in allowed):
-                if not (re.search(own.mixed, run) and own.looks_random(run)):
-                    continue
-                yield Span(own.kind, start, end)
-            settled[start:end] = b"\1" * len(run)
+            rest, origin = _allowed_blanked(match[0], allowed), match.start()
+            for piece in re.finditer(f"(\0+)|{own.run}", rest):
+                is_secret = not piece[1] and re.search(own.mixed, piece[0]) and own.looks_random(piece[0])
+                if is_secret:
+                    yield Span(own.kind, origin + piece.start(), origin + piece.end())
+                if is_secret or piece[1]:
+                    settled[origin + piece.start() : origin + piece.end()] = b"\1" * len(piece[0])
+
+
+def _allowed_blanked(run: str, allowed: Sequence[re.Pattern]) -> str:
+    """The run with NUL in place of each segment that an allowed pattern touches."""
+    touched = bytearray(len(run))
+    for hit in (hit for pattern in allowed for hit in pattern.finditer(run)):
+        touched[hit.start() : hit.end()] = b"\1" * len(hit[0])
+    if 1 not in touched:
+        return run
+    return _SEGMENT.sub(lambda own: own[0] if touched.find(1, *own.span()) < 0 else "\0" * len(own[0]), run)
 
 
 def window_entropies(run: str, window: int) -> Iterator[float]:

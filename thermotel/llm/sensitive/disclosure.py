@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from thermotel.llm.sensitive.cooccurrence import is_worth_listing, shared_texts
+from thermotel.llm.sensitive.credentials import REDACTED, Scanner
 from thermotel.llm.sensitive.identifiers import KINDS, SCREEN, entity_of, find_identifiers
 from thermotel.llm.sensitive.spans import SPANS, Span, screened, spans_and_masked
 from thermotel.llm.texts import (
@@ -104,11 +105,13 @@ def find_personal_data(
     text: str = "text",
     keep: Sequence[str] | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
+    secrets: Scanner | None = None,
 ) -> DataFrame:
     """Add the ``spans`` of identifiers and of revealing or protected words (kind "term"), and the ``sanitized`` text.
 
     Spans are ordered by start, then as in ``KINDS``, and a word inside an identifier gets none of its own. An
-    identifier is generalised to its kind, as in "[EMAIL]". A null text has no spans and becomes empty.
+    identifier is generalised to its kind, as in "[EMAIL]". What ``secrets`` finds is masked in the same pass. A null
+    text has no spans and becomes empty, and one of any length is taken whole.
     """
     revealing = materialize(revealing_terms(docs, policy, text, broadcast_bytes).select("term"))
     carried = Carried.of(docs, keep, ("spans", "sanitized"))
@@ -122,27 +125,33 @@ def find_personal_data(
     generalised = _safe_generalisations(revealing, policy)
 
     def replacement(kind: str, value: str) -> str:
-        return generalised.get(value.lower(), REMOVED) if kind == "term" else f"[{kind.upper()}]"
+        if kind == "term":
+            return generalised.get(value.lower(), REMOVED)
+        return f"[{kind.upper()}]" if kind in KINDS else REDACTED
 
     def compute(strings: pa.Array, own_terms: pa.Array) -> list:
         found = defaultdict(list, _identifiers(strings))
+        for row, spans in secrets.spans(strings).items() if secrets else ():
+            found[row] += spans
         if len(terms := pa.concat_arrays([known, own_terms.flatten().cast(pa.string())])):
             placed = _PlacedWords(strings, characters, found)
             for word in np.flatnonzero(placed.words.among(terms) & placed.free):
                 row, span = placed.span(word)
                 found[row].append(span)
-        return spans_and_masked(strings, found, (*KINDS, "term"), replacement)
+        return spans_and_masked(strings, found, (*KINDS, *(secrets.kinds if secrets else ()), "term"), replacement)
 
     sources, schema = [F.col("text"), F.col("terms")], f"spans {SPANS}, sanitized STRING"
     masked = with_computed(given, sources, compute, schema, carried.aliases)
     return masked.select(*carried.restored(), "spans", "sanitized")
 
 
-def sanitize(docs: DataFrame, policy: Policy = Policy(), text: str = "text") -> DataFrame:
-    """The same rows and columns, with ``text`` sanitized."""
+def sanitize(
+    docs: DataFrame, policy: Policy = Policy(), text: str = "text", secrets: Scanner | None = Scanner()
+) -> DataFrame:
+    """The same rows and columns, with the personal data and the ``secrets`` in ``text`` masked."""
 
     def mask(hidden: DataFrame, keep: list[str]) -> DataFrame:
-        return find_personal_data(hidden, policy, keep=keep).withColumnRenamed("sanitized", "text")
+        return find_personal_data(hidden, policy, keep=keep, secrets=secrets).withColumnRenamed("sanitized", "text")
 
     return with_text_replaced(docs, text, mask)
 
