@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Junk goes first, so that it is never anyone's duplicate. Near duplicates go before repeated passages, which would
-otherwise erase every copy of a page. Personal data is masked last before packing, when the text is final.
+otherwise erase every copy of a page. Personal data and secrets are masked last before packing, when the text is final.
+
+Quality is judged once, on the text as it came. A document that later stages cut down to a few words or to nothing
+stays, and is packed as what is left of it. Every stage takes texts whole, however long they are.
 """
 
 from collections.abc import Callable
@@ -38,7 +41,7 @@ def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that reveal them. Every row stays; a null text becomes empty."""
+    """Mask secrets, identifiers and the terms that reveal those. Every row stays; a null text becomes empty."""
     return _recounted(sanitize(docs))
 
 
