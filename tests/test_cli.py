@@ -71,3 +71,13 @@ def test_a_store_is_loaded_updated_compared_exported_and_compacted(spark, odd_di
     cli.main(["export", "--result", result, "--output", f"{tmp_path}/export"])
     hotels = result_table(spark, result).read().select(*HOTEL_COLUMNS).distinct()
     assert spark.read.text(f"{tmp_path}/export").count() == hotels.count()
+
+
+def test_the_history_and_the_master_catalog_of_hotel_files(spark, odd_dir, inputs, stops, tmp_path):
+    hotels, changes = inputs[:2], f"{odd_dir}/hotel_changes.parquet"
+    cli.main(["history", *hotels, "--changes", changes, "--output", f"{tmp_path}/history"])
+    versions = spark.read.parquet(f"{tmp_path}/history").where("id IN (1, 780)").select("id", "version", "change_id")
+    assert rows(versions) == [(1, 1, None), (780, 1, 13), (780, 2, 14)]
+    targets = [argument for name in ("output", "ids", "quarantine") for argument in (f"--{name}", f"{tmp_path}/{name}")]
+    cli.main(["master", *hotels, *targets, "--gazetteer", f"{odd_dir}/gazetteer.parquet"])
+    assert rows(spark.read.parquet(f"{tmp_path}/output").where("master_id = 1").select("row_count")) == [(2,)]

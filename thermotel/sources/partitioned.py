@@ -35,7 +35,7 @@ _own_updates: dict[str, TemporaryFolder] = {}
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer can see through: joins and unions with it fall away."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields)
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
@@ -245,7 +245,7 @@ class PartitionedTable:
         writer = self._overwriter(rows).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.folder.path)
         for mark in filter(self.folder.has, marks):
-            nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
+            nothing = empty_table(self.spark, rows.schema).drop(*self.partition_by)
             self._overwriter(nothing).parquet(self.folder.path_of(mark.removesuffix(f"/{_OUTDATED}")))
 
     @staticmethod
