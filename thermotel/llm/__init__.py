@@ -5,5 +5,5 @@ null id, and an empty table gives an empty result. ``keep`` names the input colu
 (default: all); an input column with the name of a result column is replaced, and no other name can clash.
 
 No text is ever cut or skipped for its length. Tasks work on chunks of about 4 MB, and a longer text makes a chunk
-longer. It takes up to about 60 bytes of memory per byte, even if it is all one word, and that is the only limit.
+longer. It takes some tens of bytes of memory per byte, even if it is all one word, and that is the only limit.
 """
