@@ -1,7 +1,7 @@
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests import odd_tables
 
@@ -37,3 +37,16 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     odd_tables.write(folder)
     return str(folder)
+
+
+@pytest.fixture
+def written(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """Every DataFrame that is written as Parquet during the test, to look at the plans of saved steps."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def noted(writer: DataFrameWriter, *arguments, **options) -> None:
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return frames

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fakes import always_at
-from tests.support import data_dir, in_order, rows
+from tests.support import data_dir, in_order, rows, scanned_tables
 from thermotel import schemas
 from thermotel.functions.geohash import Grid
 from thermotel.geocoding.lookup import Geocoding
@@ -118,7 +118,8 @@ def test_rows_for_writing_fan_out_only_after_their_last_shuffle(hotels, weather,
     assert rows(arranged) == rows(enrich(hotels, weather, geocoding))
 
 
-def test_only_the_geometry_of_the_recorded_replies_is_read(spark):
-    frame = enrichment.hotels_repaired(spark, data_dir("sf0.001"))
+def test_only_the_geometry_of_the_recorded_replies_is_read(spark, written):
+    enrichment.hotels_repaired(spark, data_dir("sf0.001"))
+    (frame,) = (step for step in written if "geocoder_responses.parquet" in scanned_tables(step))
     plan = spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
     assert "geometry" in plan and "formatted:string" not in plan

@@ -9,7 +9,6 @@ from urllib.parse import parse_qs, urlsplit
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tests.fakes import FakeOpener, LimitedService, ScriptedClient, Watched, always_at, with_key
 from tests.support import in_order, rows, scanned_tables, small_table
@@ -139,16 +138,9 @@ def test_each_portion_reads_only_its_own_rows_and_can_be_cut_evenly_again(spark)
     assert all(portion.count() < 350 for portion in in_portions(portions[0], "id", 280))
 
 
-def test_preparing_hotels_scans_the_responses_once_and_the_hotels_once_per_branch(spark, odd_dir, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
-
-    def noted(writer, *arguments, **options):
-        plans.append(writer._df)
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
-    plans.append(hotels_prepared(spark, odd_dir))
-    scans = Counter(table for plan in plans for table in scanned_tables(plan))
+def test_preparing_hotels_scans_the_responses_once_and_the_hotels_once_per_branch(spark, odd_dir, written):
+    prepared = hotels_prepared(spark, odd_dir)
+    scans = Counter(table for frame in (*written, prepared) for table in scanned_tables(frame))
     assert (scans["geocoder_responses.parquet"], scans["hotels.parquet"]) == (1, 2)
 
 
