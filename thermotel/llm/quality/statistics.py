@@ -1,6 +1,7 @@
 """Counts that describe a text, from Spark's own functions and without a shuffle."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,25 +36,31 @@ def with_statistics(docs: DataFrame, text: str = "text", keep: Sequence[str] | N
     Short words have two or three characters, as most function words do in many languages.
     """
     carried = Carried.of(docs, keep, STATISTICS)
-    whole, words, lines, marks = F.col("text"), F.col("words"), F.col("lines"), F.col("marks")
+    whole, words, hashes, lines, marks = map(F.col, ("text", "words", "hashes", "lines", "marks"))
+    # Splitting at one plain character needs no regular expression, and so takes a third of the time.
+    spaced = F.regexp_replace(whole, r"[\x09-\x0D]", " ")
+    pieces = F.split(spaced, " ")
+    # Listed characters are looked up in a table, so the bulk of a text goes before any Unicode class is tested.
+    uncommon = F.regexp_replace(whole, f"[{ascii_lowercase} ]+", "")
     # Each array is a column of its own that is used twice or more. Spark would else compute it anew per element.
     parts = docs.select(F.coalesce(named(text), F.lit("")).alias("text"), *carried.hidden()).withColumns(
         {
-            "words": F.regexp_extract_all(whole, F.lit(f"[^{_BLANKS}]+"), 0),
+            "words": F.array_remove(pieces, ""),
+            "word_chars": F.length(spaced) - (F.size(pieces) - 1),
             "lines": F.filter(F.split(whole, "\n"), lambda line: line.rlike(f"[^{_BLANKS}]")),
             # The few characters that aren't lower-case letters or blanks, so that counting them is cheap.
-            "marks": F.regexp_replace(whole, rf"[a-z{_BLANKS}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+", ""),
+            "marks": F.regexp_replace(uncommon, rf"[{_BLANKS}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+", ""),
         }
     )
 
     def marks_of(characters: str) -> Column:
         return F.length(F.regexp_replace(marks, f"[^{characters}]+", ""))
 
-    counted = parts.select(
+    counted = parts.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word))).select(
         *carried.aliases,
-        _window_hashes(words).alias("windows"),
+        _window_hashes(hashes).alias("windows"),
         F.size(words).alias("n_words"),
-        F.length(F.array_join(words, "")).alias("word_chars"),
+        "word_chars",
         marks_of("#*$%&|<>").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
         F.size(lines).alias("n_lines"),
@@ -80,16 +87,22 @@ def _window_hashes(words: Column) -> Column:
 
 
 def _with_repeated_words(counted: DataFrame) -> DataFrame:
-    """Sorting puts equal windows side by side. Each repeated one adds the words that the one before doesn't cover."""
-    windows, ordered, starts = F.col("windows"), F.col("ordered"), F.col("starts")
-    placed = F.transform(windows, lambda value, start: F.struct(value.alias("value"), start.alias("start")))
+    """Walk the windows in step with those that occur once. Any other adds the words that no earlier one covers."""
+    windows, ordered, singles = F.col("windows"), F.col("ordered"), F.col("singles")
+    twins = F.filter(ordered, lambda window, at: window == F.get(ordered, at - 1))
 
-    def has_twin(window: Column, at: Column) -> Column:
-        return window["value"].isin(F.get(ordered, at - 1)["value"], F.get(ordered, at + 1)["value"])
+    def state(passed: Column, fresh: Column, covered: Column) -> Column:
+        return F.struct(passed.alias("passed"), fresh.alias("fresh"), covered.alias("covered"))
 
-    new_words = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS)))
+    def step(walk: Column, window: Column) -> Column:
+        single = state(walk.passed + 1, walk.fresh + 1, walk.covered)
+        repeated = state(walk.passed, F.lit(1), walk.covered + F.least(walk.fresh, F.lit(WINDOW_WORDS)))
+        return F.when(window == F.get(singles, walk.passed), single).otherwise(repeated)
+
+    any_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
+    walked = F.aggregate(windows, state(F.lit(0), F.lit(WINDOW_WORDS), F.lit(0)), step)
     return (
-        counted.withColumn("ordered", F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(placed)))
-        .withColumn("starts", F.sort_array(F.filter(ordered, has_twin)["start"]))
-        .withColumn("n_repeat_words", F.ifnull(F.aggregate(new_words, F.lit(0), lambda a, b: a + b), F.lit(0)))
+        counted.withColumn("ordered", F.when(any_repeats, F.sort_array(windows)))
+        .withColumn("singles", F.array_except(windows, twins))
+        .withColumn("n_repeat_words", F.when(singles.isNotNull(), walked.covered).otherwise(0))
     )
