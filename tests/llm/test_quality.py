@@ -13,6 +13,7 @@ from thermotel.llm import queries
 from thermotel.llm.quality.classifier import features, train
 from thermotel.llm.quality.rules import default_rules, drop_junk, fit_label_model, judge
 from thermotel.llm.quality.statistics import with_statistics
+from thermotel.llm.texts import CHUNK_BYTES
 
 
 def junk(seed: int) -> str:
@@ -41,6 +42,11 @@ def test_statistics_equal_plain_counting(spark):
     assert [tuple(row[1:6]) for row in rows] == [base_counts(text or "") for text in texts]
 
 
+def test_only_lower_case_latin_words_can_lack_vowels(spark):
+    texts = [None, "xkcd\tbrrr,\nhmmm", "strength rhythm nth HTML schön взгляд 漢字かな", "q" * 100_000]
+    assert [row.n_vowelless_words for row in by_id(with_statistics(table(spark, texts)))] == [0, 3, 0, 1]
+
+
 def test_em_recovers_the_accuracies_of_rules_without_labels(spark):
     draw = np.random.default_rng(0)
     on_good, on_junk = np.array([0.98, 0.9, 0.95, 0.7, 0.85]), np.array([0.6, 0.9, 0.8, 0.75, 0.5])
@@ -116,6 +122,22 @@ def test_both_methods_agree_with_held_out_labels(spark):
         assert len(recalls) == 2 and all(recall > 0.85 for _, recall in recalls)
 
 
+def test_consonant_strings_score_low_though_no_example_is_like_them_and_long_prose_does_not(spark):
+    folder, draw = data_dir("sf0.01"), random.Random(0)
+    labelled = queries.read_documents(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+
+    def sentence():
+        words = ("".join(draw.choices("bcdfghjklmnpqrstvwxz", k=draw.randint(2, 8))) for _ in range(10))
+        return " ".join(words).capitalize() + "."
+
+    # Made up for the test: nonsense that is laid out as prose, and a book of the good texts' words in random order.
+    nonsense = [" ".join(sentence() for _ in range(count)) for count in (3, 30, 300)]
+    words = " ".join(row.text for row in by_id(labelled.where("quality = 1"))).split(" ")
+    book = " ".join(draw.choices(words, k=700_000))
+    scored = train(with_statistics(labelled)).score(with_statistics(table(spark, [*nonsense, book]), keep=["doc_id"]))
+    assert len(book) > CHUNK_BYTES and [row.score >= 0.5 for row in by_id(scored)] == [False, False, False, True]
+
+
 def test_no_score_depends_on_a_held_out_label(spark, tmp_path):
     folder = data_dir("sf0.001")
     shutil.copy(f"{folder}/documents.parquet", tmp_path)

@@ -3,8 +3,12 @@
 Each class is a Gaussian over transformed statistics. Training is one aggregation of sums and products over all
 labelled rows. Each class's covariance is shrunk towards the pooled one and towards a sphere, and factored once;
 scoring is then a column expression that takes the difference of the two log densities.
+
+Far from both classes that difference is huge and its sign is chance. Junk can look like anything, so the distance
+to its class is bounded, and a text that is unlike every example scores low.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,18 +22,25 @@ from thermotel.llm.texts import named
 
 # Keeps a covariance invertible when no statistic varies.
 _RIDGE = 1e-6
+# Every text counts as having this many more ordinary words, so that one odd word doesn't condemn a short one.
+_ASSUMED_WORDS = 20
 
 
 def features() -> list[Column]:
     """Logarithms of sizes, and square roots of rates, which even out their variances. None is ever null."""
     rates = [
         *(share(part, "n_words") for part in ("n_symbols", "n_repeat_words", "n_short_words", "n_stops")),
-        *(share(part, "n_words") for part in ("n_punctuation", "n_exclamations", "n_distinct_words")),
+        *(share(part, "n_words") for part in ("n_punctuation", "n_exclamations")),
         *(share(part, "word_chars") for part in ("n_capitals", "n_digits")),
         share("n_dup_lines", "n_lines"),
     ]
     sizes = [F.col("n_words"), share("word_chars", "n_words"), share("n_words", "n_lines")]
-    return [*map(F.sqrt, rates), *map(F.log1p, sizes)]
+    padded_words = F.col("n_words") + _ASSUMED_WORDS
+    # A ratio of logarithms, because the plain share of distinct words falls towards 0 in any long text.
+    richness = F.log(F.col("n_distinct_words") + _ASSUMED_WORDS) / F.log(padded_words)
+    # Next to nothing in any real text. A root would blow up that noise and bring nonsense closer.
+    unspeakable = F.col("n_vowelless_words") / padded_words
+    return [*map(F.sqrt, rates), *map(F.log1p, sizes), richness, unspeakable]
 
 
 @dataclass(frozen=True)
@@ -43,14 +54,15 @@ class Gaussian:
     def of(cls, mean: np.ndarray, covariance: np.ndarray) -> "Gaussian":
         return cls(mean, np.linalg.inv(np.linalg.cholesky(covariance)))
 
-    def log_density(self, point: Column) -> Column:
-        """Up to the constant that all Gaussians of this dimension share."""
+    def log_density(self, point: Column, reach: float = math.inf) -> Column:
+        """Up to the constant that all Gaussians of this dimension share, and flat beyond the distance ``reach``."""
         shifts = self.whitening @ self.mean
         whitened = (
             total_of(point[at] * float(weight) for at, weight in enumerate(row[: axis + 1])) - float(shifts[axis])
             for axis, row in enumerate(self.whitening)
         )
-        return float(np.log(np.diag(self.whitening)).sum()) - total_of(F.pow(axis, 2) for axis in whitened) / 2
+        squared_distance = F.least(total_of(F.pow(axis, 2) for axis in whitened), F.lit(reach**2))
+        return float(np.log(np.diag(self.whitening)).sum()) - squared_distance / 2
 
 
 @dataclass(frozen=True)
@@ -60,12 +72,16 @@ class QualityClassifier:
     prior_log_odds: float
     classes: Sequence[Gaussian]
 
-    def score(self, measured: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of the label 1, to rows that have the text statistics, empty texts too."""
+    def score(self, measured: DataFrame, junk_reach: float = 16.0) -> DataFrame:
+        """Add ``score``, the probability of the label 1, to rows that have the text statistics, empty texts too.
+
+        No text counts as farther from the label 0 than a Mahalanobis distance of ``junk_reach``.
+        """
         # The score's own column holds the features first, so that they are computed once and clash with nothing.
         log_odds = F.lit(self.prior_log_odds)
         if self.classes:
-            log_odds += self.classes[1].log_density(F.col("score")) - self.classes[0].log_density(F.col("score"))
+            junk, good = self.classes
+            log_odds += good.log_density(F.col("score")) - junk.log_density(F.col("score"), junk_reach)
         return measured.withColumn("score", F.array(*features())).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 

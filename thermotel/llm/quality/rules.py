@@ -145,7 +145,7 @@ def judge(
     votes = list((rules or default_rules()).values())
     carried = Carried.of(docs, keep, (*STATISTICS, *_VERDICTS))
     given = docs.select(named(text).alias("text"), *carried.hidden())
-    measured = materialize(with_statistics(given, keep=carried.aliases), "zstd")
+    measured = materialize(with_statistics(given, keep=carried.aliases).select(*carried.aliases, *STATISTICS), "zstd")
     model = fit_label_model(measured.select(*(own.alias(f"vote_{place}") for place, own in enumerate(votes))))
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     scored = measured.withColumns({"base_failed": base_failed, "quality": model.posterior(votes)})

@@ -24,18 +24,23 @@ STATISTICS = (
     "n_stops",
     "n_exclamations",
 )
+# Apart from the others, as they take a pass over the text of their own, which Spark skips unless they are selected.
+LETTER_STATISTICS = ("n_vowelless_words",)
 
 _BLANKS = r"\x20\x09-\x0D"
+_VOWELLESS_WORD = r" [bcdfghjklmnpqrstvwxz]{4,}+(?![\p{L}\p{M}])"
 
 
 def with_statistics(docs: DataFrame, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
-    """Add the bigint columns of ``STATISTICS``, all 0 for a null or empty text.
+    """Add the bigint columns of ``STATISTICS`` and ``LETTER_STATISTICS``, all 0 for a null or empty text.
 
     Words lie between ASCII blanks, and lines count if they have a word. ``n_dup_lines`` are equal to an earlier
     line, and ``n_repeat_words`` lie in a five-word window that occurs twice or more, the first time included.
-    Short words have two or three characters, as most function words do in many languages.
+    Short words have two or three characters, as most function words do in many languages. Vowelless words begin
+    with four or more lower-case Latin consonants that no other letter follows; acronyms and other scripts have none.
     """
-    carried = Carried.of(docs, keep, STATISTICS)
+    names = (*STATISTICS, *LETTER_STATISTICS)
+    carried = Carried.of(docs, keep, names)
     whole, words, hashes, lines, marks = map(F.col, ("text", "words", "hashes", "lines", "marks"))
     # Splitting at one plain character needs no regular expression, and so takes a third of the time.
     spaced = F.regexp_replace(whole, r"[\x09-\x0D]", " ")
@@ -47,6 +52,7 @@ def with_statistics(docs: DataFrame, text: str = "text", keep: Sequence[str] | N
         {
             "words": F.array_remove(pieces, ""),
             "word_chars": F.length(spaced) - (F.size(pieces) - 1),
+            "n_vowelless_words": F.regexp_count(F.concat(F.lit(" "), spaced), F.lit(_VOWELLESS_WORD)),
             "lines": F.filter(F.split(whole, "\n"), lambda line: line.rlike(f"[^{_BLANKS}]")),
             # The few characters that aren't lower-case letters or blanks, so that counting them is cheap.
             "marks": F.regexp_replace(uncommon, rf"[{_BLANKS}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+", ""),
@@ -71,8 +77,9 @@ def with_statistics(docs: DataFrame, text: str = "text", keep: Sequence[str] | N
         marks_of(r"\p{P}\p{S}").alias("n_punctuation"),
         marks_of(".!?。").alias("n_stops"),
         marks_of("!").alias("n_exclamations"),
+        "n_vowelless_words",
     )
-    return _with_repeated_words(counted).select(*carried.restored(), *(F.col(name).cast("long") for name in STATISTICS))
+    return _with_repeated_words(counted).select(*carried.restored(), *(F.col(name).cast("long") for name in names))
 
 
 def share(part: str, whole: str) -> Column:
