@@ -2,8 +2,9 @@
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from thermotel.sources.files import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RETRY_CHECK_SETTING = "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch"
+_MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
 
@@ -78,6 +81,26 @@ def materialize_by(rows: DataFrame, column: str, compression: str | None = None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(rows: DataFrame, key: str, compression: str | None = None) -> DataFrame:
+    """:func:`materialize` in buckets by ``key``. The rows are shuffled once, and no join on ``key`` moves them again.
+
+    There is a bucket for each partition of ``rows``, and at least one for each core. The key may be generated: Spark
+    is told to notice a retried task that deals out its rows differently, and never mixes the two attempts. Buckets can
+    only be declared through the catalog, so the current database has an external table until this call returns.
+    """
+    spark, table = rows.sparkSession, f"thermotel_buckets_{uuid4().hex}"
+    wanted = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    count = min(wanted, int(spark.conf.get(_MAX_BUCKETS_SETTING)))
+    path = scratch_folder(spark, "rows").path_of("data")
+    with _switched_on(spark, _RETRY_CHECK_SETTING):
+        writer = rows.repartition(count, key).write.bucketBy(count, key)
+        writer.saveAsTable(table, "parquet", path=path, **({"compression": compression} if compression else {}))
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def in_portions(rows: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
     """The rows in portions of about ``size``, by the hash of their distinct ``key``. An empty table has none.
 
@@ -96,15 +119,19 @@ def in_portions(rows: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
         yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path_of(name))
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop each action's shuffle files when it ends, and not at some later garbage collection.
 
     For jobs of several steps that each write their result: the disks then hold one step's shuffle at a time.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    return _switched_on(spark, _SHUFFLE_CLEANUP_SETTING)
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(setting, before)
