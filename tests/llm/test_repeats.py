@@ -77,6 +77,15 @@ def test_dense_repeats_are_exact_in_shards_on_disk_and_under_crowded_anchors(spa
     assert found(result) == list(by_brute_force(texts, length))
 
 
+def test_no_join_moves_the_stored_texts(spark, written, capsys):
+    passage = prose(1, 70)
+    result = find_repeats(table(spark, [f"{prose(seed, 30)} {passage}" for seed in range(2, 9)]))
+    for step in (*written, result):
+        step.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_texts_lose_whole_characters_and_equal_rows_repeat_each_other(spark):
     passage, page = prose(1, 70), prose(2, 70)
     docs = table(spark, [f"1é{passage}é2", f"3ũ{passage}è4", page, page, None], [1, 2, None, None, 3])

@@ -9,6 +9,8 @@ A suffix array finds the repeats within one shard, so equal windows have to meet
    copies as cheap as two, and an anchor whose stretches all have copies needs no sorting.
 4. The remaining stretches are sharded by anchor, and each shard's suffix array tells which of their windows are
    unique after all. An anchor with too many different stretches for one shard is split by whole windows instead.
+
+The texts are shuffled once, into buckets. Requests for stretches and the marks of repeats travel to them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,7 +28,6 @@ from thermotel.llm.texts import (
     Carried,
     Texts,
     chunks,
-    numbered,
     offsets_of,
     ranges,
     runs_within,
@@ -34,7 +35,7 @@ from thermotel.llm.texts import (
     with_computed,
     with_text_replaced,
 )
-from thermotel.sources.scratch import materialize, materialize_step, shuffles_released
+from thermotel.sources.scratch import materialize, materialize_bucketed, materialize_step, shuffles_released
 
 # Smaller shards take shorter strides through their queues, and larger ones outgrow the processor's cache.
 SHARD_BYTES = 4 << 20
@@ -63,14 +64,16 @@ def find_repeats(
 
     All occurrences go, the first too. They may overlap and lie in one document, but never cross documents, and two
     equal rows repeat each other. A text that is null or shorter than ``length`` loses nothing. With
-    ``whole_characters`` the runs are widened so that what is kept is still UTF-8.
+    ``whole_characters`` the runs are widened so that what is kept is still UTF-8. A very long text is hashed in
+    segments, and its stretches spread over the shards like any others, but a task must hold it whole to cut it.
     """
     if length < 1:
         raise ValueError("a repeat needs a length")
     carried = Carried.of(docs, keep, ("n_bytes", "removed", "kept"))
+    numbered = docs.select(utf8(text).alias("text"), *carried.hidden(), F.monotonically_increasing_id().alias("row"))
     spark = docs.sparkSession
     with shuffles_released(spark):
-        rows = numbered(docs.select(utf8(text).alias("text"), *carried.hidden()))
+        rows = materialize_bucketed(numbered, "row", "zstd")
         marks = materialize_step(spark, lambda: _marks(rows, length, stretches_per_anchor, space))
 
     def compute(strings: pa.Array, own_marks: pa.Array) -> list:
