@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, table
+from thermotel.llm.dedup import repeats
 from thermotel.llm.dedup.induced_sort import PADDING, suffix_array
 from thermotel.llm.dedup.repeats import find_repeats, remove_repeats
 from thermotel.llm.dedup.workspace import Workspace
@@ -77,6 +78,21 @@ def test_dense_repeats_are_exact_in_shards_on_disk_and_under_crowded_anchors(spa
     assert found(result) == list(by_brute_force(texts, length))
 
 
+def test_a_passage_in_many_settings_swells_no_shard(spark, monkeypatch):
+    largest, sort = {}, repeats._unique_windows
+
+    def noted(snippets, *arguments):
+        largest.update(snippets.groupBy("crowded", "anchor").count().groupBy("crowded").max("count").collect())
+        return sort(snippets, *arguments)
+
+    monkeypatch.setattr(repeats, "_unique_windows", noted)
+    passage = prose(1, 70)
+    texts = [f"{prose(seed, 12)} {passage} {prose(seed + 5_000, 12)}" for seed in range(2, 1_500)]
+    texts += texts[:5]
+    assert found(find_repeats(table(spark, texts))) == list(by_brute_force(texts, 200))
+    assert largest.get(False, 0) <= repeats.STRETCHES_PER_ANCHOR < largest[True]
+
+
 def test_no_join_moves_the_stored_texts(spark, written, capsys):
     passage = prose(1, 70)
     result = find_repeats(table(spark, [f"{prose(seed, 30)} {passage}" for seed in range(2, 9)]))

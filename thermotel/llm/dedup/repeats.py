@@ -39,8 +39,8 @@ from thermotel.sources.scratch import materialize, materialize_bucketed, materia
 
 # Smaller shards take shorter strides through their queues, and larger ones outgrow the processor's cache.
 SHARD_BYTES = 4 << 20
-# One anchor brings at most this many stretches, about 25 MB, into its shard.
-STRETCHES_PER_ANCHOR = 100_000
+# One anchor brings at most this many stretches into its shard, and so about a thirtieth of its bytes.
+STRETCHES_PER_ANCHOR = 512
 
 _RESULT = "n_bytes BIGINT, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
 _STRETCHES = "row BIGINT, first BIGINT, windows BIGINT, anchor BIGINT, recurs BOOLEAN, digest BINARY"
