@@ -86,3 +86,12 @@ def test_repeated_and_null_ids_are_rows_like_any_other(spark):
     rows = search(build_index(docs), docs, key="doc_id").collect()
     wanted = [(query, rank, doc) for query in (None, 5, 5) for rank, doc in ((1, 5), (2, 5), (3, None))]
     assert Counter(row[:3] for row in rows) == Counter(wanted)
+
+
+def test_a_task_that_builds_many_shards_stores_each_in_a_file_of_its_own(spark):
+    docs = table(spark, [prose(seed, 30) for seed in range(20)]).coalesce(1)
+    index = build_index(docs, shard_docs=4)
+    assert len(index.shards.inputFiles()) == index.shards.count() > 1
+    batch_rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert search(index, docs, k=1, key="doc_id").where("query_id = doc_id").count() == 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == batch_rows

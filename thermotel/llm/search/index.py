@@ -21,7 +21,7 @@ from thermotel.llm.search.shards import Bm25, Postings, Queries, Shard, build_sh
 from thermotel.llm.texts import CHUNK_BYTES, Texts, chunks, named, numbered, offsets_of, valid_text
 from thermotel.llm.words import Words, with_distinct_terms, word_characters
 from thermotel.operators.ordering import first_places
-from thermotel.sources.scratch import materialize, materialize_by
+from thermotel.sources.scratch import materialize, materialize_by, one_row_per_batch
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,8 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text", shard_
         " frequencies ARRAY<BIGINT>, docs BINARY, counts BINARY"
     )
     wave = total_of((F.spark_partition_id() % _WAVE_GROWTH**step > 0).cast("int") for step in range(1, _WAVES))
-    shards = materialize_by(given.mapInArrow(index, schema).withColumn("wave", wave), "wave", "zstd")
+    # A shard is one row of many megabytes. With a file each, a task that writes or reads many holds one at a time.
+    shards = materialize_by(given.mapInArrow(index, schema).withColumn("wave", wave), "wave", "zstd", rows_per_file=1)
     per_shard = shards.select(F.inline(F.arrays_zip("terms", "frequencies")))
     frequencies = per_shard.groupBy(F.col("terms").alias("term")).agg(F.sum("frequencies").alias("frequency"))
     return Index(shards, materialize(frequencies))
@@ -118,7 +119,8 @@ def search(
             reached = best.where(F.col("place") == k).groupBy(block).agg(floors)
             floored = one_file_each(blocks.join(reached.hint("merge"), "block", "left"))
             hits = _search_shards(shards, floored, scoring, k, postings).union(best.drop("place"))
-        best = materialize(first_places(hits, ["query"], order, k))
+        with one_row_per_batch(queries.sparkSession):
+            best = materialize(first_places(hits, ["query"], order, k))
     log.info("the queries' lists hold %d postings, and %d were read or looked up", *postings.value)
 
     hits = best.join(asked.select("query", "query_id").hint("merge"), "query")
@@ -158,19 +160,21 @@ def _joined_waves(tasks: Mapping[int, int], cores: int) -> list[list[int]]:
 def _search_shards(shards: DataFrame, blocks: DataFrame, scoring: Bm25, k: int, postings: Accumulator) -> DataFrame:
     """Search each shard for each block of queries. With this hint, tasks read both from their files."""
 
+    def hits_of(row: pa.RecordBatch) -> pa.RecordBatch:
+        numbers, in_corpus, *asked = (
+            row[name].flatten().to_numpy() for name in ("queries", "in_corpus", "asked", "offsets")
+        )
+        floors = np.zeros(len(numbers))
+        if "floors" in row.schema.names:
+            floored, scores = row["floors"].flatten().flatten()
+            floors[numbers.searchsorted(floored)] = scores
+        shard = Shard(row, scoring, Queries(row["vocabulary"].flatten(), scoring.weights(in_corpus), *asked))
+        queries, keys, scores = shard.search(floors, k)
+        postings.add(np.array([shard.postings_asked, shard.postings_read]))
+        return pa.RecordBatch.from_pydict({"query": numbers[queries], "doc_id": keys, "score": scores})
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows)):
-            numbers, in_corpus, *asked = (
-                row[name].flatten().to_numpy() for name in ("queries", "in_corpus", "asked", "offsets")
-            )
-            floors = np.zeros(len(numbers))
-            if "floors" in row.schema.names:
-                floored, scores = row["floors"].flatten().flatten()
-                floors[numbers.searchsorted(floored)] = scores
-            shard = Shard(row, scoring, Queries(row["vocabulary"].flatten(), scoring.weights(in_corpus), *asked))
-            queries, keys, scores = shard.search(floors, k)
-            postings.add(np.array([shard.postings_asked, shard.postings_read]))
-            yield pa.RecordBatch.from_pydict({"query": numbers[queries], "doc_id": keys, "score": scores})
+        return (hits_of(batch.slice(at, 1)) for batch in batches for at in range(batch.num_rows))
 
     key_type = shards.schema["keys"].dataType.elementType.simpleString()
     paired = shards.crossJoin(blocks.hint("shuffle_replicate_nl"))

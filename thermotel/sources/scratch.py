@@ -15,6 +15,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RETRY_CHECK_SETTING = "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch"
 _MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Each open file has buffers of some megabytes. A task that meets more folders sorts the rest of its rows.
+_OPEN_FILES = 32
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
 
@@ -74,10 +78,14 @@ def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], compres
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_by(rows: DataFrame, column: str, compression: str | None = None) -> DataFrame:
-    """:func:`materialize` into a folder for each value of ``column``, so that a filter on it opens no other."""
+def materialize_by(rows: DataFrame, column: str, compression: str | None = None, rows_per_file: int = 0) -> DataFrame:
+    """:func:`materialize` into a folder for each value of ``column``, so that a filter on it opens no other.
+
+    Parquet is written and read thousands of rows at a time, however large they are. ``rows_per_file`` bounds that.
+    """
     path = scratch_folder(rows.sparkSession, "rows").path_of("data")
-    rows.write.parquet(path, partitionBy=column, compression=compression)
+    with writing_unsorted(rows.sparkSession):
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy=column, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -92,7 +100,7 @@ def materialize_bucketed(rows: DataFrame, key: str, compression: str | None = No
     wanted = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     count = min(wanted, int(spark.conf.get(_MAX_BUCKETS_SETTING)))
     path = scratch_folder(spark, "rows").path_of("data")
-    with _switched_on(spark, _RETRY_CHECK_SETTING):
+    with _set_to(spark, _RETRY_CHECK_SETTING, "true"):
         writer = rows.repartition(count, key).write.bucketBy(count, key)
         writer.saveAsTable(table, "parquet", path=path, **({"compression": compression} if compression else {}))
     try:
@@ -124,13 +132,26 @@ def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
 
     For jobs of several steps that each write their result: the disks then hold one step's shuffle at a time.
     """
-    return _switched_on(spark, _SHUFFLE_CLEANUP_SETTING)
+    return _set_to(spark, _SHUFFLE_CLEANUP_SETTING, "true")
+
+
+def one_row_per_batch(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark hand rows to Python singly. For rows of many megabytes, since a batch is held in several copies."""
+    return _set_to(spark, _ARROW_BATCH_SETTING, "1")
+
+
+def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have a task that writes by partition keep a file open in each of its folders, and not sort its rows by folder.
+
+    The sort holds or spills all of a task's rows at full width. Open files hold them encoded and compressed.
+    """
+    return _set_to(spark, _OPEN_FILES_SETTING, str(_OPEN_FILES))
 
 
 @contextmanager
-def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+def _set_to(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
