@@ -1,10 +1,20 @@
 """What keeps a task's memory, spill and shuffle from growing with the tables, on a few made-up rows."""
 
 import re
+from pathlib import Path
 
-from tests.support import rows
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from tests.support import data_files, rows, small_table
 from thermotel import schemas
+from thermotel.geocoding.lookup import Geocoding
+from thermotel.geocoding.service import RecordedService
 from thermotel.operators.run_diff import run_diff
+from thermotel.stores.enriched import EnrichedStore
+
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def shuffle_keys(frame):
@@ -25,3 +35,46 @@ def test_runs_are_compared_in_one_shuffle_of_tasks_that_grow_in_number(spark, mo
     differences = run_diff(run(1, -1), run(0, 7))
     assert shuffle_keys(differences) == [["_lot", "100"]]
     assert rows(differences) == [(0, 1, 1, 1, "added", 0, 1), (7, 1, 1, 1, "weather", 1, 1)]
+
+
+@pytest.fixture
+def sorted_writes(monkeypatch):
+    """For each write by partition during the test, whether Spark is left to sort all its rows by folder."""
+    sorts, partition_by = [], DataFrameWriter.partitionBy
+
+    def noted(writer, *columns):
+        sorts.append(writer._spark.conf.get(OPEN_FILES) == "0")
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noted)
+    return sorts
+
+
+@pytest.fixture
+def hotels(spark):
+    return small_table(spark, [(number, "inn", "AA", "town", "street", 1.0, 1.0) for number in (1, 2)], schemas.HOTELS)
+
+
+@pytest.fixture
+def weather(spark):
+    return small_table(spark, [(1.0, 1.0, 50.0, 10.0, 2024, 1, day) for day in (1, 2)], schemas.WEATHER)
+
+
+@pytest.fixture
+def geocoding(spark):
+    replies, countries = (small_table(spark, [], schema) for schema in (schemas.GEOCODER_RESPONSES, schemas.COUNTRIES))
+    return Geocoding(RecordedService(replies), countries)
+
+
+def codecs(folder):
+    footers = (pq.read_metadata(Path(folder, name)) for name in data_files(folder))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_row_groups}
+
+
+def test_a_stored_result_is_loaded_compactly_and_without_a_sort(
+    spark, tmp_path, hotels, weather, geocoding, sorted_writes
+):
+    store = EnrichedStore(spark, str(tmp_path))
+    store.load(hotels, geocoding, weather)
+    assert set(sorted_writes) == {False} and codecs(tmp_path / "result") == {"ZSTD"}
+    assert rows(store.result.read().select("id", "day")) == [(1, 1), (1, 2), (2, 1), (2, 2)]

@@ -29,6 +29,8 @@ _LOADING, _LOADED, _OUTDATED, _APPENDED = "_loading", "_loaded", "_outdated", "_
 # Enough that two partitions seldom hash together. Spark merges and splits the slots into tasks by their size.
 _SHUFFLE_SLOTS = 1_000
 _COMPRESSION = "zstd"
+# Smaller files are merged when their rows are carried over, so that repeated updates pile none up.
+SMALL_FILE_BYTES = 512 << 10
 
 # The updates that this run has saved and not yet put in place, by path. Only these are its own to remove.
 _own_updates: dict[str, TemporaryFolder] = {}
@@ -121,6 +123,16 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return self._conform(reader.parquet(*paths)) if paths else empty_table(self.spark, self.schema)
 
+    def carried_over(self, partitions: Collection[Partition], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows of ``partitions`` that the filter ``keep`` leaves, arranged for writing them back.
+
+        A file holds one partition already, so only the rows of small files are shuffled.
+        """
+        rows, is_small = self.read(partitions), F.col("_metadata.file_size") < SMALL_FILE_BYTES
+        if not self._folders(partitions):
+            return rows
+        return keep(rows.where(~is_small)).unionByName(clustered(keep(rows.where(is_small)), self.partition_by))
+
     def create(self, rows: DataFrame, mode: str = "errorifexists", arranged: bool = False) -> None:
         self.recover()
         write_partitioned(self._for_writing(rows, arranged).write.mode(mode), self.folder, self.partition_by)

@@ -11,13 +11,16 @@ from thermotel.operators.cells import in_cells
 from thermotel.operators.enrichment import attach_weather, attach_weather_by_date, without_weather
 from thermotel.operators.weather import readings_in_cells
 from thermotel.schemas import DATE_PARTS, HOTEL_COLUMNS
-from thermotel.sources.partitioned import Partition, PartitionedTable, in_date_order, is_among
+from thermotel.sources.partitioned import Partition, PartitionedTable, clustered, in_date_order, is_among
 from thermotel.sources.results import NO_DATE, result_table
 from thermotel.sources.scratch import materialize, scratch_scope
 from thermotel.stores.catalog import GeocodedCatalog
 from thermotel.stores.daily import DailyStore, days_of, require_storable_days
 from thermotel.stores.deliveries import DeliveryLog
 
+# Up to this many changed ids, 32 MB of them, are sent to the stored rows. With more, the rows are shuffled to the ids.
+MAX_BROADCAST_IDS = 4_000_000
+
 
 class UpdateStopped(Exception):
     """An update has written the share of its partitions that it was allowed, and must be repeated."""
@@ -62,7 +65,7 @@ class EnrichedStore:
                 self.daily.add(fresh, name)
                 if self.keep_unmatched and self._gives_a_hotel_its_first_reading(fresh):
                     days.add(NO_DATE)
-                self._replace(days, self._rows_of, share, arranged=True)
+                self._replace(days, self._rows_of, share)
 
     def apply_hotel_changes(self, changes: DataFrame, geocoding: Geocoding, share: float = 1.0) -> None:
         """Replace or delete the rows of the ids whose change wins, in the partitions that hold or gain such rows.
@@ -77,23 +80,25 @@ class EnrichedStore:
             if unshown.isEmpty():
                 return
             changed, hotels = unshown.select("id"), unshown.where(~F.col("is_deleted")).select(*HOTEL_COLUMNS, "cell")
-            rows = attach_weather(hotels, in_cells(self.daily.means(), hotels), self.keep_unmatched)
+            is_bounded = unshown.count() <= MAX_BROADCAST_IDS
+            changed = F.broadcast(changed) if is_bounded else changed
+            daily = in_cells(self.daily.means(), hotels)
+            rows = attach_weather(hotels, daily, self.keep_unmatched)
             outdated = self.result.read().join(changed, "id", "left_semi")
             days = self.result.partitions_of(outdated.unionByName(rows))
 
             def changed_rows(some: set[Partition]) -> DataFrame:
-                others = self.result.read(some).join(changed, "id", "left_anti")
-                return others.unionByName(rows.where(is_among(DATE_PARTS, some)))
+                others = self.result.carried_over(some, lambda stored: stored.join(changed, "id", "left_anti"))
+                renewed = attach_weather_by_date(hotels, daily, self.keep_unmatched).where(is_among(DATE_PARTS, some))
+                return others.unionByName(renewed) if is_bounded else clustered(others.unionByName(renewed), DATE_PARTS)
 
             with self._rewriting(days):
                 self._replace(days, changed_rows, share)
             self._shown_changes.create(unshown, mode="append", arranged=True)
 
-    def _replace(
-        self, days: set[Partition], rows_of: Callable[[set[Partition]], DataFrame], share: float, arranged: bool = False
-    ) -> None:
+    def _replace(self, days: set[Partition], rows_of: Callable[[set[Partition]], DataFrame], share: float) -> None:
         allowed = set(in_date_order(days)[: max(1, int(share * len(days)))])
-        self.result.replace(rows_of(allowed), allowed, arranged)
+        self.result.replace(rows_of(allowed), allowed, arranged=True)
         if allowed != days:
             raise UpdateStopped(f"{len(allowed)} of {len(days)} partitions are written")
 
