@@ -1,5 +1,6 @@
 """What keeps a task's memory, spill and shuffle from growing with the tables, on a few made-up rows."""
 
+import datetime as dt
 import re
 from pathlib import Path
 
@@ -11,7 +12,10 @@ from tests.support import data_files, rows, small_table
 from thermotel import schemas
 from thermotel.geocoding.lookup import Geocoding
 from thermotel.geocoding.service import RecordedService
+from thermotel.jobs.enrichment import run_period
 from thermotel.operators.run_diff import run_diff
+from thermotel.sources.results import result_table
+from thermotel.sources.weather import write_weather
 from thermotel.stores.enriched import EnrichedStore
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -78,3 +82,13 @@ def test_a_stored_result_is_loaded_compactly_and_without_a_sort(
     store.load(hotels, geocoding, weather)
     assert set(sorted_writes) == {False} and codecs(tmp_path / "result") == {"ZSTD"}
     assert rows(store.result.read().select("id", "day")) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_a_period_and_its_weather_are_written_without_a_sort(
+    spark, tmp_path, hotels, weather, geocoding, sorted_writes
+):
+    folders, output, day = str(tmp_path / "weather"), str(tmp_path / "result"), dt.date(2024, 1, 2)
+    write_weather(weather, folders)
+    run_period(hotels, folders, output, day, day, geocoding)
+    assert sorted_writes == [False, False]
+    assert rows(result_table(spark, output).read().select("id", "day")) == [(1, 2), (2, 2)]

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from thermotel.functions.dates import reading_date
 from thermotel.schemas import DATE_PARTS, READING_COLUMNS, WEATHER
 from thermotel.sources.files import Folder
-from thermotel.sources.partitioned import Partition, PartitionedTable, clustered, empty_table, partition_folders
+from thermotel.sources.partitioned import (
+    Partition,
+    PartitionedTable,
+    clustered,
+    empty_table,
+    partition_folders,
+    write_partitioned,
+)
 
 _FOLDER_DIGITS = {"year": 4, "month": 2, "day": 2}
 
@@ -52,7 +59,8 @@ def write_weather(readings: DataFrame, path: str, mode: str = "errorifexists") -
         # A compaction that was cut short would otherwise be finished later, over the appended files.
         PartitionedTable(readings.sparkSession, path, WEATHER).recover()
     padded = {part: _zero_padded(F.col(part).cast("int"), digits) for part, digits in _FOLDER_DIGITS.items()}
-    clustered(readings, DATE_PARTS).withColumns(padded).write.mode(mode).partitionBy(*DATE_PARTS).parquet(path)
+    writer = clustered(readings, DATE_PARTS).withColumns(padded).write.mode(mode)
+    write_partitioned(writer, Folder(readings.sparkSession, path), DATE_PARTS)
 
 
 def _zero_padded(number: Column, digits: int) -> Column:
