@@ -13,6 +13,7 @@ from thermotel import schemas
 from thermotel.geocoding.lookup import Geocoding
 from thermotel.geocoding.service import RecordedService
 from thermotel.jobs.enrichment import run_period
+from thermotel.jobs.resumable import run_resumable
 from thermotel.operators.run_diff import run_diff
 from thermotel.sources.results import result_table
 from thermotel.sources.weather import write_weather
@@ -92,3 +93,8 @@ def test_a_period_and_its_weather_are_written_without_a_sort(
     run_period(hotels, folders, output, day, day, geocoding)
     assert sorted_writes == [False, False]
     assert rows(result_table(spark, output).read().select("id", "day")) == [(1, 2), (2, 2)]
+
+
+def test_a_resumable_run_writes_without_a_sort(spark, tmp_path, hotels, weather, geocoding, sorted_writes):
+    assert run_resumable(hotels, weather, str(tmp_path), geocoding)
+    assert set(sorted_writes) == {False} and result_table(spark, str(tmp_path)).read().count() == 4
