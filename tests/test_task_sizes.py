@@ -12,7 +12,8 @@ from tests.support import data_files, rows, small_table
 from thermotel import schemas
 from thermotel.geocoding.lookup import Geocoding
 from thermotel.geocoding.service import RecordedService
-from thermotel.jobs.enrichment import run_period
+from thermotel.jobs.enrichment import run_period, write_enrichment
+from thermotel.jobs.geojson import export_geojson, read_geojson
 from thermotel.jobs.resumable import run_resumable
 from thermotel.operators.run_diff import run_diff
 from thermotel.sources.results import result_table
@@ -98,3 +99,11 @@ def test_a_period_and_its_weather_are_written_without_a_sort(
 def test_a_resumable_run_writes_without_a_sort(spark, tmp_path, hotels, weather, geocoding, sorted_writes):
     assert run_resumable(hotels, weather, str(tmp_path), geocoding)
     assert set(sorted_writes) == {False} and result_table(spark, str(tmp_path)).read().count() == 4
+
+
+def test_a_compact_result_is_exported_as_plain_json(spark, tmp_path, hotels, weather, geocoding):
+    result, export = str(tmp_path / "result"), str(tmp_path / "export")
+    write_enrichment(hotels, weather, result, geocoding)
+    export_geojson(spark, result, export)
+    assert codecs(result) == {"ZSTD"} and {file.suffix for file in Path(export).glob("part-*")} == {".json"}
+    assert rows(read_geojson(spark, export).select("id", "position")) == [("1", 1), ("1", 2), ("2", 1), ("2", 2)]
