@@ -16,6 +16,7 @@ from thermotel.jobs.enrichment import run_period, write_enrichment
 from thermotel.jobs.geojson import export_geojson, read_geojson
 from thermotel.jobs.resumable import run_resumable
 from thermotel.operators.run_diff import run_diff
+from thermotel.sources.partitioned import PartitionedTable
 from thermotel.sources.results import result_table
 from thermotel.sources.weather import write_weather
 from thermotel.stores.enriched import EnrichedStore
@@ -107,3 +108,27 @@ def test_a_compact_result_is_exported_as_plain_json(spark, tmp_path, hotels, wea
     export_geojson(spark, result, export)
     assert codecs(result) == {"ZSTD"} and {file.suffix for file in Path(export).glob("part-*")} == {".json"}
     assert rows(read_geojson(spark, export).select("id", "position")) == [("1", 1), ("1", 2), ("2", 1), ("2", 2)]
+
+
+@pytest.mark.parametrize(("small_bytes", "most_ids"), [(0, 10), (1 << 20, 10), (0, 0)])
+def test_unchanged_hotels_are_carried_over_from_files_of_any_size(
+    spark, tmp_path, monkeypatch, hotels, weather, geocoding, small_bytes, most_ids
+):
+    monkeypatch.setattr("thermotel.sources.partitioned.SMALL_FILE_BYTES", small_bytes)
+    monkeypatch.setattr("thermotel.stores.enriched.MAX_BROADCAST_IDS", most_ids)
+    store = EnrichedStore(spark, str(tmp_path))
+    store.load(hotels, geocoding, weather)
+    renamed = [(1, dt.datetime(2024, 1, 1), False, 2, "lodge", "AA", "town", "street", 1.0, 1.0)]
+    store.apply_hotel_changes(small_table(spark, renamed, schemas.HOTEL_CHANGES), geocoding)
+    wanted = [(number, name, day) for number, name in ((1, "inn"), (2, "lodge")) for day in (1, 2)]
+    assert rows(store.result.read().select("id", "name", "day")) == wanted
+
+
+def test_only_the_rows_of_small_files_are_shuffled_when_carried_over(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("thermotel.sources.partitioned.SMALL_FILE_BYTES", 4_000)
+    table = PartitionedTable(spark, str(tmp_path / "table"), "value BIGINT, part INT", ["part"])
+    table.create(spark.range(0, 5_000, 1, 1).selectExpr("xxhash64(id) AS value", "1 AS part"), arranged=True)
+    table.create(spark.range(0, 6, 1, 6).selectExpr("id AS value", "2 AS part"), "append", arranged=True)
+    kept = table.carried_over({(1,), (2,)}, lambda stored: stored.where("value <> 0"))
+    tasks = rows(kept.selectExpr("part", "spark_partition_id() AS task").groupBy("part", "task").count())
+    assert [(part, count) for part, _, count in tasks] == [(1, 5_000), (2, 5)] and tasks[0][1] != tasks[1][1]
