@@ -132,3 +132,13 @@ def test_only_the_rows_of_small_files_are_shuffled_when_carried_over(spark, tmp_
     kept = table.carried_over({(1,), (2,)}, lambda stored: stored.where("value <> 0"))
     tasks = rows(kept.selectExpr("part", "spark_partition_id() AS task").groupBy("part", "task").count())
     assert [(part, count) for part, _, count in tasks] == [(1, 5_000), (2, 5)] and tasks[0][1] != tasks[1][1]
+
+
+def test_late_readings_are_written_without_a_sort(spark, tmp_path, hotels, weather, geocoding, sorted_writes):
+    store = EnrichedStore(spark, str(tmp_path))
+    store.load(hotels, geocoding, weather)
+    sorted_writes.clear()
+    late = [(1, dt.datetime(2024, 1, 9), 1.0, 1.0, 68.0, 20.0, 2024, 1, 2)]
+    store.add_readings(small_table(spark, late, schemas.WEATHER_FEED), "late")
+    assert set(sorted_writes) == {False}
+    assert rows(store.result.read().where("id = 1").select("day", "avgTempC")) == [(1, 10.0), (2, 15.0)]
