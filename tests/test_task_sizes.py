@@ -12,7 +12,7 @@ from tests.support import data_files, rows, small_table
 from thermotel import schemas
 from thermotel.geocoding.lookup import Geocoding
 from thermotel.geocoding.service import RecordedService
-from thermotel.jobs.enrichment import run_period, write_enrichment
+from thermotel.jobs.enrichment import run_enrichment, run_period, write_enrichment
 from thermotel.jobs.geojson import export_geojson, read_geojson
 from thermotel.jobs.resumable import run_resumable
 from thermotel.operators.run_diff import run_diff
@@ -142,3 +142,12 @@ def test_late_readings_are_written_without_a_sort(spark, tmp_path, hotels, weath
     store.add_readings(small_table(spark, late, schemas.WEATHER_FEED), "late")
     assert set(sorted_writes) == {False}
     assert rows(store.result.read().where("id = 1").select("day", "avgTempC")) == [(1, 10.0), (2, 15.0)]
+
+
+def test_the_job_writes_compact_files_without_a_sort(spark, tmp_path, hotels, weather, geocoding, sorted_writes):
+    lines, folders, output = (str(tmp_path / name) for name in ("hotels", "weather", "result"))
+    hotels.write.csv(lines)
+    write_weather(weather, folders)
+    run_enrichment(spark, lines, folders, output, geocoding)
+    assert sorted_writes == [False, False] and codecs(folders) == codecs(output) == {"ZSTD"}
+    assert result_table(spark, output).read().count() == 4
