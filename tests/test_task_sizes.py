@@ -15,6 +15,8 @@ from thermotel.geocoding.service import RecordedService
 from thermotel.jobs.enrichment import run_enrichment, run_period, write_enrichment
 from thermotel.jobs.geojson import export_geojson, read_geojson
 from thermotel.jobs.resumable import run_resumable
+from thermotel.operators.hotels import hotel_positions
+from thermotel.operators.interpolation import distance_weighted_means
 from thermotel.operators.run_diff import run_diff
 from thermotel.sources.partitioned import PartitionedTable
 from thermotel.sources.results import result_table
@@ -151,3 +153,9 @@ def test_the_job_writes_compact_files_without_a_sort(spark, tmp_path, hotels, we
     run_enrichment(spark, lines, folders, output, geocoding)
     assert sorted_writes == [False, False] and codecs(folders) == codecs(output) == {"ZSTD"}
     assert result_table(spark, output).read().count() == 4
+
+
+def test_weighted_means_are_not_shuffled_day_by_day(hotels, weather):
+    means = distance_weighted_means(hotel_positions(hotels), weather)
+    assert shuffle_keys(means) and not any("reading_date" in keys for keys in shuffle_keys(means))
+    assert rows(means) == [(number, dt.date(2024, 1, day), 1, 10.0) for number in (1, 2) for day in (1, 2)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from thermotel.functions.geohash import CELLS, Grid
 from thermotel.operators.cells import cells_within, in_cells
-from thermotel.operators.proximity import nearest, pairs_within
+from thermotel.operators.proximity import ROUTE, nearest, pairs_within
 from thermotel.operators.skew import salted_join
 from thermotel.operators.weather import readings_in_cells, site_days, usable_readings
 from thermotel.sources.scratch import materialize
@@ -118,18 +118,23 @@ def distance_weighted_means(positions: DataFrame, weather: DataFrame, max_km: fl
     site_months = values.groupBy("lat", "lng", F.trunc("reading_date", "month").alias("month")).agg(
         F.collect_list(F.struct("reading_date", "site_c")).alias("values")
     )
+    # It is copied to several cubes, and two plain arrays take less room than one of structs.
+    site_months = site_months.select("lat", "lng", "values.reading_date", "values.site_c")
     spot = ["latitude", "longitude"]
     hotels = materialize(positions.select("id", *spot))
     # Hotels in one spot, such as those geocoded to a town's centre, share their means.
-    pairs = pairs_within(hotels.select(*spot).distinct(), materialize(site_months), max_km)
+    pairs = pairs_within(hotels.select(*spot).distinct(), materialize(site_months), max_km, keep_route=True)
     weight, value = F.col("weight"), F.col("site_c")
     means = (
-        pairs.select(*spot, F.pow(F.greatest("distance_km", F.lit(1.0)), -2).alias("weight"), "values")
-        .select(*spot, "weight", F.inline("values"))
-        .groupBy(*spot, "reading_date")
+        pairs.withColumn("weight", F.pow(F.greatest("distance_km", F.lit(1.0)), -2))
+        .select(*ROUTE, *spot, "weight", F.inline(F.arrays_zip("reading_date", "site_c")))
+        .groupBy(*ROUTE, *spot, "reading_date")
         .agg(F.count("*").alias("sites"), _bounded(F.sum(weight * value) / F.sum(weight), value).alias("weighted_c"))
     )
-    return salted_join(hotels, means, spot).drop(*spot)
+    # The means are finished in the task that paired the spot, and go to its hotels by the month.
+    days = F.collect_list(F.struct("reading_date", "sites", "weighted_c")).alias("days")
+    spot_months = means.groupBy(*ROUTE, *spot, F.trunc("reading_date", "month")).agg(days).select(*spot, "days")
+    return salted_join(hotels, spot_months, spot).select("id", F.inline("days"))
 
 
 def _bounded(mean: Column, value: Column) -> Column:

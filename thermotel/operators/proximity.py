@@ -26,6 +26,9 @@ from thermotel.operators.ordering import first_places
 from thermotel.operators.skew import PAIRS_PER_SALT, paired_join, salted_join
 from thermotel.sources.scratch import materialize
 
+# What sends a place's pairs to their task.
+ROUTE = ("_cube", "_salt")
+
 # Distances are ranked in whole metres, so anything up to a metre farther may still tie.
 _TIE_KM = 0.0011
 # Keeps rounding in the straight-line shortcuts from deciding a case that the exact distance should.
@@ -46,19 +49,20 @@ def _measured(pairs: DataFrame, max_km: float) -> DataFrame:
 
 
 def pairs_within(
-    places: DataFrame, others: DataFrame, max_km: float, pairs_per_salt: int = PAIRS_PER_SALT
+    places: DataFrame, others: DataFrame, max_km: float, pairs_per_salt: int = PAIRS_PER_SALT, keep_route: bool = False
 ) -> DataFrame:
     """Every pair of a place and another at most ``max_km`` apart, for results that need each such pair.
 
     It is ``others`` that are copied to the cubes around them, and a merge join never swaps the sides. So all
     pairs of a place arise in a row in one task, where an aggregate per place collapses them before any shuffle.
+    With ``keep_route`` they share the ``ROUTE`` columns, and an aggregate that also groups by those needs none at all.
     """
     reach = chord_km(max_km) + _MARGIN
     side = 2 * reach + _MARGIN
     points = _as_points(places).withColumn("_cube", cube(AXES, side))
     copies = _as_neighbours(others).withColumn("_cube", cubes_in_reach(NEAR_AXES, reach, side))
-    pairs = paired_join(points, copies, "_cube", places.columns, pairs_per_salt)
-    return _measured(pairs.drop("_cube").where(straight_distance() <= reach), max_km)
+    pairs = paired_join(points, copies, "_cube", places.columns, pairs_per_salt, keep_salt=keep_route)
+    return _measured((pairs if keep_route else pairs.drop("_cube")).where(straight_distance() <= reach), max_km)
 
 
 def nearest(

@@ -75,12 +75,19 @@ def salted_join(
 
 
 def paired_join(
-    left: DataFrame, right: DataFrame, on: str, spread_by: Sequence[str], pairs_per_salt: int = PAIRS_PER_SALT
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    spread_by: Sequence[str],
+    pairs_per_salt: int = PAIRS_PER_SALT,
+    keep_salt: bool = False,
 ) -> DataFrame:
     """An inner join of many rows to many, whose tasks are sized by the pairs that they make.
 
     Few bytes can make very many pairs. So keys are salted by the product of both sides' rows, and the number of
     tasks is fixed, which keeps adaptive execution from merging them. All pairs of a left row arise in a row.
+
+    With ``keep_salt`` they share their ``_salt``. An aggregate that has it and ``on`` among its keys needs no shuffle.
     """
     left_rows, right_rows = (
         side.where(F.col(on).isNotNull()).groupBy(on).agg(F.count("*").alias(name))
@@ -91,7 +98,8 @@ def paired_join(
     max_salts = _SALTS_PER_TASK * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sides = _salted(left, right, [on], _hot_keys(pairs, [on], pairs_per_salt, max_salts), spread_by)
     spread, copied = (over_all_tasks(side, on, "_salt") for side in sides)
-    return spread.join(copied.hint("merge"), [on, "_salt"]).drop("_salt")
+    joined = spread.join(copied.hint("merge"), [on, "_salt"])
+    return joined if keep_salt else joined.drop("_salt")
 
 
 def _keyless(keys: Sequence[str]) -> Column:
