@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import data_files, rows, small_table
+from tests.support import data_files, folders_of, rows, small_table
 from thermotel import schemas
 from thermotel.geocoding.lookup import Geocoding
 from thermotel.geocoding.service import RecordedService
@@ -159,3 +159,13 @@ def test_weighted_means_are_not_shuffled_day_by_day(hotels, weather):
     means = distance_weighted_means(hotel_positions(hotels), weather)
     assert shuffle_keys(means) and not any("reading_date" in keys for keys in shuffle_keys(means))
     assert rows(means) == [(number, dt.date(2024, 1, day), 1, 10.0) for number in (1, 2) for day in (1, 2)]
+
+
+def test_a_task_writes_more_partitions_than_it_keeps_open_and_leaves_the_session_as_it_was(
+    spark, tmp_path, sorted_writes
+):
+    table = PartitionedTable(spark, str(tmp_path / "table"), "id BIGINT, part INT", ["part"])
+    table.create(spark.range(0, 120, 1, 1).selectExpr("id", "id % 40 AS part"), arranged=True)
+    assert sorted_writes == [False] and spark.conf.get(OPEN_FILES) == "0"
+    assert sorted(rows(table.read())) == [(number, number % 40) for number in range(120)]
+    assert len(folders_of(data_files(table.folder.path))) == 40
