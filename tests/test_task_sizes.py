@@ -12,6 +12,7 @@ from tests.support import data_files, folders_of, rows, small_table
 from thermotel import schemas
 from thermotel.geocoding.lookup import Geocoding
 from thermotel.geocoding.service import RecordedService
+from thermotel.jobs.compaction import compact, compaction_report, file_inventory
 from thermotel.jobs.enrichment import run_enrichment, run_period, write_enrichment
 from thermotel.jobs.geojson import export_geojson, read_geojson
 from thermotel.jobs.resumable import run_resumable
@@ -20,7 +21,7 @@ from thermotel.operators.interpolation import distance_weighted_means
 from thermotel.operators.run_diff import run_diff
 from thermotel.sources.partitioned import PartitionedTable
 from thermotel.sources.results import result_table
-from thermotel.sources.weather import write_weather
+from thermotel.sources.weather import read_weather, write_weather
 from thermotel.stores.enriched import EnrichedStore
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -169,3 +170,18 @@ def test_a_task_writes_more_partitions_than_it_keeps_open_and_leaves_the_session
     assert sorted_writes == [False] and spark.conf.get(OPEN_FILES) == "0"
     assert sorted(rows(table.read())) == [(number, number % 40) for number in range(120)]
     assert len(folders_of(data_files(table.folder.path))) == 40
+
+
+def test_compaction_sorts_no_file_and_counts_in_tasks_that_grow_in_number(
+    spark, tmp_path, monkeypatch, weather, sorted_writes
+):
+    store = str(tmp_path)
+    for _ in range(2):
+        write_weather(weather, store, mode="append")
+    compact(spark, store)
+    assert sorted_writes == [False] * 3
+    monkeypatch.setattr("thermotel.operators.skew.ROWS_PER_TASK", 2)
+    readings, files = read_weather(spark, store).crossJoin(spark.range(50).select()), file_inventory(spark, store)
+    report = compaction_report(readings, files, files)
+    assert ["_lot", "101"] in shuffle_keys(report)
+    assert rows(report.select("day", "row_count", "distinct_rows", "files_after")) == [(1, 100, 1, 1), (2, 100, 1, 1)]

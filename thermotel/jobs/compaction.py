@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermotel.operators.skew import LOT, in_lots
 from thermotel.schemas import DATE, DATE_PARTS
 from thermotel.sources.files import Folder
 from thermotel.sources.partitioned import Partition, PartitionedTable, in_date_order, partition_folders
@@ -52,7 +53,8 @@ def compact(
 
 def compaction_report(readings: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Per partition, the rows and distinct rows that it holds beside its inventories before and after."""
-    copies = readings.groupBy(*readings.columns).agg(F.count("*").alias("row_count"))
+    alike = in_lots(readings, readings.columns, readings.count()).groupBy(LOT, *readings.columns)
+    copies = alike.agg(F.count("*").alias("row_count"))
     sources = [
         copies.select(*DATE_PARTS, "row_count", F.lit(1).alias("distinct_rows")),
         before.select(*DATE_PARTS, F.col("files").alias("files_before"), F.col("bytes").alias("bytes_before")),
