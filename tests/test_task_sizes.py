@@ -20,7 +20,7 @@ from thermotel.operators.hotels import hotel_positions
 from thermotel.operators.interpolation import distance_weighted_means
 from thermotel.operators.run_diff import run_diff
 from thermotel.sources.partitioned import PartitionedTable
-from thermotel.sources.results import result_table
+from thermotel.sources.results import partition_manifest, result_table
 from thermotel.sources.weather import read_weather, write_weather
 from thermotel.stores.enriched import EnrichedStore
 
@@ -185,3 +185,11 @@ def test_compaction_sorts_no_file_and_counts_in_tasks_that_grow_in_number(
     report = compaction_report(readings, files, files)
     assert ["_lot", "101"] in shuffle_keys(report)
     assert rows(report.select("day", "row_count", "distinct_rows", "files_after")) == [(1, 100, 1, 1), (2, 100, 1, 1)]
+
+
+def test_the_manifest_counts_the_compact_files(spark, tmp_path, hotels, weather, geocoding):
+    result = tmp_path / "result"
+    write_enrichment(hotels, weather, str(result), geocoding)
+    sizes = [(result / name).stat().st_size for name in data_files(result)]
+    totals = partition_manifest(spark, str(result)).groupBy().sum("row_count", "file_count", "byte_count")
+    assert codecs(result) == {"ZSTD"} and rows(totals) == [(4, len(sizes), sum(sizes))]
