@@ -16,6 +16,7 @@ from thermotel.jobs.compaction import compact, compaction_report, file_inventory
 from thermotel.jobs.enrichment import run_enrichment, run_period, write_enrichment
 from thermotel.jobs.geojson import export_geojson, read_geojson
 from thermotel.jobs.resumable import run_resumable
+from thermotel.models.countries import predict_countries
 from thermotel.operators.hotels import hotel_positions
 from thermotel.operators.interpolation import distance_weighted_means
 from thermotel.operators.run_diff import run_diff
@@ -193,3 +194,14 @@ def test_the_manifest_counts_the_compact_files(spark, tmp_path, hotels, weather,
     sizes = [(result / name).stat().st_size for name in data_files(result)]
     totals = partition_manifest(spark, str(result)).groupBy().sum("row_count", "file_count", "byte_count")
     assert codecs(result) == {"ZSTD"} and rows(totals) == [(4, len(sizes), sum(sizes))]
+
+
+def test_votes_are_gathered_in_tasks_sized_by_their_number(spark, monkeypatch, written):
+    monkeypatch.setattr("thermotel.operators.skew.ROWS_PER_TASK", 10)
+    places = small_table(spark, [(n, None, "AA", None, None, n / 10, 1.0) for n in range(20)], schemas.HOTELS)
+    predict_countries(places, small_table(spark, [("AA", "A")], schemas.COUNTRIES))
+    *_, votes, predictions = written
+    # Each of the 16 training hotels votes in 9 tiles on 5 grids.
+    assert ["_lot", str(max(16 * 9 * 5 // 10 + 1, spark.sparkContext.defaultParallelism))] in shuffle_keys(votes)
+    assert any(keys[0] == "_lot" for keys in shuffle_keys(predictions))
+    assert rows(predictions.select("predicted_country")) == [("AA",)] * 4

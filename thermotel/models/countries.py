@@ -7,7 +7,7 @@ from thermotel.functions.geohash import Grid
 from thermotel.geocoding.addresses import country_code
 from thermotel.models.evaluation import Outcome, hit_shares, is_held_out
 from thermotel.operators.hotels import placed_hotels
-from thermotel.operators.skew import salted_join
+from thermotel.operators.skew import LOT, in_lots, salted_join
 from thermotel.sources.scratch import materialize
 
 # Positions are told apart down to about 5 km, which keeps towns on either side of a border apart.
@@ -39,13 +39,16 @@ def predict_countries(hotels: DataFrame, countries: DataFrame) -> Outcome:
     most_common = F.lit(totals.select(F.max_by("country", F.struct("hotels", "country"))).first()[0]).cast("string")
 
     asked = rows.where(~trains)
+    tiles = _on_every_grid(asked.select("spot").distinct())
+    # Few bytes of spots and tiles make many votes, so these are counted to size the tasks that add them up.
+    votes = materialize(tiles.join(_votes(counts).hint("merge"), ["precision", "tile"]).drop("precision", "tile"))
     winners = (
-        _on_every_grid(asked.select("spot").distinct())
-        .join(_votes(counts), ["precision", "tile"])
-        .groupBy("spot", "country")
+        in_lots(votes, ["spot"], votes.count())
+        .groupBy(LOT, "spot", "country")
         .agg(F.round(F.sum("vote"), 9).alias("support"))
-        .groupBy("spot")
+        .groupBy(LOT, "spot")
         .agg(F.max_by("country", F.struct("support", "country")).alias("winner"))
+        .drop(LOT)
     )
     predictions = materialize(
         salted_join(asked, winners, "spot", "left").select(
@@ -72,13 +75,8 @@ def _votes(counts: DataFrame) -> DataFrame:
     """Per tile and country, its weighted share of the hotels in the 3 x 3 tiles around."""
     around = F.coalesce(*(F.when(F.col("precision") == g.precision, g.around("tile")) for g in _grids()))
     tile = ["precision", "tile"]
-    nearby = (
-        _on_every_grid(counts)
-        .groupBy(*tile, "country")
-        .agg(F.sum("count").alias("hotels"))
-        .withColumn("tile", F.explode(around))
-        .groupBy(*tile, "country")
-        .agg(F.sum("hotels").alias("hotels"))
-    )
-    share = F.col("hotels") / (F.sum("hotels").over(Window.partitionBy(*tile)) + _DOUBT)
+    own = _on_every_grid(counts).groupBy(*tile, "country").agg(F.sum("count").alias("hotels"))
+    spread = in_lots(own.withColumn("tile", F.explode(around)), tile, 9 * len(_grids()) * counts.count())
+    nearby = spread.groupBy(LOT, *tile, "country").agg(F.sum("hotels").alias("hotels"))
+    share = F.col("hotels") / (F.sum("hotels").over(Window.partitionBy(LOT, *tile)) + _DOUBT)
     return nearby.select(*tile, "country", (share * F.pow(_WEIGHT_PER_STEP, "precision")).alias("vote"))
