@@ -22,6 +22,7 @@ from thermotel.operators.interpolation import distance_weighted_means
 from thermotel.operators.run_diff import run_diff
 from thermotel.sources.partitioned import PartitionedTable
 from thermotel.sources.results import partition_manifest, result_table
+from thermotel.sources.scratch import writing_unsorted
 from thermotel.sources.weather import read_weather, write_weather
 from thermotel.stores.enriched import EnrichedStore
 
@@ -188,6 +189,15 @@ def test_compaction_sorts_no_file_and_counts_in_tasks_that_grow_in_number(
     assert rows(report.select("day", "row_count", "distinct_rows", "files_after")) == [(1, 100, 1, 1), (2, 100, 1, 1)]
 
 
+def test_overlapping_writes_put_the_setting_back_when_the_last_one_ends(spark):
+    first, second = writing_unsorted(spark), writing_unsorted(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(OPEN_FILES) != "0"
+    assert spark.conf.get(OPEN_FILES) == "0"
+
+
 def test_the_manifest_counts_the_compact_files(spark, tmp_path, hotels, weather, geocoding):
     result = tmp_path / "result"
     write_enrichment(hotels, weather, str(result), geocoding)

@@ -1,6 +1,7 @@
 """Working files in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
@@ -21,6 +22,9 @@ _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _OPEN_FILES = 32
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
+# For each setting that is changed just now: its value before, and how many callers need the change.
+_changed_settings: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_settings_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -150,9 +154,18 @@ def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
 
 @contextmanager
 def _set_to(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, value)
+    """Streams share a session between threads, so it is the last caller to leave that puts the old value back."""
+    key = spark, setting
+    with _settings_lock:
+        before, callers = _changed_settings.get(key) or (spark.conf.get(setting), 0)
+        spark.conf.set(setting, value)
+        _changed_settings[key] = before, callers + 1
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        with _settings_lock:
+            before, callers = _changed_settings.pop(key)
+            if callers > 1:
+                _changed_settings[key] = before, callers - 1
+            else:
+                spark.conf.set(setting, before)
