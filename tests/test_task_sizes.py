@@ -215,3 +215,10 @@ def test_votes_are_gathered_in_tasks_sized_by_their_number(spark, monkeypatch, w
     assert ["_lot", str(max(16 * 9 * 5 // 10 + 1, spark.sparkContext.defaultParallelism))] in shuffle_keys(votes)
     assert any(keys[0] == "_lot" for keys in shuffle_keys(predictions))
     assert rows(predictions.select("predicted_country")) == [("AA",)] * 4
+
+
+def test_hotel_days_are_streamed_into_their_shuffle(spark, tmp_path, hotels, weather, geocoding, written):
+    assert run_resumable(hotels, weather, str(tmp_path), geocoding)
+    slots = [int(keys[-1]) for keys in shuffle_keys(written[-1]) if "stretch" in keys]
+    assert slots and max(slots) <= int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    assert rows(result_table(spark, str(tmp_path)).read().select("id", "day")) == [(1, 1), (1, 2), (2, 1), (2, 2)]

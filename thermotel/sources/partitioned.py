@@ -26,8 +26,9 @@ Partition = tuple[int | None, ...]
 MAX_PARTITIONS = 100_000
 
 _LOADING, _LOADED, _OUTDATED, _APPENDED = "_loading", "_loaded", "_outdated", "_appended"
-# Enough that two partitions seldom hash together. Spark merges and splits the slots into tasks by their size.
-_SHUFFLE_SLOTS = 1_000
+# The most that Spark by default streams into shuffle files; with more, a task holds or spills all that it sends.
+# Spark merges and splits the slots into tasks by their size, so this doesn't bound the number of tasks.
+_SHUFFLE_SLOTS = 200
 _COMPRESSION = "zstd"
 # Smaller files are merged when their rows are carried over, so that repeated updates pile none up.
 SMALL_FILE_BYTES = 512 << 10
