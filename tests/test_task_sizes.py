@@ -222,3 +222,15 @@ def test_hotel_days_are_streamed_into_their_shuffle(spark, tmp_path, hotels, wea
     slots = [int(keys[-1]) for keys in shuffle_keys(written[-1]) if "stretch" in keys]
     assert slots and max(slots) <= int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
     assert rows(result_table(spark, str(tmp_path)).read().select("id", "day")) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_the_manifest_counts_hotels_exactly_without_shuffling_each_id(spark, tmp_path):
+    ids = [0, 0, 1, 31, 32, 63, 64, -1, -64, -65, 2**63 - 1, -(2**63), None]
+    days = [*((number, 1) for number in ids), (None, 2)]
+    stored = [(number, "inn", "AA", "town", "street", 1.0, 1.0, 2024, 1, day, None, None) for number, day in days]
+    result = str(tmp_path / "result")
+    result_table(spark, result).create(spark.createDataFrame(stored, schemas.HOTEL_WEATHER))
+    manifest = partition_manifest(spark, result)
+    assert not any("id" in keys for keys in shuffle_keys(manifest))
+    counts = manifest.select("day", "row_count", "hotel_count", "rows_without_c", "file_count")
+    assert rows(counts) == [(1, 13, 11, 13, 1), (2, 1, 0, 1, 1)]
