@@ -234,3 +234,14 @@ def test_the_manifest_counts_hotels_exactly_without_shuffling_each_id(spark, tmp
     assert not any("id" in keys for keys in shuffle_keys(manifest))
     counts = manifest.select("day", "row_count", "hotel_count", "rows_without_c", "file_count")
     assert rows(counts) == [(1, 13, 11, 13, 1), (2, 1, 0, 1, 1)]
+
+
+def test_refreshed_days_are_streamed_into_their_shuffle(spark, tmp_path, hotels, weather, geocoding, written):
+    store = EnrichedStore(spark, str(tmp_path))
+    store.load(hotels, geocoding, weather)
+    late = [(1, dt.datetime(2024, 1, 9), 1.0, 1.0, 68.0, 20.0, 2024, 1, 2)]
+    store.add_readings(small_table(spark, late, schemas.WEATHER_FEED), "late")
+    results = [frame for frame in written if {"name", "avgTempC"} <= set(frame.columns)]
+    slots = [int(keys[-1]) for frame in results for keys in shuffle_keys(frame) if "stretch" in keys]
+    assert slots and max(slots) <= int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    assert rows(store.result.read().where("id = 1").select("day", "avgTempC")) == [(1, 10.0), (2, 15.0)]
