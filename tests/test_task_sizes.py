@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,8 +22,8 @@ from thermotel.operators.hotels import hotel_positions
 from thermotel.operators.interpolation import distance_weighted_means
 from thermotel.operators.run_diff import run_diff
 from thermotel.sources.partitioned import PartitionedTable
-from thermotel.sources.results import partition_manifest, result_table
-from thermotel.sources.scratch import writing_unsorted
+from thermotel.sources.results import as_written, partition_manifest, result_table
+from thermotel.sources.scratch import one_row_per_batch, writing_unsorted
 from thermotel.sources.weather import read_weather, write_weather
 from thermotel.stores.enriched import EnrichedStore
 
@@ -245,3 +246,36 @@ def test_refreshed_days_are_streamed_into_their_shuffle(spark, tmp_path, hotels,
     slots = [int(keys[-1]) for frame in results for keys in shuffle_keys(frame) if "stretch" in keys]
     assert slots and max(slots) <= int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
     assert rows(store.result.read().where("id = 1").select("day", "avgTempC")) == [(1, 10.0), (2, 15.0)]
+
+
+def stored_days(spark, ids, days, tasks=1):
+    """A result in which all hotels share one position, and each task holds some of them on all days."""
+    texts = (f"'x' AS {name}" for name in schemas.HOTEL_TEXT_COLUMNS)
+    hotels = spark.range(0, ids, 1, tasks).selectExpr("id", *texts, "1D AS latitude", "1D AS longitude")
+    dated = hotels.selectExpr("*", "2024 AS year", "1 AS month", f"explode(sequence(1, {days})) AS day")
+    return dated.selectExpr("*", "0D AS avgTempF", "double(day) AS avgTempC")
+
+
+def test_the_days_of_a_hotel_are_read_in_one_task_and_no_file_is_left_out(spark, tmp_path, monkeypatch):
+    table = result_table(spark, str(tmp_path / "result"))
+    table.create(stored_days(spark, 12, 9, tasks=3), arranged=True)
+    monkeypatch.setattr("thermotel.sources.results.MIN_ROWS_PER_SET", 1)
+    tasks = rows(as_written(table.read()).selectExpr("id", "spark_partition_id()").distinct())
+    assert len(tasks) == 12 and len({task for _, task in tasks}) == 3
+    monkeypatch.setattr("thermotel.sources.results.MAX_SETS", 2)
+    assert rows(as_written(table.read())) == rows(table.read())
+
+
+@pytest.mark.parametrize("held_bytes", [1, 1 << 20])
+def test_a_crowded_cell_is_exported_whole_by_tasks_that_grow_in_number(spark, tmp_path, monkeypatch, held_bytes):
+    monkeypatch.setattr("thermotel.operators.skew.ROWS_PER_TASK", 16)
+    monkeypatch.setattr("thermotel.jobs.geojson.GATHERED_BYTES", held_bytes)
+    monkeypatch.setattr("thermotel.sources.results.MIN_ROWS_PER_SET", 100)
+    result, export = str(tmp_path / "result"), tmp_path / "export"
+    for days in (2, 5):
+        result_table(spark, result).create(stored_days(spark, 40, days, tasks=2), "append", arranged=True)
+    with one_row_per_batch(spark):
+        export_geojson(spark, result, str(export))
+    entries = read_geojson(spark, str(export)).selectExpr("int(id)", "position", "day(reading_date)", "avgTempC")
+    assert sorted(rows(entries)) == [(number, day, day, day) for number in range(40) for day in range(1, 6)]
+    assert max(len(file.read_bytes().splitlines()) for file in export.glob("*.json")) <= 10

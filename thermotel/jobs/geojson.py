@@ -1,15 +1,23 @@
 """Publishes a stored result for maps and web clients: one GeoJSON feature per line, one line per hotel."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotel.functions.dates import reading_date
 from thermotel.functions.earth import is_valid_position
+from thermotel.functions.geohash import CELLS
+from thermotel.operators.skew import LOT, in_salted_lots
 from thermotel.schemas import HOTEL_COLUMNS, HOTEL_TEXT_COLUMNS
 from thermotel.sources.files import refuse_existing
-from thermotel.sources.results import read_result
+from thermotel.sources.results import as_written, read_result
 
 _MEANS = ("avgTempF", "avgTempC")
+_ENTRY = ("date", *_MEANS)
+# A task that reads the result holds at most about this much of it.
+GATHERED_BYTES = 256 << 20
 FEATURE = (
     "type STRING, geometry STRUCT<type: STRING, coordinates: ARRAY<DOUBLE>>, "
     "properties STRUCT<id: STRING, name: STRING, country: STRING, city: STRING, address: STRING, "
@@ -20,29 +28,30 @@ FEATURE = (
 def export_geojson(spark: SparkSession, result_path: str, export_path: str) -> None:
     """Write the result's features as strict JSON. The result is only read, and an existing export is refused."""
     refuse_existing(spark, export_path)
-    hotel_features(read_result(spark, result_path)).write.json(export_path, ignoreNullFields=False)
+    hotel_features(read_result(spark, result_path), stored=True).write.json(export_path, ignoreNullFields=False)
 
 
-def hotel_features(result: DataFrame) -> DataFrame:
+def hotel_features(result: DataFrame, stored: bool = False) -> DataFrame:
     """One feature for each distinct hotel row, with the ``series`` of its real dates in rising order.
 
     A hotel without a valid position has a null geometry. The id is text, because JavaScript would round a large
     number, and NaN and infinite means are null, because JSON has none. Repeated rows fall away before the shuffle, so
     a feature gathers one entry per date however often its hotel is listed.
-    """
-    date = reading_date()
-    entry = F.when(date.isNotNull(), F.struct(date.alias("date"), *(_finite(name).alias(name) for name in _MEANS)))
-    hotels = result.groupBy(*HOTEL_COLUMNS).agg(F.sort_array(F.collect_set(entry)).alias("entries"))
 
-    def is_last_of_its_date(own: Column, at: Column) -> Column:
-        return ~own["date"].eqNullSafe(F.get("entries", at + 1)["date"])
+    The hotels of a cell are shuffled side by side, where their equal means compress to almost nothing. A ``stored``
+    result, which is a scan of its files, is read :func:`as_written`.
+    """
+    cell = CELLS.cell("latitude", "longitude").alias("cell")
+    pieces = _series_pieces(as_written(result) if stored else result).select("*", cell)
+    lots = in_salted_lots(pieces, "cell", HOTEL_COLUMNS, result.select(cell))
+    hotels = lots.groupBy(LOT, *HOTEL_COLUMNS).agg(F.flatten(F.collect_set("entries")).alias("entries"))
 
     def spelled(own: Column) -> Column:
         return F.struct(own["date"].cast("string").alias("reading_date"), *(own[name].alias(name) for name in _MEANS))
 
-    series = F.transform(F.filter("entries", is_last_of_its_date), spelled).alias("series")
+    series = F.transform("entries", spelled).alias("series")
     point = F.struct(F.lit("Point").alias("type"), F.array("longitude", "latitude").alias("coordinates"))
-    return hotels.select(
+    return _one_per_date(hotels).select(
         F.lit("Feature").alias("type"),
         F.when(is_valid_position("latitude", "longitude"), point).alias("geometry"),
         F.struct(F.col("id").cast("string").alias("id"), *HOTEL_TEXT_COLUMNS, series).alias("properties"),
@@ -63,6 +72,44 @@ def read_geojson(spark: SparkSession, export_path: str) -> DataFrame:
     )
 
 
+def _series_pieces(result: DataFrame) -> DataFrame:
+    """Each hotel with the ``entries`` that one task finds for it, in the order in which the hotels are read.
+
+    Spark's own ``collect_set`` would sort all of a task's rows at full width for this, and spill them.
+    """
+    days = result.select(*HOTEL_COLUMNS, reading_date().alias("date"), *(_finite(name).alias(name) for name in _MEANS))
+    schema = days.withColumns({name: F.array(name) for name in _ENTRY}).schema.simpleString()
+
+    def by_hotel(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        hotels = pa.Table.from_batches(batches).group_by(HOTEL_COLUMNS, use_threads=False)
+        listed = hotels.aggregate([(name, "list") for name in _ENTRY])
+        return listed.rename_columns([name.removesuffix("_list") for name in listed.column_names]).to_batches()
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= GATHERED_BYTES:
+                yield from by_hotel(held)
+                held, size = [], 0
+        if held:
+            yield from by_hotel(held)
+
+    gathered = days.mapInArrow(gather, schema)
+    return _one_per_date(gathered.select(*HOTEL_COLUMNS, F.arrays_zip(*_ENTRY).alias("entries")))
+
+
+def _one_per_date(hotels: DataFrame) -> DataFrame:
+    """Sort the ``entries``, and keep the last one of each real date."""
+
+    def is_last_of_its_date(own: Column, at: Column) -> Column:
+        return own["date"].isNotNull() & ~own["date"].eqNullSafe(F.get("entries", at + 1)["date"])
+
+    rising = hotels.withColumn("entries", F.sort_array("entries"))
+    return rising.withColumn("entries", F.filter("entries", is_last_of_its_date))
+
+
 def _finite(name: str) -> Column:
     """Spark ranks NaN above infinity, so one comparison rules out both."""
     return F.when(F.abs(name) < float("inf"), F.col(name))
