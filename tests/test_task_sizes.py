@@ -279,3 +279,17 @@ def test_a_crowded_cell_is_exported_whole_by_tasks_that_grow_in_number(spark, tm
     entries = read_geojson(spark, str(export)).selectExpr("int(id)", "position", "day(reading_date)", "avgTempC")
     assert sorted(rows(entries)) == [(number, day, day, day) for number in range(40) for day in range(1, 6)]
     assert max(len(file.read_bytes().splitlines()) for file in export.glob("*.json")) <= 10
+
+
+def test_a_stored_result_keeps_the_hotels_of_a_cell_together_through_changes(spark, tmp_path, geocoding):
+    listed = [(number, "inn", "AA", "town", "street", float(number % 5), 1.0) for number in range(60)]
+    readings = [(float(place), 1.0, 50.0, float(place), 2024, 1, 1) for place in range(6)]
+    store = EnrichedStore(spark, str(tmp_path))
+    store.load(small_table(spark, listed, schemas.HOTELS), geocoding, small_table(spark, readings, schemas.WEATHER))
+    moved = [(1, dt.datetime(2024, 1, 1), False, 7, "inn", "AA", "town", "street", 5.0, 1.0)]
+    store.apply_hotel_changes(small_table(spark, moved, schemas.HOTEL_CHANGES), geocoding)
+    for name in data_files(tmp_path / "result"):
+        runs = [mean for mean, _ in groupby(pq.ParquetFile(tmp_path / "result" / name).read()["avgTempC"].to_pylist())]
+        assert len(runs) == len(set(runs))
+    wanted = [(number, 5 if number == 7 else number % 5) for number in range(60)]
+    assert sorted(rows(store.result.read().select("id", "avgTempC"))) == wanted
