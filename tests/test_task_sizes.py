@@ -25,6 +25,8 @@ from thermotel.sources.partitioned import PartitionedTable
 from thermotel.sources.results import as_written, partition_manifest, result_table
 from thermotel.sources.scratch import one_row_per_batch, writing_unsorted
 from thermotel.sources.weather import read_weather, write_weather
+from thermotel.stores.daily import DailyStore
+from thermotel.stores.deliveries import DeliveryLog
 from thermotel.stores.enriched import EnrichedStore
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -293,3 +295,23 @@ def test_a_stored_result_keeps_the_hotels_of_a_cell_together_through_changes(spa
         assert len(runs) == len(set(runs))
     wanted = [(number, 5 if number == 7 else number % 5) for number in range(60)]
     assert sorted(rows(store.result.read().select("id", "avgTempC"))) == wanted
+
+
+def test_a_feed_is_deduplicated_in_tasks_that_grow_in_number(spark, tmp_path, monkeypatch, written):
+    monkeypatch.setattr("thermotel.operators.skew.ROWS_PER_TASK", 2)
+    sent = [(number, dt.datetime(2024, 1, 9), 1.0, 1.0, 68.0, 20.0, 2024, 1, 2) for number in (None, *range(39))]
+    log = DeliveryLog(spark, str(tmp_path / "log"))
+    log.record(small_table(spark, sent * 2, schemas.WEATHER_FEED), "late")
+    assert ["_lot", str(max(41, spark.sparkContext.defaultParallelism))] in shuffle_keys(written[-1])
+    assert not any("message_id" in keys for keys in shuffle_keys(written[-1]))
+    assert rows(log.read()) == rows(small_table(spark, sent, schemas.WEATHER_FEED))
+
+
+def test_daily_totals_are_added_in_tasks_that_grow_in_number(spark, tmp_path, monkeypatch, weather, written):
+    monkeypatch.setattr("thermotel.operators.skew.ROWS_PER_TASK", 2)
+    store = DailyStore(spark, str(tmp_path))
+    store.load(weather)
+    written.clear()
+    store.add(weather.crossJoin(spark.range(39).select()), "late")
+    assert ["_lot", str(max(41, spark.sparkContext.defaultParallelism))] in shuffle_keys(written[0])
+    assert rows(store.means().select("day", "readings", "avgTempC")) == [(1, 40, 10.0), (2, 40, 10.0)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from thermotel.functions.dates import reading_date
 from thermotel.functions.geohash import CELLS, Grid
 from thermotel.functions.readings import is_usable
+from thermotel.operators.skew import LOT, in_lots
 from thermotel.schemas import DATE_PARTS
 
 DAY_AND_CELL = (*DATE_PARTS, "cell")
@@ -51,8 +52,10 @@ def daily_totals(weather: DataFrame, *extra_keys: str) -> DataFrame:
     )
 
 
-def add_totals(first: DataFrame, second: DataFrame) -> DataFrame:
-    return first.unionByName(second).groupBy(*DAY_AND_CELL).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+def add_totals(first: DataFrame, second: DataFrame, count: int) -> DataFrame:
+    """Add two tables of :func:`daily_totals` that have at most ``count`` rows together, in tasks of bounded size."""
+    both = in_lots(first.unionByName(second), DAY_AND_CELL, count)
+    return both.groupBy(LOT, *DAY_AND_CELL).agg(*(F.sum(name).alias(name) for name in _TOTALS)).drop(LOT)
 
 
 def means_of_totals(totals: DataFrame) -> DataFrame:

@@ -57,10 +57,15 @@ def partition_folders(folder: Folder, columns: Sequence[str]) -> dict[str, Parti
 
 def distinct_partitions(rows: DataFrame, columns: Sequence[str]) -> set[Partition]:
     """One tuple for each folder that the rows belong in. Too many for a table to hold are an error."""
-    found = rows.select(*columns).distinct().limit(MAX_PARTITIONS + 1).collect()
+    return set(rows_per_partition(rows, columns))
+
+
+def rows_per_partition(rows: DataFrame, columns: Sequence[str]) -> dict[Partition, int]:
+    """The :func:`distinct_partitions`, each with its number of rows."""
+    found = rows.groupBy(*columns).count().limit(MAX_PARTITIONS + 1).collect()
     if len(found) > MAX_PARTITIONS:
         raise ValueError(f"over {MAX_PARTITIONS:,} different values of {', '.join(columns)}; set the bad rows aside")
-    return set(map(tuple, found))
+    return {tuple(partition): count for *partition, count in found if count}
 
 
 def in_date_order(partitions: Iterable[Partition]) -> list[Partition]:

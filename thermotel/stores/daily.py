@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermotel.operators.weather import TOTALS_SCHEMA, add_totals, daily_totals, means_of_totals
 from thermotel.schemas import DATE, DATE_PARTS
-from thermotel.sources.partitioned import Partition, PartitionedTable, distinct_partitions, is_among
+from thermotel.sources.partitioned import Partition, PartitionedTable, distinct_partitions, is_among, rows_per_partition
 from thermotel.stores.deliveries import DeliveryLog
 
 
@@ -28,9 +28,13 @@ class DailyStore:
 
     def add(self, readings: DataFrame, batch: str) -> set[Partition]:
         """Count the readings in, unless a batch of that name has been. Returns the days that they fall on."""
-        days = days_of(readings)
-        self.table.update(_months_of(days), lambda stored: add_totals(stored, daily_totals(readings)), batch)
-        return days
+        per_day = rows_per_partition(readings, DATE_PARTS)
+
+        def added(stored: DataFrame) -> DataFrame:
+            return add_totals(stored, daily_totals(readings), stored.count() + sum(per_day.values()))
+
+        self.table.update(_months_of(per_day), added, batch)
+        return set(per_day)
 
     def add_by_sending_day(self, feed: DataFrame) -> None:
         """Count a feed's distinct messages in, as one batch for each calendar day of ``sent_at``.

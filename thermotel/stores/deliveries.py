@@ -3,12 +3,13 @@
 import uuid
 from collections.abc import Callable, Collection, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermotel.functions.dates import date_number
+from thermotel.operators.skew import LOT, in_lots
 from thermotel.schemas import WEATHER_FEED
-from thermotel.sources.partitioned import Partition, PartitionedTable
+from thermotel.sources.partitioned import Partition, PartitionedTable, rows_per_partition
 
 # A date's files are merged after this many batches, so a stream of small batches never has to open thousands.
 BATCHES_PER_COMPACTION = 64
@@ -31,8 +32,10 @@ class DeliveryLog:
     def record(self, rows: DataFrame, batch: str) -> set[Partition]:
         """Store the rows that haven't been seen before, and return the dates of all the rows."""
         dated = rows.withColumn("date", date_number(self.time))
-        dates = self.table.partitions_of(dated)
-        self.table.append_missing(dated.dropDuplicates([self.key]).withColumn("batch", F.lit(batch)), self.key, dates)
+        counts = rows_per_partition(dated, self.table.partition_by)
+        dates = set(counts)
+        distinct = self._each_once(dated, sum(counts.values()))
+        self.table.append_missing(distinct.withColumn("batch", F.lit(batch)), self.key, dates)
         self.table.compact_after(BATCHES_PER_COMPACTION, dates)
         return dates
 
@@ -61,3 +64,9 @@ class DeliveryLog:
 
     def read(self, dates: Collection[Partition] | None = None) -> DataFrame:
         return self.table.read(dates).drop("batch", "date")
+
+    def _each_once(self, rows: DataFrame, count: int) -> DataFrame:
+        """Redeliveries are few, so ``dropDuplicates`` would hold nearly all that a task reads in a hash table."""
+        # Not row_number(), for which Spark would sort before the shuffle too.
+        is_copy = F.lag(F.lit(True), default=False).over(Window.partitionBy(LOT, self.key).orderBy(self.time))
+        return in_lots(rows, [self.key], count).withColumn("_copy", is_copy).where("NOT _copy").drop(LOT, "_copy")
