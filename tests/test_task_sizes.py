@@ -18,6 +18,7 @@ from thermotel.jobs.enrichment import run_enrichment, run_period, write_enrichme
 from thermotel.jobs.geojson import export_geojson, read_geojson
 from thermotel.jobs.resumable import run_resumable
 from thermotel.models.countries import predict_countries
+from thermotel.operators.enrichment import attach_weather_by_date
 from thermotel.operators.hotels import hotel_positions
 from thermotel.operators.interpolation import distance_weighted_means
 from thermotel.operators.run_diff import run_diff
@@ -315,3 +316,12 @@ def test_daily_totals_are_added_in_tasks_that_grow_in_number(spark, tmp_path, mo
     store.add(weather.crossJoin(spark.range(39).select()), "late")
     assert ["_lot", str(max(41, spark.sparkContext.defaultParallelism))] in shuffle_keys(written[0])
     assert rows(store.means().select("day", "readings", "avgTempC")) == [(1, 40, 10.0), (2, 40, 10.0)]
+
+
+def test_a_hotel_is_shuffled_only_twice_for_a_month_of_days(spark, hotels):
+    daily = stored_days(spark, 1, 31).selectExpr("7L AS cell", *schemas.DATE_PARTS, "avgTempF", "avgTempC")
+    days = attach_weather_by_date(hotels.selectExpr("*", "7L AS cell"), daily)
+    found = sorted((row.id, row.day, row.avgTempC) for row in days.collect())
+    assert found == [(number, day, day) for number in (1, 2) for day in range(1, 32)]
+    last_shuffle = days._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    assert last_shuffle.getRuntimeStatistics().rowCount().get() == 2 * hotels.count()
