@@ -95,3 +95,22 @@ def test_a_task_that_builds_many_shards_stores_each_in_a_file_of_its_own(spark):
     batch_rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert search(index, docs, k=1, key="doc_id").where("query_id = doc_id").count() == 20
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == batch_rows
+
+
+@pytest.mark.parametrize("k", [1, 10, 60])
+def test_frequent_terms_are_bounded_by_document_without_changing_the_hits(k):
+    texts = ["", *(prose(seed, 20 + seed) for seed in range(300)), *[prose(250, 270)] * 50]
+    query = texts[-1]
+    words, asked = (Words.of(Texts.of(pa.array(own)), word_characters()) for own in (texts, [query]))
+    row = pa.RecordBatch.from_pydict(build_shard(pa.array(range(len(texts))), [Postings.of(words)]))
+    scoring, wanted = Bm25(len(texts), len(words.terms) / len(texts)), by_brute_force(texts, query, k)
+    frequencies = dict(zip(row["terms"][0].as_py(), row["frequencies"][0].as_py()))
+    weights = scoring.weights(np.array([frequencies[term] for term in asked.dictionary.to_pylist()]))
+    queries, floor = Queries(asked.dictionary, weights, np.arange(len(weights)), np.array([0, len(weights)])), 0.0
+    # The second search starts from the very score that the last hit has, so a bound that is too low loses it.
+    for _ in range(2):
+        shard = Shard(row, scoring, queries)
+        _, keys, scores = shard.search(np.array([floor]), k)
+        assert_same_hits(list(zip(keys.to_pylist(), scores)), wanted)
+        assert shard.postings_bounded > (0 if floor else shard.postings_asked / 2)
+        floor = scores[-1]

@@ -9,6 +9,9 @@ it reaches. A query has a threshold, its k-th best score so far, and three tests
   threshold. The most promising go first, and raise the threshold for the rest.
 
 Each test is applied to all lists or blocks at once, where the original moves one cursor at a time.
+
+The lists of frequent terms reach every block, so a query with many of them can skip none. They also have maxima for
+blocks of one document, a byte each, which add up far faster than postings. Only the candidates left are looked up.
 """
 
 from collections.abc import Sequence
@@ -31,6 +34,12 @@ _PIVOT_SHARE = 0.35
 _SKIPPING_UP_TO = 4
 # A query without a threshold gets its first from its shortest lists, which hold this share of its postings.
 _SEED_SHARE = 0.02
+# A list is long if it has at least this share of a shard's documents.
+_LONG_SHARE = 1 / 16
+# With this many long lists after its pivot, a query is bounded document by document.
+_MANY_LONG_LISTS = 8
+# A long list's gains are rounded up to so many levels that those of this many lists add up within a byte.
+_LEVELS, _LISTS_PER_BYTE = 63, 4
 
 _LOOKUPS_AT_ONCE = 1 << 20
 _LEAST_SCORE = np.finfo(float).tiny
@@ -118,16 +127,50 @@ class _Slices:
         return np.frombuffer(pc.call_function("array_take", [self._slices, chosen]).buffers()[2], self._dtype)
 
 
+class _LongLists:
+    """The long lists as tables with a cell for every document, so at most 16 cells for each of their postings.
+
+    One has the place of each gain. The other has the gain rounded up to whole steps, which is 0 only if there is none.
+    """
+
+    def __init__(self, sizes: np.ndarray, docs: np.ndarray, gains: np.ndarray, doc_count: int):
+        self.is_long = sizes >= _LONG_SHARE * doc_count
+        own, self._rows = self.is_long.repeat(sizes), self.is_long.cumsum() - 1
+        rows, docs, gains = self._rows.repeat(sizes * self.is_long), docs[own], gains[own]
+        self._gains, self._step = np.append(0.0, gains), _on_grid(gains.max(initial=1.0) / _LEVELS)
+        self._places = np.zeros((doc_count, self.is_long.sum()), _POSTING)
+        self._places[docs, rows] = np.arange(1, len(self._gains))
+        self._levels = np.zeros(self._places.shape[::-1], np.uint8)
+        self._levels[rows, docs] = np.ceil(gains / self._step)
+
+    def gains_of(self, terms: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """Exactly what these lists together give each of the documents."""
+        return self._gains.take(self._places.take(docs, 0).take(self._rows[terms], 1)).sum(axis=1)
+
+    def bounds(self, terms: np.ndarray) -> np.ndarray:
+        """The most that these lists together give each document."""
+        rows = self._rows[terms]
+        total = np.zeros(self._levels.shape[1], np.min_scalar_type(_LEVELS * len(rows)))
+        for first in range(0, len(rows), _LISTS_PER_BYTE):
+            total += np.add.reduce(self._levels.take(rows[first : first + _LISTS_PER_BYTE], 0), dtype=np.uint8)
+        return total * self._step
+
+    def bounds_of(self, terms: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """:meth:`bounds` for a few documents."""
+        return self._levels.take(self._rows[terms, None] * self._levels.shape[1] + docs).sum(axis=0) * self._step
+
+
 class Shard:
     """The lists of a stored shard that some ``queries`` ask for, scored under the statistics of the whole corpus.
 
     A *run* is the part of one list that lies in one block. ``postings_asked`` counts the postings in the lists of each
-    query, and ``postings_read`` those that were read, plus one for each lookup.
+    query, and ``postings_read`` those that were read, plus one for each lookup. Of these, ``postings_bounded`` were
+    read only as a byte.
     """
 
     def __init__(self, row: pa.RecordBatch, scoring: Bm25, queries: Queries, block_docs: int = BLOCK_DOCS):
         self.keys, self.queries, self.block_docs = row["keys"].flatten(), queries, block_docs
-        self.postings_asked = self.postings_read = 0
+        self.postings_asked = self.postings_read = self.postings_bounded = 0
         self._key_ranks = pc.sort_indices(self.keys).to_numpy().argsort()
         self._blocks = -(-len(self.keys) // block_docs)
 
@@ -151,6 +194,7 @@ class Shard:
         self._first_runs = starts.searchsorted(offsets_of(self._sizes))
         self._run_counts = np.diff(self._first_runs)
         self._maxima = np.maximum.reduceat(np.append(self._run_maxima, 0.0), self._first_runs)
+        self._long = _LongLists(self._sizes, docs, self._gains, len(self.keys))
 
     def search(self, floors: np.ndarray, k: int) -> tuple[np.ndarray, pa.Array, np.ndarray]:
         """The query, key and score of each query's best k documents, leaving out those below its floor."""
@@ -167,24 +211,28 @@ class Shard:
         sizes = self._sizes[terms]
         terms = terms[(-sizes).argsort()]
         self.postings_asked += sizes.sum()
-        threshold = floor or self._first_threshold(terms, k)
+        reach, long = self._maxima[terms].cumsum(), np.count_nonzero(self._long.is_long[terms])
 
-        pivot = self._maxima[terms].cumsum().searchsorted(_PIVOT_SHARE * threshold)
-        docs, scores, bounds = self._candidates(terms, pivot, threshold)
+        if long - (pivot := reach.searchsorted(_PIVOT_SHARE * floor)) >= _MANY_LONG_LISTS:
+            unscored, (docs, scores, bounds) = terms[:long], self._candidates_by_document(terms, pivot, long, floor, k)
+        else:
+            threshold = floor or self._first_threshold(terms, k)
+            pivot = reach.searchsorted(_PIVOT_SHARE * threshold)
+            unscored, (docs, scores, bounds) = terms[:pivot], self._candidates(terms, pivot, threshold)
         if not len(docs):
             return docs, scores
         if len(docs) > 4 * k:
-            alive = bounds >= self._lowest_of_best(terms[:pivot], docs, scores, k)
+            alive = bounds >= self._lowest_of_best(unscored, docs, scores, bounds, k)
             docs, scores = docs[alive], scores[alive]
-        scores = scores + self._looked_up(terms[:pivot], docs)
+        scores = scores + self._looked_up(unscored, docs)
         best = np.lexsort((self._key_ranks[docs], -scores))[: min(k, np.count_nonzero(scores >= floor))]
         return docs[best], scores[best]
 
     def _first_threshold(self, terms: np.ndarray, k: int) -> float:
         from_here = self._sizes[terms][::-1].cumsum()[::-1]
         pivot = max(np.count_nonzero(from_here >= max(_SEED_SHARE * from_here[0], 2 * k)) - 1, 0)
-        docs, scores, _ = self._candidates(terms[pivot:], 0, 0.0)
-        return self._lowest_of_best(terms[:pivot], docs, scores, k) if len(docs) >= k else 0.0
+        docs, scores, bounds = self._candidates(terms[pivot:], 0, 0.0)
+        return self._lowest_of_best(terms[:pivot], docs, scores, bounds, k) if len(docs) >= k else 0.0
 
     def _candidates(self, terms: np.ndarray, pivot: int, threshold: float) -> tuple[np.ndarray, ...]:
         """The documents that may reach the threshold, what the lists from the pivot on give them, and their bounds."""
@@ -201,6 +249,25 @@ class Shard:
         alive = bounds >= threshold
         return docs[alive], scores[alive], bounds[alive]
 
+    def _candidates_by_document(
+        self, terms: np.ndarray, pivot: int, long: int, threshold: float, k: int
+    ) -> tuple[np.ndarray, ...]:
+        """:meth:`_candidates`, where the first ``long`` lists count towards the bounds but not yet the scores."""
+        docs, gains = (own.joined(pa.array(terms[long:])) for own in self._by_list)
+        scores = np.bincount(docs, gains, len(self.keys))
+        bounds = scores + self._long.bounds(terms[pivot:long])
+        unread = self._maxima[terms[:pivot]].sum()
+        docs = (bounds >= max(threshold - unread, _LEAST_SCORE)).nonzero()[0]
+        if len(docs) > 4 * k:
+            threshold = max(threshold, self._lowest_of_best(terms[:long], docs, scores[docs], bounds[docs], k))
+            docs = docs[bounds[docs] >= threshold - unread]
+        self.postings_bounded += self._sizes[terms[pivot:long]].sum()
+        self.postings_read += self._sizes[terms[pivot:]].sum() + pivot * len(docs)
+
+        bounds = bounds[docs] + self._long.bounds_of(terms[:pivot], docs)
+        alive = bounds >= threshold
+        return docs[alive], scores[docs[alive]], bounds[alive]
+
     def _postings(self, terms: np.ndarray, needed: np.ndarray) -> list[np.ndarray]:
         """The documents and gains of these lists, but for the blocks in which they can't add up to what is needed."""
         if self._maxima[terms].sum() > _SKIPPING_UP_TO * needed.max():
@@ -217,16 +284,19 @@ class Shard:
     def _block_maxima(self, runs: np.ndarray) -> np.ndarray:
         return np.bincount(self._run_blocks[runs], self._run_maxima[runs], self._blocks)
 
-    def _lowest_of_best(self, terms: np.ndarray, docs: np.ndarray, scores: np.ndarray, k: int) -> float:
-        """Complete the k highest partial scores. The k-th best of all is at least the lowest of those."""
-        best = scores.argpartition(-k)[-k:]
+    def _lowest_of_best(
+        self, terms: np.ndarray, docs: np.ndarray, scores: np.ndarray, bounds: np.ndarray, k: int
+    ) -> float:
+        """Complete the k scores with the highest bounds. The k-th best of all is at least the lowest of those."""
+        best = bounds.argpartition(-k)[-k:]
         return (scores[best] + self._looked_up(terms, docs[best])).min()
 
     def _looked_up(self, terms: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """What these lists add to each document's score, by binary search."""
-        added, step = np.zeros(len(docs)), _LOOKUPS_AT_ONCE // len(docs) + 1
-        for first in range(0, len(terms), step):
-            wanted = terms[first : first + step, None] * (self._blocks * self.block_docs) + docs
+        """What these lists add to each document's score. The short ones take a binary search."""
+        is_long, step = self._long.is_long[terms], _LOOKUPS_AT_ONCE // len(docs) + 1
+        added, short = self._long.gains_of(terms[is_long], docs), terms[~is_long]
+        for first in range(0, len(short), step):
+            wanted = short[first : first + step, None] * (self._blocks * self.block_docs) + docs
             places = np.minimum(self._entries.searchsorted(wanted), len(self._entries) - 1)
             added += (self._gains[places] * (self._entries[places] == wanted)).sum(axis=0)
         self.postings_read += len(terms) * len(docs)
